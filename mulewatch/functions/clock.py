@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
+from mulewatch.functions.text import trimmed
+
 DAY_SECONDS = 86_400
 WEEK_DAYS = 7
 
@@ -12,24 +16,39 @@ ANCHOR_EPOCH_SECONDS = 1_672_531_200
 _CALENDAR_END = 253_402_300_800
 
 
+def _by_spelling(time: str, usual: str, digits: str, other: str) -> str:
+    """Choose a formula by how a raw time is spelt. Nearly all are ``HH:MM:SS``, so that case skips the trimming."""
+    return (
+        f"CASE WHEN {time} RLIKE '^[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}$' THEN {usual} "
+        f"WHEN {trimmed(time)} RLIKE '^[0-9]{{1,6}}$' THEN {digits} ELSE {other} END"
+    )
+
+
 def clock_text(time: str) -> str:
-    """Expand one to six digits to ``HH:MM:SS`` (930 is 00:09:30) and leave other text alone."""
-    expanded = f"regexp_replace(lpad({time}, 6, '0'), '(..)(..)(..)', '$1:$2:$3')"
-    return f"IF({time} RLIKE '^[0-9]{{1,6}}$', {expanded}, {time})"
+    """The trimmed time, with one to six digits expanded to ``HH:MM:SS``: 930 is 00:09:30."""
+    expanded = f"regexp_replace(lpad({trimmed(time)}, 6, '0'), '(..)(..)(..)', '$1:$2:$3')"
+    return _by_spelling(time, f"left({time}, 8)", expanded, trimmed(time))
+
+
+def clock_hour(time: str) -> str:
+    """The one or two digits before the first colon of ``clock_text``, else null."""
+    leading = f"try_cast(regexp_extract({trimmed(time)}, '^([0-9]{{1,2}}):') AS int)"
+    return _by_spelling(time, f"int(left({time}, 2))", f"int(int({trimmed(time)}) div 10000)", leading)
 
 
-def clock_hour(clock: str) -> str:
-    """The one or two digits before the first colon, else null."""
-    return f"IF({clock} RLIKE '^[0-9]{{1,2}}:', int(substring_index({clock}, ':', 1)), NULL)"
+def second_of_day(time: str) -> str:
+    """Seconds since midnight if ``clock_text`` is ``h:m:s``, else null. With no range check, 24:00:00 is a full day."""
 
+    def seconds(parts: Iterable[str]) -> str:
+        return " + ".join(f"{unit} * try_cast({part} AS int)" for unit, part in zip((3600, 60, 1), parts))
 
-def second_of_day(clock: str) -> str:
-    """Seconds since midnight of ``h:m:s``, else null. There is no range check, so 24:00:00 is the next midnight."""
-    hours = f"int(substring_index({clock}, ':', 1))"
-    minutes = f"int(substring_index(substring_index({clock}, ':', 2), ':', -1))"
-    seconds = f"int(substring_index({clock}, ':', -1))"
-    readable = f"{clock} RLIKE '^[0-9]{{1,2}}:[0-9]{{1,2}}:[0-9]{{1,2}}$'"
-    return f"IF({readable}, 3600 * {hours} + 60 * {minutes} + {seconds}, NULL)"
+    text, pattern = trimmed(time), "^([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
+    return _by_spelling(
+        time,
+        seconds(f"substring({time}, {start}, 2)" for start in (1, 4, 7)),
+        seconds(f"int({text}) div {scale} % 100" for scale in (10_000, 100, 1)),
+        seconds(f"regexp_extract({text}, '{pattern}', {group})" for group in (1, 2, 3)),
+    )
 
 
 def week_number(day: str) -> str:

@@ -1,10 +1,16 @@
-"""Conversions between Arrow list columns and NumPy matrices, for use inside tasks."""
+"""Conversions between Arrow columns and NumPy matrices, for use inside tasks.
+
+Vectors that only travel from one Python task to the next are *packed* as bytes: Spark converts an array column number
+by number, but copies a binary one whole.
+"""
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
 def to_matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -18,6 +24,31 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
+def pack(matrix: np.ndarray) -> pa.BinaryArray:
+    """One packed vector per matrix row."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * (matrix.shape[1] * matrix.itemsize)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(matrix.ravel())]
+    return pa.Array.from_buffers(pa.binary(), len(matrix), buffers)
+
+
+def unpack(column: pa.ChunkedArray, width: int, dtype: np.dtype) -> np.ndarray:
+    """One matrix row per non-null packed vector of ``width`` numbers."""
+    row_bytes = width * np.dtype(dtype).itemsize
+    vectors = column.drop_null().cast(pa.binary(row_bytes)).combine_chunks()
+    numbers = np.frombuffer(vectors.buffers()[1], dtype, len(vectors) * width, vectors.offset * row_bytes)
+    return numbers.reshape(len(vectors), width)
+
+
+def packed(column: str, dtype: np.dtype) -> Column:
+    """An array column whose vectors have equal length, packed."""
+
+    @F.arrow_udf("binary")
+    def pack_vectors(vectors: pa.Array) -> pa.Array:
+        return pack(to_matrix(vectors, len(vectors[0])).astype(dtype))
+
+    return pack_vectors(column)
+
+
 def positions(keys: pa.Array | pa.ChunkedArray, among: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The position of each key in a column of distinct keys that holds them all."""
     return pc.index_in(keys, value_set=among).to_numpy(zero_copy_only=False).astype(np.intp)

@@ -59,6 +59,11 @@ def scatter(operation: np.ufunc, into: np.ndarray, rows: np.ndarray, values: np.
     return into
 
 
+def sum_rows(size: int, rows: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """A matrix of ``size`` rows, each the sum of the values numbered like it."""
+    return scatter(np.add, np.zeros((size, values.shape[1]), values.dtype), rows, values)
+
+
 def backward_map(network: Network, name: str, inputs: np.ndarray, upstream: np.ndarray, sums: Gradients) -> np.ndarray:
     """Record the gradient of one affine map and return that of its inputs."""
     sums[name] = np.vstack([inputs.T @ upstream, upstream.sum(axis=0)])
@@ -73,6 +78,15 @@ class Edges(NamedTuple):
     attr: np.ndarray
     key: np.ndarray
 
+    def tally(self, size: int) -> np.ndarray:
+        """Per row, the sum of its incoming edges' attributes and, in a last column, their number."""
+        return sum_rows(size, self.dst, np.pad(self.attr, ((0, 0), (0, 1)), constant_values=1))
+
+    def with_self_loops(self, rows: np.ndarray, keys: np.ndarray, tallies: np.ndarray) -> Edges:
+        """Give some rows a self-loop with the mean attributes of their incoming edges, or zeros without any."""
+        means = tallies[rows, :-1] / np.maximum(tallies[rows, -1:], 1)
+        return Edges(*map(np.concatenate, zip(self, (rows, rows, means, keys))))
+
 
 class Pooled(NamedTuple):
     """A softmax over some of each account's edges: the log of its denominator per head, and the weighted messages."""
@@ -120,7 +134,7 @@ class Attention:
         size = (len(self.states), self.network.shape.heads)
         peak = scatter(np.maximum, np.full(size, -np.inf, scores.dtype), targets, scores)
         weights = np.exp(scores - peak.take(targets, axis=0))
-        totals = scatter(np.add, np.zeros_like(peak), targets, weights)
+        totals = sum_rows(len(peak), targets, weights)
         weights /= totals.take(targets, axis=0)
 
         mean = np.zeros_like(self._source)

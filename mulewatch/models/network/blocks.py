@@ -1,8 +1,8 @@
 """Cutting the graph into blocks of edges that fit in a task, however unevenly the edges fall.
 
-Every account has a *home* block, which holds its self-loop and, for an ordinary account, all its incoming edges. The
-incoming edges of a busy account are dealt out over *overflow* blocks instead. Edges are placed once and stay cached;
-afterwards only account states travel, once to each block that reads them rather than once per edge.
+Every account has a *home* block, which for an ordinary account holds all its incoming edges. The incoming edges of a
+busy account are dealt out over *overflow* blocks instead. Edges are placed once and stay cached; afterwards only
+account states travel, once to each block that reads them rather than once per edge.
 """
 
 from __future__ import annotations
@@ -11,100 +11,98 @@ from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from mulewatch.functions.frames import aggregate, cached, derive, task_count
+from mulewatch.functions.frames import aggregate, cached, derive, task_count, union_all
+from mulewatch.functions.matrices import packed
 from mulewatch.functions.numeric import total
+from mulewatch.operators.edges import COMPACT_COLUMNS, EdgeEncoder
 from mulewatch.operators.skew import lookup, slice_rows
 from mulewatch.sources.scratch import materialize
 
-EDGES_PER_BLOCK = (4_000, 200_000)
+EDGES_PER_BLOCK = (10_000, 200_000)
 
 
 @dataclass(frozen=True)
 class Graph:
-    """Vertices ``(acct, x, ...)`` and edges ``(txn_id, src, dst, attr)``, with the names of the vectors' positions."""
+    """Vertices ``(acct, x, ...)`` whose vectors hold ``node_features``, and edges in the encoder's compact form."""
 
     vertices: DataFrame
     edges: DataFrame
     node_features: tuple[str, ...]
-    edge_attributes: tuple[str, ...]
+    encoder: EdgeEncoder
 
 
 @dataclass(frozen=True)
 class Blocks:
-    """A cached table with one partition for each ``block`` in ``numbers``."""
+    """A cached table of edges with one partition for each ``block`` in ``numbers``."""
 
-    rows: DataFrame
+    edges: DataFrame
     numbers: range
 
+    @staticmethod
+    def _partitioned(rows: DataFrame, numbers: range) -> DataFrame:
+        return rows.where(f"block >= {numbers.start} AND block < {numbers.stop}").repartitionById(len(numbers), "block")
+
     @classmethod
-    def place(cls, rows: DataFrame, numbers: range, caches: ExitStack) -> Blocks:
-        return cls(caches.enter_context(cached(rows.repartitionById(len(numbers), "block"))), numbers)
+    def place(cls, edges: DataFrame, numbers: range, caches: ExitStack) -> Blocks:
+        ordered = cls._partitioned(edges, numbers).sortWithinPartitions("block", "dst")
+        return cls(caches.enter_context(cached(ordered)), numbers)
+
+    def accounts(self) -> DataFrame:
+        """``(block, acct)`` for the accounts at either end of a block's edges."""
+        return self.edges.selectExpr("block", "explode(array(src, dst)) AS acct").distinct()
 
     def meet(self, mail: DataFrame, task: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
-        """Shuffle the mail addressed to these blocks and call ``task(rows, mail)`` once for each block."""
-        own = mail.where(f"block >= {self.numbers.start} AND block < {self.numbers.stop}")
-        delivered = own.repartitionById(len(self.numbers), "block")
-        return self.rows.groupBy("block").cogroup(delivered.groupBy("block")).applyInArrow(task, schema)
+        """Shuffle the mail addressed to these blocks and call ``task(edges, mail)`` once for each block."""
+        delivered = self._partitioned(mail, self.numbers)
+        return self.edges.groupBy("block").cogroup(delivered.groupBy("block")).applyInArrow(task, schema)
 
 
 @dataclass(frozen=True)
 class BlockedGraph:
-    """``vertices`` and each account's self-loop carry ``readers``, the blocks that need the account's state."""
+    """``vertices`` also carry ``state``, which is ``x`` packed, and ``readers``, the blocks that need it."""
 
     vertices: DataFrame
     home: Blocks
     overflow: Blocks | None
-    number_type: str
-
-
-def home_block(acct: str, home_blocks: int) -> str:
-    return f"int(pmod(xxhash64({acct}), {home_blocks}))"
+    edge_vectors: Callable[[pa.Table], np.ndarray]
 
 
-def _with_self_loops(graph: Graph, edges: DataFrame) -> DataFrame:
-    """Add each vertex's ``in_edges`` count and the ``attr`` of its self-loop, the mean over those edges."""
-    width = len(graph.edge_attributes)
-    means = ", ".join(f"avg(attr[{place}])" for place in range(width))
-    incoming = aggregate(edges.withColumnRenamed("dst", "acct"), ["acct"], in_edges="count(*)", attr=f"array({means})")
-    vertices = graph.vertices.join(incoming, "acct", "left")
-    return derive(vertices, in_edges="coalesce(in_edges, 0)", attr=f"coalesce(attr, array_repeat(0D, {width}))")
+def home_block(acct: str, homes: range) -> str:
+    return f"int(pmod(xxhash64({acct}), {len(homes)}))"
 
 
-@contextmanager
-def blocked(graph: Graph, number_type: str = "double") -> Iterator[BlockedGraph]:
-    """Place the graph for the length of a block of code. Self-transfers give way to one self-loop per account."""
+def _assign_blocks(graph: Graph) -> tuple[DataFrame, range, range]:
+    """The edges with their ``block``, and the numbers of the home blocks and the overflow blocks."""
     spark = graph.edges.sparkSession
     limit = slice_rows(spark)
     edges = graph.edges.where("src != dst")
-    vertices = materialize(_with_self_loops(graph, edges))
-    home_rows, overflow_rows = vertices.selectExpr(
-        f"count(*) + {total('in_edges', f'in_edges <= {limit}')}", total("in_edges", f"in_edges > {limit}")
-    ).first()
-    homes = range(task_count(spark, home_rows, *EDGES_PER_BLOCK))
-    overflows = range(homes.stop, homes.stop + task_count(spark, overflow_rows, *EDGES_PER_BLOCK))
-
-    block = home_block("dst", len(homes))
-    if overflow_rows:
-        busy = vertices.where(f"in_edges > {limit}").selectExpr("acct AS dst", f"ceil(in_edges / {limit}) AS parts")
-        edges = lookup(edges, materialize(busy), "dst", "txn_id", "left")
-        part = f"pmod(xxhash64(dst), {len(overflows)}) + pmod(xxhash64(txn_id), parts)"
-        block = f"IF(parts IS NULL, {block}, int({overflows.start} + pmod({part}, {len(overflows)})))"
-    edges = derive(edges, block=block)
-
-    needs = edges.selectExpr("explode(array(src, dst)) AS acct", "block")
-    needs = needs.union(vertices.selectExpr("acct", home_block("acct", len(homes)))).distinct()
-    vertices = materialize(vertices.join(aggregate(needs, ["acct"], readers="collect_list(block)"), "acct"))
-
-    attr = f"CAST(attr AS array<{number_type}>) AS attr"
-    transfers = edges.selectExpr("block", "xxhash64(txn_id) AS key", "src", "dst", attr)
-    loops = derive(vertices, block=home_block("acct", len(homes)), key="xxhash64(acct)", src="acct", dst="acct")
-    at_home = loops.selectExpr("block", "key", "src", "dst", attr, "readers").unionByName(
-        transfers.where(f"block < {homes.stop}"), allowMissingColumns=True
-    )
+    loads = materialize(aggregate(edges, ["dst"], load="count(*)"))
+    ordinary, overflowing = loads.selectExpr(total("load", f"load <= {limit}"), total("load", f"load > {limit}")).first()
+    homes = range(task_count(spark, ordinary + graph.vertices.count(), *EDGES_PER_BLOCK))
+    if not overflowing:
+        return derive(edges, block=home_block("dst", homes)), homes, range(0)
+
+    spare = task_count(spark, overflowing, limit, EDGES_PER_BLOCK[1])
+    busy = materialize(loads.where(f"load > {limit}").selectExpr("dst", f"ceil(load / {limit}) AS parts"))
+    part = f"pmod(xxhash64(dst), {spare}) + pmod(xxhash64('part', txn_id), parts)"
+    block = f"IF(parts IS NULL, {home_block('dst', homes)}, int({homes.stop} + pmod({part}, {spare})))"
+    return derive(lookup(edges, busy, "dst", "txn_id", "left"), block=block), homes, range(homes.stop, homes.stop + spare)
+
+
+@contextmanager
+def blocked(graph: Graph, dtype: type[np.floating] = np.float64) -> Iterator[BlockedGraph]:
+    """Keep the graph placed while the ``with`` statement runs. Self-transfers are left out."""
+    edges, homes, overflows = _assign_blocks(graph)
+    edges = edges.selectExpr("block", "xxhash64(txn_id) AS key", "src", "dst", *COMPACT_COLUMNS)
     with ExitStack() as caches:
-        home = Blocks.place(at_home, homes, caches)
-        overflow = Blocks.place(transfers.where(f"block >= {homes.stop}"), overflows, caches) if overflow_rows else None
-        yield BlockedGraph(vertices.drop("attr", "in_edges"), home, overflow, number_type)
+        home = Blocks.place(edges, homes, caches)
+        overflow = Blocks.place(edges, overflows, caches) if overflows else None
+        needs = union_all(blocks.accounts() for blocks in (home, overflow) if blocks)
+        vertices = graph.vertices.join(aggregate(needs, ["acct"], readers="collect_list(block)"), "acct", "left")
+        readers = f"array_union(coalesce(readers, array()), array({home_block('acct', homes)}))"
+        vertices = materialize(derive(vertices, readers=readers).withColumn("state", packed("x", dtype)))
+        yield BlockedGraph(vertices, home, overflow, graph.encoder.expander(dtype))

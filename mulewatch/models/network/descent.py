@@ -12,30 +12,33 @@ from pyspark.sql import functions as F
 from mulewatch.models.network.arithmetic import LOSS, Gradients
 from mulewatch.models.network.weights import Network
 
+REPORT_SCHEMA = "name string, values binary"
+
 # The most reports of one gradient that are ever added up in one place.
 FAN_IN = 128
 
 _MEAN_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.999, 1e-8
 
 
+def as_reports(sums: Gradients) -> pa.Table:
+    """Rows of ``REPORT_SCHEMA``."""
+    values = [np.asarray(entry, np.float64).tobytes() for entry in sums.values()]
+    return pa.table({"name": list(sums), "values": values})
+
+
 def _add_by_name(reports: pa.Table) -> Gradients:
     sums = defaultdict(float)
-    for name, values in zip(reports["name"].to_pylist(), reports["values"]):
-        sums[name] += values.values.to_numpy().astype(np.float64)
+    for name, values in zip(reports["name"].to_pylist(), reports["values"].to_pylist()):
+        sums[name] += np.frombuffer(values, np.float64)
     return dict(sums)
 
 
-def as_reports(sums: Gradients) -> pa.Table:
-    values = [np.ravel(entry).astype(np.float64) for entry in sums.values()]
-    return pa.table({"name": list(sums), "values": values})
-
-
 def total_gradients(reports: DataFrame, reporters: int) -> Gradients:
     """Add up ``(name, values)`` rows by name, in as many levels of tasks as the number of reporters calls for."""
     while reporters > FAN_IN:
         reporters = -(-reporters // FAN_IN)
         groups = reports.withColumn("adder", F.spark_partition_id() % reporters).groupBy("name", "adder")
-        reports = groups.applyInArrow(lambda group: as_reports(_add_by_name(group)), "name string, values array<double>")
+        reports = groups.applyInArrow(lambda group: as_reports(_add_by_name(group)), REPORT_SCHEMA)
     return _add_by_name(reports.toArrow())
 
 

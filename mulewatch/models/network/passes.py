@@ -1,15 +1,14 @@
 """One attention layer over the whole graph, forwards and backwards, as shuffles of letters between blocks.
 
 Forwards, each account's ``STATE`` goes to the blocks that read it. Overflow blocks pool their share of a busy
-account's edges and send that ``PARTIAL`` to its home, where the softmax is finished exactly. Backwards, each block sends
-the ``GRADIENT`` of the states it read to their homes, and the home of a busy account passes a ``RELAY`` on to the overflow
-blocks. No neighbour is ever sampled or dropped.
+account's edges and send that ``PARTIAL`` to its home, which adds the self-loop and finishes the softmax exactly.
+Backwards, each block sends the ``GRADIENT`` of the states that it read to their homes, and the home of a busy account
+passes a ``RELAY`` on to the overflow blocks. No neighbour is ever sampled or dropped.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from contextlib import ExitStack
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,15 +16,20 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from mulewatch.functions.frames import cached
-from mulewatch.functions.matrices import positions, to_lists, to_matrix
-from mulewatch.models.network.arithmetic import Attention, Dropout, Edges, Gradients, Pooled, cosine_loss, gelu, scatter
-from mulewatch.models.network.blocks import BlockedGraph, home_block
+from mulewatch.functions.frames import union_all
+from mulewatch.functions.matrices import pack, positions, to_lists, unpack
+from mulewatch.models.network.arithmetic import Attention, Dropout, Edges, Gradients, Pooled, cosine_loss, gelu, sum_rows
+from mulewatch.models.network.blocks import BlockedGraph, Blocks, home_block
+from mulewatch.models.network.descent import as_reports
 from mulewatch.models.network.weights import Network
+from mulewatch.sources.scratch import materialize
 
-# Kinds of letter. A ``TARGET`` holds a masked account's true features; a ``SUM`` one entry of a block's ``Gradients``.
+# Kinds of letter. A ``TARGET`` holds a masked account's true features, a ``SUM`` one entry of a block's gradients.
 STATE, PARTIAL, TARGET, GRADIENT, RELAY, SUM = range(6)
 
+# A letter goes to its ``readers`` or, without any, to the home of the account that it is about.
+LETTER_SCHEMA = "kind int, acct string, readers array<int>, values binary"
+
 Readout = Callable[[Attention, Pooled, np.ndarray], np.ndarray]
 
 
@@ -34,145 +38,161 @@ def activation(attention: Attention, pooled: Pooled, rows: np.ndarray) -> np.nda
 
 
 def _letters(kind: int, subjects: pa.Array, values: pa.Array, readers: pa.Array | None = None) -> pa.Table:
-    """Letters for the listed blocks or, without a list, for the home of the account that they are about."""
-    to = pa.nulls(len(subjects), pa.list_(pa.int32())) if readers is None else readers.cast(pa.list_(pa.int32()))
-    return pa.table({"kind": np.full(len(subjects), kind, np.int32), "acct": subjects, "readers": to, "values": values})
+    to = pa.nulls(len(subjects)) if readers is None else readers
+    layout = pa.schema({"kind": pa.int32(), "acct": pa.string(), "readers": pa.list_(pa.int32()), "values": pa.binary()})
+    return pa.table([np.full(len(subjects), kind), subjects, to, values], schema=layout)
 
 
 class _Block:
-    """One block's edges and letters, as the matrices that its attention layer works on."""
+    """One block's edges and mail, as the matrices that its attention layer works on."""
 
-    def __init__(self, network: Network, layer: int, dropout: Dropout, edges: pa.Table, mail: pa.Table) -> None:
-        self.edges, self._mail, self._layer = edges, mail, layer
-        attr = to_matrix(edges["attr"], len(network.edge_attributes))
-        self.network = network.astype(attr.dtype)
+    def __init__(
+        self, network: Network, layer: int, dropout: Dropout, edges: pa.Table, attr: np.ndarray, mail: pa.Table
+    ) -> None:
+        self.network, self._layer, self._mail, self._dtype = network.astype(attr.dtype), layer, mail, attr.dtype
         self.sums: Gradients = {}
 
         received = mail.filter(pc.equal(mail["kind"], STATE))
-        self.accounts = received["acct"]
+        self.accounts, self.readers = received["acct"], received["readers"].drop_null()
+        self.owned = np.flatnonzero(received["readers"].is_valid().to_numpy())
         self._masked = received["values"].is_null().to_numpy()
-        states = to_matrix(received["values"], len(network.tensors[f"layer{layer}_source"]) - 1)
+        states = unpack(received["values"], len(network.tensors[f"layer{layer}_source"]) - 1, attr.dtype)
         if self._masked.any():
-            shown, states = states, np.tile(self.network.vector("mask_token"), (len(self.accounts), 1))
+            shown, states = states, np.tile(self.network.vector("mask_token"), (len(received), 1))
             states[~self._masked] = shown
+
         ends = positions(pa.chunked_array(edges["src"].chunks + edges["dst"].chunks, edges["src"].type), self.accounts)
-        numbered = Edges(*ends.reshape(2, -1), attr, edges["key"].to_numpy())
-        self.attention = Attention(self.network, layer, states, numbered, dropout)
+        local = Edges(*np.split(ends, 2), attr, edges["key"].to_numpy())
+        self.helped, *partials, tallies = self.read(PARTIAL, network.shape.heads, network.shape.width, attr.shape[1] + 1)
+        self._partials = Pooled(*partials)
+        self.tallies = local.tally(len(states)) + sum_rows(len(states), self.helped, tallies)
+        looped = local.with_self_loops(self.owned, received["key"].to_numpy()[self.owned], self.tallies)
+        self.attention = Attention(self.network, layer, states, looped, dropout)
 
     def read(self, kind: int, *widths: int) -> tuple[np.ndarray, ...]:
         """The rows that some letters are about, followed by their values cut into matrices of the given widths."""
         received = self._mail.filter(pc.equal(self._mail["kind"], kind))
         rows = positions(received["acct"], self.accounts) if len(received) else np.empty(0, np.intp)
-        return rows, *np.hsplit(to_matrix(received["values"], sum(widths)), np.cumsum(widths)[:-1])
+        return rows, *np.hsplit(unpack(received["values"], sum(widths), self._dtype), np.cumsum(widths)[:-1])
 
-    def finish_softmax(self) -> tuple[Pooled, np.ndarray, pa.Array]:
-        """In a home block: the pooled edges, the rows of its own accounts, and who reads those."""
-        rows, *partials = self.read(PARTIAL, self.network.shape.heads, self.network.shape.width)
-        readers = self.edges["readers"]
-        owned = self.attention.edges.dst[readers.is_valid().to_numpy()]
-        return self.attention.pool(rows, Pooled(*partials)), owned, readers.drop_null()
+    def write(self, kind: int, rows: np.ndarray, *matrices: np.ndarray, readers: pa.Array | None = None) -> pa.Table:
+        return _letters(kind, self.accounts.take(rows), pack(np.hstack([part[rows] for part in matrices])), readers)
 
-    def write(self, kind: int, rows: np.ndarray, *values: np.ndarray, readers: pa.Array | None = None) -> pa.Table:
-        return _letters(kind, self.accounts.take(rows), to_lists(np.hstack(values)), readers)
+    def pool(self) -> Pooled:
+        return self.attention.pool(self.helped, self._partials)
 
-    def backward(self, pooled: Pooled, upstream: np.ndarray, owned: np.ndarray) -> list[pa.Table]:
+    def backward(self, pooled: Pooled, upstream: np.ndarray) -> list[pa.Table]:
         """The block's sums and, unless the states are the input features, their gradients."""
-        d_states = self.attention.backward(pooled, upstream, owned, self.sums)
-        letters = []
+        d_states, letters = self.attention.backward(pooled, upstream, self.owned, self.sums), []
         if self._layer == 1:
             self.sums["mask_token"] = d_states[self._masked].sum(axis=0)
         else:
-            letters.append(_letters(GRADIENT, self.accounts, to_lists(d_states)))
-        sums = pa.array([values.ravel().astype(d_states.dtype) for values in self.sums.values()])
-        return [*letters, _letters(SUM, pa.array(list(self.sums)), sums)]
+            letters.append(_letters(GRADIENT, self.accounts, pack(d_states)))
+        return [*letters, _letters(SUM, *as_reports(self.sums).columns)]
 
 
 def _overflow_forward(block: _Block) -> pa.Table:
-    rows = np.unique(block.attention.edges.dst)
-    return block.write(PARTIAL, rows, *(matrix[rows] for matrix in block.attention.pool()))
+    return block.write(PARTIAL, np.unique(block.attention.edges.dst), *block.pool(), block.tallies)
 
 
-def _home_backward(block: _Block) -> pa.Table:
-    network = block.network
-    pooled, owned, readers = block.finish_softmax()
-    outputs, slope = np.zeros_like(pooled.mean), np.zeros_like(pooled.mean)
-    outputs[owned], slope[owned] = gelu(block.attention.output(pooled, owned))
+def _home_forward(block: _Block) -> pa.Table:
+    states = activation(block.attention, block.pool(), block.owned)
+    return _letters(STATE, block.accounts.take(block.owned), pack(states), block.readers)
 
-    upstream = scatter(np.add, np.zeros_like(outputs), *block.read(GRADIENT, network.shape.width))
+
+def _home_backward(block: _Block) -> pa.Table:
+    network, pooled, owned = block.network, block.pool(), block.owned
+    outputs, slope = gelu(block.attention.output(pooled, owned))
+    upstream = sum_rows(len(block.accounts), *block.read(GRADIENT, network.shape.width))
     masked, features = block.read(TARGET, len(network.node_features))
     if len(masked):
-        upstream[masked] += cosine_loss(network, outputs[masked], features, block.sums)
-    upstream *= slope
+        upstream[masked] += cosine_loss(network, outputs[owned.searchsorted(masked)], features, block.sums)
+    upstream[owned] *= slope
 
-    is_busy = np.isin(owned, block.read(PARTIAL, network.shape.heads + network.shape.width)[0])
-    busy = owned[is_busy]
-    relays = block.write(RELAY, busy, *(matrix[busy] for matrix in (*pooled, upstream)), readers=readers.filter(is_busy))
-    return pa.concat_tables([relays, *block.backward(pooled, upstream, owned)])
+    is_busy = np.isin(owned, block.helped)
+    relays = block.write(RELAY, owned[is_busy], *pooled, upstream, readers=block.readers.filter(is_busy))
+    return pa.concat_tables([relays, *block.backward(pooled, upstream)])
 
 
 def _overflow_backward(block: _Block) -> pa.Table:
     shape = block.network.shape
     rows, *relayed = block.read(RELAY, shape.heads, shape.width, shape.width)
-    log_total, mean, upstream = (
-        scatter(np.add, np.zeros((len(block.accounts), part.shape[1]), part.dtype), rows, part) for part in relayed
-    )
-    return pa.concat_tables(block.backward(Pooled(log_total, mean), upstream, owned=rows[:0]))
+    log_total, mean, upstream = (sum_rows(len(block.accounts), rows, part) for part in relayed)
+    return pa.concat_tables(block.backward(Pooled(log_total, mean), upstream))
 
 
 def _edge_scores(block: _Block) -> pa.Table:
-    return block.edges.select(["key", "dst", "src"]).append_column("scores", to_lists(block.attention.scores))
+    edges = block.attention.edges
+    ends = {"key": edges.key, "src": block.accounts.take(edges.src), "dst": block.accounts.take(edges.dst)}
+    return pa.table(ends | {f"score{head}": scores.astype(float) for head, scores in enumerate(block.attention.scores.T)})
 
 
 @dataclass(frozen=True)
 class LayerPass:
-    """One layer of a network on a placed graph. Letters have the columns ``kind, acct, readers, values``."""
+    """One layer of a network on a placed graph. ``states``, ``inputs`` and ``upstream`` are tables of letters."""
 
     graph: BlockedGraph
     network: Network
     layer: int
     dropout: Dropout = Dropout()
 
-    def _run(self, task: Callable[[_Block], pa.Table], letters: DataFrame, overflow: bool, schema: str = "") -> DataFrame:
-        graph, setting = self.graph, (self.network, self.layer, self.dropout)
-        recipients = f"coalesce(readers, array({home_block('acct', len(graph.home.numbers))}))"
-        return (graph.overflow if overflow else graph.home).meet(
-            letters.selectExpr(f"explode({recipients}) AS block", "kind", "acct", "values"),
-            lambda edges, mail: task(_Block(*setting, edges, mail)),
-            schema or f"kind int, acct string, readers array<int>, values array<{graph.number_type}>",
+    def _run(
+        self, blocks: Blocks, task: Callable[[_Block], pa.Table], letters: DataFrame, schema: str = LETTER_SCHEMA
+    ) -> DataFrame:
+        setting, vectors = (self.network, self.layer, self.dropout), self.graph.edge_vectors
+        home = home_block("acct", self.graph.home.numbers)
+        # Only the copy that goes home keeps its list of readers, which marks the account as that block's own.
+        mail = letters.selectExpr("*", f"explode(coalesce(readers, array({home}))) AS block").selectExpr(
+            "block", "kind", "acct", "xxhash64(acct) AS key", f"IF(block = {home}, readers, NULL) AS readers", "values"
         )
+        return blocks.meet(mail, lambda edges, mail: task(_Block(*setting, edges, vectors(edges), mail)), schema)
 
-    def with_partials(self, states: DataFrame, caches: ExitStack) -> DataFrame:
-        """All that the home blocks need to evaluate the layer: the states, and what the overflow blocks pooled."""
+    def with_partials(self, states: DataFrame) -> DataFrame:
+        """The inputs of the home blocks: the states, and what the overflow blocks pooled from them."""
         if self.graph.overflow is None:
             return states
-        states = caches.enter_context(cached(states))
-        return states.union(caches.enter_context(cached(self._run(_overflow_forward, states, overflow=True))))
+        states = materialize(states)
+        return states.union(materialize(self._run(self.graph.overflow, _overflow_forward, states)))
 
-    def forward(self, inputs: DataFrame, readout: Readout = activation) -> DataFrame:
-        """One ``STATE`` per account, from the result of ``with_partials``."""
+    def forward(self, inputs: DataFrame) -> DataFrame:
+        """The states for the next layer."""
+        return self._run(self.graph.home, _home_forward, inputs)
+
+    def read_out(self, inputs: DataFrame, readout: Readout) -> DataFrame:
+        """``(acct, values)``: a vector computed from each account's finished softmax."""
 
         def task(block: _Block) -> pa.Table:
-            pooled, owned, readers = block.finish_softmax()
-            return block.write(STATE, owned, readout(block.attention, pooled, owned), readers=readers)
+            values = readout(block.attention, block.pool(), block.owned).astype(float)
+            return pa.table({"acct": block.accounts.take(block.owned), "values": to_lists(values)})
 
-        return self._run(task, inputs, overflow=False)
+        return self._run(self.graph.home, task, inputs, "acct string, values array<double>")
 
-    def backward(self, inputs: DataFrame, upstream: DataFrame, caches: ExitStack) -> DataFrame:
-        """From the inputs and their ``TARGET`` or ``GRADIENT`` letters: the layer's sums and the next gradients."""
-        at_home = caches.enter_context(cached(self._run(_home_backward, inputs.union(upstream), overflow=False)))
+    def backward(self, inputs: DataFrame, upstream: DataFrame) -> DataFrame:
+        """From the output's ``TARGET`` or ``GRADIENT`` letters: the layer's sums and the gradients of its states."""
+        at_home = self._run(self.graph.home, _home_backward, inputs.union(upstream))
         if self.graph.overflow is None:
-            return at_home
+            return self._kept(at_home)
+        at_home = materialize(at_home)
         relayed = inputs.where(f"kind = {STATE}").union(at_home.where(f"kind = {RELAY}"))
-        return at_home.union(caches.enter_context(cached(self._run(_overflow_backward, relayed, overflow=True))))
+        return at_home.union(self._kept(self._run(self.graph.overflow, _overflow_backward, relayed)))
+
+    def _kept(self, letters: DataFrame) -> DataFrame:
+        """Sums and gradients are read separately, so they are stored, but the first layer has only sums."""
+        return materialize(letters) if self.layer > 1 else letters
+
+    def edge_scores(self, inputs: DataFrame) -> DataFrame:
+        """``(key, src, dst, score0, ...)``: the score of every edge and self-loop per head, before the softmax."""
+        scores = ", ".join(f"score{head} double" for head in range(self.network.shape.heads))
+        schema = f"key bigint, src string, dst string, {scores}"
+        placed = (self.graph.home, self.graph.overflow)
+        return union_all(self._run(blocks, _edge_scores, inputs, schema) for blocks in placed if blocks)
+
 
-    def edge_scores(self, states: DataFrame) -> DataFrame:
-        """``(key, dst, src, scores)``: every edge's score per head, before the softmax."""
-        schema = f"key bigint, dst string, src string, scores array<{self.graph.number_type}>"
-        at_home = self._run(_edge_scores, states, False, schema)
-        return at_home if self.graph.overflow is None else at_home.union(self._run(_edge_scores, states, True, schema))
+def input_states(vertices: DataFrame, masked: str = "false") -> DataFrame:
+    """The first layer's letters. A masked account sends null, which stands for the mask token."""
+    return vertices.selectExpr(f"{STATE} AS kind", "acct", "readers", f"IF({masked}, NULL, state) AS values")
 
 
-def letters_from(graph: BlockedGraph, vertices: DataFrame, kind: int = STATE, values: str = "x") -> DataFrame:
-    """Letters made from a graph's vertices. A null ``STATE`` stands for the mask token."""
-    readers = "readers" if kind == STATE else "CAST(NULL AS array<int>) AS readers"
-    return vertices.selectExpr(f"{kind} AS kind", "acct", readers, f"CAST({values} AS array<{graph.number_type}>) AS values")
+def targets(vertices: DataFrame) -> DataFrame:
+    """Letters that ask the last layer to rebuild these vertices' features."""
+    return vertices.selectExpr(f"{TARGET} AS kind", "acct", "CAST(NULL AS array<int>) AS readers", "state AS values")

@@ -138,8 +138,7 @@ def holding_time(legs: DataFrame) -> DataFrame:
     ``median`` keeps one counter per distinct value. Distinct whole-second gaps add up to at most the length of the
     history, so even the busiest account has fewer than sqrt(2 * seconds) + 1 of them: 25,000 in ten years.
     """
-    dated = legs.where("total_seconds IS NOT NULL").select("acct", "total_seconds", "txn_id")
-    gaps = with_gap(dated, ["acct"], "total_seconds", "txn_id", "gap")
+    gaps = with_gap(legs.select("acct", "total_seconds", "txn_id"), ["acct"], "total_seconds", "txn_id", "gap")
     return aggregate(gaps, ["acct"], gap_count="count(gap)", avg_fund_holding_time_minutes="median(gap) / 60")
 
 

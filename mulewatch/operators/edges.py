@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mulewatch.functions.frames import aggregate, collect_bounded, derive, local_table
+from mulewatch.functions.numeric import double
 from mulewatch.operators.accounts import account_universe, alerted_by, with_label
-from mulewatch.operators.scaling import Moments, fit_moments
+from mulewatch.operators.scaling import Moments, fit_moments, standardize
 from mulewatch.operators.skew import lookup, with_gap, with_position
 
 NO_PREVIOUS_EDGE = -1
@@ -18,6 +22,7 @@ MAX_ATTRIBUTES = 10_000
 # Attribute name and edge column of the numeric attributes; name prefix and edge column of the categorical ones.
 NUMERIC_ATTRIBUTES = {"amount": "amount_twd", "time_delta": "time_delta", "epoch_seconds": "epoch_seconds"}
 CATEGORICAL_ATTRIBUTES = {"curr_": "currency", "chan_": "channel"}
+COMPACT_COLUMNS = (*NUMERIC_ATTRIBUTES.values(), *CATEGORICAL_ATTRIBUTES.values())
 
 ENCODER_SCHEMA = "attr_name string, attr_index int, value_count bigint, mean double, std double"
 
@@ -49,9 +54,8 @@ def edges_among(edges: DataFrame, vertices: DataFrame) -> DataFrame:
 
 def with_time_delta(edges: DataFrame, time: str = "epoch_seconds") -> DataFrame:
     """Add the seconds since the sender's previous edge; -1 for its first edge and for edges without a time."""
-    timed = with_gap(edges.where(f"{time} IS NOT NULL"), ["src"], time, "txn_id", "time_delta")
-    every = timed.unionByName(edges.where(f"{time} IS NULL"), allowMissingColumns=True)
-    return derive(every, time_delta=f"coalesce(time_delta, {NO_PREVIOUS_EDGE})")
+    gaps = with_gap(edges, ["src"], time, "txn_id", "time_delta")
+    return derive(gaps, time_delta=f"coalesce(time_delta, {NO_PREVIOUS_EDGE})")
 
 
 @dataclass(frozen=True)
@@ -96,14 +100,44 @@ class EdgeEncoder:
     def names(self) -> tuple[str, ...]:
         return tuple(self.moments)
 
+    def _indicator_values(self) -> list[tuple[float, float]]:
+        """Each attribute's standardised 0 and 1."""
+        return [(moments.z_score(0), moments.z_score(1)) for moments in self.moments.values()]
+
+    def compact(self, edges: DataFrame) -> DataFrame:
+        """``(txn_id, src, dst)`` and ``COMPACT_COLUMNS``, which say as much as the vector in a fraction of its size.
+
+        Numbers are standardised. A category becomes the position of its indicator, or 0 if it is null or unseen.
+        """
+        names = F.lit(list(self.moments))
+        slots = {
+            column: F.greatest(F.array_position(names, F.expr(f"'{prefix}' || {column}")) - 1, F.lit(0)).cast("int")
+            for prefix, column in CATEGORICAL_ATTRIBUTES.items()
+        }
+        numbers = {column: self.moments[name] for name, column in NUMERIC_ATTRIBUTES.items()}
+        return standardize(edges, numbers).withColumns(slots).select("txn_id", "src", "dst", *COMPACT_COLUMNS)
+
     def encode(self, edges: DataFrame) -> DataFrame:
-        """``(txn_id, src, dst, attr)``. A null or unseen category sets no indicator."""
-        values = [self.moments[name].scale(column) for name, column in NUMERIC_ATTRIBUTES.items()]
-        for prefix, column in CATEGORICAL_ATTRIBUTES.items():
-            names = [name for name in self.moments if name.startswith(prefix)]
-            levels = F.lit([name.removeprefix(prefix) for name in names]).cast("array<string>")
-            edges = edges.withColumn(column, F.array_position(levels, F.col(column)))
-            for place, name in enumerate(names, start=1):
-                scale = self.moments[name].scale
-                values.append(f"IF({column} = {place}, {scale('1')}, {scale('0')})")
-        return edges.selectExpr("txn_id", "src", "dst", f"array({', '.join(values)}) AS attr")
+        """``(txn_id, src, dst, attr)``."""
+        slots = ", ".join(CATEGORICAL_ATTRIBUTES.values())
+        values = [
+            f"IF({slot} IN ({slots}), {double(on)}, {double(off)})"
+            for slot, (off, on) in enumerate(self._indicator_values())
+        ]
+        values[: len(NUMERIC_ATTRIBUTES)] = NUMERIC_ATTRIBUTES.values()
+        return self.compact(edges).selectExpr("txn_id", "src", "dst", f"array({', '.join(values)}) AS attr")
+
+    def expander(self, dtype: np.dtype) -> Callable[[pa.Table], np.ndarray]:
+        """A function with which a task turns compact edges into the matrix of their vectors."""
+        off, on = np.array(self._indicator_values(), dtype).T
+
+        def expand(edges: pa.Table) -> np.ndarray:
+            vectors = np.tile(off, (len(edges), 1))
+            for column in CATEGORICAL_ATTRIBUTES.values():
+                slots = edges[column].to_numpy()
+                vectors[np.arange(len(edges)), slots] = on[slots]
+            for slot, column in enumerate(NUMERIC_ATTRIBUTES.values()):
+                vectors[:, slot] = edges[column].to_numpy()
+            return vectors
+
+        return expand

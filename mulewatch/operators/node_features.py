@@ -89,7 +89,7 @@ def iso_weekly_std(training: DataFrame) -> DataFrame:
 
 def send_intervals(training: DataFrame) -> DataFrame:
     """How regularly each account sends: the mean and spread of the seconds between its timed transfers."""
-    sends = training.selectExpr("from_acct AS acct", "epoch_seconds", "txn_id").dropna()
+    sends = training.selectExpr("from_acct AS acct", "epoch_seconds", "txn_id").where("acct IS NOT NULL")
     return aggregate(
         with_gap(sends, ["acct"], "epoch_seconds", "txn_id", "gap"),
         ["acct"],

@@ -22,18 +22,14 @@ class ConvergenceError(RuntimeError):
     """The ranks were still changing when the iteration limit was reached."""
 
 
-def _links(pairs: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
-    """Numbered edges with the share of the sender's rank that each carries.
+def _links(pairs: DataFrame, accounts: DataFrame, damping: float) -> DataFrame:
+    """The edges with the share of the sender's rank that each carries.
 
     Every account also gets a weightless link to itself, which keeps accounts without payers in each aggregation.
     """
-    senders = nodes.selectExpr("acct AS from_acct", "node AS src", "out_degree")
-    receivers = nodes.selectExpr("acct AS to_acct", "node AS dst")
-    ends = pairs.select("from_acct", "to_acct").dropna()
-    by_receiver = Salting(ends, "to_acct")
-    outgoing = by_receiver.spread(lookup(ends, senders, "from_acct", "to_acct"), "src")
-    links = outgoing.join(by_receiver.replicate(receivers), by_receiver.join_keys)
-    keepers = nodes.selectExpr("node AS src", "node AS dst", f"{double(0)} AS weight")
+    ends = pairs.selectExpr("from_acct AS src", "to_acct AS dst").dropna()
+    links = lookup(ends, accounts.selectExpr("acct AS src", "out_degree"), "src", "dst")
+    keepers = accounts.selectExpr("acct AS src", "acct AS dst", f"{double(0)} AS weight")
     return links.selectExpr("src", "dst", f"{double(damping)} / out_degree AS weight").unionByName(keepers)
 
 
@@ -56,14 +52,13 @@ def pagerank(
 
     Accounts that pay nobody share their rank equally, which only rescales the solution. So the job solves
     ``mass = 1 + damping * (mass passed on by payers)`` and normalises once at the end. The error is judged account by
-    account, and so does not loosen as the graph grows.
+    account, and so does not loosen as the graph grows. Keys from ``AccountNumbers`` make the iterations much cheaper.
     """
-    nodes = materialize(derive(accounts, node="monotonically_increasing_id()"))
-    links = materialize(_links(pairs, nodes, damping))
+    links = materialize(_links(pairs, accounts, damping))
     salting = Salting(links, "src")
     tasks = task_count(pairs.sparkSession, links.count(), *LINKS_PER_TASK)
 
-    masses = nodes.selectExpr("node AS src", f"{double(1)} AS mass")
+    masses = accounts.selectExpr("acct AS src", f"{double(1)} AS mass")
     with cached(salting.spread(links, "dst").repartition(tasks, *salting.join_keys)) as placed:
         for done in range(0, max_iterations, SWEEP_ITERATIONS):
             iterations = min(SWEEP_ITERATIONS, max_iterations - done)
@@ -73,7 +68,7 @@ def pagerank(
             log.debug("PageRank iteration %d: largest relative change %.2g", done + iterations, change)
             # What is left is at most a geometric tail of this change, and normalising can double it.
             if 2 * change * decay / (1 - decay) < tolerance:
-                ranked = nodes.join(masses.withColumnRenamed("src", "node"), "node")
+                ranked = accounts.join(masses.withColumnRenamed("src", "acct"), "acct")
                 return ranked.selectExpr(*accounts.columns, f"mass / {double(whole)} AS pagerank")
             if done == 0:
                 # Rank trapped in closed cycles settles at exactly the damping rate, and one extrapolation removes

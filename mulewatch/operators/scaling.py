@@ -26,6 +26,9 @@ class Moments(NamedTuple):
             return cls(0, None, None)
         return cls(rows, ones / rows, math.sqrt(ones * (rows - ones)) / rows)
 
+    def z_score(self, value: float) -> float:
+        return 0.0 if self.mean is None else (value - self.mean) / (self.std or 1)
+
     def scale(self, value: str) -> str:
         """SQL for the standardised value. A constant column is only centred, and anything missing gives 0."""
         return or_zero(f"({value} - {double(self.mean)}) / {double(self.std or 1)}")

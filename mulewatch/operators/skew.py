@@ -5,8 +5,7 @@ it several times is hot, and its sampled rows cut it into slices that go to diff
 ``MAX_CUTS`` rows, which bounds everything broadcast here; on larger tables the slices grow instead, and they only
 pass through operators that spill. The sample decides how the work is divided, never what the result is.
 
-Inputs are read more than once, so they should be cheap to recompute or materialised. Keys and ordering columns must
-not be null.
+Inputs are read more than once, so they should be cheap to recompute or materialised. Null keys are never sliced.
 """
 
 from __future__ import annotations
@@ -92,7 +91,7 @@ def _over(keys: Sequence[str], order: Sequence[str] = (), frame: str = "") -> st
 
 
 def with_gap(df: DataFrame, keys: Sequence[str], time: str, tie_breaker: str, name: str) -> DataFrame:
-    """Add the time since the key's previous row, null for its first."""
+    """Add the time since the key's previous row. Rows without a time, and the first with one, get null."""
     order = [time, tie_breaker]
     sliced = _sliced(df, keys, order)
     if sliced is None:

@@ -36,14 +36,17 @@ def _rate(currency: str, rates: Mapping[str, float]) -> Column:
 
 def normalize(transactions: DataFrame, rates: Mapping[str, float] = EXCHANGE_RATES) -> DataFrame:
     """Trim the text, convert the amount to TWD (rate 1 for an unlisted currency) and read the clock time."""
-    renamed = trim_strings(transactions).withColumnsRenamed({"currency_type": "currency", "channel_type": "channel"})
-    converted = renamed.withColumns(
-        {
-            "amount_twd": F.expr(finite("txn_amt")) * _rate("currency", rates),
-            "time_text": F.expr(clock.clock_text("txn_time")),
-        }
+    cleaned = derive(
+        transactions,
+        from_acct=trimmed("from_acct"),
+        to_acct=trimmed("to_acct"),
+        currency=trimmed("currency_type"),
+        channel=trimmed("channel_type"),
+        time_text=clock.clock_text("txn_time"),
+        second_of_day=clock.second_of_day("txn_time"),
+        hour=clock.clock_hour("txn_time"),
     )
-    return derive(converted, second_of_day=clock.second_of_day("time_text"))
+    return cleaned.withColumn("amount_twd", F.expr(finite("txn_amt")) * _rate("currency", rates))
 
 
 def prepare_transfers(transactions: DataFrame, rates: Mapping[str, float] = EXCHANGE_RATES) -> DataFrame:
@@ -58,7 +61,7 @@ def prepare_transfers(transactions: DataFrame, rates: Mapping[str, float] = EXCH
         "txn_date",
         "time_text",
         "second_of_day",
-        f"{clock.clock_hour('time_text')} AS hour",
+        "hour",
         f"bigint(txn_date) * {clock.DAY_SECONDS} + coalesce(second_of_day, 0) AS total_seconds",
         f"{clock.week_number('txn_date')} AS week",
     )

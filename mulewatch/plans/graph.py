@@ -101,4 +101,4 @@ class TransferGraph:
         """The graph as the network reads it. Its vertex side and its edge side are built at the same time."""
         concurrently(self.spark, lambda: self.transfers, lambda: self.vertices)
         vertices, encoder = concurrently(self.spark, lambda: self.vertex_vectors(features, indexed), lambda: self.encoder)
-        return Graph(vertices, encoder.encode(self.edges), tuple(features), encoder.names)
+        return Graph(vertices, encoder.compact(self.edges), tuple(features), encoder)

@@ -46,7 +46,7 @@ def select_top_features(graph: TransferGraph, count: int = TOP_NODE_FEATURES) ->
 
 def saved_network(encoded: Graph, weights: DataFrame, state: str, settings: Settings = Settings()) -> Network:
     """Load one saved state for a graph. Pre-training saves no classifier, so there a fresh one stands in."""
-    network = Network(encoded.node_features, encoded.edge_attributes, settings.network)
+    network = Network(encoded.node_features, encoded.encoder.names, settings.network)
     if state == PRETRAINED:
         network = replace(network, tensors={"classifier": randomized(network, settings.seed).tensors["classifier"]})
     return load_state(network, weights, state)
@@ -55,7 +55,7 @@ def saved_network(encoded: Graph, weights: DataFrame, state: str, settings: Sett
 def pretrain_encoder(encoded: Graph, output_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Pre-train from random weights, write the losses and the last weights, and return the latter table."""
     spark = encoded.edges.sparkSession
-    fresh = randomized(Network(encoded.node_features, encoded.edge_attributes, settings.network), settings.seed)
+    fresh = randomized(Network(encoded.node_features, encoded.encoder.names, settings.network), settings.seed)
     with scratch_scope(spark):
         network, losses = pretrain(encoded, fresh, settings.pretrain, settings.seed)
     history = ({"epoch": epoch, "loss": loss} for epoch, loss in enumerate(losses, start=1))

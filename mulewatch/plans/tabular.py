@@ -10,8 +10,9 @@ from mulewatch.functions.concurrency import concurrently
 from mulewatch.functions.frames import derive
 from mulewatch.models.isolation import with_isolation_score
 from mulewatch.operators import activity, counterparties, flows
-from mulewatch.operators.accounts import alerted_accounts, assemble
+from mulewatch.operators.accounts import account_universe, alerted_accounts, assemble
 from mulewatch.operators.counterparties import EXPOSURE_COLUMNS
+from mulewatch.operators.numbering import AccountNumbers
 from mulewatch.operators.pagerank import pagerank
 from mulewatch.operators.transfers import PAIR, account_legs, pair_totals
 from mulewatch.settings import SEED
@@ -106,14 +107,14 @@ def _joined(blocks: Sequence[DataFrame], wanted: set[str]) -> DataFrame:
     return materialize(assemble(blocks[0], useful, columns))
 
 
-def _amount_features(transfers: DataFrame, alerts: DataFrame | None, wanted: set[str]) -> DataFrame:
+def _amount_features(transfers: DataFrame, alerted: DataFrame | None, wanted: set[str]) -> DataFrame:
     legs = account_legs(transfers)
     needs_limit = any("is_large_amt" in name for name in wanted)
     blocks = [flows.flow_profile(legs, flows.large_amount_limit(transfers) if needs_limit else None)]
     if any(name.endswith("_median") for name in wanted):
         blocks.append(flows.amount_medians(legs))
     if wanted.intersection(EXPOSURE_COLUMNS):
-        blocks.append(counterparties.alert_exposure(transfers, alerted_accounts(alerts)))
+        blocks.append(counterparties.alert_exposure(transfers, alerted))
     return _joined(blocks, wanted)
 
 
@@ -130,10 +131,11 @@ def _network_features(transfers: DataFrame, wanted: set[str]) -> DataFrame:
     partners = materialize(counterparties.partner_profile(pairs))
     if any("pagerank" in name for name in wanted):
         partners = pagerank(pairs, partners)
-    else:
-        partners = derive(partners, pagerank="double(NULL)")
-    means = counterparties.counterparty_means(pairs, partners, **COUNTERPARTY_MEANS)
-    return _joined([partners, counterparties.final_partners(pairs), means], wanted)
+    blocks = [partners, counterparties.final_partners(pairs)]
+    means = {name: mean for name, mean in COUNTERPARTY_MEANS.items() if name in wanted}
+    if means:
+        blocks.append(counterparties.counterparty_means(pairs, partners, **means))
+    return _joined(blocks, wanted)
 
 
 @materialized
@@ -152,14 +154,17 @@ def account_features(
         raise SchemaError(f"no such account features: {', '.join(unknown)}")
     wanted = {*columns, *(ANOMALY_INPUTS if ANOMALY_SCORE in columns else ())}
 
-    transfers = materialize(transfers.select("txn_id", *PAIR, "amount_twd", "txn_date", "hour", "total_seconds"))
+    numbers = AccountNumbers(account_universe(transfers))
+    narrow = transfers.select("txn_id", *PAIR, "amount_twd", "txn_date", "hour", "total_seconds")
+    numbered = materialize(numbers.encode(narrow, *PAIR))
+    alerted = alerts and numbers.encode(numbers.accounts.join(alerted_accounts(alerts), "acct", "semi"), "acct")
     network, amounts, times = concurrently(
         transfers.sparkSession,
-        lambda: _network_features(transfers, wanted),
-        lambda: _amount_features(transfers, alerts, wanted),
-        lambda: _time_features(transfers, wanted),
+        lambda: _network_features(numbered, wanted),
+        lambda: _amount_features(numbered, alerted, wanted),
+        lambda: _time_features(numbered, wanted),
     )
     features = amounts.join(network, "acct")
     if ANOMALY_SCORE in wanted:
         features = with_isolation_score(features, ANOMALY_INPUTS, seed=seed)
-    return features.join(times, "acct").select("acct", *columns)
+    return numbers.decode(features.join(times, "acct")).select("acct", *columns)

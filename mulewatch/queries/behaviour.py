@@ -9,6 +9,7 @@ from mulewatch.models.isolation import with_isolation_score
 from mulewatch.operators import accounts, activity, counterparties, flows, sketches
 from mulewatch.operators import pagerank as ranking
 from mulewatch.operators.accounts import account_universe, alerted_accounts, assemble, with_label
+from mulewatch.operators.numbering import AccountNumbers
 from mulewatch.operators.skew import top_ranked
 from mulewatch.operators.transfers import PAIR, account_legs, both_directions, pair_totals, prepare_transfers
 from mulewatch.plans import tabular
@@ -32,8 +33,12 @@ def _calendar(transfers: DataFrame, *columns: str) -> DataFrame:
     return assemble(activity.calendar_profile(account_legs(transfers), activity.last_active_day(transfers)), [], columns)
 
 
-def _ranked(pairs: DataFrame) -> DataFrame:
-    return ranking.pagerank(pairs, counterparties.partner_profile(pairs).select("acct", "out_degree", "in_degree"))
+def _ranked(transfers: DataFrame) -> tuple[AccountNumbers, DataFrame, DataFrame]:
+    """The accounts' numbers and, keyed by them, the pair totals and each account's degrees and PageRank."""
+    numbers = AccountNumbers(account_universe(transfers))
+    pairs = materialize(pair_totals(numbers.encode(transfers, *PAIR)))
+    degrees = materialize(counterparties.partner_profile(pairs).select("acct", "out_degree", "in_degree"))
+    return numbers, pairs, ranking.pagerank(pairs, degrees)
 
 
 def flow_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,9 +98,8 @@ def weekly_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holding_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long money rests in each account, as the median gap between its consecutive transfers."""
-    transfers = _unpriced(spark, data_dir)
-    gaps = activity.holding_time(account_legs(transfers))
-    return assemble(account_universe(transfers), [gaps], ["gap_count", "avg_fund_holding_time_minutes"])
+    gaps = activity.holding_time(account_legs(_unpriced(spark, data_dir)))
+    return assemble(gaps, [], ["gap_count", "avg_fund_holding_time_minutes"])
 
 
 def final_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,15 +124,15 @@ def alert_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's PageRank on the directed graph of who paid whom."""
-    return _ranked(materialize(pair_totals(_unpriced(spark, data_dir)))).select("acct", "pagerank")
+    numbers, _, ranked = _ranked(_unpriced(spark, data_dir))
+    return numbers.decode(ranked.select("acct", "pagerank"))
 
 
 def counterparty_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean out-degree and PageRank of each account's payees, and the mean PageRank of its payers."""
-    pairs = materialize(pair_totals(_unpriced(spark, data_dir)))
-    ranked = _ranked(pairs)
+    numbers, pairs, ranked = _ranked(_unpriced(spark, data_dir))
     means = counterparties.counterparty_means(pairs, ranked, **tabular.COUNTERPARTY_MEANS)
-    return assemble(ranked, [means], list(tabular.COUNTERPARTY_MEANS))
+    return numbers.decode(assemble(ranked, [means], list(tabular.COUNTERPARTY_MEANS)))
 
 
 def top_net_receivers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,9 +148,10 @@ def top_net_receivers(spark: SparkSession, data_dir: str) -> DataFrame:
 def isolation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How anomalous each account's flows and place in the network are; lower is more anomalous."""
     transfers = _transfers(spark, data_dir)
-    ranked = _ranked(materialize(pair_totals(transfers)))
-    inputs = materialize(assemble(flows.flow_profile(account_legs(transfers)), [ranked], tabular.ANOMALY_INPUTS))
-    return with_isolation_score(inputs, tabular.ANOMALY_INPUTS).select("acct", tabular.ANOMALY_SCORE)
+    numbers, _, ranked = _ranked(transfers)
+    profile = flows.flow_profile(account_legs(numbers.encode(transfers, *PAIR)))
+    inputs = materialize(assemble(profile, [ranked], tabular.ANOMALY_INPUTS))
+    return numbers.decode(with_isolation_score(inputs, tabular.ANOMALY_INPUTS).select("acct", tabular.ANOMALY_SCORE))
 
 
 def account_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -138,10 +138,13 @@ FINAL_ACTIVITY = f"{WITH_BEHAVIOUR} SELECT * FROM final_days"
 LIFECYCLE_SHARE = f"{WITH_BEHAVIOUR} SELECT * FROM lifecycle"
 ALERT_EXPOSURE = f"{WITH_BEHAVIOUR} SELECT * FROM exposure"
 
-# These three hold the limit of the PageRank iteration, which the queries reach only within their tolerance.
+# These four hold the limit of the PageRank iteration, which the queries reach only within their tolerance.
 PAGERANK = f"{WITH_BEHAVIOUR} SELECT acct, pagerank FROM ranks"
 COUNTERPARTY_PROFILE = f"{WITH_BEHAVIOUR} SELECT * FROM partners"
 MEASURED_FEATURES = f"{WITH_BEHAVIOUR} SELECT * FROM features"
+MEASURED_SCORING_FRAME = f"""{WITH_BEHAVIOUR}
+SELECT row_no, acct, sent_count IS NOT NULL AS has_transfers, coalesce(COLUMNS(* EXCLUDE (row_no, acct)), 0)
+FROM (FROM listed LEFT JOIN features USING (acct))"""
 
 TOP_NET_RECEIVERS = f"""{WITH_BEHAVIOUR}
 SELECT acct, row_number() OVER (ORDER BY net_flow DESC, acct)::INT AS rank, net_flow, received_sum, sent_sum, in_degree,

@@ -22,6 +22,7 @@ from mulewatch.operators.transfers import prepare_transfers
 from mulewatch.plans import graph_stage, scoring, stacking_stage
 from mulewatch.plans.graph import TransferGraph
 from mulewatch.plans.tabular import ACCOUNT_FEATURES, MEASURED_FEATURES, account_features
+from mulewatch.queries.presets import SHORT_APPRAISAL, SHORT_RUN
 from mulewatch.settings import BoostingSettings, Settings
 from mulewatch.sources.results import read_feature_table, write_table
 from mulewatch.sources.scratch import materialize, new_folder
@@ -81,7 +82,7 @@ def cross_correlation(spark: SparkSession, data_dir: str, output_dir: str | None
     return diagnostics.cross_correlation(stacked, MEASURED_FEATURES, graph_stage.GRAPH_FEATURES)
 
 
-def fit_boosted_trees(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
+def fit_boosted_trees(spark: SparkSession, data_dir: str, settings: Settings = SHORT_RUN) -> DataFrame:
     """Train one class-weighted model, stopping early on a fifth of the accounts, and score all accounts with it."""
     tables = Tables(spark, data_dir)
     features = account_features(_transfers(tables), tables.alerts, seed=settings.seed)
@@ -94,7 +95,7 @@ def fit_boosted_trees(spark: SparkSession, data_dir: str, settings: Settings = S
 
 
 def leak_free_cv_scores(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = Settings()
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = SHORT_RUN
 ) -> DataFrame:
     """Out-of-fold probabilities whose features never use the held-out labels, for an honest estimate of quality."""
     tables = Tables(spark, data_dir)
@@ -105,14 +106,14 @@ def leak_free_cv_scores(
     return write_table(fitted.scores, path).withColumnRenamed("prob", "oof_prob")
 
 
-def quick_cv(spark: SparkSession, data_dir: str, model: BoostingSettings = stacking_stage.QUICK_MODEL) -> DataFrame:
+def quick_cv(spark: SparkSession, data_dir: str, model: BoostingSettings = SHORT_APPRAISAL) -> DataFrame:
     """Appraise the tabular features with three small models: their best F1 and each feature's importance."""
     tables = Tables(spark, data_dir)
     return stacking_stage.quick_cv(account_features(_transfers(tables), tables.alerts), tables.alerts, model)
 
 
 def stacking_stage_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = Settings()
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = SHORT_RUN
 ) -> DataFrame:
     """The whole stacking stage on the tabular features and the graph features of the saved network."""
     tables, output_dir = Tables(spark, data_dir), output_dir or new_folder(spark)
@@ -121,7 +122,7 @@ def stacking_stage_run(
 
 
 def tabular_only_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = Settings()
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = SHORT_RUN
 ) -> DataFrame:
     """The stacking stage in a folder without a graph feature table, and so on the tabular features alone."""
     folder = f"{output_dir or new_folder(spark)}/tabular_only"

@@ -63,10 +63,8 @@ def iso_weekly_std(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def send_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How regularly each account sends money in the training period."""
-    training = _training(Tables(spark, data_dir), priced=False)
-    senders = training.selectExpr("from_acct AS acct").dropna().distinct()
-    columns = ["gap_count", "sent_interval_mean_seconds", "sent_interval_std_seconds"]
-    return assemble(senders, [nodes.send_intervals(training)], columns)
+    intervals = nodes.send_intervals(_training(Tables(spark, data_dir), priced=False))
+    return assemble(intervals, [], ["gap_count", "sent_interval_mean_seconds", "sent_interval_std_seconds"])
 
 
 def node_features(spark: SparkSession, data_dir: str) -> DataFrame:

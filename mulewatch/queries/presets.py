@@ -1,0 +1,12 @@
+"""Training limits for the ready-made queries, which are meant to answer in minutes.
+
+Only the caps on trees and fine-tuning epochs are lower than in ``Settings()``; every query takes other settings.
+"""
+
+from dataclasses import replace
+
+from mulewatch.plans.stacking_stage import QUICK_MODEL
+from mulewatch.settings import BoostingSettings, FinetuneSettings, Settings
+
+SHORT_RUN = Settings(finetune=FinetuneSettings(epoch_limit=30), boosting=BoostingSettings(max_trees=150))
+SHORT_APPRAISAL = replace(QUICK_MODEL, max_trees=SHORT_RUN.boosting.max_trees)
