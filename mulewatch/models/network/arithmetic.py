@@ -96,13 +96,14 @@ class Pooled(NamedTuple):
 
 
 class Attention:
-    """One attention layer on one block."""
+    """One attention layer on one block. Results cover the rows up to the last receiver, so receivers should be first."""
 
     def __init__(self, network: Network, layer: int, states: np.ndarray, edges: Edges, dropout: Dropout) -> None:
         shape = network.shape
         self.network, self.states, self.edges, self._prefix = network, states, edges, f"layer{layer}_"
         self._source = network.apply(self._prefix + "source", states)
-        self._target = network.apply(self._prefix + "target", states)
+        self.receivers = edges.dst.max(initial=-1) + 1
+        self._target = network.apply(self._prefix + "target", states[: self.receivers])
         self._kept = dropout.scales(edges.key, layer, shape.heads, states.dtype)
         # Multiplying by this matrix adds up each head's positions; its transpose repeats a value across them.
         self._by_head = np.repeat(np.eye(shape.heads, dtype=states.dtype), shape.head_width, axis=0)
@@ -131,13 +132,13 @@ class Attention:
         targets, scores = self.edges.dst, self.scores
         if elsewhere is not None:
             targets, scores = np.concatenate([targets, rows]), np.vstack([scores, elsewhere.log_total])
-        size = (len(self.states), self.network.shape.heads)
+        size = (self.receivers, self.network.shape.heads)
         peak = scatter(np.maximum, np.full(size, -np.inf, scores.dtype), targets, scores)
         weights = np.exp(scores - peak.take(targets, axis=0))
         totals = sum_rows(len(peak), targets, weights)
         weights /= totals.take(targets, axis=0)
 
-        mean = np.zeros_like(self._source)
+        mean = np.zeros_like(self._target)
         own = weights[: len(self.scores)] * self._kept
         for chunk in self._chunks():
             scatter(np.add, mean, self.edges.dst[chunk], self._messages(chunk) * (own[chunk] @ self._by_head.T))
@@ -175,7 +176,9 @@ class Attention:
         sums[self._prefix + "attention"] = (d_scorer * self._by_head).sum(axis=1)
         sums[self._prefix + "bias"] = upstream[owned].sum(axis=0)
         d_states = backward_map(self.network, self._prefix + "source", self.states, d_source, sums)
-        return d_states + backward_map(self.network, self._prefix + "target", self.states, d_target, sums)
+        receiving = slice(self.receivers)
+        d_states[receiving] += backward_map(self.network, self._prefix + "target", self.states[receiving], d_target, sums)
+        return d_states
 
 
 def decode(network: Network, embeddings: np.ndarray) -> np.ndarray:

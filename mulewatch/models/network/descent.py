@@ -1,4 +1,4 @@
-"""Adding up the tasks' gradients and taking an AdamW step (Loshchilov and Hutter, 2019)."""
+"""Adding up what tasks report, and the AdamW update (Loshchilov and Hutter, 2019)."""
 
 from __future__ import annotations
 
@@ -14,10 +14,11 @@ from mulewatch.models.network.weights import Network
 
 REPORT_SCHEMA = "name string, values binary"
 
-# The most reports of one gradient that are ever added up in one place.
+# The most reports of one name that are ever added up in one place.
 FAN_IN = 128
 
 _MEAN_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.999, 1e-8
+_PROGRESS = "steps and copies"
 
 
 def as_reports(sums: Gradients) -> pa.Table:
@@ -33,7 +34,7 @@ def _add_by_name(reports: pa.Table) -> Gradients:
     return dict(sums)
 
 
-def total_gradients(reports: DataFrame, reporters: int) -> Gradients:
+def add_reports(reports: DataFrame, reporters: int) -> Gradients:
     """Add up ``(name, values)`` rows by name, in as many levels of tasks as the number of reporters calls for."""
     while reporters > FAN_IN:
         reporters = -(-reporters // FAN_IN)
@@ -43,24 +44,36 @@ def total_gradients(reports: DataFrame, reporters: int) -> Gradients:
 
 
 class AdamW:
-    """The running moments of one training run. Tensors that receive no gradient are left as they are."""
+    """A network in training, with its running moments. Tensors that receive no gradient are left as they are."""
 
-    def __init__(self, weight_decay: float) -> None:
-        self._weight_decay = weight_decay
-        self._steps = 0
-        self._means, self._squares = defaultdict(float), defaultdict(float)
+    def __init__(self, network: Network, weight_decay: float) -> None:
+        self.network, self._weight_decay, self._steps = network, weight_decay, 0
+        self._moments: dict[str, tuple[np.ndarray, np.ndarray]] = {}
 
-    def step(self, network: Network, sums: Gradients, rate: float) -> Network:
+    def step(self, sums: Gradients, rate: float) -> None:
         """Descend the mean loss, given gradients summed over the examples."""
         self._steps += 1
-        examples = sums[LOSS][1]
         moved = {}
         for name in sums.keys() - {LOSS}:
-            tensor = network.tensors[name]
-            gradient = sums[name].reshape(tensor.shape) / examples
-            self._means[name] += (1 - _MEAN_DECAY) * (gradient - self._means[name])
-            self._squares[name] += (1 - _SQUARE_DECAY) * (gradient**2 - self._squares[name])
-            mean = self._means[name] / (1 - _MEAN_DECAY**self._steps)
-            spread = np.sqrt(self._squares[name] / (1 - _SQUARE_DECAY**self._steps))
-            moved[name] = tensor - rate * (mean / (spread + _EPSILON) + self._weight_decay * tensor)
-        return network.with_tensors(moved)
+            tensor = self.network.tensors[name]
+            gradient = sums[name].reshape(tensor.shape) / sums[LOSS][1]
+            mean, square = self._moments.get(name, (0.0, 0.0))
+            mean = _MEAN_DECAY * mean + (1 - _MEAN_DECAY) * gradient
+            square = _SQUARE_DECAY * square + (1 - _SQUARE_DECAY) * gradient**2
+            self._moments[name] = mean, square
+            spread = np.sqrt(square / (1 - _SQUARE_DECAY**self._steps)) + _EPSILON
+            moved[name] = tensor - rate * (mean / (1 - _MEAN_DECAY**self._steps) / spread + self._weight_decay * tensor)
+        self.network = self.network.with_tensors(moved)
+
+    def state(self) -> Gradients:
+        """All that training changes, in a form that can be added up over copies trained in different tasks."""
+        trained = {name: np.stack([self.network.tensors[name], *moments]) for name, moments in self._moments.items()}
+        return trained | {_PROGRESS: np.array([self._steps, 1])}
+
+    def adopt_mean(self, states: Gradients) -> None:
+        """Continue from the mean of some copies, given the sum of their states."""
+        steps, copies = states[_PROGRESS]
+        self._steps = steps / copies
+        for name in states.keys() & self.network.tensors.keys():
+            tensor, mean, square = states[name].reshape(3, *self.network.tensors[name].shape) / copies
+            self.network, self._moments[name] = self.network.with_tensors({name: tensor}), (mean, square)

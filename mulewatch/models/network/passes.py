@@ -44,7 +44,10 @@ def _letters(kind: int, subjects: pa.Array, values: pa.Array, readers: pa.Array
 
 
 class _Block:
-    """One block's edges and mail, as the matrices that its attention layer works on."""
+    """One block's edges and mail, as the matrices that its attention layer works on.
+
+    The receivers come first: in a home block the accounts that it owns, in an overflow block the busy ones it helps.
+    """
 
     def __init__(
         self, network: Network, layer: int, dropout: Dropout, edges: pa.Table, attr: np.ndarray, mail: pa.Table
@@ -52,9 +55,13 @@ class _Block:
         self.network, self._layer, self._mail, self._dtype = network.astype(attr.dtype), layer, mail, attr.dtype
         self.sums: Gradients = {}
 
-        received = mail.filter(pc.equal(mail["kind"], STATE))
-        self.accounts, self.readers = received["acct"], received["readers"].drop_null()
-        self.owned = np.flatnonzero(received["readers"].is_valid().to_numpy())
+        listing = pc.list_value_length(mail["readers"]).to_numpy() > 0
+        receives = listing if listing.any() else pc.is_in(mail["acct"], edges["dst"].unique()).to_numpy()
+        is_state = mail["kind"].to_numpy() == STATE
+        receivers = np.flatnonzero(is_state & receives)
+        received = mail.take(np.concatenate([receivers, np.flatnonzero(is_state & ~receives)]))
+        self.owned = np.arange(np.count_nonzero(listing))
+        self.accounts, self.readers = received["acct"], received["readers"][: len(self.owned)]
         self._masked = received["values"].is_null().to_numpy()
         states = unpack(received["values"], len(network.tensors[f"layer{layer}_source"]) - 1, attr.dtype)
         if self._masked.any():
@@ -65,7 +72,7 @@ class _Block:
         local = Edges(*np.split(ends, 2), attr, edges["key"].to_numpy())
         self.helped, *partials, tallies = self.read(PARTIAL, network.shape.heads, network.shape.width, attr.shape[1] + 1)
         self._partials = Pooled(*partials)
-        self.tallies = local.tally(len(states)) + sum_rows(len(states), self.helped, tallies)
+        self.tallies = local.tally(len(receivers)) + sum_rows(len(receivers), self.helped, tallies)
         looped = local.with_self_loops(self.owned, received["key"].to_numpy()[self.owned], self.tallies)
         self.attention = Attention(self.network, layer, states, looped, dropout)
 
@@ -92,7 +99,7 @@ class _Block:
 
 
 def _overflow_forward(block: _Block) -> pa.Table:
-    return block.write(PARTIAL, np.unique(block.attention.edges.dst), *block.pool(), block.tallies)
+    return block.write(PARTIAL, np.arange(block.attention.receivers), *block.pool(), block.tallies)
 
 
 def _home_forward(block: _Block) -> pa.Table:
@@ -103,21 +110,22 @@ def _home_forward(block: _Block) -> pa.Table:
 def _home_backward(block: _Block) -> pa.Table:
     network, pooled, owned = block.network, block.pool(), block.owned
     outputs, slope = gelu(block.attention.output(pooled, owned))
-    upstream = sum_rows(len(block.accounts), *block.read(GRADIENT, network.shape.width))
+    upstream = sum_rows(len(owned), *block.read(GRADIENT, network.shape.width))
     masked, features = block.read(TARGET, len(network.node_features))
     if len(masked):
-        upstream[masked] += cosine_loss(network, outputs[owned.searchsorted(masked)], features, block.sums)
-    upstream[owned] *= slope
+        upstream[masked] += cosine_loss(network, outputs[masked], features, block.sums)
+    upstream *= slope
 
-    is_busy = np.isin(owned, block.helped)
-    relays = block.write(RELAY, owned[is_busy], *pooled, upstream, readers=block.readers.filter(is_busy))
+    busy = np.unique(block.helped)
+    relays = block.write(RELAY, busy, *pooled, upstream, readers=block.readers.take(busy))
     return pa.concat_tables([relays, *block.backward(pooled, upstream)])
 
 
 def _overflow_backward(block: _Block) -> pa.Table:
     shape = block.network.shape
     rows, *relayed = block.read(RELAY, shape.heads, shape.width, shape.width)
-    log_total, mean, upstream = (sum_rows(len(block.accounts), rows, part) for part in relayed)
+    wanted = rows < block.attention.receivers
+    log_total, mean, upstream = (sum_rows(block.attention.receivers, rows[wanted], part[wanted]) for part in relayed)
     return pa.concat_tables(block.backward(Pooled(log_total, mean), upstream))
 
 
@@ -141,10 +149,11 @@ class LayerPass:
     ) -> DataFrame:
         setting, vectors = (self.network, self.layer, self.dropout), self.graph.edge_vectors
         home = home_block("acct", self.graph.home.numbers)
-        # Only the copy that goes home keeps its list of readers, which marks the account as that block's own.
-        mail = letters.selectExpr("*", f"explode(coalesce(readers, array({home}))) AS block").selectExpr(
-            "block", "kind", "acct", "xxhash64(acct) AS key", f"IF(block = {home}, readers, NULL) AS readers", "values"
-        )
+        # Only the copy that goes home lists the readers, which marks the account as that block's own. The others get
+        # an empty list and not null, since Spark takes quadratic time to turn a run of null lists into Arrow.
+        listed = f"IF(block = {home} AND readers IS NOT NULL, readers, array()) AS readers"
+        copies = letters.selectExpr("*", f"explode(coalesce(readers, array({home}))) AS block")
+        mail = copies.selectExpr("block", "kind", "acct", "xxhash64(acct) AS key", listed, "values")
         return blocks.meet(mail, lambda edges, mail: task(_Block(*setting, edges, vectors(edges), mail)), schema)
 
     def with_partials(self, states: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ def sides(template: str) -> str:
     return ", ".join(template.replace("$side", f"direction = '{d}'").replace("$d", d) for d in ("sent", "received"))
 
 
-FLOW_TOTALS = """
+SIDE_TOTALS = """
     count(amount_twd) FILTER ($side) AS $d_count,
     coalesce(sum(amount_twd) FILTER ($side), 0) AS $d_sum,
     coalesce(stddev_samp(amount_twd) FILTER ($side), 0) AS $d_std,
@@ -29,7 +29,7 @@ _SECOND_HALF = """
              / (sum(amount_twd) FILTER ($side) + 1e-6), 0) AS lifecycle_$d_sum_ratio_last_half"""
 
 WITH_BEHAVIOUR = f"""{WITH_TRANSFERS.replace("WITH", "WITH RECURSIVE", 1)}, flow_stats AS (
-    SELECT acct, {sides(FLOW_TOTALS + ", coalesce(median(amount_twd) FILTER ($side), 0) AS $d_median")},
+    SELECT acct, {sides(SIDE_TOTALS + ", coalesce(median(amount_twd) FILTER ($side), 0) AS $d_median")},
            received_sum - sent_sum AS net_flow,
            {sides("$d_std / ($d_sum / ($d_count + 1e-6) + 1e-6) AS $d_dispersion_ratio")}
     FROM legs GROUP BY acct

@@ -1,7 +1,7 @@
 """DuckDB definitions of the queries in ``graph``."""
 
 from mulewatch.operators.node_features import NODE_FEATURES as _COLUMNS
-from mulewatch.queries.behaviour_sql import FLOW_TOTALS, sides
+from mulewatch.queries.behaviour_sql import SIDE_TOTALS, sides
 from mulewatch.queries.inputs_sql import WITH_TRANSFERS
 from mulewatch.queries.scorers_sql import SCORES
 
@@ -48,7 +48,7 @@ WITH_GRAPH = f"""{WITH_TRANSFERS}, {SCORES}, known AS (
     UNION ALL
     SELECT 'received', to_acct, from_acct, * FROM periods WHERE to_acct IS NOT NULL
 ), recent AS (
-    SELECT split_percent, acct, {sides(FLOW_TOTALS)},
+    SELECT split_percent, acct, {sides(SIDE_TOTALS)},
            count(DISTINCT peer) FILTER (direction = 'sent') AS out_degree,
            count(DISTINCT peer) FILTER (direction = 'received') AS in_degree,
            {sides(f"coalesce(sum(amount_twd) FILTER ($side AND {_RECENT}), 0) AS final_7d_$d_sum")},

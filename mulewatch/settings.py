@@ -58,7 +58,7 @@ class PretrainSettings:
 
 @dataclass(frozen=True)
 class FinetuneSettings:
-    """Supervised fine-tuning. An epoch's batches are shared among at most ``updates_per_epoch`` updates."""
+    """Supervised fine-tuning. A task trains on ``batches_per_task`` batches, or fewer than twice as many."""
 
     epoch_limit: int = 200
     patience: int = 20
@@ -69,7 +69,7 @@ class FinetuneSettings:
     weight_decay: float = 1e-5
     dropout: float = 0.6
     batch_size: int = 512
-    updates_per_epoch: int = 4
+    batches_per_task: int = 48
     fanouts: tuple[int, ...] = (20, 15)
     report_fanouts: tuple[int, ...] = (15, 15)
     focal_alpha: float = 0.25

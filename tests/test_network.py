@@ -3,7 +3,6 @@
 import hashlib
 import math
 from collections import defaultdict
-from contextlib import ExitStack
 from dataclasses import replace
 
 import numpy as np
@@ -15,7 +14,7 @@ from mulewatch.models.network import blocks, descent, inference
 from mulewatch.models.network.arithmetic import LOSS, Dropout, gelu
 from mulewatch.models.network.finetuning import Progress, focal_gradients
 from mulewatch.models.network.pretraining import masked_gradients
-from mulewatch.models.network.subgraphs import deal_batches, sample_batches
+from mulewatch.models.network.subgraphs import NeighborSampler, Subgraph, deal_batches
 from mulewatch.models.network.weights import FINETUNED, PRETRAINED, Network, load_state, randomized, state_table
 from mulewatch.operators.node_features import NODE_FEATURES
 from mulewatch.plans.graph import TransferGraph
@@ -213,15 +212,17 @@ def test_pretraining_gradients_across_blocks(encoded, small_blocks, monkeypatch)
 
 def test_finetuning_loss_and_gradients(encoded, weights, by_hand):
     start, settings = saved_network(encoded, weights, FINETUNED), FinetuneSettings()
-    seeds = deal_batches(derive(encoded.vertices, label=f"int({inference.FIXED_MASK})"), 25, 0, seed=1)
+    seeds = deal_batches(derive(encoded.vertices, label=f"int({inference.FIXED_MASK})"), 25, seed=1)
+    unsampled = NeighborSampler(encoded, 900, seed=1).subgraphs(seeds, (900, 900))
+    batches = [Subgraph.from_bytes(row.subgraph) for row in unsampled.orderBy("batch").collect()]
+    assert [len(batch.labels) for batch in batches] == [25, 25, len(by_hand.x) - 50]
+
     right = [1 / (1 + math.exp(-z if is_hidden(acct) else z)) for acct, z in by_hand.logits().items()]
-    with ExitStack() as caches:
-        whole = sample_batches(encoded, seeds, range(3), fanouts=(900, 900), seed=1).load(range(3), caches)
-        loss = focal_gradients(whole, start, Dropout(), settings)[LOSS]
-        assert loss == pytest.approx([sum(-0.25 * (1 - p) ** 2 * math.log(p) for p in right), len(right)], rel=1e-5)
-        sums = assert_gradients_match_slope(
-            lambda at: focal_gradients(whole, at, Dropout(0.6, (5,)), settings), start, step=3e-3, tolerance=5e-3
-        )
+    loss = sum(focal_gradients(batch, start, Dropout(), settings)[LOSS] for batch in batches)
+    assert loss == pytest.approx([sum(-0.25 * (1 - p) ** 2 * math.log(p) for p in right), len(right)], rel=1e-5)
+    sums = assert_gradients_match_slope(
+        lambda at: focal_gradients(batches[0], at, Dropout(0.6, (5,)), settings), start, step=3e-3, tolerance=5e-3
+    )
     assert not {"decoder1", "decoder2", "mask_token"} & sums.keys()
 
 
