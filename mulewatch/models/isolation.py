@@ -79,12 +79,14 @@ def fit_isolation_forest(
     return candidates.groupBy("tree").applyInArrow(grow, BOOSTED_TREES.ddl)
 
 
-def with_isolation_score(accounts: DataFrame, features: Sequence[str], trees: int = TREES, seed: int = SEED) -> DataFrame:
+def with_isolation_score(
+    accounts: DataFrame, features: Sequence[str], trees: int = TREES, seed: int = SEED
+) -> DataFrame:
     """Add ``iforest_anomaly_score``, from -0.5 to 0.5, where lower is more anomalous. A lone account scores 0."""
     account_count = accounts.count()
     if account_count < 2:
         return derive(accounts, iforest_anomaly_score=double(0))
     forest = Ensemble.from_table(fit_isolation_forest(accounts, features, account_count, trees, seed))
     usual = trees * expected_path_length(min(SAMPLE_SIZE, account_count))
-    scored = derive(with_margins(accounts, forest), iforest_anomaly_score=f"0.5 - pow(2, -margins[0] / {double(usual)})")
-    return scored.drop("margins")
+    score = f"0.5 - pow(2, -margins[0] / {double(usual)})"
+    return derive(with_margins(accounts, forest), iforest_anomaly_score=score).drop("margins")

@@ -96,7 +96,7 @@ class Pooled(NamedTuple):
 
 
 class Attention:
-    """One attention layer on one block. Results cover the rows up to the last receiver, so receivers should be first."""
+    """One attention layer on one block. Results cover the rows up to the last receiver, so put receivers first."""
 
     def __init__(self, network: Network, layer: int, states: np.ndarray, edges: Edges, dropout: Dropout) -> None:
         shape = network.shape
@@ -176,8 +176,8 @@ class Attention:
         sums[self._prefix + "attention"] = (d_scorer * self._by_head).sum(axis=1)
         sums[self._prefix + "bias"] = upstream[owned].sum(axis=0)
         d_states = backward_map(self.network, self._prefix + "source", self.states, d_source, sums)
-        receiving = slice(self.receivers)
-        d_states[receiving] += backward_map(self.network, self._prefix + "target", self.states[receiving], d_target, sums)
+        rows = slice(self.receivers)
+        d_states[rows] += backward_map(self.network, self._prefix + "target", self.states[rows], d_target, sums)
         return d_states
 
 

@@ -81,16 +81,18 @@ def _assign_blocks(graph: Graph) -> tuple[DataFrame, range, range]:
     limit = slice_rows(spark)
     edges = graph.edges.where("src != dst")
     loads = materialize(aggregate(edges, ["dst"], load="count(*)"))
-    ordinary, overflowing = loads.selectExpr(total("load", f"load <= {limit}"), total("load", f"load > {limit}")).first()
+    is_busy = f"load > {limit}"
+    ordinary, overflowing = loads.selectExpr(total("load", f"NOT {is_busy}"), total("load", is_busy)).first()
     homes = range(task_count(spark, ordinary + graph.vertices.count(), *EDGES_PER_BLOCK))
     if not overflowing:
         return derive(edges, block=home_block("dst", homes)), homes, range(0)
 
     spare = task_count(spark, overflowing, limit, EDGES_PER_BLOCK[1])
-    busy = materialize(loads.where(f"load > {limit}").selectExpr("dst", f"ceil(load / {limit}) AS parts"))
+    busy = materialize(loads.where(is_busy).selectExpr("dst", f"ceil(load / {limit}) AS parts"))
     part = f"pmod(xxhash64(dst), {spare}) + pmod(xxhash64('part', txn_id), parts)"
     block = f"IF(parts IS NULL, {home_block('dst', homes)}, int({homes.stop} + pmod({part}, {spare})))"
-    return derive(lookup(edges, busy, "dst", "txn_id", "left"), block=block), homes, range(homes.stop, homes.stop + spare)
+    placed = derive(lookup(edges, busy, "dst", "txn_id", "left"), block=block)
+    return placed, homes, range(homes.stop, homes.stop + spare)
 
 
 @contextmanager

@@ -18,7 +18,16 @@ from pyspark.sql import DataFrame
 
 from mulewatch.functions.frames import union_all
 from mulewatch.functions.matrices import pack, positions, to_lists, unpack
-from mulewatch.models.network.arithmetic import Attention, Dropout, Edges, Gradients, Pooled, cosine_loss, gelu, sum_rows
+from mulewatch.models.network.arithmetic import (
+    Attention,
+    Dropout,
+    Edges,
+    Gradients,
+    Pooled,
+    cosine_loss,
+    gelu,
+    sum_rows,
+)
 from mulewatch.models.network.blocks import BlockedGraph, Blocks, home_block
 from mulewatch.models.network.descent import as_reports
 from mulewatch.models.network.weights import Network
@@ -39,8 +48,8 @@ def activation(attention: Attention, pooled: Pooled, rows: np.ndarray) -> np.nda
 
 def _letters(kind: int, subjects: pa.Array, values: pa.Array, readers: pa.Array | None = None) -> pa.Table:
     to = pa.nulls(len(subjects)) if readers is None else readers
-    layout = pa.schema({"kind": pa.int32(), "acct": pa.string(), "readers": pa.list_(pa.int32()), "values": pa.binary()})
-    return pa.table([np.full(len(subjects), kind), subjects, to, values], schema=layout)
+    layout = {"kind": pa.int32(), "acct": pa.string(), "readers": pa.list_(pa.int32()), "values": pa.binary()}
+    return pa.table([np.full(len(subjects), kind), subjects, to, values], schema=pa.schema(layout))
 
 
 class _Block:
@@ -70,7 +79,8 @@ class _Block:
 
         ends = positions(pa.chunked_array(edges["src"].chunks + edges["dst"].chunks, edges["src"].type), self.accounts)
         local = Edges(*np.split(ends, 2), attr, edges["key"].to_numpy())
-        self.helped, *partials, tallies = self.read(PARTIAL, network.shape.heads, network.shape.width, attr.shape[1] + 1)
+        shape = network.shape
+        self.helped, *partials, tallies = self.read(PARTIAL, shape.heads, shape.width, attr.shape[1] + 1)
         self._partials = Pooled(*partials)
         self.tallies = local.tally(len(receivers)) + sum_rows(len(receivers), self.helped, tallies)
         looped = local.with_self_loops(self.owned, received["key"].to_numpy()[self.owned], self.tallies)
@@ -132,7 +142,8 @@ def _overflow_backward(block: _Block) -> pa.Table:
 def _edge_scores(block: _Block) -> pa.Table:
     edges = block.attention.edges
     ends = {"key": edges.key, "src": block.accounts.take(edges.src), "dst": block.accounts.take(edges.dst)}
-    return pa.table(ends | {f"score{head}": scores.astype(float) for head, scores in enumerate(block.attention.scores.T)})
+    scores = block.attention.scores.astype(float)
+    return pa.table(ends | {f"score{head}": column for head, column in enumerate(scores.T)})
 
 
 @dataclass(frozen=True)

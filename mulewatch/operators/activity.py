@@ -1,7 +1,7 @@
 """When each account is active: its age, its bursts, its weeks and its last days.
 
 A mule account typically collects money for a few days, passes it on and falls silent, so these features compare the
-end of an account's own life with the whole of it.
+end of an account's own life with the whole of it. Undefined values may be null.
 """
 
 from __future__ import annotations
@@ -16,7 +16,10 @@ from mulewatch.operators.transfers import per_direction
 
 FINAL_DAYS = 7
 
-SIDE_TOTALS = per_direction({"{d}_rows": "count_if({on_side})", "{d}_total": total("amount_twd", "{on_side}")})
+_DAY_TOTALS = {
+    **per_direction({"{d}_rows": "count_if({on_side})", "{d}_total": total("amount_twd", "{on_side}")}),
+    "received_amounts": "count(amount_twd) FILTER (WHERE direction = 'received')",
+}
 
 
 def in_final_days(day: str, last_day: str) -> str:
@@ -28,8 +31,35 @@ def acceleration(last_day_amount: str, final_amount: str) -> str:
     return damped_ratio(last_day_amount, f"({final_amount}) / {FINAL_DAYS}")
 
 
-def _sums(*names: str) -> dict[str, str]:
-    return {name: f"sum({name})" for name in names}
+def last_active_day(transfers: DataFrame) -> int:
+    """The latest day on which any account was active, up to which ages are counted; 0 if there is none."""
+    return transfers.where("coalesce(from_acct, to_acct) IS NOT NULL").selectExpr("max(txn_date)").first()[0] or 0
+
+
+def _lifespan(first_day: str, end_day: int) -> str:
+    return f"IF({first_day} = {end_day}, 1, {end_day}L - {first_day})"
+
+
+def with_age(flows: DataFrame, end_day: int) -> DataFrame:
+    """Add to ``flow_profile`` each account's age in days and the money that it moved per day of age."""
+    return derive(
+        flows,
+        time_since_first_tx_days=f"{end_day}L - first_day",
+        turnover_to_balance_ratio=share("sent_sum + received_sum", _lifespan("first_day", end_day)),
+    )
+
+
+def weekly_volatility(legs: DataFrame, week: str = week_number("txn_date")) -> DataFrame:
+    """The mean, spread and top of each side's weekly totals, over the weeks in which that side was active."""
+    totals = per_direction({"{d}_total": "sum(coalesce(amount_twd, 0)) FILTER (WHERE {on_side} AND week IS NOT NULL)"})
+    measures = {
+        "weekly_{d}_sum_mean": "avg({d}_total)",
+        "weekly_{d}_sum_std": "stddev_samp({d}_total)",
+        "weekly_{d}_sum_max": "max({d}_total)",
+        "weekly_{d}_burst_ratio": damped_ratio("max({d}_total)", "avg({d}_total)"),
+    }
+    weeks = aggregate(derive(legs, week=week), ["acct", "week"], **totals)
+    return aggregate(weeks, ["acct"], **per_direction(measures))
 
 
 def _days(legs: DataFrame) -> DataFrame:
@@ -38,97 +68,39 @@ def _days(legs: DataFrame) -> DataFrame:
     Legs are first reduced to hours. However busy an account is, what then meets in one task is bounded by the
     calendar, and all later steps share this one shuffle by account.
     """
-    hours = aggregate(
-        legs,
-        ["acct", "txn_date", "hour"],
-        **SIDE_TOTALS,
-        received_amounts="count(amount_twd) FILTER (WHERE direction = 'received')",
-    )
+    hours = aggregate(legs, ["acct", "txn_date", "hour"], **_DAY_TOTALS)
     days = aggregate(
         hours.repartition("acct"),
         ["acct", "txn_date"],
-        **_sums(*SIDE_TOTALS, "received_amounts"),
+        **{name: f"sum({name})" for name in _DAY_TOTALS},
         hour_peak="max(sent_rows + received_rows) FILTER (WHERE hour IS NOT NULL)",
     )
-    return derive(
-        days,
-        week=week_number("txn_date"),
-        own_first_day="min(txn_date) OVER (PARTITION BY acct)",
-        own_last_day="max(txn_date) OVER (PARTITION BY acct)",
-    )
-
-
-def _lifetimes(days: DataFrame) -> DataFrame:
-    """Roll days up to weeks and weeks up to accounts."""
-    final = in_final_days("txn_date", "own_last_day")
-    late = "txn_date >= (bigint(own_first_day) + own_last_day) / 2"
-    periods = {
-        **per_direction(
-            {
-                "final_7d_{d}_sum": total("{d}_total", final),
-                "final_7d_{d}_count": total("{d}_rows", final),
-                "late_{d}_total": total("{d}_total", late),
-            }
-        ),
-        "last_day_total": total("sent_total + received_total", "txn_date = own_last_day"),
+    own = "OVER (PARTITION BY acct)"
+    return derive(days, first_day=f"min(txn_date) {own}", last_day=f"max(txn_date) {own}")
+
+
+def daily_profile(legs: DataFrame, end_day: int) -> DataFrame:
+    """Each account's busiest day and hour, its final days, and the second half of its life."""
+    final, late = in_final_days("txn_date", "last_day"), "txn_date >= (bigint(first_day) + last_day) / 2"
+    rows, amount = "sent_rows + received_rows", "sent_total + received_total"
+    day_peak = f"max({rows}) FILTER (WHERE txn_date IS NOT NULL)"
+    sides = {
+        "final_7d_{d}_sum": total("{d}_total", final),
+        "final_7d_{d}_count": total("{d}_rows", final),
+        "lifecycle_{d}_sum_ratio_last_half": damped_ratio(total("{d}_total", late), total("{d}_total")),
     }
-    weeks = aggregate(
-        days,
-        ["acct", "week"],
-        **periods,
-        **_sums(*SIDE_TOTALS, "received_amounts"),
-        own_first_day="min(own_first_day)",
-        hour_peak="max(hour_peak)",
-        day_peak="max(sent_rows + received_rows)",
-    )
-    active = " FILTER (WHERE week IS NOT NULL AND {d}_rows > 0)"
     return aggregate(
-        weeks,
+        _days(legs),
         ["acct"],
-        **_sums(*periods, *SIDE_TOTALS, "received_amounts"),
-        **per_direction(
-            {
-                "weekly_{d}_sum_mean": "avg({d}_total)" + active,
-                "weekly_{d}_sum_std": "stddev_samp({d}_total)" + active,
-                "weekly_{d}_sum_max": "max({d}_total)" + active,
-            }
-        ),
-        own_first_day="min(own_first_day)",
-        max_tx_per_hour="max(hour_peak) FILTER (WHERE week IS NOT NULL)",
-        max_tx_per_day="max(day_peak) FILTER (WHERE week IS NOT NULL)",
-    )
-
-
-def last_active_day(transfers: DataFrame) -> DataFrame:
-    """One row with the latest day on which any account was active."""
-    return aggregate(transfers.where("coalesce(from_acct, to_acct) IS NOT NULL"), [], end_day="max(txn_date)")
-
-
-def calendar_profile(legs: DataFrame, end_day: DataFrame) -> DataFrame:
-    """Age and turnover, peak days and hours, weekly volatility, the final days and the second half of life.
-
-    Ages are counted up to ``end_day``, a one-row table from ``last_active_day``. Undefined values may be null.
-    """
-    aged = derive(
-        _lifetimes(_days(legs)).withColumn("end_day", end_day.scalar()),
-        time_since_first_tx_days="bigint(end_day) - own_first_day",
-        final_7d_amount_sum="final_7d_sent_sum + final_7d_received_sum",
-        final_7d_tx_count="final_7d_sent_count + final_7d_received_count",
-    )
-    lifespan = "IF(time_since_first_tx_days = 0, 1, time_since_first_tx_days)"
-    return derive(
-        aged,
-        turnover_to_balance_ratio=share("sent_total + received_total", lifespan),
-        freq_burst_ratio=damped_ratio("max_tx_per_day", f"(sent_rows + received_rows) / {lifespan}"),
-        final_7d_amount_acceleration=acceleration("last_day_total", "final_7d_amount_sum"),
-        final_7d_received_sum_ratio=damped_ratio("final_7d_received_sum", "received_total"),
-        final_7d_received_count_ratio=damped_ratio("final_7d_received_count", "received_amounts"),
-        **per_direction(
-            {
-                "weekly_{d}_burst_ratio": damped_ratio("weekly_{d}_sum_max", "weekly_{d}_sum_mean"),
-                "lifecycle_{d}_sum_ratio_last_half": damped_ratio("late_{d}_total", "{d}_total"),
-            }
-        ),
+        **per_direction(sides),
+        max_tx_per_day=day_peak,
+        max_tx_per_hour="max(hour_peak) FILTER (WHERE txn_date IS NOT NULL)",
+        freq_burst_ratio=damped_ratio(day_peak, f"sum({rows}) / {_lifespan('min(txn_date)', end_day)}"),
+        final_7d_amount_sum=total(amount, final),
+        final_7d_tx_count=total(rows, final),
+        final_7d_amount_acceleration=acceleration(total(amount, "txn_date = last_day"), total(amount, final)),
+        final_7d_received_sum_ratio=damped_ratio(total("received_total", final), total("received_total")),
+        final_7d_received_count_ratio=damped_ratio(total("received_rows", final), total("received_amounts")),
     )
 
 

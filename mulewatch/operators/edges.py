@@ -70,9 +70,8 @@ class EdgeEncoder:
         columns = CATEGORICAL_ATTRIBUTES.values()
         rows = edges.selectExpr(*columns, "1 AS weight").union(vocabulary_from.selectExpr(*columns, "0 AS weight"))
         combinations = aggregate(rows, list(columns), weight="sum(weight)")
-        levels = aggregate(
-            combinations.unpivot("weight", list(columns), "category", "level"), ["category", "level"], ones="sum(weight)"
-        )
+        mentions = combinations.unpivot("weight", list(columns), "category", "level")
+        levels = aggregate(mentions, ["category", "level"], ones="sum(weight)")
         counted = collect_bounded(levels, MAX_ATTRIBUTES, "currencies and channels")
 
         measured = fit_moments(edges, list(NUMERIC_ATTRIBUTES.values()))

@@ -26,7 +26,8 @@ _RATES = {
 
 def roc_auc(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The exact area under the ROC curve, ties counting half, from the positives' rank sum; 0 with only one class."""
-    levels = materialize(aggregate(scored, [*by, "prob"], positives="count_if(label = 1)", negatives="count_if(label = 0)"))
+    classes = {"positives": "count_if(label = 1)", "negatives": "count_if(label = 0)"}
+    levels = materialize(aggregate(scored, [*by, "prob"], **classes))
     wins = "sum(positives * (position + negatives / 2))"
     return aggregate(
         with_position(levels, by, ["prob"], weight="negatives"),
@@ -64,7 +65,8 @@ def threshold_sweep(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     histogram = aggregate(derive(scored, reached=reached), [*by, "reached", "label"], accounts="count(*)")
     candidates = histogram.selectExpr("*", f"explode(sequence(1, {TOP_THRESHOLD_PERCENT})) AS threshold_percent")
     candidates = derive(candidates, threshold="threshold_percent / 100")
-    sweep = _confusion(candidates, [*by, "threshold_percent", "threshold"], "(reached >= threshold_percent)", "accounts")
+    keys = [*by, "threshold_percent", "threshold"]
+    sweep = _confusion(candidates, keys, "(reached >= threshold_percent)", "accounts")
     return derive(sweep, is_best=f"row_number() OVER (PARTITION BY {', '.join(by)} ORDER BY f1 DESC, threshold) = 1")
 
 

@@ -12,10 +12,10 @@ from mulewatch.functions.clock import DAY_SECONDS
 from mulewatch.functions.frames import aggregate, derive
 from mulewatch.functions.numeric import total
 from mulewatch.operators.accounts import assemble
-from mulewatch.operators.activity import FINAL_DAYS, acceleration
+from mulewatch.operators.activity import FINAL_DAYS, acceleration, weekly_volatility
 from mulewatch.operators.flows import FLOW_TOTALS
 from mulewatch.operators.skew import with_gap
-from mulewatch.operators.transfers import PAIR, account_legs, per_direction
+from mulewatch.operators.transfers import PAIR, account_legs, both_directions, per_direction
 
 NODE_FEATURES = (
     "sent_count",
@@ -78,13 +78,7 @@ def recent_partners(aged: DataFrame) -> DataFrame:
 
 def iso_weekly_std(training: DataFrame) -> DataFrame:
     """The spread of each side's totals over the calendar weeks in which that side was active."""
-    weeks = aggregate(
-        account_legs(training),
-        ["acct", "iso_week"],
-        **per_direction({"{d}_total": "sum(coalesce(amount_twd, 0)) FILTER (WHERE {on_side})"}),
-    )
-    spread = "stddev_samp({d}_total) FILTER (WHERE iso_week IS NOT NULL)"
-    return aggregate(weeks, ["acct"], **per_direction({"weekly_{d}_sum_std": spread}))
+    return weekly_volatility(account_legs(training), "iso_week").select("acct", *both_directions("weekly_{d}_sum_std"))
 
 
 def send_intervals(training: DataFrame) -> DataFrame:

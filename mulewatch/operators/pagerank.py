@@ -48,7 +48,7 @@ def _sweep(links: DataFrame, salting: Salting, masses: DataFrame, iterations: in
 def pagerank(
     pairs: DataFrame, accounts: DataFrame, damping: float = 0.85, tolerance: float = 1e-3, max_iterations: int = 100
 ) -> DataFrame:
-    """Add ``pagerank``, within a relative tolerance, to the block of all accounts in the pairs and their ``out_degree``.
+    """Add ``pagerank``, within a relative tolerance, to a block of the pairs' accounts and their ``out_degree``.
 
     Accounts that pay nobody share their rank equally, which only rescales the solution. So the job solves
     ``mass = 1 + damping * (mass passed on by payers)`` and normalises once at the end. The error is judged account by

@@ -5,7 +5,7 @@ it several times is hot, and its sampled rows cut it into slices that go to diff
 ``MAX_CUTS`` rows, which bounds everything broadcast here; on larger tables the slices grow instead, and they only
 pass through operators that spill. The sample decides how the work is divided, never what the result is.
 
-Inputs are read more than once, so they should be cheap to recompute or materialised. Null keys are never sliced.
+Inputs are read more than once, so they should be cheap to recompute or materialised. Only join keys may be null.
 """
 
 from __future__ import annotations
@@ -42,12 +42,12 @@ def _sample_cuts(df: DataFrame, keys: Sequence[str], cut: str) -> tuple[DataFram
 
 
 class Salting:
-    """Spreads the hot values of a join key over several tasks. Without hot values it changes nothing."""
+    """Spreads the hot values of a join key, null included, over several tasks. Without any it changes nothing."""
 
     def __init__(self, facts: DataFrame, key: str) -> None:
         cuts, _ = _sample_cuts(facts, [key], "0")
         self._key = key
-        self._parts = None if cuts is None else F.broadcast(cuts.selectExpr(key, "size(_cuts) AS _parts"))
+        self._parts = None if cuts is None else cuts.selectExpr(f"{key} AS _hot", "size(_cuts) AS _parts")
         self.join_keys = [key] if cuts is None else [key, "_salt"]
 
     def spread(self, facts: DataFrame, by: str) -> DataFrame:
@@ -61,7 +61,8 @@ class Salting:
     def _salted(self, df: DataFrame, salt: str) -> DataFrame:
         if self._parts is None:
             return df
-        return df.join(self._parts, self._key, "left").selectExpr("*", f"{salt} AS _salt").drop("_parts")
+        marked = df.join(F.broadcast(self._parts), F.expr(f"{self._key} <=> _hot"), "left")
+        return marked.selectExpr("*", f"{salt} AS _salt").drop("_hot", "_parts")
 
 
 def lookup(facts: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:

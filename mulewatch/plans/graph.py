@@ -41,7 +41,8 @@ class TransferGraph:
     @cached_property
     def vertices(self) -> DataFrame:
         """``(acct, label)``."""
-        return materialize(graph_vertices(self._ends, self.inputs.alerts, self.inputs.scoring_list, self.split.split_day))
+        alerts, listed = self.inputs.alerts, self.inputs.scoring_list
+        return materialize(graph_vertices(self._ends, alerts, listed, self.split.split_day))
 
     @property
     def links(self) -> DataFrame:
@@ -100,5 +101,5 @@ class TransferGraph:
     def encoded(self, features: Sequence[str] = NODE_FEATURES, indexed: bool = False) -> Graph:
         """The graph as the network reads it. Its vertex side and its edge side are built at the same time."""
         concurrently(self.spark, lambda: self.transfers, lambda: self.vertices)
-        vertices, encoder = concurrently(self.spark, lambda: self.vertex_vectors(features, indexed), lambda: self.encoder)
-        return Graph(vertices, encoder.compact(self.edges), tuple(features), encoder)
+        vertices, _ = concurrently(self.spark, lambda: self.vertex_vectors(features, indexed), lambda: self.encoder)
+        return Graph(vertices, self.encoder.compact(self.edges), tuple(features), self.encoder)

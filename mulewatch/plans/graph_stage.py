@@ -99,7 +99,9 @@ def export_graph_features(
     return write_table(features, f"{output_dir}/{GRAPH_FEATURE_TABLE}")
 
 
-def export_from_saved(inputs: Inputs, weights: DataFrame, output_dir: str, settings: Settings = Settings()) -> DataFrame:
+def export_from_saved(
+    inputs: Inputs, weights: DataFrame, output_dir: str, settings: Settings = Settings()
+) -> DataFrame:
     """Export the graph features without training, from a table that holds both saved states."""
     with scratch_scope(weights.sparkSession):
         graph = TransferGraph(inputs, settings)
@@ -116,7 +118,8 @@ def run_graph_stage(inputs: Inputs, output_dir: str, settings: Settings = Settin
     with scratch_scope(inputs.transactions.sparkSession):
         graph, features = TransferGraph(inputs, settings), NODE_FEATURES
         if settings.top_node_features:
-            ranking = write_table(select_top_features(graph, settings.top_node_features), f"{output_dir}/node_feature_ranks")
+            selected = select_top_features(graph, settings.top_node_features)
+            ranking = write_table(selected, f"{output_dir}/node_feature_ranks")
             features = [row.feature for row in ranking.orderBy("rank").collect()]
         encoded = graph.encoded(features, indexed=True)
         graph.save_encoder(output_dir)

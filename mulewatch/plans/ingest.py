@@ -38,7 +38,8 @@ def _accept(parsed: DataFrame, report_path: str) -> DataFrame:
 
 def missing_files(files: DataFrame) -> DataFrame:
     """``(delivery_id, file_name)`` for each expected file that a delivery lacks."""
-    absent = ", ".join(f"IF(any(file_name = '{table.file_name}'), NULL, '{table.file_name}')" for table in DELIVERED_TABLES)
+    names = (table.file_name for table in DELIVERED_TABLES)
+    absent = ", ".join(f"IF(any(file_name = '{name}'), NULL, '{name}')" for name in names)
     lacking = aggregate(files, ["delivery_id"], names=f"array_compact(array({absent}))")
     return lacking.selectExpr("delivery_id", "explode(names) AS file_name")
 

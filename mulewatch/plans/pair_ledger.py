@@ -38,7 +38,8 @@ class PairLedger:
         counted = self._counted.read(before=batch).where(F.col("txn_id").between(low, high))
         transfers = prepare_transfers(transactions, rates).dropna(subset=PAIR)
         with scratch_scope(transactions.sparkSession):
-            new = materialize(transfers.select("txn_id", *PAIR, "amount_twd", "txn_date").join(counted, "txn_id", "anti"))
+            offered = transfers.select("txn_id", *PAIR, "amount_twd", "txn_date")
+            new = materialize(offered.join(counted, "txn_id", "anti"))
             if new.isEmpty():
                 return
             self._counted.write(new, batch)

@@ -42,7 +42,9 @@ def deal_examples(features: DataFrame, alerts: DataFrame, folds: int, seed: int)
     return materialize(stratified_folds(labelled, folds, seed).join(features, "acct"))
 
 
-def fit_fold_models(features: DataFrame, transfers: DataFrame, alerts: DataFrame, settings: Settings) -> CrossValidation:
+def fit_fold_models(
+    features: DataFrame, transfers: DataFrame, alerts: DataFrame, settings: Settings
+) -> CrossValidation:
     """Cross-validate on a feature table.
 
     Alert exposure is computed from all labels, which makes the out-of-fold figures optimistic. With
@@ -67,7 +69,9 @@ def quick_cv(features: DataFrame, alerts: DataFrame, model: BoostingSettings = Q
     return ranking.selectExpr("feature", "mean_gain", "rank", f"{double(best_f1)} AS best_f1")
 
 
-def _report(fitted: CrossValidation, features: DataFrame, predictions: DataFrame, threshold: float, folder: str) -> None:
+def _report(
+    fitted: CrossValidation, features: DataFrame, predictions: DataFrame, threshold: float, folder: str
+) -> None:
     """Write the diagnostics, each a table of at most a few dozen rows, and repeat them in the log."""
     names = feature_columns(features)
     positives = fitted.scores.where("label = 1").selectExpr(
@@ -118,7 +122,8 @@ def run_stacking_stage(inputs: Inputs, output_dir: str, settings: Settings = Set
         threshold = settings.manual_threshold
         if threshold is None:
             threshold, _ = metrics.best_threshold(out_of_fold)
-        predictions = publish(with_probability(scoring_frame(inputs.scoring_list, features), ensemble), threshold, output_dir)
+        scored_list = with_probability(scoring_frame(inputs.scoring_list, features), ensemble)
+        predictions = publish(scored_list, threshold, output_dir)
         _report(fitted, features, predictions, threshold, output_dir)
         results = _account_results(out_of_fold, predictions, inputs.alerts, threshold)
         return write_table(results, f"{output_dir}/{RESULT_TABLE}")

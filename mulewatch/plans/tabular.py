@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from mulewatch.functions.concurrency import concurrently
-from mulewatch.functions.frames import derive
 from mulewatch.models.isolation import with_isolation_score
 from mulewatch.operators import activity, counterparties, flows
 from mulewatch.operators.accounts import account_universe, alerted_accounts, assemble
@@ -107,10 +106,10 @@ def _joined(blocks: Sequence[DataFrame], wanted: set[str]) -> DataFrame:
     return materialize(assemble(blocks[0], useful, columns))
 
 
-def _amount_features(transfers: DataFrame, alerted: DataFrame | None, wanted: set[str]) -> DataFrame:
+def _amount_features(transfers: DataFrame, alerted: DataFrame | None, end_day: int, wanted: set[str]) -> DataFrame:
     legs = account_legs(transfers)
-    needs_limit = any("is_large_amt" in name for name in wanted)
-    blocks = [flows.flow_profile(legs, flows.large_amount_limit(transfers) if needs_limit else None)]
+    limit = flows.large_amount_limit(transfers) if any("is_large_amt" in name for name in wanted) else None
+    blocks = [activity.with_age(flows.flow_profile(legs, limit), end_day)]
     if any(name.endswith("_median") for name in wanted):
         blocks.append(flows.amount_medians(legs))
     if wanted.intersection(EXPOSURE_COLUMNS):
@@ -118,9 +117,9 @@ def _amount_features(transfers: DataFrame, alerted: DataFrame | None, wanted: se
     return _joined(blocks, wanted)
 
 
-def _time_features(transfers: DataFrame, wanted: set[str]) -> DataFrame:
+def _time_features(transfers: DataFrame, end_day: int, wanted: set[str]) -> DataFrame:
     legs = account_legs(transfers)
-    blocks = [activity.calendar_profile(legs, activity.last_active_day(transfers))]
+    blocks = [activity.weekly_volatility(legs), activity.daily_profile(legs, end_day)]
     if "avg_fund_holding_time_minutes" in wanted:
         blocks.append(activity.holding_time(legs))
     return _joined(blocks, wanted)
@@ -158,11 +157,12 @@ def account_features(
     narrow = transfers.select("txn_id", *PAIR, "amount_twd", "txn_date", "hour", "total_seconds")
     numbered = materialize(numbers.encode(narrow, *PAIR))
     alerted = alerts and numbers.encode(numbers.accounts.join(alerted_accounts(alerts), "acct", "semi"), "acct")
+    end_day = activity.last_active_day(numbered)
     network, amounts, times = concurrently(
         transfers.sparkSession,
         lambda: _network_features(numbered, wanted),
-        lambda: _amount_features(numbered, alerted, wanted),
-        lambda: _time_features(numbered, wanted),
+        lambda: _amount_features(numbered, alerted, end_day, wanted),
+        lambda: _time_features(numbered, end_day, wanted),
     )
     features = amounts.join(network, "acct")
     if ANOMALY_SCORE in wanted:

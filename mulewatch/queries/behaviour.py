@@ -29,8 +29,8 @@ def _unpriced(spark: SparkSession, data_dir: str) -> DataFrame:
     return derive(prepare_transfers(Tables(spark, data_dir).transactions, {}), amount_twd="double(NULL)")
 
 
-def _calendar(transfers: DataFrame, *columns: str) -> DataFrame:
-    return assemble(activity.calendar_profile(account_legs(transfers), activity.last_active_day(transfers)), [], columns)
+def _daily(transfers: DataFrame) -> DataFrame:
+    return activity.daily_profile(account_legs(transfers), activity.last_active_day(transfers))
 
 
 def _ranked(transfers: DataFrame) -> tuple[AccountNumbers, DataFrame, DataFrame]:
@@ -63,7 +63,9 @@ def counterparty_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_age_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's age in days and the money that it moves per day of age."""
-    return _calendar(_transfers(spark, data_dir), "time_since_first_tx_days", "turnover_to_balance_ratio")
+    transfers = _transfers(spark, data_dir)
+    aged = activity.with_age(flows.flow_profile(account_legs(transfers)), activity.last_active_day(transfers))
+    return assemble(aged, [], ["time_since_first_tx_days", "turnover_to_balance_ratio"])
 
 
 def night_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,13 +89,13 @@ def large_amount_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peak_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's busiest day and hour, and how far that day exceeds its usual pace."""
-    return _calendar(_unpriced(spark, data_dir), "max_tx_per_day", "max_tx_per_hour", "freq_burst_ratio")
+    return assemble(_daily(_unpriced(spark, data_dir)), [], ["max_tx_per_day", "max_tx_per_hour", "freq_burst_ratio"])
 
 
 def weekly_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each account's weekly totals vary, and how far its top week stands out."""
-    columns = both_directions("weekly_{d}_sum_mean", "weekly_{d}_sum_std", "weekly_{d}_sum_max", "weekly_{d}_burst_ratio")
-    return _calendar(_transfers(spark, data_dir), *columns)
+    weekly = activity.weekly_volatility(account_legs(_transfers(spark, data_dir)))
+    return assemble(weekly, [], accounts.feature_columns(weekly))
 
 
 def holding_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,14 +107,13 @@ def holding_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def final_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last seven days of each account's own life: volume, counterparties, acceleration and share of inflow."""
     transfers = _transfers(spark, data_dir)
-    calendar = activity.calendar_profile(account_legs(transfers), activity.last_active_day(transfers))
     columns = [name for name in tabular.ACCOUNT_FEATURES if name.startswith("final_7d_")]
-    return assemble(calendar, [counterparties.final_partners(pair_totals(transfers))], columns)
+    return assemble(_daily(transfers), [counterparties.final_partners(pair_totals(transfers))], columns)
 
 
 def lifecycle_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each account's money that moved in the second half of its active life."""
-    return _calendar(_transfers(spark, data_dir), *both_directions("lifecycle_{d}_sum_ratio_last_half"))
+    return assemble(_daily(_transfers(spark, data_dir)), [], both_directions("lifecycle_{d}_sum_ratio_last_half"))
 
 
 def alert_exposure(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from mulewatch.operators import counterparties, diagnostics, metrics, sampling
 from mulewatch.operators.accounts import (
     account_universe,
     alerted_accounts,
+    feature_columns,
     features_of,
     listed_accounts,
     stack_features,
@@ -53,12 +54,20 @@ def _stacked(tables: Tables, columns: Sequence[str], output_dir: str) -> DataFra
     return stack_features(tabular, read_feature_table(tables.spark, f"{output_dir}/{graph_stage.GRAPH_FEATURE_TABLE}"))
 
 
-def _first_model(tables: Tables) -> tuple[trees.Ensemble, DataFrame]:
+def _first_saved_model(tables: Tables) -> tuple[trees.Ensemble, DataFrame]:
     """The first saved fold model, and the features that it splits on for all accounts."""
     model = trees.Ensemble.from_table(tables.read(BOOSTED_TREES).where(f"fold = {FIRST_FOLD}"))
     return model, account_features(_transfers(tables), tables.alerts, model.features)
 
 
+def _fit_first_fold(tables: Tables, features: DataFrame, settings: Settings) -> tuple[trees.Ensemble, DataFrame]:
+    """A model that leaves out the first fold, and the training table."""
+    examples = stacking_stage.deal_examples(features, tables.alerts, settings.folds, settings.seed)
+    names = feature_columns(features)
+    fitted = boosting.fit_boosted_trees(examples, names, FIRST_FOLD, settings.boosting, settings.seed)
+    return trees.Ensemble.from_table(fitted), examples
+
+
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts dealt into five folds that keep the class ratio, with the class weight of each complement."""
     return sampling.with_positive_weight(_folds(Tables(spark, data_dir)), Settings.folds)
@@ -73,7 +82,8 @@ def per_fold_alert_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 def stacked_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The training table: tabular features, the graph features of the saved network, and labels."""
     tables = Tables(spark, data_dir)
-    return with_label(_stacked(tables, ACCOUNT_FEATURES, output_dir or new_folder(spark)), alerted_accounts(tables.alerts))
+    stacked = _stacked(tables, ACCOUNT_FEATURES, output_dir or new_folder(spark))
+    return with_label(stacked, alerted_accounts(tables.alerts))
 
 
 def cross_correlation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -86,11 +96,10 @@ def fit_boosted_trees(spark: SparkSession, data_dir: str, settings: Settings = S
     """Train one class-weighted model, stopping early on a fifth of the accounts, and score all accounts with it."""
     tables = Tables(spark, data_dir)
     features = account_features(_transfers(tables), tables.alerts, seed=settings.seed)
-    examples = stacking_stage.deal_examples(features, tables.alerts, settings.folds, settings.seed)
-    fitted = boosting.fit_boosted_trees(examples, ACCOUNT_FEATURES, FIRST_FOLD, settings.boosting, settings.seed)
-    model = trees.Ensemble.from_table(fitted)
+    model, examples = _fit_first_fold(tables, features, settings)
+    tree_count = len(model.folds[FIRST_FOLD])
     return trees.with_probability(examples, model).selectExpr(
-        "acct", "label", f"fold = {FIRST_FOLD} AS is_validation", "prob", f"{len(model.folds[FIRST_FOLD])}L AS tree_count"
+        "acct", "label", f"fold = {FIRST_FOLD} AS is_validation", "prob", f"{tree_count}L AS tree_count"
     )
 
 
@@ -148,16 +157,26 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def shap_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listed account's margin under the first saved fold model, explained feature by feature."""
     tables = Tables(spark, data_dir)
-    model, features = _first_model(tables)
+    model, features = _first_saved_model(tables)
     return shap.shap_attributions(features_of(listed_accounts(tables.scoring_list), features), model, FIRST_FOLD)
 
 
 def shap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly, and in which direction, each feature moves the first saved fold model over all accounts."""
-    model, features = _first_model(Tables(spark, data_dir))
+    model, features = _first_saved_model(Tables(spark, data_dir))
     return shap.shap_summary(features, model, FIRST_FOLD)
 
 
+def graph_feature_shap(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = SHORT_RUN
+) -> DataFrame:
+    """Whether the graph stage is worth its cost: how far its features move a new model on held-out accounts."""
+    tables = Tables(spark, data_dir)
+    stacked = _stacked(tables, ACCOUNT_FEATURES, output_dir or new_folder(spark))
+    model, examples = _fit_first_fold(tables, stacked, settings)
+    return shap.shap_summary(examples.where(f"fold = {FIRST_FOLD}"), model, FIRST_FOLD, graph_stage.GRAPH_FEATURES)
+
+
 def label_distribution(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The class counts of both training sets and of the saved models' predictions."""
     tables = Tables(spark, data_dir)

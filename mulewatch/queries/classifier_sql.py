@@ -14,7 +14,8 @@ WITH_PREDICTIONS = f"""{WITH_BEHAVIOUR}, {_NODES}, descent(row_no, acct, tree_id
     WHERE feature IS NOT NULL
 ), predictions AS (
     SELECT row_no, acct, avg(1 / (1 + exp(-margin))) AS prob, (prob >= 0.35)::INT AS label
-    FROM (SELECT row_no, acct, fold, sum(leaf_value) AS margin FROM descent JOIN nodes USING (tree_id, node) GROUP BY ALL)
+    FROM (SELECT row_no, acct, fold, sum(leaf_value) AS margin
+          FROM descent JOIN nodes USING (tree_id, node) GROUP BY ALL)
     GROUP BY row_no, acct
 )"""
 

@@ -37,7 +37,8 @@ WITH_GRAPH = f"""{WITH_TRANSFERS}, {SCORES}, known AS (
     SELECT attr_name, attr_index, count(value) AS value_count, avg(value) AS mean, stddev_pop(value) AS std
     FROM attributes LEFT JOIN (FROM edge_values WHERE in_train) USING (attr_name) GROUP BY ALL
 ), edge_vectors AS (
-    SELECT txn_id, src, dst, list(coalesce((value - mean) / if(std = 0, 1, std), 0) ORDER BY attr_index) AS attr, in_train
+    SELECT txn_id, src, dst, in_train,
+           list(coalesce((value - mean) / if(std = 0, 1, std), 0) ORDER BY attr_index) AS attr
     FROM edge_values JOIN attribute_stats USING (attr_name) GROUP BY ALL
 ), periods AS (
     SELECT *, max(event_time) OVER (PARTITION BY split_percent) AS cutoff

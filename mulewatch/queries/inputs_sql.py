@@ -75,6 +75,7 @@ SELECT (SELECT count(*) FROM acct_transaction) AS all_rows, count(*) AS same_ban
 FROM home_transfers"""
 
 _WITHOUT_TRANSFERS = "count(acct) FILTER (acct NOT IN (SELECT acct FROM accounts))"
+_WITHOUT_RATE = "count(currency) FILTER (currency NOT IN (SELECT currency FROM exchange_rates))"
 _CHECKS = (
     ("missing_account", "normalised", "count(*) FILTER (from_acct IS NULL OR to_acct IS NULL)"),
     ("missing_account_type", "normalised", "count(*) FILTER (from_acct_type IS NULL OR to_acct_type IS NULL)"),
@@ -82,7 +83,7 @@ _CHECKS = (
     ("missing_day", "normalised", "count(*) - count(txn_date)"),
     ("unreadable_time", "normalised", "count(*) - count(second_of_day)"),
     ("missing_currency", "normalised", "count(*) - count(currency)"),
-    ("unknown_currency", "normalised", "count(currency) FILTER (currency NOT IN (SELECT currency FROM exchange_rates))"),
+    ("unknown_currency", "normalised", _WITHOUT_RATE),
     ("alert_incomplete", "alerts", "count(*) FILTER (acct IS NULL OR event_date IS NULL)"),
     ("alert_repeated", "alerts", "count(acct) - count(DISTINCT acct)"),
     ("alert_without_transfers", "alerts", _WITHOUT_TRANSFERS),

@@ -53,7 +53,8 @@ WHERE ratio < 0.9 OR ratio > 1.1
 QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY ratio, feature) <= 25"""
 
 BLENDED_PREDICTIONS = f"""{WITH_TRANSFERS}, {SCORES}, blends AS (
-    SELECT 'blend' AS model_name, acct, positive, count(*) AS models, round(avg(prob), 9) AS prob FROM scores GROUP BY ALL
+    SELECT 'blend' AS model_name, acct, positive, count(*) AS models, round(avg(prob), 9) AS prob
+    FROM scores GROUP BY ALL
 ), {_sweep("blends")}
 SELECT *, (prob >= threshold)::INT AS label
 FROM (SELECT row_no, acct, coalesce(models, 0) AS model_count, coalesce(prob, 0) AS prob,

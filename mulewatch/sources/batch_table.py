@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from mulewatch.functions.frames import aggregate, derive, local_table
 from mulewatch.sources import files
 from mulewatch.sources.results import write_table
+from mulewatch.sources.scratch import materialize
 
 _COMMITTED = "_COMMITTED"
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
@@ -20,7 +21,7 @@ class BatchTable:
     """A table with one folder per batch, which counts only once it is complete.
 
     Without ``keys`` the batches are appended. With keys a batch holds just the rows that it inserts or updates, and the
-    latest row of a key wins; now and then a batch is written as a full snapshot, which makes all earlier folders
+    latest row of a key wins. Now and then a batch is written as a full snapshot, which makes all earlier folders
     unnecessary. A batch that reads the table as it was ``before`` itself can be replayed any number of times.
     """
 
@@ -66,8 +67,9 @@ class BatchTable:
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
         """Append or upsert rows as the given batch, and return a scan of them."""
         rows, kind = rows.selectExpr(*self.columns, f"{batch}L AS _batch"), _CHANGES
-        if self.keys and len(self._batches(batch)) >= self.snapshot_every:
-            unchanged = self.read(batch).join(rows, list(self.keys), "left_anti")
+        if len(self._batches(batch)) >= self.snapshot_every:
+            rows, stored = materialize(rows), self.read(before=batch)
+            unchanged = stored.join(rows, list(self.keys), "left_anti") if self.keys else stored
             rows, kind = rows.unionByName(derive(unchanged, _batch=f"{batch - 1}L")), _SNAPSHOT
         written = write_table(rows, self._folder(batch, kind))
         files.touch(self.spark, f"{self._folder(batch, kind)}/{_COMMITTED}")

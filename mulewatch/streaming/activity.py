@@ -31,8 +31,9 @@ def _upserted(totals: DataFrame, keys: tuple[str, ...], folder: str, name: str)
 
 def flow_totals(transactions: DataFrame, rates: Mapping[str, float], folder: str) -> StreamJob:
     """Each account's counts, sums, spreads, maxima, net flow and first and last day."""
-    totals = flow_profile(account_legs(prepare_transfers(transactions, rates)))
-    return _upserted(totals.select("acct", *FLOW_TOTALS, "net_flow", "first_day", "last_day"), ("acct",), folder, "totals")
+    profile = flow_profile(account_legs(prepare_transfers(transactions, rates)))
+    totals = profile.select("acct", *FLOW_TOTALS, "net_flow", "first_day", "last_day")
+    return _upserted(totals, ("acct",), folder, "totals")
 
 
 def hourly_activity(transactions: DataFrame, rates: Mapping[str, float], folder: str) -> StreamJob:
@@ -53,7 +54,10 @@ def _final_days(daily_pairs: DataFrame, last_days: DataFrame) -> DataFrame:
         amount_sum="sum(amount_sum)",
         last_day_total=total("amount_sum", "txn_date = last_day"),
     )
-    sides = {"final_7d_{d}_sum": total("amount_sum", "{on_side}"), "final_7d_{d}_count": total("transfer_count", "{on_side}")}
+    sides = {
+        "final_7d_{d}_sum": total("amount_sum", "{on_side}"),
+        "final_7d_{d}_count": total("transfer_count", "{on_side}"),
+    }
     measured = aggregate(
         partners,
         ["acct"],
@@ -78,7 +82,8 @@ def final_activity(transactions: DataFrame, rates: Mapping[str, float], folder:
 
     def handle(transfers: DataFrame, batch: int) -> None:
         keys = ["from_acct", "to_acct", "txn_date"]
-        arrived = daily_pairs.write(aggregate(transfers, keys, transfer_count="count(*)", amount_sum=total("amount_twd")), batch)
+        totals = aggregate(transfers, keys, transfer_count="count(*)", amount_sum=total("amount_twd"))
+        arrived = daily_pairs.write(totals, batch)
         latest = aggregate(account_legs(arrived), ["acct"], last_day="max(txn_date)")
         changed = last_days.merge(latest, batch, last_day="max(last_day)")
         measured = _final_days(daily_pairs.read(before=batch + 1), changed)

@@ -53,7 +53,7 @@ def assert_same_rows(
         assert found[row_key].keys() == row.keys()
         for name, value in row.items():
             limits = (RANK_TOLERANCE, 0) if "pagerank" in name else (tolerance, tolerance)
-            assert close(found[row_key][name], value, *limits), f"{name} of {row_key}: {found[row_key][name]} != {value}"
+            assert close(found[row_key][name], value, *limits), f"{name} of {row_key} should be {value}"
 
 
 def assert_has(row: Mapping, tolerance: float = 1e-4, **expected: object) -> None:

@@ -1,4 +1,4 @@
-"""Delivered files and single CSV files. All file contents here, the corrupt ones included, are made up for the tests."""
+"""Delivered files and single CSV files. All contents here, the corrupt ones included, are made up for the tests."""
 
 import csv
 import io
@@ -18,6 +18,7 @@ from tests.compare import assert_same_rows, keyed, rows_of
 from tests.samples import WIDE_SPACE, write_tables
 
 TRANSFER_HEADER = "txn_amt,from_acct,to_acct,txn_date,txn_time,currency_type,channel_type"
+TWO_TRANSFERS = '"1,200",a,b,01,930,,web\n.5e1,a, ,2,bad,USD,'
 AWKWARD = ['a "b", c', "two\r\nlines", "bare\rreturn", "許功蓋\\", '"', "#hash", "nul\0byte", "x" * 300_000]
 
 
@@ -30,7 +31,7 @@ def as_csv(rows, encoding="utf-8"):
 FILES = [
     (-5, 1, "acct_predict.csv", as_csv([["acct", "memo"], *([f" p{n}\t", m] for n, m in enumerate(AWKWARD))])),
     (2, 1, "acct_alert.csv", f"acct,event_date,acct\n{WIDE_SPACE}甲,+07,z\n\n,1.5\nc\n".encode("big5")),
-    (3, 1, "acct_transaction.csv", f'{TRANSFER_HEADER}\n"1,200",a,b,01,930,,web\n.5e1,a, ,2,bad,USD,'.encode("utf-8-sig")),
+    (3, 1, "acct_transaction.csv", f"{TRANSFER_HEADER}\n{TWO_TRANSFERS}".encode("utf-8-sig")),
     (4, 2, "acct_transaction.csv", f"{TRANSFER_HEADER},to_acct_type\n1e999,€,b,2147483648,,,,1".encode("cp950")),
     (5, 2, "acct_transaction.csv", b"from_acct,to_acct\na,b\n"),
     (6, 2, "acct_alert.csv", b'acct,event_date\n"open,1\n'),

@@ -12,7 +12,7 @@ import pytest
 from mulewatch.functions.frames import derive
 from mulewatch.models.network import blocks, descent, inference
 from mulewatch.models.network.arithmetic import LOSS, Dropout, gelu
-from mulewatch.models.network.finetuning import Progress, focal_gradients
+from mulewatch.models.network.finetuning import Progress, focal_gradients, train_epoch
 from mulewatch.models.network.pretraining import masked_gradients
 from mulewatch.models.network.subgraphs import NeighborSampler, Subgraph, deal_batches
 from mulewatch.models.network.weights import FINETUNED, PRETRAINED, Network, load_state, randomized, state_table
@@ -154,7 +154,8 @@ def test_two_layer_results_with_busy_accounts_split(encoded, weights, by_hand, s
         assert len(placed.home.numbers) > 1 and len(placed.overflow.numbers) > 1
         embeddings = inference.embed_accounts(placed, finetuned)
         loss = inference.masked_cosine_loss(placed, pretrained).first()
-    expected = [{"acct": acct, "embedding": list(h.values())} for acct, h in by_hand.embed(FINETUNED, by_hand.x).items()]
+    embedded = by_hand.embed(FINETUNED, by_hand.x)
+    expected = [{"acct": acct, "embedding": list(h.values())} for acct, h in embedded.items()]
     assert_same_rows(embeddings, expected, "acct")
     hidden = sum(map(is_hidden, by_hand.x))
     assert_has(loss, 1e-9, vertex_count=len(by_hand.x), masked_count=hidden, loss=by_hand.masked_loss())
@@ -191,10 +192,12 @@ def assert_gradients_match_slope(sums_at, start, step, tolerance):
     gradients = {name: sums[name].reshape(start.tensors[name].shape) for name in sums.keys() - {LOSS}}
     lengths = {name: (gradient**2).sum() for name, gradient in gradients.items()}
     scale = step * min(lengths.values()) ** 0.5
-    ahead, behind = (
-        sums_at(start.with_tensors({n: start.tensors[n] + sign * g / lengths[n] for n, g in gradients.items()}))[LOSS][0]
-        for sign in (scale, -scale)
-    )
+
+    def loss_after(move):
+        moved = {name: start.tensors[name] + move * gradient / lengths[name] for name, gradient in gradients.items()}
+        return sums_at(start.with_tensors(moved))[LOSS][0]
+
+    ahead, behind = loss_after(scale), loss_after(-scale)
     assert (ahead - behind) / (2 * scale) == pytest.approx(len(gradients), rel=tolerance)
     return sums
 
@@ -226,6 +229,31 @@ def test_finetuning_loss_and_gradients(encoded, weights, by_hand):
     assert not {"decoder1", "decoder2", "mask_token"} & sums.keys()
 
 
+def test_an_epoch_is_the_mean_of_each_tasks_own_adamw_run(encoded, weights):
+    start, settings, dropout = saved_network(encoded, weights, FINETUNED), FinetuneSettings(), Dropout(0.6, (5,))
+    seeds = deal_batches(derive(encoded.vertices, label=f"int({inference.FIXED_MASK})"), 16, seed=1)
+    subgraphs = NeighborSampler(encoded, 20, seed=1).subgraphs(seeds, settings.fanouts)
+    shares = subgraphs.repartitionById(2, "batch").sortWithinPartitions("batch")
+    batches = {row.batch: Subgraph.from_bytes(row.subgraph) for row in shares.collect()}
+
+    def alone(numbers):
+        at, means, squares = start, defaultdict(float), defaultdict(float)
+        for step, number in enumerate(numbers, start=1):
+            sums = focal_gradients(batches[number], at, dropout, settings)
+            examples = sums.pop(LOSS)[1]
+            for name, gradient in sums.items():
+                means[name] = 0.9 * means[name] + 0.1 * gradient / examples
+                squares[name] = 0.999 * squares[name] + 0.001 * (gradient / examples) ** 2
+                move = means[name] / (1 - 0.9**step) / (np.sqrt(squares[name] / (1 - 0.999**step)) + 1e-8)
+                at = at.with_tensors({name: at.tensors[name] * (1 - 0.01 * 0.1) - 0.01 * move})
+        return at.tensors
+
+    optimizer, even, odd = descent.AdamW(start, weight_decay=0.1), alone([0, 2]), alone([1, 3])
+    train_epoch(shares, 2, optimizer, 0.01, dropout, settings)
+    for name in ("layer1_source", "layer2_attention", "classifier", "decoder1"):
+        assert optimizer.network.tensors[name] == pytest.approx((even[name] + odd[name]) / 2, abs=1e-4)
+
+
 def test_saved_weights_round_trip_and_are_checked(spark):
     blank = Network(("f", "g"), ("amount",), NetworkShape(layers=1, heads=2, head_width=2))
     original = randomized(blank, 3)

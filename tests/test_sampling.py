@@ -64,7 +64,8 @@ def test_negatives_per_positive(accounts, thin_slices):
     holdout = sampling.chronological_holdout(accounts.where("label = 1"))
     drawn = keyed(sampling.sample_negatives(accounts, holdout), "acct")
     sizes = Counter((row["label"], row["split"]) for row in drawn.values())
-    assert sizes == {(1, "train"): 77, (1, "validation"): 20, (0, "train"): 770, (0, "validation"): 200, (0, "unused"): 1934}
+    assert [sizes[1, side] for side in ("train", "validation", "unused")] == [77, 20, 0]
+    assert [sizes[0, side] for side in ("train", "validation", "unused")] == [770, 200, 1934]
     assert unrelated_to_order([drawn[acct]["split"] == "train" for acct in sorted(drawn)])
 
 

@@ -76,7 +76,7 @@ def test_salting_breaks_up_the_hot_key(table):
 def test_lookup_equals_a_plain_join(spark, table, how):
     facts = table.union(frame(spark, "id bigint, key string, value bigint", [(-n - 1, None, 0) for n in range(80)]))
     names = frame(spark, "key string, name string", [("hot", "x"), ("hot", "y"), ("k1", "z"), ("absent", "w")])
-    found, expected = (rows_of(df) for df in (skew.lookup(facts, names, "key", "id", how), facts.join(names, "key", how)))
+    found, expected = rows_of(skew.lookup(facts, names, "key", "id", how)), rows_of(facts.join(names, "key", how))
     assert Counter(frozenset(row.items()) for row in found) == Counter(frozenset(row.items()) for row in expected)
 
 
