@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import logging
+from contextlib import AbstractContextManager, nullcontext
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
-from mulewatch.functions.frames import aggregate, cached, derive, task_count
-from mulewatch.functions.numeric import double
+from mulewatch.functions.frames import aggregate, cached, derive
+from mulewatch.functions.numeric import double, share
 from mulewatch.operators.skew import Salting, lookup
 from mulewatch.sources.scratch import materialize, materialized
 
@@ -15,7 +16,7 @@ log = logging.getLogger(__name__)
 
 # Iterations between two looks at the error. Six lets the extrapolation cancel cycles of one, two and three accounts.
 SWEEP_ITERATIONS = 6
-LINKS_PER_TASK = (100_000, 4_000_000)
+FEWEST_LINKS_PER_TASK = 10_000
 
 
 class ConvergenceError(RuntimeError):
@@ -33,17 +34,45 @@ def _links(pairs: DataFrame, accounts: DataFrame, damping: float) -> DataFrame:
     return links.selectExpr("src", "dst", f"{double(damping)} / out_degree AS weight").unionByName(keepers)
 
 
+def _placed(links: DataFrame, salting: Salting) -> AbstractContextManager[DataFrame]:
+    """Cache the links partitioned like each iteration's sums, so that they are never shuffled again.
+
+    A graph too small to fill the session's partitions is left to adaptive execution, which merges them.
+    """
+    partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = salting.spread(links, "dst")
+    if links.count() < partitions * FEWEST_LINKS_PER_TASK:
+        return nullcontext(spread)
+    return cached(spread.repartition(partitions, *salting.join_keys))
+
+
 def _sweep(links: DataFrame, salting: Salting, masses: DataFrame, iterations: int) -> DataFrame:
-    """Chain iterations into one plan that shuffles only partial sums. ``earlier`` is the mass before the first."""
-    state = masses.selectExpr("src", "mass", "mass AS earlier")
+    """Chain iterations into one plan. ``previous`` and ``earlier`` are the masses one and two iterations back."""
+    state = masses.selectExpr("src", "mass", "mass AS previous")
     for _ in range(iterations):
-        carried = links.join(salting.replicate(state).hint("shuffle_hash"), salting.join_keys)
         state = aggregate(
-            carried, ["dst"], mass="1 + sum(weight * mass)", earlier="max(earlier) FILTER (WHERE src = dst)"
+            links.join(salting.replicate(state).hint("shuffle_hash"), salting.join_keys),
+            ["dst"],
+            mass="1 + sum(weight * mass)",
+            previous="max(mass) FILTER (WHERE src = dst)",
+            earlier="max(previous) FILTER (WHERE src = dst)",
         ).withColumnRenamed("dst", "src")
     return state
 
 
+def _extrapolated(masses: DataFrame, sweep: int, totals: Row, damping: float) -> DataFrame:
+    """Jump ahead along the two slowest parts of the error (Haveliwala et al., 2003), which halves the iterations.
+
+    Rank trapped in closed cycles settles at exactly the damping rate, and the rest at the rate of the total mass.
+    """
+    if sweep == 0:
+        decay = damping**SWEEP_ITERATIONS
+        return derive(masses, mass=f"(mass - {double(decay)}) / {double(1 - decay)}")
+    if sweep == 1 and 0 < totals.rate <= damping:
+        return derive(masses, mass=f"mass + (mass - earlier) * {double(totals.rate**2 / (1 - totals.rate**2))}")
+    return masses
+
+
 @materialized
 def pagerank(
     pairs: DataFrame, accounts: DataFrame, damping: float = 0.85, tolerance: float = 1e-3, max_iterations: int = 100
@@ -56,22 +85,23 @@ def pagerank(
     """
     links = materialize(_links(pairs, accounts, damping))
     salting = Salting(links, "src")
-    tasks = task_count(pairs.sparkSession, links.count(), *LINKS_PER_TASK)
-
     masses = accounts.selectExpr("acct AS src", f"{double(1)} AS mass")
-    with cached(salting.spread(links, "dst").repartition(tasks, *salting.join_keys)) as placed:
-        for done in range(0, max_iterations, SWEEP_ITERATIONS):
+    with _placed(links, salting) as placed:
+        for sweep, done in enumerate(range(0, max_iterations, SWEEP_ITERATIONS)):
             iterations = min(SWEEP_ITERATIONS, max_iterations - done)
-            decay = damping**iterations
             masses = materialize(_sweep(placed, salting, masses, iterations))
-            change, whole = masses.selectExpr("coalesce(max(abs(earlier / mass - 1)), 0)", "sum(mass)").first()
-            log.debug("PageRank iteration %d: largest relative change %.2g", done + iterations, change)
-            # What is left is at most a geometric tail of this change, and normalising can double it.
-            if 2 * change * decay / (1 - decay) < tolerance:
+            totals = aggregate(
+                masses,
+                [],
+                mass="sum(mass)",
+                rate=share("sum(mass - previous)", "sum(previous - earlier)"),
+                change="coalesce(max(abs(mass - earlier) / greatest(mass, 1)), 0)",
+            ).first()
+            log.debug("PageRank iteration %d: largest relative change %.2g", done + iterations, totals.change)
+            # What is left is a geometric tail of this change at the slowest rate, and normalising can double it.
+            decay = damping ** min(iterations, 2)
+            if 2 * totals.change * decay / (1 - decay) < tolerance:
                 ranked = accounts.join(masses.withColumnRenamed("src", "acct"), "acct")
-                return ranked.selectExpr(*accounts.columns, f"mass / {double(whole)} AS pagerank")
-            if done == 0:
-                # Rank trapped in closed cycles settles at exactly the damping rate, and one extrapolation removes
-                # that slowest part of the error (Haveliwala et al., 2003).
-                masses = derive(masses, mass=f"(mass - {double(decay)} * earlier) / {double(1 - decay)}")
+                return ranked.selectExpr(*accounts.columns, f"mass / {double(totals.mass)} AS pagerank")
+            masses = _extrapolated(masses, sweep, totals, damping)
     raise ConvergenceError(f"PageRank did not reach a relative error of {tolerance} in {max_iterations} iterations")
