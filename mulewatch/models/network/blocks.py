@@ -23,6 +23,7 @@ from mulewatch.operators.skew import lookup, slice_rows
 from mulewatch.sources.scratch import materialize
 
 EDGES_PER_BLOCK = (10_000, 200_000)
+MAX_PARTITIONS = 20_000
 
 
 @dataclass(frozen=True)
@@ -37,14 +38,15 @@ class Graph:
 
 @dataclass(frozen=True)
 class Blocks:
-    """A cached table of edges with one partition for each ``block`` in ``numbers``."""
+    """The cached edges of the blocks with these numbers. A task works through its blocks one at a time."""
 
     edges: DataFrame
     numbers: range
 
     @staticmethod
     def _partitioned(rows: DataFrame, numbers: range) -> DataFrame:
-        return rows.where(f"block >= {numbers.start} AND block < {numbers.stop}").repartitionById(len(numbers), "block")
+        own = rows.where(f"block >= {numbers.start} AND block < {numbers.stop}")
+        return own.repartitionById(min(len(numbers), MAX_PARTITIONS), "block")
 
     @classmethod
     def place(cls, edges: DataFrame, numbers: range, caches: ExitStack) -> Blocks:

@@ -64,6 +64,7 @@ class _Block:
         self.network, self._layer, self._mail, self._dtype = network.astype(attr.dtype), layer, mail, attr.dtype
         self.sums: Gradients = {}
 
+        # Only a home block gets letters that list readers.
         listing = pc.list_value_length(mail["readers"]).to_numpy() > 0
         receives = listing if listing.any() else pc.is_in(mail["acct"], edges["dst"].unique()).to_numpy()
         is_state = mail["kind"].to_numpy() == STATE
@@ -134,6 +135,7 @@ def _home_backward(block: _Block) -> pa.Table:
 def _overflow_backward(block: _Block) -> pa.Table:
     shape = block.network.shape
     rows, *relayed = block.read(RELAY, shape.heads, shape.width, shape.width)
+    # A relay also reaches the blocks in which the busy account only sends.
     wanted = rows < block.attention.receivers
     log_total, mean, upstream = (sum_rows(block.attention.receivers, rows[wanted], part[wanted]) for part in relayed)
     return pa.concat_tables(block.backward(Pooled(log_total, mean), upstream))

@@ -16,12 +16,11 @@ class AccountNumbers:
     """A one-to-one numbering that needs no join to apply, and so cannot be skewed.
 
     An account's number is a hash of its key. The rare keys that share a hash are found once and get negative numbers.
-    Only the accounts given here may be encoded.
     """
 
     def __init__(self, accounts: DataFrame, bits: int = 63) -> None:
-        self.accounts, self._bits = materialize(accounts.select("acct")), bits
-        counted = derive(self.accounts, sharers=f"count(*) OVER (PARTITION BY {self._hash('acct')})")
+        self._accounts, self._bits = materialize(accounts.select("acct")), bits
+        counted = derive(self._accounts, sharers=f"count(*) OVER (PARTITION BY {self._hash('acct')})")
         colliding = collect_bounded(counted.where("sharers > 1"), MAX_COLLISIONS, "accounts with equal hashes")
         self._colliding = sorted(row.acct for row in colliding)
 
@@ -35,10 +34,14 @@ class AccountNumbers:
         return F.when(key.isin(self._colliding), -F.array_position(F.lit(self._colliding), key)).otherwise(hashed)
 
     def encode(self, df: DataFrame, *columns: str) -> DataFrame:
-        """Replace the keys in some columns by their numbers. Nulls stay."""
+        """Replace the keys in some columns, which must be null or among the numbered accounts, by their numbers."""
         return df.withColumns({column: self._number(column) for column in columns})
 
+    def encode_known(self, block: DataFrame) -> DataFrame:
+        """Encode any block. Its other accounts are dropped, since their hashes were never checked."""
+        return self.encode(block.join(self._accounts, "acct", "left_semi"), "acct")
+
     def decode(self, block: DataFrame) -> DataFrame:
         """Put the keys back into a block's ``acct``."""
-        names = self.accounts.withColumn("_number", self._number("acct"))
+        names = self._accounts.withColumn("_number", self._number("acct"))
         return names.join(block.withColumnRenamed("acct", "_number"), "_number").drop("_number")

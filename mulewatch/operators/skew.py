@@ -51,7 +51,7 @@ class Salting:
         self.join_keys = [key] if cuts is None else [key, "_salt"]
 
     def spread(self, facts: DataFrame, by: str) -> DataFrame:
-        """Give each row of the large side one salt, chosen by a column that varies within a key."""
+        """Give each row of the large side one salt, chosen by columns (``a`` or ``a, b``) that vary within a key."""
         return self._salted(facts, f"int(pmod(xxhash64({by}), coalesce(_parts, 1)))")
 
     def replicate(self, table: DataFrame) -> DataFrame:

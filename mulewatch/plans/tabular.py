@@ -156,7 +156,7 @@ def account_features(
     numbers = AccountNumbers(account_universe(transfers))
     narrow = transfers.select("txn_id", *PAIR, "amount_twd", "txn_date", "hour", "total_seconds")
     numbered = materialize(numbers.encode(narrow, *PAIR))
-    alerted = alerts and numbers.encode(numbers.accounts.join(alerted_accounts(alerts), "acct", "semi"), "acct")
+    alerted = None if alerts is None else numbers.encode_known(alerted_accounts(alerts))
     end_day = activity.last_active_day(numbered)
     network, amounts, times = concurrently(
         transfers.sparkSession,

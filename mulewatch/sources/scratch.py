@@ -1,11 +1,14 @@
 """Scratch tables that cut lineage and outlive any executor.
 
 They are Parquet tables in the shared folder that the cluster names in ``spark.checkpoint.dir``. Unlike a checkpointed
-RDD, such a table has a true size for the planner and lets each reader skip the columns it does not need.
+RDD, such a table has a true size for the planner and lets each reader skip the columns it does not need. Only a
+local session may go without that setting; it gets a temporary folder that lasts as long as the process.
 """
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -27,7 +30,9 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="mulewatch-"))
+    own_folder = tempfile.mkdtemp(prefix="mulewatch-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 

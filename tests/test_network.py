@@ -161,6 +161,15 @@ def test_two_layer_results_with_busy_accounts_split(encoded, weights, by_hand, s
     assert_has(loss, 1e-9, vertex_count=len(by_hand.x), masked_count=hidden, loss=by_hand.masked_loss())
 
 
+def test_risk_and_errors_survive_the_loss_of_cached_blocks(spark, encoded, weights, by_hand):
+    with blocks.blocked(encoded) as placed:
+        spark.catalog.clearCache()
+        risk = inference.graph_risk_score(placed, saved_network(encoded, weights, FINETUNED))
+        errors = inference.reconstruction_error(placed, saved_network(encoded, weights, PRETRAINED))
+    assert dict(risk.select("acct", "logit").collect()) == pytest.approx(by_hand.logits())
+    assert dict(errors.collect()) == pytest.approx(by_hand.errors())
+
+
 def test_exported_graph_features(spark, messy_dir, by_hand, tmp_path):
     risk = {acct: 1 / (1 + math.exp(-logit)) for acct, logit in by_hand.logits().items()}
     alerted = {row["acct"] for row in sql_rows(graph_sql.GRAPH_VERTICES, messy_dir) if row["label"]}

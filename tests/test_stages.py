@@ -108,6 +108,33 @@ def test_leak_free_folds_cannot_read_labels_from_self_transfers(spark):
     assert auc(leak_free=False) == 1 and auc(leak_free=True) < 0.55
 
 
+def test_leak_free_scores_still_find_the_alerts(spark, medium_dir, tmp_path):
+    scores = classifier.leak_free_cv_scores(spark, medium_dir, str(tmp_path), Settings(boosting=FEW_TREES)).toPandas()
+    assert scores.acct.is_unique and len(table(tmp_path / "oof_probabilities")) == len(scores)
+    assert pairwise_auc(scores.oof_prob, scores.label) > 0.75
+
+
+def test_one_model_finds_the_held_out_alerts(spark, medium_dir):
+    scored = classifier.fit_boosted_trees(spark, medium_dir, Settings(boosting=FEW_TREES)).toPandas()
+    held_out = scored[scored.is_validation]
+    assert set(scored.tree_count) == {25} and len(held_out) == pytest.approx(len(scored) / 5, abs=2)
+    assert pairwise_auc(held_out.prob, held_out.label) > 0.75
+
+
+def test_graph_features_are_explained_on_the_held_out_fold(spark, messy_dir):
+    summary = classifier.graph_feature_shap(spark, messy_dir, settings=Settings(boosting=FEW_TREES)).toPandas()
+    assert 0 < len(summary) and set(summary.feature) <= set(graph_stage.GRAPH_FEATURES)
+    assert set(summary.account_count) == {classifier.stratified_folds(spark, messy_dir).where("fold = 0").count()}
+
+
+def test_feature_selection_finds_a_planted_feature(spark, small_dir):
+    tables = Tables(spark, small_dir)
+    planted = TransferGraph(tables).node_features.where("received_max > 30000").selectExpr("acct", "1 AS event_date")
+    graph = TransferGraph(Inputs(tables.transactions, planted, tables.scoring_list, tables.rates))
+    ranking = graph_stage.select_top_features(graph, 3).orderBy("rank").collect()
+    assert len(ranking) == 3 and ranking[0].feature == "received_max"
+
+
 def test_quick_appraisal(spark, medium_dir):
     ranking = classifier.quick_cv(spark, medium_dir, FEW_TREES).toPandas().sort_values("rank")
     assert sorted(ranking.feature) == sorted(ACCOUNT_FEATURES) and list(ranking["rank"]) == list(range(1, 55))
