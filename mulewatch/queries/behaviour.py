@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mulewatch.functions.frames import derive
 from mulewatch.models.isolation import with_isolation_score
@@ -139,11 +140,12 @@ def counterparty_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_net_receivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts that take in the most money net, and how much of it came from accounts under alert."""
     transfers, alerted = _transfers(spark, data_dir), alerted_accounts(Tables(spark, data_dir).alerts)
-    blocks = [counterparties.partner_profile(pair_totals(transfers)), counterparties.alert_exposure(transfers, alerted)]
-    columns = ["net_flow", "received_sum", "sent_sum", "in_degree", "received_from_alert_sum"]
-    described = with_label(assemble(flows.flow_profile(account_legs(transfers)), blocks, columns), alerted)
-    top = top_ranked(described, ["-net_flow", "acct"], TOP_RECEIVERS)
-    return top.selectExpr("acct", "rank", *columns, "label = 1 AS alerted")
+    totals = assemble(flows.flow_profile(account_legs(transfers)), [], ["net_flow", "received_sum", "sent_sum"])
+    top = materialize(top_ranked(totals, ["-net_flow", "acct"], TOP_RECEIVERS))
+    incoming = transfers.join(F.broadcast(top.selectExpr("acct AS to_acct")), "to_acct", "left_semi")
+    payers = [counterparties.partner_profile(pair_totals(incoming)), counterparties.alert_exposure(incoming, alerted)]
+    columns = ["rank", "net_flow", "received_sum", "sent_sum", "in_degree", "received_from_alert_sum"]
+    return derive(with_label(assemble(top, payers, columns), alerted), alerted="label = 1").drop("label")
 
 
 def isolation_scores(spark: SparkSession, data_dir: str) -> DataFrame:

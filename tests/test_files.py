@@ -150,6 +150,21 @@ def test_one_bad_file_fails_clearly(spark, tmp_path, content, message):
         read_csv_any_encoding(spark, str(tmp_path / "bad.csv")).collect()
 
 
+def test_blank_values_of_a_one_column_file_stay_but_empty_lines_go(spark, tmp_path):
+    (tmp_path / "list.csv").write_bytes(b'acct\r\na\r\n \r\n\r\n""\r\nb')
+    read = read_csv_any_encoding(spark, str(tmp_path / "list.csv"), "row_no")
+    assert sorted(map(tuple, read.collect())) == [(1, "a"), (2, " "), (3, None), (4, "b")]
+
+
+def test_awkward_headers(spark, tmp_path):
+    (tmp_path / "one.csv").write_bytes(b"a.b,acct,ACCT,\n1,2,3,4")
+    assert rows_of(read_csv_any_encoding(spark, str(tmp_path))) == [{"a.b": "1", "acct": "2", "ACCT_2": "3", "_3": "4"}]
+    (tmp_path / "one.csv").write_bytes(b"a,b\n1,2")
+    (tmp_path / "two.csv").write_bytes(b"b,a\n2,1")
+    with pytest.raises(Exception, match="header does not conform"):
+        read_csv_any_encoding(spark, str(tmp_path)).collect()
+
+
 def test_cleaning_a_folder_keeps_the_order_of_a_split_file(spark, tmp_path, caplog):
     accounts = [f"acct{number * 7919 % 5000}" for number in range(5000)]
     (tmp_path / "acct_predict.csv").write_bytes(as_csv([["acct"], *([f" {acct} "] for acct in accounts)]))
