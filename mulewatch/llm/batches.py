@@ -59,17 +59,16 @@ def text_function(
     """A column function that applies a kernel, built once per worker, to texts that are not null."""
     kernel = PerWorker(spark, build)
 
-    def over_slices(batches):
+    def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             for rows in row_slices(bytes_of(texts)[1], limit):
                 yield kernel.get()(texts[rows])
 
-    return F.arrow_udf(over_slices, returns, F.ArrowUDFType.SCALAR_ITER)
+    return F.arrow_udf(over_slices, returns)
 
 
 def count_keys(docs: DataFrame, keys_of: KeyMaker) -> DataFrame:
     """``(key, count)`` over the 64-bit keys of all texts. Tasks add up their own keys before the shuffle."""
-    maker = PerWorker(docs.sparkSession, lambda: keys_of)
 
     def merged(pending: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
         sums = pa.Table.from_batches(pending).group_by("values", use_threads=False).aggregate([("counts", "sum")])
@@ -78,7 +77,7 @@ def count_keys(docs: DataFrame, keys_of: KeyMaker) -> DataFrame:
     def partial_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = []
         for batch in text_slices(batches):
-            keys, _ = maker.get()(batch["text"])
+            keys, _ = keys_of(batch["text"])
             pending.append(pa.RecordBatch.from_struct_array(pa.array(keys).value_counts()))
             if sum(map(len, pending)) > PENDING_COUNTS:
                 yield from merged(pending)

@@ -123,5 +123,9 @@ def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:
     """``(doc_id, text)`` for every row of ``(doc_id, ids)``. Null ids are skipped, and a null list is an empty text."""
     model = Path(model_file).read_bytes()
     library = PerWorker(encoded.sparkSession, lambda: SentencePieceProcessor(model_proto=model))
-    decode = F.arrow_udf(lambda ids: _decoded(library.get(), *lists_of(ids)), "string", F.ArrowUDFType.SCALAR)
+
+    @F.arrow_udf("string")
+    def decode(ids: pa.Array) -> pa.Array:
+        return _decoded(library.get(), *lists_of(ids))
+
     return encoded.select("doc_id", decode(F.coalesce(F.array_compact("ids"), F.array())).alias("text"))

@@ -18,7 +18,7 @@ import os
 import zlib
 from array import array
 from collections.abc import Iterable, Iterator
-from itertools import accumulate
+from itertools import accumulate, batched, compress
 from pathlib import Path
 
 import numpy as np
@@ -27,9 +27,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from mulewatch.llm import simple8b
-from mulewatch.llm.arrays import bytes_of, list_array, offsets_of
+from mulewatch.llm.arrays import binary_array, bytes_of, list_array, offsets_of
 from mulewatch.llm.batches import PerWorker, ids_and_texts, text_slices
 from mulewatch.llm.segments import SegmentMemo, split_segments
 from mulewatch.llm.words import is_ascii_letter
@@ -41,13 +42,16 @@ DOCUMENTS = "doc_id long, start long, n_tokens long, ids_crc32 long, ids array<i
 _HEADER_WORDS = 5
 _LINE_OPTIONS = {"encoding": "ISO-8859-1", "lineSep": SEPARATOR.decode("latin-1")}
 _WORD_ENDINGS = b".,\n"
+_WORDS_PER_CALL = 64
 
 
 def _splits_after_words(config: dict) -> bool:
-    """Whether a tokenizer cuts its input with the standard byte-level pattern and does nothing across those cuts."""
-    splitter = config["pre_tokenizer"] or {}
+    """Whether a tokenizer is plain byte-level BPE, which cuts its input into words and does nothing across them."""
+    splitter, model = config["pre_tokenizer"] or {}, config["model"]
     return (
-        splitter.get("type") == "ByteLevel"
+        (splitter.get("type"), model.get("type")) == ("ByteLevel", "BPE")
+        and not (model["continuing_subword_prefix"] or model["end_of_word_suffix"])
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and not config["normalizer"]
@@ -69,12 +73,25 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = specials_as_text
-        self._memo = SegmentMemo(self._encode, np.uint32)
+        self._memo = SegmentMemo(self._encode_words if self._by_word else self._encode, np.uint32)
+        sizes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
+        sizes |= {number: len(token.content.encode()) for number, token in self._tokenizer.get_added_tokens_decoder().items()}
+        self._token_bytes = np.bincount(list(sizes), list(sizes.values())).astype(int)
 
     def _encode(self, segments: list[bytes]) -> list[bytes]:
         encodings = self._tokenizer.encode_batch_fast(list(map(bytes.decode, segments)), add_special_tokens=False)
         return [array("I", encoding.ids).tobytes() for encoding in encodings]
 
+    def _encode_words(self, segments: list[bytes]) -> list[bytes]:
+        """A call costs more than a word, so words that begin with a space share calls and are parted by their lengths."""
+        chainable = [segment[0] == 0x20 and 0x20 < segment[-1] < 0x7F for segment in segments]
+        words = list(compress(segments, chainable))
+        ids = np.frombuffer(b"".join(self._encode(list(map(b"".join, batched(words, _WORDS_PER_CALL))))), np.uint32)
+        bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(np.fromiter(map(len, words), int)))
+        chained = iter(binary_array(ids, bounds).to_numpy(zero_copy_only=False))
+        single = iter(self._encode([segment for segment, joined in zip(segments, chainable) if not joined]))
+        return [next(chained if joined else single) for joined in chainable]
+
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = bytes_of(texts)
         begins = np.zeros(len(data), bool)

@@ -87,16 +87,20 @@ class Winnower:
 
 
 def fingerprint_documents(
-    docs: DataFrame, columns: Sequence[str] = ("text",), gram: int = GRAM, window: int = WINDOW
+    docs: DataFrame,
+    columns: Sequence[str] = ("text",),
+    keep: Sequence[str] = ("doc_id",),
+    gram: int = GRAM,
+    window: int = WINDOW,
 ) -> DataFrame:
-    """``doc_id`` and, in place of each text column, its selected ``hashes`` with their code-point ``positions`` from 0.
+    """The columns to ``keep`` and, for each text column, its selected ``hashes`` and their code-point ``positions``.
 
     A null or empty text has none, and one shorter than ``gram`` has a single hash of all of it. Very long texts are
     read whole. Rows are independent and nothing is shuffled, so repeated rows and null ids come back as they are, and
     an empty table gives an empty result.
     """
     winnow = text_function(docs.sparkSession, lambda: Winnower(gram, window), FINGERPRINT)
-    return docs.select("doc_id", *(winnow(whole_text(name)).alias(name) for name in columns))
+    return docs.select(*keep, *(winnow(whole_text(name)).alias(name) for name in columns))
 
 
 def likeness(first: Column, second: Column) -> Column:
