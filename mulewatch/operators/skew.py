@@ -10,6 +10,7 @@ Inputs are read more than once, so they should be cheap to recompute or material
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import pyarrow.compute as pc
@@ -42,10 +43,14 @@ def _sample_cuts(df: DataFrame, keys: Sequence[str], cut: str) -> tuple[DataFram
 
 
 class Salting:
-    """Spreads the hot values of a join key, null included, over several tasks. Without any it changes nothing."""
+    """Spreads the hot values of a join key, null included, over several tasks. Without any it changes nothing.
 
-    def __init__(self, facts: DataFrame, key: str) -> None:
-        cuts, _ = _sample_cuts(facts, [key], "0")
+    A caller that knows a bound on the rows ``per_key`` can save the sampling pass where no key could be hot.
+    """
+
+    def __init__(self, facts: DataFrame, key: str, per_key: float = math.inf) -> None:
+        may_be_hot = per_key >= MIN_CUTS * slice_rows(facts.sparkSession)
+        cuts = _sample_cuts(facts, [key], "0")[0] if may_be_hot else None
         self._key = key
         self._parts = None if cuts is None else cuts.selectExpr(f"{key} AS _hot", "size(_cuts) AS _parts")
         self.join_keys = [key] if cuts is None else [key, "_salt"]
@@ -65,9 +70,11 @@ class Salting:
         return marked.selectExpr("*", f"{salt} AS _salt").drop("_hot", "_parts")
 
 
-def lookup(facts: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+def lookup(
+    facts: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner", per_key: float = math.inf
+) -> DataFrame:
     """Join facts, in which one key may be very frequent, to a table with few rows per key."""
-    salting = Salting(facts, key)
+    salting = Salting(facts, key, per_key)
     return salting.spread(facts, spread_by).join(salting.replicate(table), salting.join_keys, how).drop("_salt")
 
 
