@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,9 +18,22 @@ MAX_BROADCAST_KEYS = 1_000_000
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def broadcast_if_small(keys: DataFrame) -> DataFrame:
-    """Store a narrow table for a join: as a broadcast if it has few rows, and to be shuffled otherwise."""
-    stored = materialize(keys)
+def narrow_tasks(source: DataFrame) -> int:
+    """Tasks for the narrow tables derived from a source: one per file of it, and at least one per core.
+
+    Shuffle partitions are sized for whole texts, and would cut such tables into files too small to be worth a task.
+    """
+    return max(source.sparkSession.sparkContext.defaultParallelism, len(source.inputFiles()))
+
+
+def narrow_store(source: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A ``materialize`` that writes no more than ``narrow_tasks`` files."""
+    tasks = narrow_tasks(source)
+    return lambda table: materialize(table.coalesce(tasks))
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Prepare a stored table of keys for a join: as a broadcast if it has few rows, and to be shuffled otherwise."""
     return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_KEYS else stored
 
 
@@ -29,19 +42,19 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, limit: int, stratum: str
 
     A hash of ``doc_id`` decides, so the sample is the same in every run and however the tables are partitioned.
     """
-    texts = ids_and_texts(docs)
+    texts, store = ids_and_texts(docs), narrow_store(docs)
     labels = derive(
-        labels.join(texts, "doc_id", "left_semi"),
+        store(labels.join(texts, "doc_id", "left_semi")),
         _stratum=stratum,
         _draw=f"{draw('labelled sample', 0, 'bigint(doc_id)')} / pow(2, 64) + 0.5",
     )
-    sizes = collect_bounded(aggregate(labels, ["_stratum"], size="count(*)"), MAX_STRATA, "classes of documents")
+    sizes = collect_bounded(aggregate(labels, ["_stratum"], size="count(*)").coalesce(1), MAX_STRATA, "classes of documents")
     # Thinning first leaves only a few more rows than wanted to be ranked.
     shares = [{"_stratum": row["_stratum"], "_share": (1.1 * limit + 50) / row["size"]} for row in sizes]
     thinned = labels.join(F.broadcast(local_table(docs.sparkSession, shares, "_stratum string, _share double")), "_stratum")
     ranked = derive(thinned.where("_draw <= _share"), _rank="row_number() OVER (PARTITION BY _stratum ORDER BY _draw)")
     chosen = ranked.where(f"_rank <= {limit}").drop("_stratum", "_draw", "_share", "_rank")
-    return texts.join(broadcast_if_small(chosen), "doc_id")
+    return texts.join(broadcast_if_small(store(chosen)), "doc_id")
 
 
 def most_frequent(table: DataFrame, limit: int) -> Column:
@@ -49,7 +62,7 @@ def most_frequent(table: DataFrame, limit: int) -> Column:
     band = F.floor(4 * F.log2(F.col("count") + 1))
     lowest, rows = 0, 0
     # A 64-bit count falls in one of 253 bands.
-    for level, size in sorted(table.groupBy(band).count().collect(), reverse=True):
+    for level, size in sorted(table.groupBy(band).count().coalesce(1).collect(), reverse=True):
         rows += size
         if rows > limit:
             lowest = level + 1

@@ -9,7 +9,7 @@ branches that differ. The catalog takes part as one more tree, which also expose
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mulewatch.functions.frames import aggregate, derive, union_all
+from mulewatch.llm.bounded import narrow_store
 from mulewatch.llm.warc import open_archive
 from mulewatch.sources.files import qualified
-from mulewatch.sources.scratch import materialize
 
 FANOUT = 16
 SEALED = "(catalog)"
@@ -88,9 +88,9 @@ def _leaves(ranges: DataFrame, replicas: Mapping[str, str], tasks: int) -> DataF
     return read.union(sealed).selectExpr("replica", "archive", "ordinal AS node", "offset", "length", "found", digest)
 
 
-def merkle_levels(leaves: DataFrame, most_leaves: int) -> list[DataFrame]:
+def _merkle_levels(leaves: DataFrame, most_leaves: int, store: Callable[[DataFrame], DataFrame]) -> list[DataFrame]:
     """The stored levels of all trees, from the leaves up to one root for each replica and archive."""
-    levels = [materialize(leaves)]
+    levels = [store(leaves)]
     children = "sort_array(collect_list(struct(offset, digest))).digest"
     while FANOUT ** (len(levels) - 1) < most_leaves:
         parents = aggregate(
@@ -100,11 +100,11 @@ def merkle_levels(leaves: DataFrame, most_leaves: int) -> list[DataFrame]:
             length="sum(length)",
             digest=f"sha2(concat_ws(':', 'node', min(offset), sum(length), {children}), 256)",
         )
-        levels.append(materialize(parents))
+        levels.append(store(parents))
     return levels
 
 
-def _descend(levels: list[DataFrame]) -> list[DataFrame]:
+def _descend(levels: list[DataFrame], store: Callable[[DataFrame], DataFrame]) -> list[DataFrame]:
     """The nodes compared on each level, from the roots down, and whether each ``differs`` between trees."""
     compared: list[DataFrame] = []
     for height, nodes in reversed(list(enumerate(levels))):
@@ -112,7 +112,7 @@ def _descend(levels: list[DataFrame]) -> list[DataFrame]:
             suspects = compared[-1].where("differs").selectExpr("archive", "node AS parent")
             nodes = derive(nodes, parent=f"node DIV {FANOUT}").join(suspects, ["archive", "parent"], "left_semi")
         verdicts = aggregate(nodes, ["archive", "node"], differs="min(digest) != max(digest)")
-        compared.append(derive(materialize(verdicts), level=str(height)))
+        compared.append(derive(store(verdicts), level=str(height)))
     return compared
 
 
@@ -124,11 +124,12 @@ def audit_replicas(catalog: DataFrame, replicas: Mapping[str, str]) -> Audit:
     """
     if SEALED in replicas:
         raise ValueError(f"{SEALED} cannot name a replica")
-    ranges = materialize(_ranges(catalog))
+    store = narrow_store(catalog)
+    ranges = store(_ranges(catalog))
     most_leaves, size = ranges.selectExpr("coalesce(max(ordinal) + 1, 0)", "coalesce(sum(length), 0)").first()
     tasks = max(catalog.sparkSession.sparkContext.defaultParallelism, size * len(replicas) // TASK_BYTES)
-    levels = merkle_levels(_leaves(ranges, replicas, tasks), most_leaves)
-    compared = _descend(levels)
+    levels = _merkle_levels(_leaves(ranges, replicas, tasks), most_leaves, store)
+    compared = _descend(levels, store)
 
     suspects = levels[0].join(compared[-1].where("differs"), ["archive", "node"], "left_semi")
     sealed = f"max(IF(replica = '{SEALED}', digest, NULL)) OVER (PARTITION BY archive, node)"

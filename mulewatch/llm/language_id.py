@@ -21,12 +21,12 @@ from sentencepiece import SentencePieceProcessor
 from mulewatch.functions.frames import aggregate
 from mulewatch.llm.arrays import bytes_of, offsets_of, owners, row_sums, struct_array
 from mulewatch.llm.batches import SLICE_BYTES, PerWorker, text_function, text_slices, whole_text
-from mulewatch.llm.bounded import labelled_sample
+from mulewatch.llm.bounded import labelled_sample, narrow_store, narrow_tasks
 from mulewatch.llm.lattice import Lattice, PieceTrie
 from mulewatch.llm.segments import PieceBorders, SegmentMemo, split_segments
 from mulewatch.llm.sentence_pieces import text_pieces
 from mulewatch.llm.words import is_ascii_letter
-from mulewatch.sources.scratch import materialize, scratch_scope
+from mulewatch.sources.scratch import scratch_scope
 
 UNDETERMINED = "und"
 PSEUDO_COUNT = 0.05
@@ -83,7 +83,8 @@ def _reestimated(counts: DataFrame, model: LanguageModel, trie: PerWorker) -> La
         cells = np.flatnonzero(expected)
         yield pa.record_batch({"cell": cells, "uses": expected.flat[cells]})
 
-    sums = aggregate(counts.mapInArrow(expectations, "cell long, uses double"), ["cell"], uses="sum(uses)").toArrow()
+    partial = counts.mapInArrow(expectations, "cell long, uses double")
+    sums = aggregate(partial, ["cell"], uses="sum(uses)").coalesce(narrow_tasks(counts)).toArrow()
     uses = np.full_like(model.log_probabilities, PSEUDO_COUNT)
     uses.flat[sums["cell"].to_numpy()] += sums["uses"].to_numpy()
     return model._replace(log_probabilities=np.log(uses / uses.sum(axis=0)))
@@ -100,7 +101,7 @@ def train_language_model(
     labels = docs.selectExpr("doc_id", "string(lang) AS lang").where("lang IS NOT NULL").distinct()
     with scratch_scope(spark):
         sample = labelled_sample(docs, labels, documents_per_language, stratum="lang")
-        counts = materialize(_segment_counts(sample, PieceBorders(pieces)))
+        counts = narrow_store(docs)(_segment_counts(sample, PieceBorders(pieces)))
         languages = sorted(row.lang for row in counts.select("lang").distinct().collect())
         model = LanguageModel(languages, pieces, np.full((len(pieces), len(languages)), -np.log(len(pieces))))
         trie = PerWorker(spark, lambda: PieceTrie(pieces))

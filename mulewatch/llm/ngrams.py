@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from mulewatch.functions.frames import aggregate, derive, union_all
 from mulewatch.functions.numeric import double
 from mulewatch.llm.batches import KeyMaker, count_keys
+from mulewatch.llm.bounded import narrow_store
 from mulewatch.llm.weight_sums import NO_KEY, sum_weights
-from mulewatch.sources.scratch import materialize
 
 BEGIN, END, FIRST_SYMBOL = 1, 2, 3
 
@@ -60,7 +60,8 @@ def ngram_trie(docs: DataFrame, code: NgramCode, keys_of: KeyMaker) -> DataFrame
 
     ``variety`` is the number of distinct symbols seen just before an n-gram, or its count where none are kept.
     """
-    counts = materialize(count_keys(docs, keys_of))
+    store = narrow_store(docs)
+    counts = store(count_keys(docs, keys_of))
     levels: list[DataFrame] = []
     for size in range(code.length, 0, -1):
         level = derive(counts.where(f"key > {code.mask(size - 1)} AND key <= {code.mask(size)}"), variety="count")
@@ -69,7 +70,7 @@ def ngram_trie(docs: DataFrame, code: NgramCode, keys_of: KeyMaker) -> DataFrame
             level = level.unionByName(aggregate(shortened, ["key"], count="sum(count)", variety="count(*)"))
         levels.append(derive(level, size=str(size)))
     return derive(
-        materialize(union_all(levels).where(f"key != {BEGIN}")),
+        store(union_all(levels).where(f"key != {BEGIN}")),
         context=f"shiftright(key, {code.bits})",
         suffix=f"key & (shiftleft(1L, {code.bits} * (size - 1)) - 1)",
     )

@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame
 from mulewatch.functions.frames import derive
 from mulewatch.functions.numeric import double
 from mulewatch.llm.arrays import bytes_of
+from mulewatch.llm.bounded import narrow_store, narrow_tasks
 from mulewatch.llm.ngrams import FIRST_SYMBOL, NgramCode, additive_weights, log_probabilities, ngram_trie
-from mulewatch.sources.scratch import materialize, materialized
+from mulewatch.sources.scratch import materialized
 
 ALPHABET = 257
 
@@ -52,19 +53,15 @@ def _ppm_weights(docs: DataFrame, code: NgramCode, escape_method: str, lower_cas
     # A context has at most one child per symbol, and an n-gram as many extensions, so no key here can be hot.
     siblings = "OVER (PARTITION BY context)"
     nodes = derive(ngram_trie(docs, code, partial(_byte_keys, code, lower_case)), share=f"count - {given_up}")
-    nodes = materialize(derive(nodes, escape=f"sum({added}) {siblings}", total=f"sum(share + {added}) {siblings}"))
+    nodes = narrow_store(docs)(derive(nodes, escape=f"sum({added}) {siblings}", total=f"sum(share + {added}) {siblings}"))
     shorter = nodes.selectExpr("key AS suffix", "share AS lower_share", "total AS lower_total")
     linked = nodes.join(shorter, "suffix", "left").fillna({"lower_share": 1.0, "lower_total": float(ALPHABET)})
     # Every symbol of a context also follows its shorter form, so exclusion rescales that one by a fixed factor.
     exclusion = f"lower_total / (lower_total - sum(lower_share) {siblings})"
-    return additive_weights(
-        derive(
-            linked,
-            probability="share / total",
-            lower="lower_share / lower_total",
-            backoff=f"escape / total * {exclusion}",
-        )
+    estimated = derive(
+        linked, probability="share / total", lower="lower_share / lower_total", backoff=f"escape / total * {exclusion}"
     )
+    return additive_weights(estimated).coalesce(narrow_tasks(docs))
 
 
 def train_ppm(docs: DataFrame, order: int = 4, escape_method: str = "D", lower_case: bool = False) -> PpmModel:

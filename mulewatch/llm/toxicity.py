@@ -18,10 +18,10 @@ from mulewatch.functions.frames import aggregate, derive
 from mulewatch.functions.numeric import double
 from mulewatch.llm.arrays import list_array, lists_of, owners, row_sets, struct_array
 from mulewatch.llm.batches import Kernel, text_function, whole_text
-from mulewatch.llm.bounded import labelled_sample
+from mulewatch.llm.bounded import labelled_sample, narrow_store
 from mulewatch.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
 from mulewatch.llm.words import plain_words
-from mulewatch.sources.scratch import materialize, scratch_scope
+from mulewatch.sources.scratch import scratch_scope
 
 # The likelihood-ratio statistic that chance exceeds once in a thousand times.
 MIN_EVIDENCE = 10.83
@@ -109,7 +109,7 @@ def train_toxicity(
     labels = aggregate(grades.where("grade IS NOT NULL"), ["doc_id"], grade="max(int(grade))")
     with scratch_scope(docs.sparkSession):
         drawn = labelled_sample(docs, labels, max_documents)
-        sample = materialize(aggregate(drawn, ["text"], doc_id="min(doc_id)", grade="max(grade)"))
+        sample = narrow_store(docs)(aggregate(drawn, ["text"], doc_id="min(doc_id)", grade="max(grade)"))
         words = _telling_words(sample, max_words)
         features, targets = _design(sample, words)
     if split_flags_into:

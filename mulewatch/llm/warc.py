@@ -42,6 +42,7 @@ CATALOG = pa.schema(
     }
 )
 SUFFIX = ".warc.gz"
+GZIP_LEVEL = 3
 
 _PAGE_ID_FIELD = "WARC-Page-ID"
 _URL_SIGNS = "!#$%&'()*+,/:;=?@[]"
@@ -118,7 +119,7 @@ def write_archives(pages: DataFrame, folder: str, captured: datetime, archive_by
                 for ordinal, (fields, block) in enumerate(contents):
                     identity = uuid.uuid5(uuid.NAMESPACE_URL, f"{date}/{name}/{ordinal}/{zlib.crc32(block)}")
                     record = _record({**fields, "WARC-Record-ID": f"<{identity.urn}>", "WARC-Date": date}, block)
-                    member = gzip.compress(record, 6, mtime=0)
+                    member = gzip.compress(record, GZIP_LEVEL, mtime=0)
                     stream.write(member)
                     place = {"archive": name, "ordinal": ordinal, "offset": offset, "length": len(member)}
                     yield {**place, "sha256": hashlib.sha256(member).hexdigest(), **_described(record)}

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from mulewatch.functions.frames import aggregate
 from mulewatch.llm.arrays import mixed, row_sums
 from mulewatch.llm.batches import KeyMaker, PerWorker, ids_and_texts, text_slices
-from mulewatch.llm.bounded import most_frequent
+from mulewatch.llm.bounded import most_frequent, narrow_tasks
 
 RESIDENT_KEYS_SETTING = "spark.mulewatch.residentKeys"
 DEFAULT_RESIDENT_KEYS = 1 << 20
@@ -41,7 +41,7 @@ def _bloom_filter(table: DataFrame) -> np.ndarray:
             yield pa.record_batch(list(_filter_bits(batch["key"].to_numpy(), size)), ["word", "bits"])
 
     marks = table.select("key").mapInArrow(set_bits, "word long, bits long")
-    merged = aggregate(marks, ["word"], bits="bit_or(bits)").toArrow()
+    merged = aggregate(marks, ["word"], bits="bit_or(bits)").coalesce(narrow_tasks(table)).toArrow()
     words = np.zeros(size, np.int64)
     words[merged["word"].to_numpy()] = merged["bits"].to_numpy()
     return words

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from mulewatch.functions.frames import derive
 from mulewatch.functions.numeric import double
 from mulewatch.llm.batches import count_keys
+from mulewatch.llm.bounded import narrow_store
 from mulewatch.llm.weight_sums import sum_weights
 from mulewatch.llm.words import spaced_words
-from mulewatch.sources.scratch import materialize
 
 PSEUDO_COUNT = 0.5
 
@@ -33,7 +33,7 @@ def baseline_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
     ``base_score`` sums log10((c + 0.5) / (N + 0.5 (V + 1))) over the tokens, where the training texts hold N tokens of
     V kinds and this one c times. A to Z are lower-cased. Odd rows are treated as in ``ppm.score_documents``.
     """
-    counts = materialize(count_keys(training, _token_keys))
+    counts = narrow_store(training)(count_keys(training, _token_keys))
     tokens, kinds = counts.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
     unknown = math.log10(PSEUDO_COUNT / (tokens + PSEUDO_COUNT * (kinds + 1)))
     table = derive(counts, gain=f"log10(count / {double(PSEUDO_COUNT)} + 1)", known="1D")
