@@ -1,21 +1,46 @@
 """Connected components by alternating small-star and large-star steps (Kiveris et al., 2014).
 
 Edges point from the larger number to the smaller. No step adds edges or gathers a node's neighbours: each is an
-aggregate and a salted join, stored so that a lost executor costs only its tasks.
+aggregate and a salted join, stored so that a lost executor costs only its tasks. Before every step, tasks contract the
+bounded share of the edges that they hold, which saves most of the steps.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from mulewatch.functions.frames import aggregate
-from mulewatch.operators.skew import lookup
-from mulewatch.sources.scratch import materialize, materialized
+from mulewatch.operators.skew import lookup, slice_rows
+from mulewatch.sources.scratch import materialize
+
+SLICES_PER_TASK = 10
+
+_CONTRACTED_BATCHES = 100
+
+
+def _contracted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace some edges by the stars of the components that they form among themselves."""
+    for some in batched(batches, _CONTRACTED_BATCHES):
+        nodes, ends = np.unique([column.to_numpy() for column in pa.Table.from_batches(some)], return_inverse=True)
+        roots = np.arange(len(nodes))
+        while (ends := ends[:, ends[0] != ends[1]]).size:
+            np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+            while not np.array_equal(roots, roots[roots]):
+                roots = roots[roots]
+            ends = roots[ends]
+        moved = np.flatnonzero(roots != np.arange(len(nodes)))
+        yield pa.record_batch({"node": nodes[moved], "parent": nodes[roots[moved]]})
 
 
 def _small_star(edges: DataFrame, lowest: DataFrame) -> DataFrame:
     """Hang every node, and all its other parents, on its lowest parent."""
-    return lookup(edges, lowest, "node", "parent").selectExpr("IF(parent = root, node, parent) AS node", "root AS parent")
+    joined = lookup(edges, lowest, "node", "parent")
+    return joined.selectExpr("IF(parent = root, node, parent) AS node", "root AS parent")
 
 
 def _large_star(edges: DataFrame, lowest: DataFrame) -> DataFrame:
@@ -24,18 +49,19 @@ def _large_star(edges: DataFrame, lowest: DataFrame) -> DataFrame:
     return lookup(edges, above, "parent", "node", "left").selectExpr("node", "coalesce(root, parent) AS parent")
 
 
-@materialized
 def connected_components(links: DataFrame) -> DataFrame:
-    """``(node, root)`` for links ``(a, b)``. The root is a component's smallest node, and has no row itself."""
-    edges = links.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
-    step = _large_star
+    """``(node, root)`` for stored links ``(a, b)``. The root is a component's smallest node, and has no row itself."""
+    tasks = 1 + links.count() // (SLICES_PER_TASK * slice_rows(links.sparkSession))
+    edges, step = links.select("a", "b").repartition(tasks), _large_star
     while True:
+        edges = materialize(edges.mapInArrow(_contracted, "node long, parent long"))
         ends = edges.selectExpr("stack(2, node, parent, parent, NULL) AS (node, parent)")
         shapes = {"forks": "min(parent) < max(parent)", "relays": "count(parent) < count(*)"}
-        nodes = materialize(aggregate(ends, ["node"], root="min(parent)", **shapes).where("root IS NOT NULL"))
+        nodes = aggregate(ends, ["node"], root="min(parent)", **shapes).where("root IS NOT NULL")
+        nodes = materialize(nodes.coalesce(tasks))
         forks, relays = nodes.selectExpr("bool_or(forks)", "bool_or(relays)").first()
         lowest = nodes.select("node", "root")
         if not forks and not relays:
             return lowest
         step = _small_star if forks and (step is _large_star or not relays) else _large_star
-        edges = materialize(step(edges, lowest).distinct())
+        edges = step(edges, lowest).repartition(tasks, "node")

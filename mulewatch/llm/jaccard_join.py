@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from mulewatch.functions.frames import aggregate, derive
 from mulewatch.llm.batches import whole_text
-from mulewatch.llm.bounded import broadcast_if_small, short_lived_shuffles
+from mulewatch.llm.bounded import broadcast_if_small, narrow_store, narrow_tasks, short_lived_shuffles
 from mulewatch.llm.components import connected_components
 from mulewatch.llm.shingle_sets import SKETCH_COLUMNS, SUBSET_SIZE, describe_documents, set_profiles
 from mulewatch.operators.skew import Salting, lookup, slice_rows
@@ -65,7 +65,7 @@ def cheapest_boundary(profiles: DataFrame) -> int:
     """The largest prefix that should be light: up to it, enumerating subsets saves the most over scanning lists."""
     small = profiles.where(f"prefix <= {MAX_LIGHT_PREFIX}")
     costs, extra = {0: 0}, 0
-    for prefix, sets, scans in sorted(aggregate(small, ["prefix"], sets="count(*)", scans="sum(double(scan_cost))").collect()):
+    for prefix, sets, scans in sorted(aggregate(small, ["prefix"], sets="count(*)", scans="sum(double(scan_cost))").coalesce(1).collect()):
         extra += SUBSET_COST * sets * math.comb(prefix, SUBSET_SIZE) - scans
         costs[prefix] = extra
     return min(costs, key=costs.get)
@@ -75,12 +75,13 @@ class _Join:
     """The stored tables of one join."""
 
     def __init__(self, docs: DataFrame, similarity: Similarity) -> None:
-        self._similarity = similarity
+        self._similarity, self.store = similarity, narrow_store(docs)
         self.documents = materialize(describe_documents(docs, similarity.shingle_words))
         first = "min(struct(doc_id IS NULL AS unnamed, doc_id, text_hash))"
         filled = self.documents.where("set_id IS NOT NULL")
-        self.sets = materialize(aggregate(filled, ["set_id"], size="max(n_shingles)", first=first))
-        self._profiles = materialize(set_profiles(docs, self.documents, self.sets, similarity.shingle_words, similarity.ratio))
+        self.sets = self.store(aggregate(filled, ["set_id"], size="max(n_shingles)", first=first))
+        self._profiles = self.store(set_profiles(docs, self.documents, self.sets, similarity.shingle_words, similarity.ratio))
+        self.candidates = self._profiles.count()
         self._members = self._bucket_members()
 
     def _signatures(self) -> DataFrame:
@@ -107,19 +108,19 @@ class _Join:
         signatures = self._signatures()
         pivot = "max(struct(centrality, set_id, size, reach)) FILTER (WHERE probes)"
         buckets = aggregate(signatures, ["bucket"], members="count(*)", pivot=pivot)
-        buckets = materialize(buckets.where("members > 1 AND pivot IS NOT NULL"))
-        return materialize(lookup(signatures.drop("centrality"), buckets, "bucket", "set_id"))
+        buckets = self.store(buckets.where("members > 1 AND pivot IS NOT NULL"))
+        return self.store(lookup(signatures.drop("centrality"), buckets, "bucket", "set_id", per_key=self.candidates))
 
     def _verified(self, meetings: DataFrame) -> DataFrame:
         """The links among the pairs ``(a, b)`` whose ``hits`` add up to a whole subset."""
         counted = aggregate(meetings, ["a", "b"], hits="sum(hits)")
-        joined = pairs = materialize(counted.where(f"hits >= {SUBSET_SIZE}").drop("hits"))
+        joined = pairs = self.store(counted.where(f"hits >= {SUBSET_SIZE}").drop("hits"))
         for side, other in (("a", "b"), ("b", "a")):
-            salting = Salting(pairs, side)
+            salting = Salting(pairs, side, self.candidates)
             sets = self._profiles.selectExpr(f"set_id AS {side}", f"size AS {side}_size", f"shared AS {side}_shared")
             joined = salting.spread(joined, other).join(salting.replicate(sets), salting.join_keys).drop("_salt")
         overlap = "size(array_intersect(a_shared, b_shared)) AS overlap"
-        measured = materialize(joined.selectExpr("a", "b", "a_size", "b_size", overlap))
+        measured = self.store(joined.selectExpr("a", "b", "a_size", "b_size", overlap))
         return measured.where(self._similarity.reached_by("overlap", "a_size", "b_size"))
 
     def links_to_pivots(self) -> DataFrame:
@@ -132,9 +133,10 @@ class _Join:
         members = derive(self._members, is_pivot="set_id = pivot.set_id", root="set_id").drop("pivot")
         if components is not None:
             known = components.selectExpr("node AS set_id", "root AS known")
-            members = materialize(derive(members.join(known, "set_id", "left"), root="coalesce(known, root)").drop("known"))
+            members = self.store(derive(members.join(known, "set_id", "left"), root="coalesce(known, root)").drop("known"))
         spans = aggregate(members, ["bucket"], main="max(root) FILTER (WHERE is_pivot)", mixed="min(root) < max(root)")
-        unsettled = lookup(members, materialize(spans.where("mixed").drop("mixed")), "bucket", "set_id")
+        mixed = self.store(spans.where("mixed").drop("mixed"))
+        unsettled = lookup(members, mixed, "bucket", "set_id", per_key=self.candidates)
         sketches = self._profiles.select("set_id", "n_shared", *SKETCH_COLUMNS)
         return derive(unsettled, outsider="root != main").drop("main", "is_pivot").join(sketches, "set_id")
 
@@ -179,11 +181,11 @@ def _grouped_documents(docs: DataFrame, similarity: Similarity) -> DataFrame:
         if not further.isEmpty():
             components = connected_components(further.union(components))
         labelled = join.sets.join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
-        sets = materialize(labelled.selectExpr("set_id", "first", "coalesce(root, set_id) AS root"))
-        firsts = materialize(aggregate(sets, ["root"], first="min(first)"))
-        groups = lookup(sets.drop("first"), firsts, "root", "set_id").drop("root")
+        sets = join.store(labelled.selectExpr("set_id", "first", "coalesce(root, set_id) AS root"))
+        firsts = join.store(aggregate(sets, ["root"], first="min(first)"))
+        groups = lookup(sets.drop("first"), firsts, "root", "set_id", per_key=join.candidates).drop("root")
         rows = lookup(join.documents.drop("frequent"), groups, "set_id", "doc_id", "left")
-    return rows.select("doc_id", "text_hash", "n_shingles", "first")
+    return rows.select("doc_id", "text_hash", "n_shingles", "first").coalesce(narrow_tasks(docs))
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -221,7 +223,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """
     stays = "bool_or(first IS NULL OR first.doc_id <=> doc_id AND first.text_hash = text_hash)"
     rows = aggregate(_grouped_documents(docs, similarity), ["doc_id", "text_hash"], stays=stays, copies="count(*)")
-    special = broadcast_if_small(rows.where("NOT stays OR copies > 1").drop("copies"))
+    special = broadcast_if_small(narrow_store(docs)(rows.where("NOT stays OR copies > 1").drop("copies")))
     same = docs["doc_id"].eqNullSafe(special["doc_id"]) & (F.xxhash64(whole_text()) == special["text_hash"])
     kept, repeated = docs.join(special, same, "left_anti"), special.where("stays")
     if repeated.isEmpty():

@@ -16,11 +16,12 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from mulewatch.functions.frames import aggregate, derive
 from mulewatch.llm import arrays
 from mulewatch.llm.batches import SLICE_BYTES, PerWorker, ids_and_texts, text_slices
-from mulewatch.llm.bounded import most_frequent
+from mulewatch.llm.bounded import narrow_tasks
 from mulewatch.llm.words import spaced_words
 from mulewatch.operators.skew import slice_rows
 
@@ -105,7 +106,7 @@ def _hot_shingles(described: DataFrame) -> PerWorker:
     """A bounded list of the shingles that too many sets hold for one task, with a lower bound of that number."""
     reported = aggregate(described.selectExpr("inline(frequent)"), ["shingle"], count="sum(count)")
     hot = reported.where(f"count >= {slice_rows(described.sparkSession)}")
-    table = hot.where(most_frequent(hot, MAX_HOT_SHINGLES)).toArrow()
+    table = hot.coalesce(narrow_tasks(described)).orderBy(F.desc("count"), "shingle").limit(MAX_HOT_SHINGLES).toArrow()
     shingles, counts = table["shingle"].to_numpy(), np.minimum(table["count"].to_numpy(), 2**31 - 1)
     return PerWorker(described.sparkSession, lambda: (pd.Index(shingles), np.append(counts, 0)))
 

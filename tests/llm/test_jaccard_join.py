@@ -71,9 +71,9 @@ def test_sets_are_light_while_their_subsets_cost_less_than_their_lists(spark):
     assert cheapest_boundary(profiles.where("scan_cost < 100")) == 0
 
 
-def test_components_of_a_random_graph(spark):
+def test_components_of_a_random_graph(spark, thin_slices):
     generator = random.Random(3)
-    links = [(generator.randrange(-60, 60), generator.randrange(-60, 60)) for _ in range(75)]
+    links = [(generator.randrange(-120, 120), generator.randrange(-120, 120)) for _ in range(170)]
     found = connected_components(local_table(spark, ({"a": a, "b": b} for a, b in links), "a long, b long"))
     assert sorted(found.collect()) == sorted(item for item in smallest_reachable(links).items() if item[0] != item[1])
 
