@@ -14,7 +14,7 @@ from mulewatch.sources.tables import DELIVERED_FILES, Tables
 
 def file_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which encoding reads each delivered file, and whether the file is usable."""
-    return parse_files(Tables(spark, data_dir).read(DELIVERED_FILES)).drop("reason", "header", "records")
+    return parse_files(Tables(spark, data_dir).read(DELIVERED_FILES), without=("reason", "header", "records"))
 
 
 def clean_input_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

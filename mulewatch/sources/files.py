@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from contextlib import closing
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -44,6 +45,24 @@ def marked_folders(spark: SparkSession, parent: str, marker: str) -> list[str]:
     return sorted(item.getPath().getParent().getName() for item in file_system.globStatus(pattern) or [])
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    file_system, location = _resolve(spark, path)
+    return file_system.isFile(location)
+
+
+def read_bytes(spark: SparkSession, path: str, limit: int = 1 << 30) -> bytes:
+    """The beginning of a file, or all of a small one."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readNBytes(limit))
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(content)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     file_system, location = _resolve(spark, path)
     file_system.create(location).close()

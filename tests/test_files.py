@@ -3,16 +3,18 @@
 import csv
 import io
 import logging
+import random
 
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from mulewatch.functions.text import WHITE_SPACE
 from mulewatch.queries import inputs
+from mulewatch.sources import csv_scan
 from mulewatch.sources.csv_files import clean_tables, read_csv_any_encoding, read_typed
-from mulewatch.sources.deliveries import read_file
+from mulewatch.sources.deliveries import read_file, split_records
 from mulewatch.sources.tables import ALERTS, SCORING_LIST, SchemaError, Tables
 from tests.compare import assert_same_rows, keyed, rows_of
 from tests.samples import WIDE_SPACE, write_tables
@@ -159,12 +161,50 @@ def test_blank_values_of_a_one_column_file_stay_but_empty_lines_go(spark, tmp_pa
 def test_awkward_headers(spark, tmp_path):
     (tmp_path / "one.csv").write_bytes(b"a.b,acct,ACCT,\n1,2,3,4")
     assert rows_of(read_csv_any_encoding(spark, str(tmp_path))) == [{"a.b": "1", "acct": "2", "ACCT_2": "3", "_3": "4"}]
+    (tmp_path / "one.csv").write_bytes(b"ACCT,acct\n1,2")
+    assert rows_of(read_csv_any_encoding(spark, str(tmp_path))) == [{"ACCT_0": "1", "acct": "2"}]
     (tmp_path / "one.csv").write_bytes(b"a,b\n1,2")
     (tmp_path / "two.csv").write_bytes(b"b,a\n2,1")
     with pytest.raises(Exception, match="header does not conform"):
         read_csv_any_encoding(spark, str(tmp_path)).collect()
 
 
+@settings(max_examples=2_000)
+@given(st.text('a,"\r\n', max_size=16))
+def test_following_lines_agrees_with_parsing_the_whole_text(text):
+    records, inside = divmod(csv_scan.advanced(0, text.encode().split(b"\n")), 2)
+    parsed = split_records(text + "\n")
+    assert parsed is None if inside else len(parsed) == records
+
+
+def test_many_tasks_read_one_file_as_the_delivery_parser_does(spark, tmp_path, monkeypatch):
+    generator = random.Random(0)
+    quoted = ['"two\r\n\r\nlines"', '"a,b\n""c"",d\n,"', '"' + "x,y\n" * 900 + '"', '""']
+    memos = ['5" pipe', "x\ry", "許功蓋\\", "", *quoted]
+    lines = (f"a{n},{generator.choice(memos)}" + generator.choice(["\n", "\r\n", "\n\n"]) for n in range(150))
+    content = "".join(["ACCT,acct\n", *lines]).encode("big5")
+    (tmp_path / "list.csv").write_bytes(content)
+    monkeypatch.setattr(csv_scan, "BLOCK_LINES", 97)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    try:
+        file = csv_scan.scan_csv(spark, str(tmp_path / "list.csv"))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    whole = read_file(content)
+    assert len(content) > 10 * 3000 and file[:3] == (whole["encoding"], whole["header"], 150)
+    expected = ([field or None for field in record] for record in whole["records"])
+    assert sorted(file.records.collect()) == list(enumerate(expected, start=1))
+
+
+def test_a_file_rejected_on_a_rerun_leaves_no_records(spark, tmp_path):
+    for content, status in ((b"acct\na\n", "cleaned"), (b"acct\na,b\n", "rejected")):
+        (tmp_path / "acct_predict.csv").write_bytes(content)
+        reports = clean_tables(spark, str(tmp_path), str(tmp_path / "out"))
+        assert [report.status for report in reports] == ["missing", "missing", status]
+    assert "record 1 has more fields" in pq.read_table(tmp_path / "out/cleaning_report")["reason"][2].as_py()
+    assert not any(part.read_bytes() for part in tmp_path.glob("out/acct_predict.csv/part-*"))
+
+
 def test_cleaning_a_folder_keeps_the_order_of_a_split_file(spark, tmp_path, caplog):
     accounts = [f"acct{number * 7919 % 5000}" for number in range(5000)]
     (tmp_path / "acct_predict.csv").write_bytes(as_csv([["acct"], *([f" {acct} "] for acct in accounts)]))
