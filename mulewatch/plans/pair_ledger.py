@@ -21,7 +21,7 @@ class PairLedger:
     """Counts every ``txn_id`` once, however often it is offered and however loads overlap. For one writer at a time."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._totals = BatchTable(spark, f"{folder}/pair_totals", TOTALS_SCHEMA, PAIR)
+        self._totals = BatchTable(spark, f"{folder}/pair_totals", TOTALS_SCHEMA, PAIR, bucket_by=PAIR)
         self._counted = BatchTable(spark, f"{folder}/counted_transfers", "txn_id bigint")
 
     def read(self) -> DataFrame:

@@ -2,58 +2,94 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from mulewatch.functions.frames import aggregate, derive, local_table
+from mulewatch.functions.frames import aggregate, collect_bounded, derive, local_table
 from mulewatch.sources import files
-from mulewatch.sources.results import write_table
 from mulewatch.sources.scratch import materialize
 
-_COMMITTED = "_COMMITTED"
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
+HASH_BUCKETS_SETTING = "spark.mulewatch.tableBuckets"
+MAX_BUCKETS = 1_000_000
+
+_COMMITTED, _MANIFEST = "_COMMITTED", "_manifest.json"
+
+
+class _Manifest(NamedTuple):
+    """The table as of one batch: for every bucket, the batches whose folders hold its rows."""
+
+    hash_buckets: int
+    pieces: dict[str, list[int]]
 
 
 @dataclass(frozen=True)
 class BatchTable:
     """A table with one folder per batch, which counts only once it is complete.
 
-    Without ``keys`` the batches are appended. With keys a batch holds just the rows that it inserts or updates, and the
-    latest row of a key wins. Now and then a batch is written as a full snapshot, which makes all earlier folders
-    unnecessary. A batch that reads the table as it was ``before`` itself can be replayed any number of times.
+    Without ``keys`` the batches are appended and never rewritten. With keys a batch holds just the rows that it inserts
+    or updates, and the latest row of a key wins. A batch that reads the table as it was ``before`` itself can be
+    replayed any number of times.
+
+    Rows lie in buckets, by a hash of the ``bucket_by`` columns and by the whole number ``period``, neither of which may
+    change for a key. A batch reads and writes only the buckets that it touches, and compacts one of a keyed table once
+    it has ``snapshot_every`` pieces. The number of hash buckets is fixed by the first batch.
     """
 
     spark: SparkSession
     path: str
     schema: str
     keys: tuple[str, ...] = ()
+    bucket_by: tuple[str, ...] = ()
+    period: str = "0"
     snapshot_every: int = 20
 
     @property
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).fieldNames()
 
-    def _batches(self, before: int | None = None) -> list[tuple[int, str]]:
-        """The committed batches since the last snapshot, as ``(number, kind)``."""
-        names = (name.split("-") for name in files.marked_folders(self.spark, self.path, _COMMITTED))
-        batches = sorted((int(number), kind) for number, kind in names if before is None or int(number) < before)
-        start = max((place for place, (_, kind) in enumerate(batches) if kind == _SNAPSHOT), default=0)
-        return batches[start:]
+    def _folder(self, batch: int) -> str:
+        return f"{self.path}/{batch:010d}"
 
-    def _folder(self, batch: int, kind: str) -> str:
-        return f"{self.path}/{batch:010d}-{kind}"
+    def _last_batch(self, before: int | None = None) -> int:
+        committed = map(int, files.marked_folders(self.spark, self.path, _COMMITTED))
+        return max((batch for batch in committed if before is None or batch < before), default=-1)
 
-    def next_batch(self) -> int:
-        return max((number + 1 for number, _ in self._batches()), default=0)
+    def _manifest(self, before: int | None) -> _Manifest:
+        last = self._last_batch(before)
+        if last < 0:
+            cores = self.spark.sparkContext.defaultParallelism
+            return _Manifest(int(self.spark.conf.get(HASH_BUCKETS_SETTING, str(cores))), {})
+        return _Manifest(**json.loads(files.read_bytes(self.spark, f"{self._folder(last)}/{_MANIFEST}")))
 
-    def versions(self, before: int | None = None) -> DataFrame:
-        """The stored rows with their ``_batch``, superseded ones included."""
+    def _bucket(self, manifest: _Manifest) -> str:
+        hashed = f"pmod(xxhash64({', '.join(self.bucket_by)}), {manifest.hash_buckets})" if self.bucket_by else "0"
+        return f"concat(coalesce(string({self.period}), 'none'), '_', string({hashed}))"
+
+    def _touched(self, rows: DataFrame, manifest: _Manifest) -> set[str]:
+        """The stored buckets in which some rows would lie."""
+        if not manifest.pieces:
+            return set()
+        buckets = collect_bounded(rows.selectExpr(self._bucket(manifest)).distinct(), MAX_BUCKETS, "buckets")
+        return manifest.pieces.keys() & {bucket for (bucket,) in buckets}
+
+    def _scan(self, pieces: dict[str, list[int]], buckets: Iterable[str]) -> DataFrame:
         schema = f"{self.schema}, _batch bigint"
-        folders = [self._folder(*batch) for batch in self._batches(before)]
+        folders = [f"{self._folder(batch)}/bucket={bucket}" for bucket in sorted(buckets) for batch in pieces[bucket]]
         return self.spark.read.schema(schema).parquet(*folders) if folders else local_table(self.spark, [], schema)
 
+    def next_batch(self) -> int:
+        return self._last_batch() + 1
+
+    def versions(self, before: int | None = None, like: DataFrame | None = None) -> DataFrame:
+        """The stored rows with their ``_batch``, superseded ones included; or only the buckets of rows ``like`` these."""
+        manifest = self._manifest(before)
+        return self._scan(manifest.pieces, manifest.pieces if like is None else self._touched(like, manifest))
+
     def latest(self, versions: DataFrame) -> DataFrame:
         """The current rows among some ``versions``."""
         if self.keys:
@@ -61,21 +97,32 @@ class BatchTable:
             versions = derive(versions, _age=age).where("_age = 1")
         return versions.select(*self.columns)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        return self.latest(self.versions(before))
+    def read(self, before: int | None = None, like: DataFrame | None = None) -> DataFrame:
+        return self.latest(self.versions(before, like))
 
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
         """Append or upsert rows as the given batch, and return a scan of them."""
-        rows, kind = rows.selectExpr(*self.columns, f"{batch}L AS _batch"), _CHANGES
-        if len(self._batches(batch)) >= self.snapshot_every:
-            rows, stored = materialize(rows), self.read(before=batch)
-            unchanged = stored.join(rows, list(self.keys), "left_anti") if self.keys else stored
-            rows, kind = rows.unionByName(derive(unchanged, _batch=f"{batch - 1}L")), _SNAPSHOT
-        written = write_table(rows, self._folder(batch, kind))
-        files.touch(self.spark, f"{self._folder(batch, kind)}/{_COMMITTED}")
-        return written.where(f"_batch = {batch}").drop("_batch")
+        manifest, folder = self._manifest(batch), self._folder(batch)
+        rows = rows.selectExpr(*self.columns, f"{batch}L AS _batch")
+        compacted = {name for name, own in manifest.pieces.items() if self.keys and len(own) >= self.snapshot_every}
+        if compacted:
+            rows = materialize(rows)
+            compacted &= self._touched(rows, manifest)
+            unchanged = self.latest(self._scan(manifest.pieces, compacted)).join(rows, list(self.keys), "left_anti")
+            rows = rows.unionByName(derive(unchanged, _batch=f"{batch - 1}L"))
+        writer = derive(rows, bucket=self._bucket(manifest)).hint("rebalance", "bucket").write.partitionBy("bucket")
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
+
+        names = (entry.path.rpartition("/")[2] for entry in files.listing(self.spark, folder))
+        written = {name.removeprefix("bucket="): [batch] for name in names if name.startswith("bucket=")}
+        for bucket in written:
+            manifest.pieces[bucket] = [batch] if bucket in compacted else [*manifest.pieces.get(bucket, []), batch]
+        files.write_bytes(self.spark, f"{folder}/{_MANIFEST}", json.dumps(manifest._asdict()).encode())
+        files.touch(self.spark, f"{folder}/{_COMMITTED}")
+        return self._scan(written, written).where(f"_batch = {batch}").drop("_batch")
 
     def merge(self, increments: DataFrame, batch: int, **combined: str) -> DataFrame:
         """Fold rows into the stored ones with the same keys, by one SQL aggregate per other column."""
-        stored = self.latest(self.versions(batch).join(increments, list(self.keys), "left_semi"))
+        increments = materialize(increments)
+        stored = self.latest(self.versions(batch, like=increments).join(increments, list(self.keys), "left_semi"))
         return self.write(aggregate(stored.unionByName(increments), self.keys, **combined), batch)

@@ -16,36 +16,42 @@ from mulewatch.operators.transfers import account_legs, per_direction, prepare_t
 from mulewatch.sources.batch_table import BatchTable
 from mulewatch.streaming.job import StreamJob
 
-DAILY_PAIRS_SCHEMA = "from_acct string, to_acct string, txn_date int, transfer_count bigint, amount_sum double"
+_ACCOUNT = ("acct",)
+
+HOURS_SCHEMA = "acct string, txn_date int, hour int, sent_count bigint, received_count bigint, amount_sum double"
+DAILY_LEGS_SCHEMA = "acct string, direction string, peer string, txn_date int, transfer_count bigint, amount_sum double"
 FINAL_ACTIVITY_SCHEMA = (
     "acct string, final_7d_sent_sum double, final_7d_received_sum double, final_7d_sent_count bigint, "
     "final_7d_received_count bigint, final_7d_unique_counterparties bigint, final_7d_amount_acceleration double"
 )
 
 
-def _upserted(totals: DataFrame, keys: tuple[str, ...], folder: str, name: str) -> StreamJob:
-    """Upsert the groups of a streaming aggregation that each batch changes. Its state is one row per group."""
-    table = BatchTable(totals.sparkSession, f"{folder}/{name}", totals.schema.toNullable().toDDL(), keys)
-    return StreamJob.per_batch(totals, folder, table.write, table)
-
-
 def flow_totals(transactions: DataFrame, rates: Mapping[str, float], folder: str) -> StreamJob:
-    """Each account's counts, sums, spreads, maxima, net flow and first and last day."""
+    """Each account's counts, sums, spreads, maxima, net flow and first and last day, from one state row each."""
     profile = flow_profile(account_legs(prepare_transfers(transactions, rates)))
     totals = profile.select("acct", *FLOW_TOTALS, "net_flow", "first_day", "last_day")
-    return _upserted(totals, ("acct",), folder, "totals")
+    table = BatchTable(totals.sparkSession, f"{folder}/totals", totals.schema.toNullable().toDDL(), _ACCOUNT, _ACCOUNT)
+    return StreamJob.per_batch(totals, folder, table.write, table)
 
 
 def hourly_activity(transactions: DataFrame, rates: Mapping[str, float], folder: str) -> StreamJob:
-    """Each account's transfers and money per clock hour of the transfers' own time."""
-    hours = activity.hourly_activity(account_legs(prepare_transfers(transactions, rates)))
-    return _upserted(hours, ("acct", "txn_date", "hour"), folder, "hours")
+    """Each account's transfers and money per clock hour of the transfers' own time.
+
+    Late rows always count, so no hour could ever leave a state store. The table itself is the state instead, and a
+    batch is merged into the weeks that it touches.
+    """
+    keys = ("acct", "txn_date", "hour")
+    table = BatchTable(transactions.sparkSession, f"{folder}/hours", HOURS_SCHEMA, keys, period="txn_date DIV 7")
+
+    def handle(transfers: DataFrame, batch: int) -> None:
+        sums = {name: f"sum({name})" for name in table.columns if name not in keys}
+        table.merge(activity.hourly_activity(account_legs(transfers)), batch, **sums)
+
+    return StreamJob.per_batch(prepare_transfers(transactions, rates), folder, handle, table)
 
 
-def _final_days(daily_pairs: DataFrame, last_days: DataFrame) -> DataFrame:
+def _final_days(legs: DataFrame, last_days: DataFrame) -> DataFrame:
     """The final-days features of the accounts in ``(acct, last_day)`` that have any dated transfer."""
-    horizon = last_days.selectExpr("coalesce(min(last_day), 0)").first()[0]
-    legs = account_legs(daily_pairs.where(activity.in_final_days("txn_date", str(horizon))))
     recent = lookup(legs, last_days, "acct", "peer, txn_date").where(activity.in_final_days("txn_date", "last_day"))
     partners = aggregate(
         recent,
@@ -72,21 +78,21 @@ def _final_days(daily_pairs: DataFrame, last_days: DataFrame) -> DataFrame:
 def final_activity(transactions: DataFrame, rates: Mapping[str, float], folder: str) -> StreamJob:
     """The features of each account's own latest seven days.
 
-    A busy account's counterparties would not fit in one state entry, so the state is a table of totals per pair and
-    day. Each batch recomputes the accounts in it, and reads only the days that can still matter to them.
+    A busy account's counterparties would not fit in one state entry, so the state is a table of totals per account,
+    partner and day. Each batch recomputes the accounts in it, from the buckets that hold their own final days.
     """
     spark = transactions.sparkSession
-    daily_pairs = BatchTable(spark, f"{folder}/daily_pairs", DAILY_PAIRS_SCHEMA)
-    last_days = BatchTable(spark, f"{folder}/last_days", "acct string, last_day int", ("acct",))
-    table = BatchTable(spark, f"{folder}/final_activity", FINAL_ACTIVITY_SCHEMA, ("acct",))
+    days = BatchTable(spark, f"{folder}/daily_legs", DAILY_LEGS_SCHEMA, bucket_by=_ACCOUNT, period="txn_date DIV 28")
+    last_days = BatchTable(spark, f"{folder}/last_days", "acct string, last_day int", _ACCOUNT, _ACCOUNT)
+    table = BatchTable(spark, f"{folder}/final_activity", FINAL_ACTIVITY_SCHEMA, _ACCOUNT, _ACCOUNT)
 
     def handle(transfers: DataFrame, batch: int) -> None:
-        keys = ["from_acct", "to_acct", "txn_date"]
-        totals = aggregate(transfers, keys, transfer_count="count(*)", amount_sum=total("amount_twd"))
-        arrived = daily_pairs.write(totals, batch)
-        latest = aggregate(account_legs(arrived), ["acct"], last_day="max(txn_date)")
+        keys = ["acct", "direction", "peer", "txn_date"]
+        totals = aggregate(account_legs(transfers), keys, transfer_count="count(*)", amount_sum=total("amount_twd"))
+        latest = aggregate(days.write(totals, batch), ["acct"], last_day="max(txn_date)")
         changed = last_days.merge(latest, batch, last_day="max(last_day)")
-        measured = _final_days(daily_pairs.read(before=batch + 1), changed)
+        both_ends = derive(changed, txn_date=f"explode(array(bigint(last_day) - {activity.FINAL_DAYS - 1}, last_day))")
+        measured = _final_days(days.read(before=batch + 1, like=both_ends), changed)
         table.write(assemble(changed, [measured], table.columns[1:]), batch)
 
     return StreamJob.per_batch(prepare_transfers(transactions, rates), folder, handle, table)

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from mulewatch.functions.frames import aggregate
+from mulewatch.functions.frames import aggregate, derive
 from mulewatch.models.trees import Ensemble, with_probability
 from mulewatch.operators.accounts import features_of, listed_accounts, named_accounts
 from mulewatch.operators.counterparties import EXPOSURE_COLUMNS
@@ -16,6 +16,7 @@ from mulewatch.operators.transfers import PAIR, TRANSFER_SCHEMA, pair_totals, pr
 from mulewatch.plans.scoring import MANUAL_THRESHOLD
 from mulewatch.plans.tabular import account_features
 from mulewatch.sources.batch_table import BatchTable
+from mulewatch.sources.scratch import materialize
 from mulewatch.sources.tables import Inputs
 from mulewatch.streaming.job import StreamJob
 
@@ -28,24 +29,25 @@ def alert_exposure(transactions: DataFrame, alerts: DataFrame, rates: Mapping[st
     """The money that each account received from alerted accounts, while both transfers and alerts arrive.
 
     An alert also applies to transfers from long before it. A stream-stream join would keep each of those in the state
-    of its sender's partition, so they are kept as pair totals in a table instead. A payment is counted in the first
-    batch in which both it and its sender's alert are known.
+    of its sender's partition, so they wait as pair totals in a table instead, bucketed by sender. A payment is counted
+    in the first batch in which both it and its sender's alert are known, and is stored only if that is a later one.
     """
     spark = transactions.sparkSession
-    payments = BatchTable(spark, f"{folder}/payments", PAYMENTS_SCHEMA)
-    senders = BatchTable(spark, f"{folder}/alerted_senders", "from_acct string")
-    table = BatchTable(spark, f"{folder}/exposure", EXPOSURE_SCHEMA, ("acct",))
+    pending = BatchTable(spark, f"{folder}/pending_payments", PAYMENTS_SCHEMA, bucket_by=("from_acct",))
+    senders = BatchTable(spark, f"{folder}/alerted_senders", "from_acct string", bucket_by=("from_acct",))
+    table = BatchTable(spark, f"{folder}/exposure", EXPOSURE_SCHEMA, ("acct",), bucket_by=("acct",))
     transfers = prepare_transfers(transactions, rates).select(*PAIR, "amount_twd", "txn_date").dropna(subset=PAIR)
     events = transfers.unionByName(named_accounts(alerts).select("acct"), allowMissingColumns=True)
 
     def handle(rows: DataFrame, batch: int) -> None:
-        known = senders.read(before=batch)
+        paid = materialize(pair_totals(rows.where("acct IS NULL")).select(*pending.columns))
         reported = rows.selectExpr("acct AS from_acct").dropna().distinct()
+        known = senders.read(before=batch, like=paid.select("from_acct").union(reported))
         new_senders = senders.write(reported.join(known, "from_acct", "anti"), batch)
-        new_payments = payments.write(pair_totals(rows.where("acct IS NULL")), batch)
-        due = lookup(new_payments, known, "from_acct", "to_acct")
-        if not new_senders.isEmpty():
-            due = due.unionByName(lookup(payments.read(before=batch + 1), new_senders, "from_acct", "to_acct"))
+        marked = lookup(paid, derive(known.union(new_senders), alerted="true"), "from_acct", "to_acct", "left")
+        pending.write(marked.where("alerted IS NULL"), batch)
+        released = lookup(pending.read(before=batch, like=new_senders), new_senders, "from_acct", "to_acct")
+        due = marked.where("alerted").drop("alerted").unionByName(released)
         increments = aggregate(
             due.withColumnRenamed("to_acct", "acct"),
             ["acct"],

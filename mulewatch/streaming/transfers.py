@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from mulewatch.functions.clock import DAY_SECONDS
 from mulewatch.functions.frames import aggregate, derive
 from mulewatch.operators.edges import as_edges, with_time_delta
 from mulewatch.operators.skew import lookup
@@ -16,6 +17,9 @@ from mulewatch.sources.scratch import materialize
 from mulewatch.streaming.job import StreamJob
 
 EDGE_SCHEMA = "txn_id bigint, src string, dst string, seconds bigint, time_delta bigint"
+LAST_SENDS_SCHEMA = "src string, period bigint, seconds bigint"
+
+_PERIOD = f"seconds DIV {28 * DAY_SECONDS}"
 
 
 def prepared_transfers(transactions: DataFrame, rates: Mapping[str, float], folder: str) -> StreamJob:
@@ -29,8 +33,12 @@ def edge_time_deltas(transactions: DataFrame, folder: str) -> StreamJob:
     """Grow the home-bank edge table, correcting the gap of an edge when a late one lands just before it.
 
     Per sender, a batch touches only the stored edges from its earliest new time onwards and the last time before that.
+    Edges lie in buckets by sender and period. Each sender's last time per period tells which of them to open, so a
+    batch without late rows reads no stored edge at all.
     """
-    table = BatchTable(transactions.sparkSession, f"{folder}/edges", EDGE_SCHEMA, ("txn_id",))
+    spark = transactions.sparkSession
+    table = BatchTable(spark, f"{folder}/edges", EDGE_SCHEMA, ("txn_id",), bucket_by=("src",), period=_PERIOD)
+    last_sends = BatchTable(spark, f"{folder}/last_sends", LAST_SENDS_SCHEMA, ("src", "period"), bucket_by=("src",))
     edges = as_edges(prepare_transfers(same_bank(transactions))).selectExpr(
         "txn_id", "src", "dst", "IF(second_of_day IS NULL, NULL, total_seconds) AS seconds"
     )
@@ -38,11 +46,16 @@ def edge_time_deltas(transactions: DataFrame, folder: str) -> StreamJob:
     def handle(arrived: DataFrame, batch: int) -> None:
         arrived = materialize(arrived)
         earliest = aggregate(arrived, ["src"], since="min(seconds)")
-        stored = lookup(table.versions(before=batch), earliest, "src", "txn_id")
+        ends = materialize(last_sends.read(before=batch, like=arrived).join(earliest, "src"))
+        reopened = table.versions(before=batch, like=ends.where("seconds >= since"))
+        stored = materialize(lookup(reopened, earliest, "src", "txn_id"))
         followers = table.latest(stored.where("seconds >= since")).withColumnRenamed("time_delta", "stored_delta")
-        anchors = aggregate(stored.where("seconds < since"), ["src"], seconds="max(seconds)", txn_id="max(txn_id)")
-        context = materialize(followers.unionByName(derive(anchors, is_anchor="true"), allowMissingColumns=True))
+        earlier = stored.unionByName(ends, allowMissingColumns=True).where("seconds < since")
+        anchors = derive(aggregate(earlier, ["src"], seconds="max(seconds)"), txn_id="0L", is_anchor="true")
+        context = materialize(followers.unionByName(anchors, allowMissingColumns=True))
         measured = with_time_delta(context.unionByName(arrived, allowMissingColumns=True), "seconds")
         table.write(measured.where("is_anchor IS NULL AND time_delta IS DISTINCT FROM stored_delta"), batch)
+        timed = derive(arrived.where("seconds IS NOT NULL"), period=_PERIOD)
+        last_sends.merge(aggregate(timed, last_sends.keys, seconds="max(seconds)"), batch, seconds="max(seconds)")
 
     return StreamJob.per_batch(edges, folder, handle, table)

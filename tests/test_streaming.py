@@ -73,7 +73,13 @@ def test_stream_equals_batch(spark, messy_dir, tmp_path, monkeypatch, table):
     assert catch_up().count() > 0
     deliver(1)
     deliver(2)
-    if table != "transfers":
+    if table == "transfers":
+        # A landed file is spoilt on purpose, so that its batch stops after the stream has planned it.
+        (tmp_path / TRANSACTIONS.name / "2.parquet").write_bytes(b"not Parquet at all")
+        with pytest.raises(StreamingQueryException):
+            catch_up()
+        deliver(2)
+    else:
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made up"):
             crash_at_commit(patch, table, committed=True)
             catch_up()
@@ -104,3 +110,22 @@ def test_snapshots_replace_earlier_batches(spark, tmp_path):
     assert dict(table.read().collect()) == {"a": 2, "b": 2, "c": 2, "d": 1}
     assert dict(table.read(before=2).collect()) == {"a": 1, "b": 2, "c": 1}
     assert table.versions().count() == 5
+
+
+def test_a_small_batch_leaves_other_buckets_unread_and_unwritten(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), "key bigint, total bigint", ("key",), ("key",), snapshot_every=2)
+    for batch in range(2):
+        table.merge(spark.range(200).selectExpr("id AS key", "1L AS total"), batch, total="sum(total)")
+    one_key = frame(spark, table.schema, [(7, 5)])
+    own = {path.split("/")[-2] for path in table.read(like=one_key).inputFiles()}
+    others = {path: path.read_bytes() for path in tmp_path.glob("*/bucket=*/part-*") if path.parent.name not in own}
+    assert len(own) == 1 and others
+
+    # Every other bucket is made unreadable for the length of the merge.
+    for path in others:
+        path.write_bytes(b"spoilt for the test")
+    assert table.merge(one_key, 2, total="sum(total)").collect() == [(7, 7)]
+    assert {path.name for path in tmp_path.glob("*2/bucket=*")} == own
+    for path, content in others.items():
+        path.write_bytes(content)
+    assert dict(table.read().collect()) == dict.fromkeys(range(200), 2) | {7: 7}
