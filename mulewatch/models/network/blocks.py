@@ -2,7 +2,8 @@
 
 Every account has a *home* block, which for an ordinary account holds all its incoming edges. The incoming edges of a
 busy account are dealt out over *overflow* blocks instead. Edges are placed once and stay cached; afterwards only
-account states travel, once to each block that reads them rather than once per edge.
+account states travel, once to each block that reads them rather than once per edge. An account lists those
+blocks itself while they are few. Those of a widely read account are rows of a routing table instead.
 """
 
 from __future__ import annotations
@@ -19,12 +20,18 @@ from mulewatch.functions.frames import aggregate, cached, derive, task_count, un
 from mulewatch.functions.matrices import packed
 from mulewatch.functions.numeric import total
 from mulewatch.operators.edges import COMPACT_COLUMNS, EdgeEncoder
-from mulewatch.operators.skew import lookup, slice_rows
+from mulewatch.operators.skew import Salting, lookup, slice_rows
 from mulewatch.sources.scratch import materialize
 
 EDGES_PER_BLOCK = (10_000, 200_000)
 MAX_PARTITIONS = 20_000
 
+# The most blocks that one row lists, and the most letters about one account that are ever added up in one place.
+MAX_READERS = 128
+
+# Stands in an account's list of readers for those in the routing table.
+ROUTED = -1
+
 
 @dataclass(frozen=True)
 class Graph:
@@ -63,6 +70,19 @@ class Blocks:
         return self.edges.groupBy("block").cogroup(delivered.groupBy("block")).applyInArrow(task, schema)
 
 
+class Routes:
+    """``(acct, block)`` for the blocks, other than their home, that read the widely read accounts."""
+
+    def __init__(self, table: DataFrame) -> None:
+        self._salting = Salting(table, "acct")
+        self._table = self._salting.spread(table, "block")
+
+    def copies(self, letters: DataFrame) -> DataFrame:
+        """Each routed letter once per ``block``, made by as many tasks as that takes."""
+        routed = self._salting.replicate(letters.where(f"array_contains(readers, {ROUTED})"))
+        return routed.join(self._table, self._salting.join_keys).drop("_salt")
+
+
 @dataclass(frozen=True)
 class BlockedGraph:
     """``vertices`` also carry ``state``, which is ``x`` packed, and ``readers``, the blocks that need it."""
@@ -70,7 +90,14 @@ class BlockedGraph:
     vertices: DataFrame
     home: Blocks
     overflow: Blocks | None
+    routes: Routes | None
     edge_vectors: Callable[[pa.Table], np.ndarray]
+    dtype: type[np.floating]
+    fan_in: int
+
+    @property
+    def block_count(self) -> int:
+        return (self.overflow or self.home).numbers.stop
 
 
 def home_block(acct: str, homes: range) -> str:
@@ -97,6 +124,18 @@ def _assign_blocks(graph: Graph) -> tuple[DataFrame, range, range]:
     return placed, homes, range(homes.stop, homes.stop + spare)
 
 
+def _listed_and_routed(needs: DataFrame, homes: range) -> tuple[DataFrame, Routes | None]:
+    """Divide ``(block, acct)`` into what accounts list themselves, ``ROUTED`` included, and the routing table."""
+    needs = materialize(needs)
+    wide = materialize(aggregate(needs, ["acct"], reach="count(*)").where(f"reach > {MAX_READERS}"))
+    if wide.isEmpty():
+        return needs, None
+    marked = materialize(lookup(needs, wide, "acct", "block", "left"))
+    routes = marked.where(f"reach IS NOT NULL AND block != {home_block('acct', homes)}").select("acct", "block")
+    listed = marked.where("reach IS NULL").select("acct", "block").union(wide.selectExpr("acct", str(ROUTED)))
+    return listed, Routes(materialize(routes))
+
+
 @contextmanager
 def blocked(graph: Graph, dtype: type[np.floating] = np.float64) -> Iterator[BlockedGraph]:
     """Keep the graph placed while the ``with`` statement runs. Self-transfers are left out."""
@@ -106,7 +145,10 @@ def blocked(graph: Graph, dtype: type[np.floating] = np.float64) -> Iterator[Blo
         home = Blocks.place(edges, homes, caches)
         overflow = Blocks.place(edges, overflows, caches) if overflows else None
         needs = union_all(blocks.accounts() for blocks in (home, overflow) if blocks)
+        routes = None
+        if len(homes) + len(overflows) > MAX_READERS:
+            needs, routes = _listed_and_routed(needs, homes)
         vertices = graph.vertices.join(aggregate(needs, ["acct"], readers="collect_list(block)"), "acct", "left")
         readers = f"array_union(coalesce(readers, array()), array({home_block('acct', homes)}))"
         vertices = materialize(derive(vertices, readers=readers).withColumn("state", packed("x", dtype)))
-        yield BlockedGraph(vertices, home, overflow, graph.encoder.expander(dtype))
+        yield BlockedGraph(vertices, home, overflow, routes, graph.encoder.expander(dtype), dtype, MAX_READERS)

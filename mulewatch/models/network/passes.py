@@ -3,7 +3,8 @@
 Forwards, each account's ``STATE`` goes to the blocks that read it. Overflow blocks pool their share of a busy
 account's edges and send that ``PARTIAL`` to its home, which adds the self-loop and finishes the softmax exactly.
 Backwards, each block sends the ``GRADIENT`` of the states that it read to their homes, and the home of a busy account
-passes a ``RELAY`` on to the overflow blocks. No neighbour is ever sampled or dropped.
+passes a ``RELAY`` on to the overflow blocks. No neighbour is ever sampled or dropped. Where very many blocks write about
+one account, their letters are merged in levels on the way to its home.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from mulewatch.functions.frames import union_all
+from mulewatch.functions.frames import derive, union_all
 from mulewatch.functions.matrices import pack, positions, to_lists, unpack
 from mulewatch.models.network.arithmetic import (
     Attention,
@@ -28,16 +29,18 @@ from mulewatch.models.network.arithmetic import (
     gelu,
     sum_rows,
 )
-from mulewatch.models.network.blocks import BlockedGraph, Blocks, home_block
+from mulewatch.models.network.blocks import ROUTED, BlockedGraph, Blocks, home_block
 from mulewatch.models.network.descent import as_reports
 from mulewatch.models.network.weights import Network
+from mulewatch.settings import NetworkShape
 from mulewatch.sources.scratch import materialize
 
 # Kinds of letter. A ``TARGET`` holds a masked account's true features, a ``SUM`` one entry of a block's gradients.
 STATE, PARTIAL, TARGET, GRADIENT, RELAY, SUM = range(6)
 
-# A letter goes to its ``readers`` or, without any, to the home of the account that it is about.
-LETTER_SCHEMA = "kind int, acct string, readers array<int>, values binary"
+# A letter goes to its ``readers`` or, without any, to the home of the account that it is about. One that may be among
+# very many names the block that wrote it as its ``origin``.
+LETTER_SCHEMA = "kind int, acct string, readers array<int>, values binary, origin int"
 
 Readout = Callable[[Attention, Pooled, np.ndarray], np.ndarray]
 
@@ -46,10 +49,29 @@ def activation(attention: Attention, pooled: Pooled, rows: np.ndarray) -> np.nda
     return gelu(attention.output(pooled, rows))[0]
 
 
-def _letters(kind: int, subjects: pa.Array, values: pa.Array, readers: pa.Array | None = None) -> pa.Table:
-    to = pa.nulls(len(subjects)) if readers is None else readers
-    layout = {"kind": pa.int32(), "acct": pa.string(), "readers": pa.list_(pa.int32()), "values": pa.binary()}
-    return pa.table([np.full(len(subjects), kind), subjects, to, values], schema=pa.schema(layout))
+def _letters(
+    kind: int, subjects: pa.Array, values: pa.Array, readers: pa.Array | None = None, origins: pa.Array | None = None
+) -> pa.Table:
+    to, senders = (pa.nulls(len(subjects)) if given is None else given for given in (readers, origins))
+    types = (pa.int32(), pa.string(), pa.list_(pa.int32()), pa.binary(), pa.int32())
+    layout = pa.schema(list(zip(("kind", "acct", "readers", "values", "origin"), types)))
+    return pa.table([np.full(len(subjects), kind), subjects, to, values, senders], schema=layout)
+
+
+def _merged(letters: pa.RecordBatch, kind: int, shape: NetworkShape, dtype: np.dtype) -> pa.RecordBatch:
+    """Make one letter of each run with the same account and origin: gradients add up, and partials are pooled."""
+    changes = [pc.not_equal(letters[name][1:], letters[name][:-1]) for name in ("acct", "origin")]
+    begins = np.append(True, pc.or_(*changes))
+    starts, runs = np.flatnonzero(begins), np.cumsum(begins) - 1
+    width = len(letters["values"][0].as_py()) // np.dtype(dtype).itemsize
+    values = unpack(pa.chunked_array([letters["values"]]), width, dtype)
+    merged = np.add.reduceat(values, starts)
+    if kind == PARTIAL:
+        log_total, mean, _ = np.hsplit(values, [shape.heads, shape.heads + shape.width])
+        merged[:, : shape.heads] = np.logaddexp.reduceat(log_total, starts)
+        shares = np.exp(log_total - merged[runs, : shape.heads]).repeat(shape.head_width, axis=1)
+        merged[:, shape.heads : shape.heads + shape.width] = np.add.reduceat(mean * shares, starts)
+    return letters.select(["acct", "origin"]).take(starts).append_column("values", pack(merged))
 
 
 class _Block:
@@ -72,6 +94,8 @@ class _Block:
         received = mail.take(np.concatenate([receivers, np.flatnonzero(is_state & ~receives)]))
         self.owned = np.arange(np.count_nonzero(listing))
         self.accounts, self.readers = received["acct"], received["readers"][: len(self.owned)]
+        self._origins = received["block"]
+        self._routed = received["routed"]
         self._masked = received["values"].is_null().to_numpy()
         states = unpack(received["values"], len(network.tensors[f"layer{layer}_source"]) - 1, attr.dtype)
         if self._masked.any():
@@ -94,7 +118,9 @@ class _Block:
         return rows, *np.hsplit(unpack(received["values"], sum(widths), self._dtype), np.cumsum(widths)[:-1])
 
     def write(self, kind: int, rows: np.ndarray, *matrices: np.ndarray, readers: pa.Array | None = None) -> pa.Table:
-        return _letters(kind, self.accounts.take(rows), pack(np.hstack([part[rows] for part in matrices])), readers)
+        values = pack(np.hstack([part[rows] for part in matrices]))
+        origins = self._origins.take(rows) if kind == PARTIAL else None
+        return _letters(kind, self.accounts.take(rows), values, readers, origins)
 
     def pool(self) -> Pooled:
         return self.attention.pool(self.helped, self._partials)
@@ -105,7 +131,8 @@ class _Block:
         if self._layer == 1:
             self.sums["mask_token"] = d_states[self._masked].sum(axis=0)
         else:
-            letters.append(_letters(GRADIENT, self.accounts, pack(d_states)))
+            origins = pc.if_else(self._routed, self._origins, pa.scalar(None, pa.int32()))
+            letters.append(_letters(GRADIENT, self.accounts, pack(d_states), origins=origins))
         return [*letters, _letters(SUM, *as_reports(self.sums).columns)]
 
 
@@ -166,15 +193,35 @@ class LayerPass:
         # an empty list and not null, since Spark takes quadratic time to turn a run of null lists into Arrow.
         listed = f"IF(block = {home} AND readers IS NOT NULL, readers, array()) AS readers"
         copies = letters.selectExpr("*", f"explode(coalesce(readers, array({home}))) AS block")
-        mail = copies.selectExpr("block", "kind", "acct", "xxhash64(acct) AS key", listed, "values")
+        if self.graph.routes:
+            copies = copies.unionByName(self.graph.routes.copies(letters))
+        routed = f"coalesce(array_contains(readers, {ROUTED}), false) AS routed"
+        mail = copies.selectExpr("block", "kind", "acct", "xxhash64(acct) AS key", routed, listed, "values")
         return blocks.meet(mail, lambda edges, mail: task(_Block(*setting, edges, vectors(edges), mail)), schema)
 
+    def _thinned(self, letters: DataFrame, kind: int) -> DataFrame:
+        """Merge stored letters of one kind that have an origin, until an account's home gets few enough of them."""
+        senders, fan_in = self.graph.block_count, self.graph.fan_in
+        if senders <= fan_in:
+            return letters
+        setting = kind, self.network.shape, self.graph.dtype
+        crowd = letters.where("origin IS NOT NULL").select("acct", "origin", "values")
+        while senders > fan_in:
+            senders = -(-senders // fan_in)
+            groups = derive(crowd, origin=f"int(origin DIV {fan_in})").repartition("acct", "origin")
+            crowd = groups.sortWithinPartitions("acct", "origin").mapInArrow(
+                lambda batches: (_merged(batch, *setting) for batch in batches if len(batch)), crowd.schema
+            )
+        merged = derive(materialize(crowd), kind=str(kind))
+        return letters.where("origin IS NULL").unionByName(merged, allowMissingColumns=True)
+
     def with_partials(self, states: DataFrame) -> DataFrame:
         """The inputs of the home blocks: the states, and what the overflow blocks pooled from them."""
         if self.graph.overflow is None:
-            return states
+            return materialize(states) if self.graph.routes else states
         states = materialize(states)
-        return states.union(materialize(self._run(self.graph.overflow, _overflow_forward, states)))
+        partials = materialize(self._run(self.graph.overflow, _overflow_forward, states))
+        return states.union(self._thinned(partials, PARTIAL))
 
     def forward(self, inputs: DataFrame) -> DataFrame:
         """The states for the next layer."""
@@ -193,10 +240,12 @@ class LayerPass:
         """From the output's ``TARGET`` or ``GRADIENT`` letters: the layer's sums and the gradients of its states."""
         at_home = self._run(self.graph.home, _home_backward, inputs.union(upstream))
         if self.graph.overflow is None:
-            return self._kept(at_home)
-        at_home = materialize(at_home)
-        relayed = inputs.where(f"kind = {STATE}").union(at_home.where(f"kind = {RELAY}"))
-        return at_home.union(self._kept(self._run(self.graph.overflow, _overflow_backward, relayed)))
+            letters = self._kept(at_home)
+        else:
+            at_home = materialize(at_home)
+            relayed = inputs.where(f"kind = {STATE}").union(at_home.where(f"kind = {RELAY}"))
+            letters = at_home.union(self._kept(self._run(self.graph.overflow, _overflow_backward, relayed)))
+        return self._thinned(letters, GRADIENT) if self.graph.routes and self.layer > 1 else letters
 
     def _kept(self, letters: DataFrame) -> DataFrame:
         """Sums and gradients are read separately, so they are stored, but the first layer has only sums."""
@@ -212,9 +261,10 @@ class LayerPass:
 
 def input_states(vertices: DataFrame, masked: str = "false") -> DataFrame:
     """The first layer's letters. A masked account sends null, which stands for the mask token."""
-    return vertices.selectExpr(f"{STATE} AS kind", "acct", "readers", f"IF({masked}, NULL, state) AS values")
+    values = f"IF({masked}, NULL, state) AS values"
+    return vertices.selectExpr(f"{STATE} AS kind", "acct", "readers", values, "int(NULL) AS origin")
 
 
 def targets(vertices: DataFrame) -> DataFrame:
     """Letters that ask the last layer to rebuild these vertices' features."""
-    return vertices.selectExpr(f"{TARGET} AS kind", "acct", "CAST(NULL AS array<int>) AS readers", "state AS values")
+    return derive(input_states(vertices), kind=str(TARGET), readers="CAST(NULL AS array<int>)")
