@@ -14,7 +14,7 @@ from mulewatch.operators.numbering import AccountNumbers
 from mulewatch.operators.skew import top_ranked
 from mulewatch.operators.transfers import PAIR, account_legs, both_directions, pair_totals, prepare_transfers
 from mulewatch.plans import tabular
-from mulewatch.sources.scratch import materialize
+from mulewatch.sources.scratch import materialize, materialized
 from mulewatch.sources.tables import Tables
 
 TOP_RECEIVERS = 100
@@ -35,11 +35,12 @@ def _daily(transfers: DataFrame) -> DataFrame:
 
 
 def _ranked(transfers: DataFrame) -> tuple[AccountNumbers, DataFrame, DataFrame]:
-    """The accounts' numbers and, keyed by them, the pair totals and each account's degrees and PageRank."""
-    numbers = AccountNumbers(account_universe(transfers))
-    pairs = materialize(pair_totals(numbers.encode(transfers, *PAIR)))
-    degrees = materialize(counterparties.partner_profile(pairs).select("acct", "out_degree", "in_degree"))
-    return numbers, pairs, ranking.pagerank(pairs, degrees)
+    """The accounts' numbers and, keyed by them, the pair counts and each account's degrees and PageRank."""
+    named = derive(materialize(pair_totals(transfers).select(*PAIR, "transfer_count")), amount_sum="0D")
+    degrees = materialize(counterparties.partner_profile(named).select("acct", "out_degree", "in_degree"))
+    numbers = AccountNumbers(degrees)
+    pairs = numbers.encode(named, *PAIR)
+    return numbers, pairs, ranking.pagerank(pairs, numbers.encode(degrees, "acct"))
 
 
 def flow_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,12 +125,14 @@ def alert_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return assemble(account_universe(transfers), [exposure], counterparties.EXPOSURE_COLUMNS)
 
 
+@materialized
 def pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's PageRank on the directed graph of who paid whom."""
     numbers, _, ranked = _ranked(_unpriced(spark, data_dir))
     return numbers.decode(ranked.select("acct", "pagerank"))
 
 
+@materialized
 def counterparty_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean out-degree and PageRank of each account's payees, and the mean PageRank of its payers."""
     numbers, pairs, ranked = _ranked(_unpriced(spark, data_dir))
@@ -148,6 +151,7 @@ def top_net_receivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return derive(with_label(assemble(top, payers, columns), alerted), alerted="label = 1").drop("label")
 
 
+@materialized
 def isolation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How anomalous each account's flows and place in the network are; lower is more anomalous."""
     transfers = _transfers(spark, data_dir)

@@ -14,7 +14,7 @@ from mulewatch.operators.edges import EdgeEncoder, as_edges, index_vertices, wit
 from mulewatch.operators.timeline import TimeSplit, graph_transfers
 from mulewatch.plans.graph import TransferGraph
 from mulewatch.plans.snapshots import backfill_node_features
-from mulewatch.sources.scratch import new_folder
+from mulewatch.sources.scratch import materialized, new_folder
 from mulewatch.sources.tables import EXTERNAL_SCORES, Tables
 
 # The outside scorer that stands in for the network where neighbours' risk is wanted without running it.
@@ -67,11 +67,13 @@ def send_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return assemble(intervals, [], ["gap_count", "sent_interval_mean_seconds", "sent_interval_std_seconds"])
 
 
+@materialized
 def node_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 per-account inputs of the graph network."""
     return TransferGraph(Tables(spark, data_dir)).node_features
 
 
+@materialized
 def standardize_node_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The node features scaled to zero mean and unit variance."""
     return TransferGraph(Tables(spark, data_dir)).scaled_features

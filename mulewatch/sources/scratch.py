@@ -65,12 +65,13 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def materialized(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Decorate a job whose first argument is a DataFrame: keep its result and drop its other scratch tables."""
+    """Decorate a job whose first argument is a DataFrame or a session: keep its result, drop its other tables."""
 
     @wraps(job)
-    def run(first: DataFrame, *args, **kwargs) -> DataFrame:
-        folder = new_folder(first.sparkSession, job.__name__.strip("_"))
-        with scratch_scope(first.sparkSession):
+    def run(first: DataFrame | SparkSession, *args, **kwargs) -> DataFrame:
+        spark = first.sparkSession if isinstance(first, DataFrame) else first
+        folder = new_folder(spark, job.__name__.strip("_"))
+        with scratch_scope(spark):
             return _store(job(first, *args, **kwargs), folder)
 
     return run

@@ -36,14 +36,20 @@ def thin_slices(spark: SparkSession) -> Iterator[None]:
     spark.conf.unset(SLICE_ROWS_SETTING)
 
 
+def data_root() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return f"{data_root()}/sf0.001"
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return f"{data_root()}/sf0.01"
 
 
 @pytest.fixture(scope="session")
