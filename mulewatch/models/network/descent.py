@@ -18,7 +18,6 @@ REPORT_SCHEMA = "name string, values binary"
 FAN_IN = 128
 
 _MEAN_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.999, 1e-8
-_PROGRESS = "steps and copies"
 
 
 def as_reports(sums: Gradients) -> pa.Table:
@@ -64,16 +63,3 @@ class AdamW:
             spread = np.sqrt(square / (1 - _SQUARE_DECAY**self._steps)) + _EPSILON
             moved[name] = tensor - rate * (mean / (1 - _MEAN_DECAY**self._steps) / spread + self._weight_decay * tensor)
         self.network = self.network.with_tensors(moved)
-
-    def state(self) -> Gradients:
-        """All that training changes, in a form that can be added up over copies trained in different tasks."""
-        trained = {name: np.stack([self.network.tensors[name], *moments]) for name, moments in self._moments.items()}
-        return trained | {_PROGRESS: np.array([self._steps, 1])}
-
-    def adopt_mean(self, states: Gradients) -> None:
-        """Continue from the mean of some copies, given the sum of their states."""
-        steps, copies = states[_PROGRESS]
-        self._steps = steps / copies
-        for name in states.keys() & self.network.tensors.keys():
-            tensor, mean, square = states[name].reshape(3, *self.network.tensors[name].shape) / copies
-            self.network, self._moments[name] = self.network.with_tensors({name: tensor}), (mean, square)

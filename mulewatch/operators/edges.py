@@ -10,11 +10,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mulewatch.functions.frames import aggregate, collect_bounded, derive, local_table
+from mulewatch.functions.frames import aggregate, collect_bounded, derive
 from mulewatch.functions.numeric import double
 from mulewatch.operators.accounts import account_universe, alerted_by, with_label
-from mulewatch.operators.scaling import Moments, fit_moments, standardize
-from mulewatch.operators.skew import lookup, with_gap, with_position
+from mulewatch.operators.scaling import Moments, fit_moments, moments_table, read_moments, standardize
+from mulewatch.operators.skew import with_gap, with_position
 
 NO_PREVIOUS_EDGE = -1
 MAX_ATTRIBUTES = 10_000
@@ -24,8 +24,6 @@ NUMERIC_ATTRIBUTES = {"amount": "amount_twd", "time_delta": "time_delta", "epoch
 CATEGORICAL_ATTRIBUTES = {"curr_": "currency", "chan_": "channel"}
 COMPACT_COLUMNS = (*NUMERIC_ATTRIBUTES.values(), *CATEGORICAL_ATTRIBUTES.values())
 
-ENCODER_SCHEMA = "attr_name string, attr_index int, value_count bigint, mean double, std double"
-
 
 def graph_vertices(
     transfers: DataFrame, alerts: DataFrame, scoring_list: DataFrame, split_day: float | None
@@ -45,13 +43,6 @@ def as_edges(transfers: DataFrame) -> DataFrame:
     return edges.where("src IS NOT NULL AND dst IS NOT NULL")
 
 
-def edges_among(edges: DataFrame, vertices: DataFrame) -> DataFrame:
-    """The subgraph on a given set of accounts."""
-    for end in ("src", "dst"):
-        edges = lookup(edges, vertices.selectExpr(f"acct AS {end}"), end, "txn_id", "left_semi").select(*edges.columns)
-    return edges
-
-
 def with_time_delta(edges: DataFrame, time: str = "epoch_seconds") -> DataFrame:
     """Add the seconds since the sender's previous edge; -1 for its first edge and for edges without a time."""
     gaps = with_gap(edges, ["src"], time, "txn_id", "time_delta")
@@ -84,16 +75,10 @@ class EdgeEncoder:
 
     @classmethod
     def from_table(cls, table: DataFrame) -> EdgeEncoder:
-        rows = collect_bounded(table, MAX_ATTRIBUTES + len(NUMERIC_ATTRIBUTES), "edge attributes")
-        rows.sort(key=lambda row: row.attr_index)
-        return cls({row.attr_name: Moments(row.value_count, row.mean, row.std) for row in rows})
+        return cls(read_moments(table, MAX_ATTRIBUTES + len(NUMERIC_ATTRIBUTES)))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
-        rows = (
-            {"attr_name": name, "attr_index": index, **moments._asdict()}
-            for index, (name, moments) in enumerate(self.moments.items())
-        )
-        return local_table(spark, rows, ENCODER_SCHEMA)
+        return moments_table(spark, self.moments)
 
     @property
     def names(self) -> tuple[str, ...]:

@@ -5,6 +5,8 @@ Sizes are exact. Every draw is a hash of the seed and the row's key, so it does
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from mulewatch.functions.draws import draw, shuffled_position
@@ -71,12 +73,14 @@ def mask_vertices(
     return derive(placed, batch_id=f"place div {size}", masked=masked).drop("place")
 
 
-def sample_incoming(edges: DataFrame, fanout: int, seed: int = SEED) -> DataFrame:
+def sample_incoming(edges: DataFrame, fanout: int, seed: int = SEED, per: Sequence[str] = ()) -> DataFrame:
     """Up to ``fanout`` random edges into each account, numbered from 1 in ``pick``; any first few are a sample too.
 
-    Spark applies the limit in every task before it shuffles, so a busy account's edges never meet in one place.
+    Spark applies the limit in every task before it shuffles, so a busy account's edges never meet in one place. Each
+    value of the ``per`` columns gets a draw of its own.
     """
-    pick = f"row_number() OVER (PARTITION BY dst ORDER BY {draw('neighbours', seed, 'txn_id')}, txn_id)"
+    lot = draw("neighbours", seed, "txn_id", *per)
+    pick = f"row_number() OVER (PARTITION BY {', '.join(['dst', *per])} ORDER BY {lot}, txn_id)"
     return derive(edges, pick=pick).where(f"pick <= {fanout}")
 
 

@@ -6,11 +6,13 @@ import math
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from mulewatch.functions.frames import derive
+from mulewatch.functions.frames import collect_bounded, derive, local_table
 from mulewatch.functions.numeric import double, or_zero
 
+MOMENTS_SCHEMA = "attr_name string, attr_index int, value_count bigint, mean double, std double"
+
 
 class Moments(NamedTuple):
     """The statistics of one column's non-null values. Without values there is no mean and no deviation."""
@@ -44,6 +46,17 @@ def fit_moments(df: DataFrame, columns: Sequence[str]) -> dict[str, Moments]:
     return {name: Moments(*values) for name, values in zip(columns, df.selectExpr(*measures).first())}
 
 
+def moments_table(spark: SparkSession, moments: Mapping[str, Moments]) -> DataFrame:
+    """Fitted statistics as a table that keeps their order."""
+    rows = ({"attr_name": name, "attr_index": at, **own._asdict()} for at, (name, own) in enumerate(moments.items()))
+    return local_table(spark, rows, MOMENTS_SCHEMA)
+
+
+def read_moments(table: DataFrame, limit: int) -> dict[str, Moments]:
+    rows = sorted(collect_bounded(table, limit, "fitted statistics"), key=lambda row: row.attr_index)
+    return {row.attr_name: Moments(row.value_count, row.mean, row.std) for row in rows}
+
+
 def standardize(df: DataFrame, moments: Mapping[str, Moments]) -> DataFrame:
     """Replace each measured column by its z-score, with statistics fitted on this table or another."""
     return derive(df, **{name: fitted.scale(name) for name, fitted in moments.items()})

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from mulewatch.operators.accounts import alerted_by
 from mulewatch.operators.edges import EdgeEncoder, as_edges, graph_vertices, index_vertices, with_time_delta
 from mulewatch.operators.node_features import NODE_FEATURES, node_features
 from mulewatch.operators.sampling import chronological_holdout, sample_negatives
-from mulewatch.operators.scaling import fit_moments, standardize
+from mulewatch.operators.scaling import Moments, fit_moments, moments_table, read_moments, standardize
 from mulewatch.operators.timeline import TimeSplit, graph_transfers
 from mulewatch.operators.transfers import PAIR
 from mulewatch.settings import Settings
@@ -23,6 +24,9 @@ from mulewatch.sources.results import write_table
 from mulewatch.sources.scratch import materialize
 from mulewatch.sources.tables import Inputs, Tables
 
+EDGE_STATS_TABLE = "edge_attribute_stats"
+NODE_STATS_TABLE = "node_feature_stats"
+
 
 class TransferGraph:
     """Builds each table when it is first asked for, and stores those that several later steps read."""
@@ -33,6 +37,15 @@ class TransferGraph:
         self.split = TimeSplit.of(inputs.transactions, settings.split_ratio)
         self._ends = graph_transfers(inputs.transactions, self.split).select("txn_id", *PAIR, "in_train")
 
+    @classmethod
+    def with_saved_scaling(cls, inputs: Inputs, model_dir: str, settings: Settings = Settings()) -> TransferGraph:
+        """The graph of all dated home-bank transfers, with the vocabularies and statistics of an earlier training."""
+        graph = cls(inputs, replace(settings, split_ratio=1.0))
+        read = graph.spark.read.parquet
+        graph.encoder = EdgeEncoder.from_table(read(f"{model_dir}/{EDGE_STATS_TABLE}"))
+        graph.node_moments = read_moments(read(f"{model_dir}/{NODE_STATS_TABLE}"), len(NODE_FEATURES))
+        return graph
+
     @cached_property
     def transfers(self) -> DataFrame:
         """The home-bank transfers of all days."""
@@ -71,15 +84,24 @@ class TransferGraph:
 
     def save_encoder(self, output_dir: str) -> DataFrame:
         """Write the edge attributes' names and statistics, and return that table."""
-        return write_table(self.encoder.to_table(self.spark).coalesce(1), f"{output_dir}/edge_attribute_stats")
+        return write_table(self.encoder.to_table(self.spark).coalesce(1), f"{output_dir}/{EDGE_STATS_TABLE}")
 
     @cached_property
     def node_features(self) -> DataFrame:
         return materialize(node_features(self.transfers.where("in_train"), self.vertices))
 
     @cached_property
+    def node_moments(self) -> dict[str, Moments]:
+        return fit_moments(self.node_features, NODE_FEATURES)
+
+    def save_node_scaling(self, features: Sequence[str], output_dir: str) -> None:
+        """Write the statistics of the node features that a network reads, in its order."""
+        table = moments_table(self.spark, {name: self.node_moments[name] for name in features})
+        write_table(table.coalesce(1), f"{output_dir}/{NODE_STATS_TABLE}")
+
+    @property
     def scaled_features(self) -> DataFrame:
-        return standardize(self.node_features, fit_moments(self.node_features, NODE_FEATURES))
+        return standardize(self.node_features, self.node_moments)
 
     @property
     def holdout(self) -> DataFrame:

@@ -23,7 +23,7 @@ from mulewatch.operators.metrics import label_distribution
 from mulewatch.operators.node_features import NODE_FEATURES
 from mulewatch.operators.sampling import TRAIN, VALIDATION
 from mulewatch.plans.graph import TransferGraph
-from mulewatch.settings import BoostingSettings, Settings
+from mulewatch.settings import Settings
 from mulewatch.sources.results import write_table
 from mulewatch.sources.scratch import materialize, scratch_scope
 from mulewatch.sources.tables import Inputs
@@ -34,14 +34,22 @@ GRAPH_FEATURES = ("gnn_fraud_prob", "gnn_recon_error", "gnn_alert_neighbor_risk"
 GRAPH_FEATURE_TABLE = "graph_features"
 
 TOP_NODE_FEATURES = 25
-SELECTION_MODEL = BoostingSettings(max_trees=100, learning_rate=0.05, max_depth=6, trees_per_step=20)
+RANKING_SCHEMA = "feature string, importance double, rank int, kept boolean"
 
 
-def select_top_features(graph: TransferGraph, count: int = TOP_NODE_FEATURES) -> DataFrame:
-    """The node features that matter most to a class-weighted model of the labels known on the split day, ranked."""
+def select_top_features(graph: TransferGraph, output_dir: str, count: int = TOP_NODE_FEATURES) -> DataFrame:
+    """Rank the node features by their share of the mean gains in a model of the labels known on the split day.
+
+    Write the ranking, which is returned, and every account's features cut to the first ``count``.
+    """
     examples = derive(graph.node_features.join(graph.vertices, "acct"), fold="1")
-    trees = fit_boosted_trees(examples, NODE_FEATURES, 0, SELECTION_MODEL, graph.settings.seed)
-    return feature_importance(trees, NODE_FEATURES, count).drop("fold_count")
+    trees = fit_boosted_trees(examples, NODE_FEATURES, 0, graph.settings.selection, graph.settings.seed)
+    gains = feature_importance(trees, NODE_FEATURES, len(NODE_FEATURES)).orderBy("rank").collect()
+    total = sum(row.mean_gain for row in gains) or 1.0
+    ranking = (row.asDict() | {"importance": row.mean_gain / total, "kept": row.rank <= count} for row in gains)
+    kept = graph.node_features.select("acct", *(row.feature for row in gains[:count]))
+    write_table(kept, f"{output_dir}/selected_node_features")
+    return write_table(local_table(graph.spark, ranking, RANKING_SCHEMA).coalesce(1), f"{output_dir}/node_feature_ranks")
 
 
 def saved_network(encoded: Graph, weights: DataFrame, state: str, settings: Settings = Settings()) -> Network:
@@ -110,6 +118,17 @@ def export_from_saved(
         return export_graph_features(graph, encoded, *networks, output_dir)
 
 
+def apply_graph_stage(inputs: Inputs, model_dir: str, output_dir: str, settings: Settings = Settings()) -> DataFrame:
+    """Export the graph features of newer data, with the networks and scaling that a run left in ``model_dir``."""
+    spark = inputs.transactions.sparkSession
+    with scratch_scope(spark):
+        graph = TransferGraph.with_saved_scaling(inputs, model_dir, settings)
+        encoded = graph.encoded(list(graph.node_moments))
+        weights = spark.read.parquet(*(f"{model_dir}/{state}_weights" for state in (PRETRAINED, FINETUNED)))
+        networks = (saved_network(encoded, weights, state, settings) for state in (PRETRAINED, FINETUNED))
+        return export_graph_features(graph, encoded, *networks, output_dir)
+
+
 def run_graph_stage(inputs: Inputs, output_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Build the graph, pre-train, fine-tune and export. Return the written features with each account's label.
 
@@ -118,11 +137,11 @@ def run_graph_stage(inputs: Inputs, output_dir: str, settings: Settings = Settin
     with scratch_scope(inputs.transactions.sparkSession):
         graph, features = TransferGraph(inputs, settings), NODE_FEATURES
         if settings.top_node_features:
-            selected = select_top_features(graph, settings.top_node_features)
-            ranking = write_table(selected, f"{output_dir}/node_feature_ranks")
-            features = [row.feature for row in ranking.orderBy("rank").collect()]
+            ranking = select_top_features(graph, output_dir, settings.top_node_features)
+            features = [row.feature for row in ranking.where("kept").orderBy("rank").collect()]
         encoded = graph.encoded(features, indexed=True)
         graph.save_encoder(output_dir)
+        graph.save_node_scaling(features, output_dir)
 
         pretrained = saved_network(encoded, pretrain_encoder(encoded, output_dir, settings), PRETRAINED, settings)
         finetuned = finetune_classifier(graph, encoded, pretrained, output_dir).network

@@ -30,10 +30,12 @@ log = logging.getLogger(__name__)
 
 RESULT_TABLE = "account_results"
 OUT_OF_FOLD_TABLE = "oof_probabilities"
+METRICS_TABLE = "metrics"
+TREE_TABLE = "boosted_trees.parquet"
 
 QUICK_FOLDS = 3
 QUICK_FOLD_SEED = 88
-QUICK_MODEL = BoostingSettings(max_trees=500, patience=30, trees_per_step=30)
+QUICK_MODEL = BoostingSettings(max_trees=500, patience=30)
 
 
 def deal_examples(features: DataFrame, alerts: DataFrame, folds: int, seed: int) -> DataFrame:
@@ -78,7 +80,7 @@ def _report(
         "acct", "'out_of_fold' AS model_name", f"prob >= {double(threshold)} AS caught"
     )
     reports = {
-        "metrics": derive(metrics.classification_metrics(fitted.scores, threshold), threshold=double(threshold)),
+        METRICS_TABLE: derive(metrics.classification_metrics(fitted.scores, threshold), threshold=double(threshold)),
         "label_counts": metrics.label_distribution({"tabular": fitted.scores, "predicted": predictions}),
         "error_profile": error_profile(positives.join(features, "acct"), names, ["model_name"]),
         "feature_importance": feature_importance(fitted.trees, names),
@@ -116,7 +118,7 @@ def run_stacking_stage(inputs: Inputs, output_dir: str, settings: Settings = Set
         transfers = prepare_transfers(inputs.transactions, inputs.rates)
         features = stack_features(account_features(transfers, inputs.alerts, seed=settings.seed), graph_features)
         fitted = fit_fold_models(features, transfers, inputs.alerts, settings)
-        ensemble = Ensemble.from_table(write_table(fitted.trees, f"{output_dir}/boosted_trees.parquet"))
+        ensemble = Ensemble.from_table(write_table(fitted.trees, f"{output_dir}/{TREE_TABLE}"))
         out_of_fold = write_table(fitted.scores, f"{output_dir}/{OUT_OF_FOLD_TABLE}")
 
         threshold = settings.manual_threshold

@@ -20,13 +20,12 @@ from mulewatch.operators.accounts import (
     with_label,
 )
 from mulewatch.operators.transfers import prepare_transfers
-from mulewatch.plans import graph_stage, scoring, stacking_stage
+from mulewatch.plans import backtest, graph_stage, scoring, stacking_stage
 from mulewatch.plans.graph import TransferGraph
 from mulewatch.plans.tabular import ACCOUNT_FEATURES, MEASURED_FEATURES, account_features
-from mulewatch.queries.presets import SHORT_APPRAISAL, SHORT_RUN
 from mulewatch.settings import BoostingSettings, Settings
 from mulewatch.sources.results import read_feature_table, write_table
-from mulewatch.sources.scratch import materialize, new_folder
+from mulewatch.sources.scratch import materialize, new_folder, scratch_scope
 from mulewatch.sources.tables import BOOSTED_TREES, NETWORK_WEIGHTS, Tables
 
 FIRST_FOLD = 0
@@ -92,7 +91,7 @@ def cross_correlation(spark: SparkSession, data_dir: str, output_dir: str | None
     return diagnostics.cross_correlation(stacked, MEASURED_FEATURES, graph_stage.GRAPH_FEATURES)
 
 
-def fit_boosted_trees(spark: SparkSession, data_dir: str, settings: Settings = SHORT_RUN) -> DataFrame:
+def fit_boosted_trees(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Train one class-weighted model, stopping early on a fifth of the accounts, and score all accounts with it."""
     tables = Tables(spark, data_dir)
     features = account_features(_transfers(tables), tables.alerts, seed=settings.seed)
@@ -104,7 +103,7 @@ def fit_boosted_trees(spark: SparkSession, data_dir: str, settings: Settings = S
 
 
 def leak_free_cv_scores(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = SHORT_RUN
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
     """Out-of-fold probabilities whose features never use the held-out labels, for an honest estimate of quality."""
     tables = Tables(spark, data_dir)
@@ -115,14 +114,14 @@ def leak_free_cv_scores(
     return write_table(fitted.scores, path).withColumnRenamed("prob", "oof_prob")
 
 
-def quick_cv(spark: SparkSession, data_dir: str, model: BoostingSettings = SHORT_APPRAISAL) -> DataFrame:
+def quick_cv(spark: SparkSession, data_dir: str, model: BoostingSettings = stacking_stage.QUICK_MODEL) -> DataFrame:
     """Appraise the tabular features with three small models: their best F1 and each feature's importance."""
     tables = Tables(spark, data_dir)
     return stacking_stage.quick_cv(account_features(_transfers(tables), tables.alerts), tables.alerts, model)
 
 
 def stacking_stage_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = SHORT_RUN
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
     """The whole stacking stage on the tabular features and the graph features of the saved network."""
     tables, output_dir = Tables(spark, data_dir), output_dir or new_folder(spark)
@@ -131,16 +130,20 @@ def stacking_stage_run(
 
 
 def tabular_only_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = SHORT_RUN
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
     """The stacking stage in a folder without a graph feature table, and so on the tabular features alone."""
     folder = f"{output_dir or new_folder(spark)}/tabular_only"
     return stacking_stage.run_stacking_stage(Tables(spark, data_dir).inputs, folder, settings)
 
 
-def select_top_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The (at most) 25 node features that matter most to a 100-tree model of the labels known on the split day."""
-    return graph_stage.select_top_features(TransferGraph(Tables(spark, data_dir)))
+def select_top_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = Settings()
+) -> DataFrame:
+    """The node features ranked by a 100-tree model of the labels known on the split day; at most 25 are kept."""
+    output_dir, count = output_dir or new_folder(spark), settings.top_node_features or graph_stage.TOP_NODE_FEATURES
+    with scratch_scope(spark):
+        return graph_stage.select_top_features(TransferGraph(Tables(spark, data_dir), settings), output_dir, count)
 
 
 def stored_model_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -167,14 +170,11 @@ def shap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return shap.shap_summary(features, model, FIRST_FOLD)
 
 
-def graph_feature_shap(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = SHORT_RUN
+def forward_backtest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
-    """Whether the graph stage is worth its cost: how far its features move a new model on held-out accounts."""
-    tables = Tables(spark, data_dir)
-    stacked = _stacked(tables, ACCOUNT_FEATURES, output_dir or new_folder(spark))
-    model, examples = _fit_first_fold(tables, stacked, settings)
-    return shap.shap_summary(examples.where(f"fold = {FIRST_FOLD}"), model, FIRST_FOLD, graph_stage.GRAPH_FEATURES)
+    """Train both stages on what was known on the split day, and score all later data with the saved models."""
+    return backtest.forward_backtest(Tables(spark, data_dir).inputs, output_dir or new_folder(spark), settings)
 
 
 def label_distribution(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

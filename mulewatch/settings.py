@@ -53,12 +53,16 @@ class PretrainSettings:
     dropout: float = 0.6
     batch_size: int = 2048
     mask_rate: float = 0.75
-    updates_per_epoch: int = 1
+    updates_per_epoch: int = 4
 
 
 @dataclass(frozen=True)
 class FinetuneSettings:
-    """Supervised fine-tuning. A task trains on ``batches_per_task`` batches, or fewer than twice as many."""
+    """Supervised fine-tuning.
+
+    A batch is cut into ``parts_per_batch`` pieces of work for different tasks. Every batch is used in every epoch, and
+    an update spans as many of them as it takes to do so in at most ``updates_per_epoch``.
+    """
 
     epoch_limit: int = 200
     patience: int = 20
@@ -69,7 +73,8 @@ class FinetuneSettings:
     weight_decay: float = 1e-5
     dropout: float = 0.6
     batch_size: int = 512
-    batches_per_task: int = 48
+    parts_per_batch: int = 4
+    updates_per_epoch: int = 128
     fanouts: tuple[int, ...] = (20, 15)
     report_fanouts: tuple[int, ...] = (15, 15)
     focal_alpha: float = 0.25
@@ -77,10 +82,14 @@ class FinetuneSettings:
     train_share: float = 0.8
     negatives_per_positive: int = 10
 
+    @property
+    def part_size(self) -> int:
+        return -(-self.batch_size // self.parts_per_batch)
+
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """Logistic boosted trees. ``trees_per_step`` trees share one gradient and one set of passes over the data."""
+    """Logistic boosted trees, one per round. ``patience`` rounds without a better validation log-loss end the fit."""
 
     max_trees: int = 2000
     patience: int = 100
@@ -90,7 +99,6 @@ class BoostingSettings:
     feature_share: float = 0.8
     min_child_weight: float = 1.0
     max_bins: int = 32
-    trees_per_step: int = 25
 
 
 @dataclass(frozen=True)
@@ -108,6 +116,7 @@ class Settings:
     pretrain: PretrainSettings = PretrainSettings()
     finetune: FinetuneSettings = FinetuneSettings()
     boosting: BoostingSettings = BoostingSettings()
+    selection: BoostingSettings = BoostingSettings(100, learning_rate=0.3, max_depth=6, row_share=1, feature_share=1)
 
     def of_graph_stage(self) -> Settings:
         """These settings with everything that only the stacking stage reads put back to its default."""

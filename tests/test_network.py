@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from mulewatch.functions.frames import derive
-from mulewatch.models.network import blocks, descent, inference
+from mulewatch.models.network import blocks, descent, inference, passes
 from mulewatch.models.network.arithmetic import LOSS, Dropout, gelu
 from mulewatch.models.network.finetuning import Progress, focal_gradients, train_epoch
 from mulewatch.models.network.pretraining import masked_gradients
@@ -21,6 +21,7 @@ from mulewatch.plans.graph import TransferGraph
 from mulewatch.plans.graph_stage import saved_network
 from mulewatch.queries import graph_sql, network
 from mulewatch.settings import FinetuneSettings, NetworkShape
+from mulewatch.sources.scratch import materialize
 from mulewatch.sources.tables import NETWORK_WEIGHTS, SchemaError, Tables
 from tests.compare import assert_has, assert_same_rows, sql_rows
 
@@ -222,10 +223,40 @@ def test_pretraining_gradients_across_blocks(encoded, small_blocks, monkeypatch)
     assert sums.keys() == start.tensors.keys() - {"classifier"} | {LOSS}
 
 
+def test_no_row_or_mailbox_grows_with_the_blocks_that_read_an_account(encoded, small_blocks, monkeypatch):
+    start = randomized(Network(NODE_FEATURES, encoded.encoder.names, NetworkShape(heads=2, head_width=3)), 1)
+
+    def gradients(placed):
+        vertices = derive(placed.vertices, masked=inference.FIXED_MASK)
+        return masked_gradients(placed, vertices, start, Dropout(0.3, (5,)))
+
+    with blocks.blocked(encoded) as placed:
+        assert placed.vertices.selectExpr("max(size(readers))").first()[0] > 8
+        expected = gradients(placed)
+
+    thin, most_letters = passes.LayerPass._thinned, {}
+
+    def watched(self, letters, kind):
+        thinned = thin(self, letters, kind)
+        most_letters[kind] = thinned.where(f"kind = {kind}").groupBy("acct").count().groupBy().max().first()[0]
+        return thinned
+
+    monkeypatch.setattr(blocks, "MAX_READERS", 3)
+    monkeypatch.setattr(passes.LayerPass, "_thinned", watched)
+    with blocks.blocked(encoded) as placed:
+        assert placed.vertices.selectExpr("max(size(readers))").first()[0] <= 3 + 1
+        found = gradients(placed)
+    # An account's home reads it as well, and sends itself one more gradient.
+    assert most_letters[passes.PARTIAL] <= 3 and most_letters[passes.GRADIENT] <= 3 + 1
+    assert found.keys() == expected.keys()
+    for name, gradient in expected.items():
+        assert found[name] == pytest.approx(gradient, abs=1e-9)
+
+
 def test_finetuning_loss_and_gradients(encoded, weights, by_hand):
     start, settings = saved_network(encoded, weights, FINETUNED), FinetuneSettings()
     seeds = deal_batches(derive(encoded.vertices, label=f"int({inference.FIXED_MASK})"), 25, seed=1)
-    unsampled = NeighborSampler(encoded, 900, seed=1).subgraphs(seeds, (900, 900))
+    unsampled = NeighborSampler(encoded, seed=1).subgraphs(seeds, (900, 900))
     batches = [Subgraph.from_bytes(row.subgraph) for row in unsampled.orderBy("batch").collect()]
     assert [len(batch.labels) for batch in batches] == [25, 25, len(by_hand.x) - 50]
 
@@ -238,29 +269,38 @@ def test_finetuning_loss_and_gradients(encoded, weights, by_hand):
     assert not {"decoder1", "decoder2", "mask_token"} & sums.keys()
 
 
-def test_an_epoch_is_the_mean_of_each_tasks_own_adamw_run(encoded, weights):
+def test_every_epoch_draws_its_own_batches_and_neighbours(encoded):
+    seeds = deal_batches(derive(encoded.vertices, label="0"), 40, seed=1, epochs=range(1, 3))
+    rows = NeighborSampler(encoded, seed=1).subgraphs(seeds, (2,)).orderBy("epoch", "batch").collect()
+    first, second = ([Subgraph.from_bytes(row.subgraph) for row in rows if row.epoch == epoch] for epoch in (1, 2))
+    accounts, edges = (
+        [{key for batch in batches for key in keys_of(batch)} for batches in (first, second)]
+        for keys_of in (lambda batch: batch.keys, lambda batch: batch.edges.key)
+    )
+    assert accounts[0] == accounts[1] and set(first[0].keys) != set(second[0].keys) and edges[0] != edges[1]
+
+
+def test_an_epoch_is_one_adamw_run_whatever_the_number_of_tasks(encoded, weights):
     start, settings, dropout = saved_network(encoded, weights, FINETUNED), FinetuneSettings(), Dropout(0.6, (5,))
-    seeds = deal_batches(derive(encoded.vertices, label=f"int({inference.FIXED_MASK})"), 16, seed=1)
-    subgraphs = NeighborSampler(encoded, 20, seed=1).subgraphs(seeds, settings.fanouts)
-    shares = subgraphs.repartitionById(2, "batch").sortWithinPartitions("batch")
-    batches = {row.batch: Subgraph.from_bytes(row.subgraph) for row in shares.collect()}
-
-    def alone(numbers):
-        at, means, squares = start, defaultdict(float), defaultdict(float)
-        for step, number in enumerate(numbers, start=1):
-            sums = focal_gradients(batches[number], at, dropout, settings)
-            examples = sums.pop(LOSS)[1]
-            for name, gradient in sums.items():
-                means[name] = 0.9 * means[name] + 0.1 * gradient / examples
-                squares[name] = 0.999 * squares[name] + 0.001 * (gradient / examples) ** 2
-                move = means[name] / (1 - 0.9**step) / (np.sqrt(squares[name] / (1 - 0.999**step)) + 1e-8)
-                at = at.with_tensors({name: at.tensors[name] * (1 - 0.01 * 0.1) - 0.01 * move})
-        return at.tensors
-
-    optimizer, even, odd = descent.AdamW(start, weight_decay=0.1), alone([0, 2]), alone([1, 3])
-    train_epoch(shares, 2, optimizer, 0.01, dropout, settings)
-    for name in ("layer1_source", "layer2_attention", "classifier", "decoder1"):
-        assert optimizer.network.tensors[name] == pytest.approx((even[name] + odd[name]) / 2, abs=1e-4)
+    seeds = deal_batches(derive(encoded.vertices, label=f"int({inference.FIXED_MASK})"), 8, seed=1)
+    parts = materialize(NeighborSampler(encoded, seed=1).subgraphs(seeds, settings.fanouts))
+    updates = [parts.where("batch < 4"), parts.where("batch >= 4")]
+
+    at, means, squares = start, defaultdict(float), defaultdict(float)
+    for step, update in enumerate(updates, start=1):
+        sums = [focal_gradients(Subgraph.from_bytes(row.subgraph), at, dropout, settings) for row in update.collect()]
+        for name in sums[0].keys() - {LOSS}:
+            gradient = sum(own[name].astype(float) for own in sums) / sum(own[LOSS][1] for own in sums)
+            means[name] = 0.9 * means[name] + 0.1 * gradient
+            squares[name] = 0.999 * squares[name] + 0.001 * gradient**2
+            move = means[name] / (1 - 0.9**step) / (np.sqrt(squares[name] / (1 - 0.999**step)) + 1e-8)
+            at = at.with_tensors({name: at.tensors[name] * (1 - 0.01 * 0.1) - 0.01 * move})
+
+    for tasks in (1, 4):
+        optimizer = descent.AdamW(start, weight_decay=0.1)
+        train_epoch([update.repartitionById(tasks, "batch") for update in updates], 4, optimizer, 0.01, dropout, settings)
+        for name, tensor in at.tensors.items():
+            assert optimizer.network.tensors[name] == pytest.approx(tensor, abs=1e-5)
 
 
 def test_saved_weights_round_trip_and_are_checked(spark):
@@ -279,9 +319,8 @@ def test_saved_weights_round_trip_and_are_checked(spark):
 def test_rate_halves_on_plateaus_and_the_run_stops():
     aucs = iter([0.5, 0.6, 0.60001] + [0.55] * 100)
     progress, rates = Progress(FinetuneSettings(learning_rate=8e-6, min_learning_rate=1.5e-6)), []
-    while epochs := progress.settled_epochs():
-        rates += [progress.rate] * len(epochs)
-        for _ in epochs:
-            progress.record(next(aucs))
+    while not progress.finished:
+        rates.append(progress.rate)
+        progress.record(next(aucs))
     assert progress.best_epoch == 3
     assert rates == [8e-6] * 8 + [4e-6] * 6 + [2e-6] * 6 + [1.5e-6] * 3

@@ -9,7 +9,6 @@ import pytest
 from mulewatch.functions.concurrency import concurrently
 from mulewatch.functions.frames import collect_bounded
 from mulewatch.operators import diagnostics, metrics
-from mulewatch.operators.edges import edges_among
 from mulewatch.operators.pagerank import ConvergenceError, pagerank
 from mulewatch.operators.timeline import TimeSplit, graph_transfers
 from mulewatch.operators.transfers import prepare_transfers
@@ -61,13 +60,6 @@ def test_validation_names_every_defect(spark):
         ALERTS.validate(frame(spark, "event_date string", []))
 
 
-def test_edges_among_some_accounts(spark):
-    rows = [(1, "a", "b"), (2, "a", "b"), (3, "a", "c"), (4, "c", "b")]
-    edges = frame(spark, "txn_id int, src string, dst string", rows)
-    kept = edges_among(edges, frame(spark, "acct string", [("a",), ("b",)]))
-    assert sorted(row.txn_id for row in kept.collect()) == [1, 2]
-
-
 def test_pagerank_on_a_ring_that_extrapolation_cannot_cancel(spark):
     links = [(n, (n + 1) % 7) for n in range(7)] + [(n, 0) for n in range(7, 40)]
     pairs = frame(spark, "from_acct bigint, to_acct bigint", links)

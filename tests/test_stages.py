@@ -2,6 +2,7 @@
 
 import csv
 import json
+import statistics
 
 import pandas as pd
 import pyarrow.csv
@@ -10,14 +11,15 @@ import pytest
 
 from mulewatch.__main__ import main
 from mulewatch.models.network.weights import PRETRAINED
+from mulewatch.operators.accounts import named_accounts
 from mulewatch.plans import full_run, graph_stage, stacking_stage
 from mulewatch.plans.graph import TransferGraph
 from mulewatch.plans.snapshots import backfill_node_features
 from mulewatch.plans.tabular import ACCOUNT_FEATURES, MEASURED_FEATURES
-from mulewatch.queries import classifier, inputs_sql, network
+from mulewatch.queries import classifier, graph_sql, inputs_sql, network
 from mulewatch.settings import BoostingSettings, Settings, override
 from mulewatch.sources.tables import DELIVERED_TABLES, NETWORK_WEIGHTS, Inputs, Tables
-from tests.compare import pairwise_auc, rows_of, sql_rows
+from tests.compare import assert_has, keyed, pairwise_auc, rows_of, sql_rows
 from tests.test_network import ByHand
 
 FEW_TREES = BoostingSettings(max_trees=25)
@@ -25,8 +27,9 @@ TINY_RUN = {
     "folds": 2,
     "top_node_features": 6,
     "pretrain": {"epochs": 1, "batch_size": 16, "updates_per_epoch": 2},
-    "finetune": {"epoch_limit": 2, "negatives_per_positive": 2, "batch_size": 8, "batches_per_task": 2},
+    "finetune": {"epoch_limit": 2, "negatives_per_positive": 2, "batch_size": 8, "updates_per_epoch": 2},
     "boosting": {"max_trees": 5},
+    "selection": {"max_trees": 3},
 }
 
 
@@ -121,18 +124,22 @@ def test_one_model_finds_the_held_out_alerts(spark, medium_dir):
     assert pairwise_auc(held_out.prob, held_out.label) > 0.75
 
 
-def test_graph_features_are_explained_on_the_held_out_fold(spark, messy_dir):
-    summary = classifier.graph_feature_shap(spark, messy_dir, settings=Settings(boosting=FEW_TREES)).toPandas()
-    assert 0 < len(summary) and set(summary.feature) <= set(graph_stage.GRAPH_FEATURES)
-    assert set(summary.account_count) == {classifier.stratified_folds(spark, messy_dir).where("fold = 0").count()}
+def test_queries_train_at_full_length_by_default():
+    queries = (getattr(module, name) for module in (classifier, network) for name in dir(module))
+    defaults = [default for query in queries for default in getattr(query, "__defaults__", None) or ()]
+    assert all(default == Settings() for default in defaults if isinstance(default, Settings))
+    assert (Settings().boosting.max_trees, Settings().finetune.epoch_limit) == (2_000, 200)
+    assert classifier.quick_cv.__defaults__ == (BoostingSettings(max_trees=500, patience=30),)
 
 
-def test_feature_selection_finds_a_planted_feature(spark, small_dir):
+def test_feature_selection_finds_a_planted_feature(spark, small_dir, tmp_path):
     tables = Tables(spark, small_dir)
     planted = TransferGraph(tables).node_features.where("received_max > 30000").selectExpr("acct", "1 AS event_date")
     graph = TransferGraph(Inputs(tables.transactions, planted, tables.scoring_list, tables.rates))
-    ranking = graph_stage.select_top_features(graph, 3).orderBy("rank").collect()
-    assert len(ranking) == 3 and ranking[0].feature == "received_max"
+    ranking = graph_stage.select_top_features(graph, str(tmp_path), 3).orderBy("rank").toPandas()
+    assert ranking.feature[0] == "received_max" and list(ranking.kept) == [True] * 3 + [False] * 17
+    assert ranking.importance.sum() == pytest.approx(1) and ranking.importance.is_monotonic_decreasing
+    assert list(table(tmp_path / "selected_node_features")) == ["acct", *ranking.feature[:3]]
 
 
 def test_quick_appraisal(spark, medium_dir):
@@ -154,7 +161,7 @@ def test_finetuning_learns_a_planted_signal(spark, medium_dir, tmp_path):
     links = TransferGraph(tables).links
     payees = links.where(links.src == links.selectExpr("mode(src)").first()[0])
     alerts = payees.selectExpr("dst AS acct", "int(pmod(hash(dst), 50)) AS event_date")
-    changes = {"epoch_limit": 12, "learning_rate": 0.01, "batch_size": 64, "batches_per_task": 3}
+    changes = {"epoch_limit": 12, "learning_rate": 0.01, "batch_size": 64, "updates_per_epoch": 3}
     inputs = Inputs(tables.transactions, alerts, tables.scoring_list, tables.rates)
     graph = TransferGraph(inputs, override(Settings(), {"finetune": changes}))
     encoded = graph.encoded()
@@ -168,6 +175,52 @@ def test_finetuning_learns_a_planted_signal(spark, medium_dir, tmp_path):
     assert (run.network.tensors["decoder1"] == start.tensors["decoder1"]).all()
 
 
+def test_finetuning_saves_every_improvement_and_stops_without_one(spark, small_dir, tmp_path, monkeypatch):
+    saves, state_table = [], graph_stage.state_table
+    monkeypatch.setattr(graph_stage, "state_table", lambda *given: saves.append(given) or state_table(*given))
+    settings = override(Settings(), {"finetune": {"patience": 2}})
+    history = network.finetune_classifier(spark, small_dir, str(tmp_path), settings).toPandas()
+    assert set(history.epoch_limit) == {200} and history.learning_rate[0] == 3e-4
+    assert list(history.epoch[history.is_best]) == [history.val_auc.idxmax() + 1] == [len(history) - 2]
+    assert len(saves) == history.val_auc.cummax().nunique()
+
+
+def test_graph_stage_exports_the_means_of_its_own_scores(spark, messy_dir):
+    rows = keyed(network.graph_stage_run(spark, messy_dir, settings=override(Settings(), TINY_RUN)), "acct")
+    edges = sql_rows(graph_sql.GRAPH_EDGES, messy_dir)
+    labels = {row["acct"]: row["label"] for row in sql_rows(graph_sql.GRAPH_VERTICES, messy_dir)}
+    assert {acct: row["label"] for acct, row in rows.items()} == labels
+
+    def mean_risk(accounts):
+        return statistics.fmean([rows[acct]["gnn_fraud_prob"] for acct in accounts] or [0])
+
+    for acct, row in rows.items():
+        payers, payees = ([edge[a] for edge in edges if edge[b] == acct] for a, b in (("src", "dst"), ("dst", "src")))
+        assert_has(row, 1e-6, gnn_alert_neighbor_risk=mean_risk(filter(labels.get, payers)))
+        assert_has(row, 1e-6, gnn_flow_risk_imbalance=mean_risk(payees) - mean_risk(payers))
+
+
+def test_backtest_trains_on_the_past_and_scores_the_rest(spark, messy_dir, tmp_path):
+    def accounts(query):
+        return {row["acct"] for row in sql_rows(f"{inputs_sql.WITH_TRANSFERS} {query}", messy_dir)} - {None}
+
+    scores = classifier.forward_backtest(spark, messy_dir, str(tmp_path), override(Settings(), TINY_RUN)).toPandas()
+    day = sql_rows(inputs_sql.TEMPORAL_SPLIT, messy_dir)[0]["split_day"]
+    alerts = named_accounts(Tables(spark, messy_dir).alerts).toPandas()
+    known, later = set(alerts.acct[alerts.event_date <= day]), set(alerts.acct[alerts.event_date > day])
+    old = accounts(f"SELECT unnest([from_acct, to_acct]) AS acct FROM transfers WHERE txn_date <= {day}")
+    assert sorted(scores.acct) == sorted(accounts("FROM accounts") - known) and not scores.isna().any(axis=None)
+    assert scores.is_new.equals(~scores.acct.isin(old)) and scores.later_alert.equals(scores.acct.isin(later))
+    assert set(scores.threshold) == set(table(tmp_path / "trained/metrics").threshold)
+    assert list(scores.label) == list(scores.prob >= scores.threshold)
+
+    trained = table(tmp_path / "trained/oof_probabilities")
+    assert set(trained.acct) == old and set(trained.acct[trained.label == 1]) == known & old
+    report = table(tmp_path / "backtest_metrics").set_index("test")
+    assert report.auc["later_alerts"] == pytest.approx(pairwise_auc(scores.prob, scores.later_alert))
+    assert report.auc["out_of_fold"] == pytest.approx(pairwise_auc(trained.prob, trained.label))
+
+
 def test_graph_stage_skips_finetuning_without_alerts(spark, empty_dir, caplog):
     assert network.graph_stage_run(spark, empty_dir).count() == 0
     assert "skipping fine-tuning" in caplog.text

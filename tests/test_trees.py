@@ -1,5 +1,6 @@
 """Boosting, the isolation forest and Shapley values."""
 
+import logging
 import math
 from dataclasses import replace
 from itertools import combinations
@@ -117,8 +118,27 @@ def examples(spark):
     return drawn.selectExpr("*", "int(rand(4) < IF(x > 0.7 AND y > 0.7, 0.8, 0.01)) AS label")
 
 
-def test_boosting_learns_and_keeps_the_best_trees(examples):
-    settings = BoostingSettings(max_trees=200, patience=8, learning_rate=0.2, trees_per_step=4)
+def measured_losses(caplog):
+    """The validation log-loss after every round, those after the best included."""
+    return [record.args[1] for record in caplog.records if "validation log-loss" in record.msg]
+
+
+def test_default_boosting_takes_a_newton_step_per_tree_and_stops_early(spark, caplog):
+    """Training sees no positive, and the validation loss is lowest after a few of the resulting equal leaves."""
+    rows = spark.range(0, 400, 1, 1).selectExpr("string(id) AS acct", "0 AS flat", "int(id % 2) AS fold")
+    caplog.set_level(logging.DEBUG, "mulewatch.models.boosting")
+    trees = fit_boosted_trees(rows.selectExpr("*", "int(fold = 0 AND int(acct) < 190) AS label"), ["flat"], 0)
+    margin, steps = 0.0, []
+    for _ in range(5):
+        steps.append(-0.01 * (1 + math.exp(margin)))
+        margin += steps[-1]
+    assert [tree.value[0] for tree in Ensemble.from_table(trees).folds[0]] == pytest.approx(steps)
+    assert len(measured_losses(caplog)) == 5 + 100 and BoostingSettings().max_trees == 2_000
+
+
+def test_boosting_learns_and_keeps_the_best_trees(examples, caplog):
+    caplog.set_level(logging.DEBUG, "mulewatch.models.boosting")
+    settings = BoostingSettings(max_trees=200, patience=8, learning_rate=0.2)
     features = ["x", "y", "noise", "flat"]
     trees = fit_boosted_trees(examples, features, 0, settings)
     model = Ensemble.from_table(trees)
@@ -126,8 +146,11 @@ def test_boosting_learns_and_keeps_the_best_trees(examples):
     assert pairwise_auc(held_out.prob, held_out.label) > 0.85
 
     margins = np.cumsum([tree.predict(held_out[list(model.features)].to_numpy()) for tree in model.folds[0]], axis=0)
-    losses = np.logaddexp(0, margins * (1 - 2 * held_out.label.to_numpy())).mean(axis=1)[3::4]
+    losses = np.logaddexp(0, margins * (1 - 2 * held_out.label.to_numpy())).mean(axis=1)
     assert len(margins) < settings.max_trees and losses.argmin() == len(losses) - 1
+    measured = measured_losses(caplog)
+    assert measured[: len(losses)] == pytest.approx(losses) and np.argmin(measured) == len(losses) - 1
+    assert len(measured) == len(losses) + settings.patience
 
     ranked = feature_importance(trees, features).orderBy("rank").collect()
     assert {row.feature for row in ranked[:2]} == {"x", "y"} and (ranked[3].feature, ranked[3].mean_gain) == ("flat", 0)
