@@ -8,15 +8,18 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterable
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from mulewatch.llm.arrays import binary_array, bytes_of
+from mulewatch.llm.words import span_hashes
+
+MEMO_BYTES = 192 << 20
 
-MEMO_BYTES = 160 << 20
-_ENTRY_BYTES = 130
 _COMPUTED_AT_ONCE = 16_384
 
 
@@ -53,28 +56,60 @@ def split_segments(data: np.ndarray, offsets: np.ndarray, begins: np.ndarray) ->
     return binary_array(data, bounds), np.searchsorted(bounds, offsets)
 
 
+class _Shelf:
+    """A binary column that grows within buffers of fixed size. Its first value is empty."""
+
+    def __init__(self, most_values: int, most_bytes: int) -> None:
+        self._data, self._offsets, self.size = np.empty(most_bytes, np.uint8), np.zeros(most_values + 2, np.int32), 1
+
+    def has_room(self, values: pa.Array) -> bool:
+        needed = int(self._offsets[self.size]) + len(bytes_of(values)[0])
+        return self.size + len(values) < len(self._offsets) and needed <= len(self._data)
+
+    def extend(self, values: pa.Array) -> None:
+        (data, offsets), used = bytes_of(values), self._offsets[self.size]
+        self._data[used : used + len(data)] = data
+        self._offsets[self.size : self.size + len(offsets)] = used + offsets
+        self.size += len(values)
+
+    def take(self, places: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.binary(), self.size, buffers).take(places)
+
+
 class SegmentMemo:
-    """Remembers the numbers that ``compute`` gives for segments, as bytes, and starts afresh at ``MEMO_BYTES``."""
+    """Remembers the numbers that ``compute`` gives for segments, as bytes, and starts afresh at ``MEMO_BYTES``.
+
+    A segment's hash names the one slot where it may be found. It counts as known only if the bytes there are its own.
+    """
 
     def __init__(self, compute: Callable[[list[bytes]], list[bytes]], dtype: type) -> None:
         self._compute, self._dtype = compute, np.dtype(dtype)
-        self._known: dict[bytes, bytes] = {}
-        self._size = 0
+        # An entry is allowed 64 bytes: three slots and two offsets of four each, its segment and its result.
+        entries = MEMO_BYTES // 64
+        self._slots = np.zeros(3 * entries, np.int32)
+        self._segments, self._results = _Shelf(entries, 14 * entries), _Shelf(entries, 30 * entries)
+
+    def _remember(self, slots: np.ndarray, segments: pa.Array, results: pa.Array) -> None:
+        if self._segments.has_room(segments) and self._results.has_room(results):
+            self._slots[slots] = self._segments.size + np.arange(len(slots))
+            self._segments.extend(segments)
+            self._results.extend(results)
+        else:
+            self._slots[:], self._segments.size, self._results.size = 0, 1, 1
 
     def __call__(self, segments: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of all segments, one after another, with each text's offset among them."""
-        if self._size > MEMO_BYTES:
-            self._known, self._size = {}, 0
         encoded = segments.dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-        found = np.fromiter(map(self._known.get, distinct), object, len(distinct))
-        unknown = np.flatnonzero(np.equal(found, None))
-        for start in range(0, len(unknown), _COMPUTED_AT_ONCE):
-            places = unknown[start : start + _COMPUTED_AT_ONCE]
-            new = distinct[places].tolist()
-            results = self._compute(new)
-            found[places] = np.fromiter(results, object, len(new))
-            self._known.update(zip(new, results))
-            self._size += sum(map(len, new)) + sum(map(len, results)) + _ENTRY_BYTES * len(new)
-        data, bounds = bytes_of(pa.array(found, pa.large_binary()).take(encoded.indices))
+        distinct, (data, bounds) = encoded.dictionary, bytes_of(encoded.dictionary)
+        slots = (span_hashes(data, bounds[:-1], bounds[1:]) % np.uint64(len(self._slots))).view(np.int64)
+        entries = self._slots[slots]
+        unknown = np.flatnonzero(pc.not_equal(self._segments.take(entries), distinct))
+        new = distinct.take(unknown)
+        portions = batched(new.to_numpy(zero_copy_only=False), _COMPUTED_AT_ONCE)
+        computed = pa.array([result for some in portions for result in self._compute(list(some))], pa.binary())
+        results, places = pa.concat_arrays([self._results.take(entries), computed]), np.arange(len(distinct))
+        places[unknown] = len(distinct) + np.arange(len(unknown))
+        self._remember(slots[unknown], new, computed)
+        data, bounds = bytes_of(results.take(places).take(encoded.indices))
         return data.view(self._dtype), bounds[offsets] // self._dtype.itemsize

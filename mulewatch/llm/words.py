@@ -30,7 +30,7 @@ class Words(NamedTuple):
         return places - origins - (np.searchsorted(trailing, places) - np.searchsorted(trailing, origins))
 
 
-def _span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash spans of any length, eight bytes at a time."""
     eights = np.ndarray(len(data), "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))
 
@@ -55,7 +55,7 @@ def _runs(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray, breaks: np.
     first[breaks] = inside[breaks]
     last[:-1] &= first[1:] | ~inside[1:]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-    return Words(_span_hashes(data, starts, ends), np.searchsorted(starts, offsets), starts, ends, data, offsets)
+    return Words(span_hashes(data, starts, ends), np.searchsorted(starts, offsets), starts, ends, data, offsets)
 
 
 def is_ascii_letter(data: np.ndarray) -> np.ndarray:
