@@ -48,10 +48,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, limit: int, stratum: str
         _stratum=stratum,
         _draw=f"{draw('labelled sample', 0, 'bigint(doc_id)')} / pow(2, 64) + 0.5",
     )
-    sizes = collect_bounded(aggregate(labels, ["_stratum"], size="count(*)").coalesce(1), MAX_STRATA, "classes of documents")
+    strata = aggregate(labels, ["_stratum"], size="count(*)").coalesce(1)
+    sizes = collect_bounded(strata, MAX_STRATA, "classes of documents")
     # Thinning first leaves only a few more rows than wanted to be ranked.
     shares = [{"_stratum": row["_stratum"], "_share": (1.1 * limit + 50) / row["size"]} for row in sizes]
-    thinned = labels.join(F.broadcast(local_table(docs.sparkSession, shares, "_stratum string, _share double")), "_stratum")
+    rates = local_table(docs.sparkSession, shares, "_stratum string, _share double")
+    thinned = labels.join(F.broadcast(rates), "_stratum")
     ranked = derive(thinned.where("_draw <= _share"), _rank="row_number() OVER (PARTITION BY _stratum ORDER BY _draw)")
     chosen = ranked.where(f"_rank <= {limit}").drop("_stratum", "_draw", "_share", "_rank")
     return texts.join(broadcast_if_small(store(chosen)), "doc_id")

@@ -1,9 +1,9 @@
 """Locality-sensitive hashing for edit distance (Chakraborty, Goldenberg and Koucký, 2016; Zhang and Zhang, 2017).
 
 A random walk copies the symbol under its pointer, then moves on or stays by a coin that depends on the step and that
-symbol. After an edit, the walks over two sequences drift until they meet again, so a small edit distance becomes a small
-Hamming distance. A hash table samples a few steps of one walk, and many tables over many walks make a collision likely.
-Symbols are 64-bit hashes, and ``PAD`` stands beyond the end of a sequence.
+symbol. After an edit, the walks over two sequences drift until they meet again, so a small edit distance becomes a
+small Hamming distance. A hash table samples a few steps of one walk, and many tables over many walks make a collision
+likely. Symbols are 64-bit hashes, and ``PAD`` stands beyond the end of a sequence.
 """
 
 from __future__ import annotations
@@ -39,7 +39,8 @@ class WalkHashes(NamedTuple):
         part = max(1, 7 * length // (4 * SAMPLES_PER_TABLE))
         shape = (walks, TABLES_PER_WALK, SAMPLES_PER_TABLE)
         steps = generator.integers(0, part, shape) + part * np.arange(SAMPLES_PER_TABLE)
-        return WalkHashes(_random_words(generator, walks, part * SAMPLES_PER_TABLE), steps, _random_words(generator, *shape))
+        coins = _random_words(generator, walks, part * SAMPLES_PER_TABLE)
+        return WalkHashes(coins, steps, _random_words(generator, *shape))
 
     def embed(self, windows: np.ndarray) -> np.ndarray:
         """What each step of each walk copies from each window, by step, walk and window."""

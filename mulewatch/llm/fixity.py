@@ -75,12 +75,14 @@ def _leaves(ranges: DataFrame, replicas: Mapping[str, str], tasks: int) -> DataF
         for batch in filter(len, batches):
             by_archive = [(archive, list(own)) for archive, own in groupby(batch.to_pylist(), itemgetter("archive"))]
             for name, folder in folders.items():
-                found, digests = zip(*(read for archive, own in by_archive for read in _read_ranges(folder, archive, own)))
+                reads = (read for archive, own in by_archive for read in _read_ranges(folder, archive, own))
+                found, digests = zip(*reads)
                 added = [pa.repeat(name, len(batch)), pa.array(found, pa.int64()), pa.array(digests, pa.string())]
                 yield pa.record_batch([*batch.columns, *added], [*batch.column_names, "replica", "found", "sha256"])
 
     # Runs of neighbouring records are dealt out, so that one huge archive is read by many tasks.
-    runs = ranges.select("archive", "ordinal", "offset", "length").repartition(tasks, "archive", F.expr(f"ordinal DIV {_RUN_RECORDS}"))
+    places = ranges.select("archive", "ordinal", "offset", "length")
+    runs = places.repartition(tasks, "archive", F.expr(f"ordinal DIV {_RUN_RECORDS}"))
     schema = "archive string, ordinal long, offset long, length long, replica string, found long, sha256 string"
     read = runs.sortWithinPartitions("archive", "ordinal").mapInArrow(hashed, schema)
     sealed = derive(ranges, replica=f"'{SEALED}'", found="length").select(*read.columns)
@@ -136,7 +138,8 @@ def audit_replicas(catalog: DataFrame, replicas: Mapping[str, str]) -> Audit:
     problem = """CASE WHEN found IS NULL THEN 'missing' WHEN found < length THEN 'truncated'
                       WHEN found > length THEN 'extended' ELSE 'altered' END"""
     damaged = derive(suspects, sealed=sealed).where("digest != sealed AND (length > 0 OR found > 0)")
-    findings = ranges.join(damaged.selectExpr("archive", "node AS ordinal", "replica", f"{problem} AS problem"), ["archive", "ordinal"])
+    problems = damaged.selectExpr("archive", "node AS ordinal", "replica", f"{problem} AS problem")
+    findings = ranges.join(problems, ["archive", "ordinal"])
     return Audit(levels[-1].select("archive", "replica", "digest"), union_all(compared), findings)
 
 

@@ -64,8 +64,9 @@ class Similarity:
 def cheapest_boundary(profiles: DataFrame) -> int:
     """The largest prefix that should be light: up to it, enumerating subsets saves the most over scanning lists."""
     small = profiles.where(f"prefix <= {MAX_LIGHT_PREFIX}")
+    by_size = aggregate(small, ["prefix"], sets="count(*)", scans="sum(double(scan_cost))").coalesce(1)
     costs, extra = {0: 0}, 0
-    for prefix, sets, scans in sorted(aggregate(small, ["prefix"], sets="count(*)", scans="sum(double(scan_cost))").coalesce(1).collect()):
+    for prefix, sets, scans in sorted(by_size.collect()):
         extra += SUBSET_COST * sets * math.comb(prefix, SUBSET_SIZE) - scans
         costs[prefix] = extra
     return min(costs, key=costs.get)
@@ -80,7 +81,8 @@ class _Join:
         first = "min(struct(doc_id IS NULL AS unnamed, doc_id, text_hash))"
         filled = self.documents.where("set_id IS NOT NULL")
         self.sets = self.store(aggregate(filled, ["set_id"], size="max(n_shingles)", first=first))
-        self._profiles = self.store(set_profiles(docs, self.documents, self.sets, similarity.shingle_words, similarity.ratio))
+        profiles = set_profiles(docs, self.documents, self.sets, similarity.shingle_words, similarity.ratio)
+        self._profiles = self.store(profiles)
         self.candidates = self._profiles.count()
         self._members = self._bucket_members()
 
@@ -132,8 +134,8 @@ class _Join:
         """The members of buckets that span several components. An ``outsider`` is in another than the pivot."""
         members = derive(self._members, is_pivot="set_id = pivot.set_id", root="set_id").drop("pivot")
         if components is not None:
-            known = components.selectExpr("node AS set_id", "root AS known")
-            members = self.store(derive(members.join(known, "set_id", "left"), root="coalesce(known, root)").drop("known"))
+            joined = members.join(components.selectExpr("node AS set_id", "root AS known"), "set_id", "left")
+            members = self.store(derive(joined, root="coalesce(known, root)").drop("known"))
         spans = aggregate(members, ["bucket"], main="max(root) FILTER (WHERE is_pivot)", mixed="min(root) < max(root)")
         mixed = self.store(spans.where("mixed").drop("mixed"))
         unsettled = lookup(members, mixed, "bucket", "set_id", per_key=self.candidates)

@@ -1,8 +1,8 @@
 """Identifying languages with unigram models over the pieces of one fixed, public vocabulary.
 
 Each language has its own piece probabilities, fitted by expectation maximisation as in Kudo (2018); the vocabulary
-itself is never changed. A text's likelihood sums over all its segmentations. Texts are lower-cased, and ASCII digits and
-punctuation count as spaces, since they say more about a text's kind than about its language.
+itself is never changed. A text's likelihood sums over all its segmentations. Texts are lower-cased, and ASCII digits
+and punctuation count as spaces, since they say more about a text's kind than about its language.
 """
 
 from __future__ import annotations

@@ -1,8 +1,8 @@
 """Scoring texts by prediction by partial matching (Cleary and Witten, 1984) over their UTF-8 bytes.
 
-A byte is predicted from the longest known context of up to ``order`` bytes. If it never followed that context, an escape
-is coded and the next shorter one is tried, without the symbols just ruled out. Below the empty context, all remaining
-bytes and the end of the text are equally likely.
+A byte is predicted from the longest known context of up to ``order`` bytes. If it never followed that context, an
+escape is coded and the next shorter one is tried, without the symbols just ruled out. Below the empty context, all
+remaining bytes and the end of the text are equally likely.
 """
 
 from __future__ import annotations
@@ -53,7 +53,8 @@ def _ppm_weights(docs: DataFrame, code: NgramCode, escape_method: str, lower_cas
     # A context has at most one child per symbol, and an n-gram as many extensions, so no key here can be hot.
     siblings = "OVER (PARTITION BY context)"
     nodes = derive(ngram_trie(docs, code, partial(_byte_keys, code, lower_case)), share=f"count - {given_up}")
-    nodes = narrow_store(docs)(derive(nodes, escape=f"sum({added}) {siblings}", total=f"sum(share + {added}) {siblings}"))
+    nodes = derive(nodes, escape=f"sum({added}) {siblings}", total=f"sum(share + {added}) {siblings}")
+    nodes = narrow_store(docs)(nodes)
     shorter = nodes.selectExpr("key AS suffix", "share AS lower_share", "total AS lower_total")
     linked = nodes.join(shorter, "suffix", "left").fillna({"lower_share": 1.0, "lower_total": float(ALPHABET)})
     # Every symbol of a context also follows its shorter form, so exclusion rescales that one by a fixed factor.
@@ -65,9 +66,10 @@ def _ppm_weights(docs: DataFrame, code: NgramCode, escape_method: str, lower_cas
 
 
 def train_ppm(docs: DataFrame, order: int = 4, escape_method: str = "D", lower_case: bool = False) -> PpmModel:
-    """Count the contexts of all texts, for an ``order`` of up to 6. With ``lower_case`` the model reads A to Z as a to z.
+    """Count the contexts of all texts, for an ``order`` of up to 6.
 
-    Repeated rows count each time, and no rows give a uniform model.
+    With ``lower_case`` the model reads A to Z as a to z. Repeated rows count each time, and no rows give a uniform
+    model.
     """
     return PpmModel(_ppm_weights(docs, _code(order), escape_method, lower_case), order, lower_case)
 

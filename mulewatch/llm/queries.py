@@ -1,7 +1,7 @@
 """Ready-made corpus jobs. Each takes a session and a folder with one ``NAME.parquet`` per table.
 
-The tables are ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality, toxic) and ``benchmark`` (item_id, text).
-Vocabularies are read from ``tokenizer_dir``, by default the folder that ``TOKENIZER_DIR`` names.
+The tables are ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality, toxic) and ``benchmark`` (item_id,
+text). Vocabularies are read from ``tokenizer_dir``, by default the folder that ``TOKENIZER_DIR`` names.
 """
 
 from __future__ import annotations
@@ -30,8 +30,8 @@ def _in_fold(folds: int, fold: int) -> Column:
 
 def token_stream(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write all documents as Simple-8b token files, and report from those each one's start, length and checksum."""
-    files = new_folder(spark, "tokens")
-    write_token_files(read_table(spark, folder, "documents"), files, vocabulary_file(BYTE_VOCABULARY, tokenizer_dir), END_ID)
+    docs, files = read_table(spark, folder, "documents"), new_folder(spark, "tokens")
+    write_token_files(docs, files, vocabulary_file(BYTE_VOCABULARY, tokenizer_dir), END_ID)
     return read_token_files(spark, files).drop("ids")
 
 
@@ -73,7 +73,8 @@ def languages(spark: SparkSession, folder: str, tokenizer_dir: str | None = None
     """Predict every document's language with a model that never saw the held-out quarter."""
     docs, held_out = read_table(spark, folder, "documents"), _in_fold(4, 2)
     model = language_id.train_language_model(docs.where(~held_out), vocabulary_file(PIECE_VOCABULARY, tokenizer_dir))
-    return language_id.identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    predicted = language_id.identify_languages(docs, model)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -55,7 +55,7 @@ def merge_symbols(text: str, costs: dict[str, float]) -> list[str]:
 
 
 def _decoded(library: SentencePieceProcessor, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    texts = [library.decode(ids[start:stop].tolist()) if stop > start else "" for start, stop in zip(offsets, offsets[1:])]
+    texts = [library.decode(own.tolist()) if len(own) else "" for own in np.split(ids, offsets[1:])[:-1]]
     return pa.array(texts, pa.string())
 
 
@@ -115,7 +115,8 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
     independent, so repeated rows and null ids come back as they are, and an empty table gives an empty result.
     """
     model = Path(model_file).read_bytes()
-    round_trip = text_function(docs.sparkSession, lambda: PieceCodec(model).round_trip, "ids array<int>, decoded string")
+    returns = "ids array<int>, decoded string"
+    round_trip = text_function(docs.sparkSession, lambda: PieceCodec(model).round_trip, returns)
     return ids_and_texts(docs).select("doc_id", round_trip(F.col("text")).alias("coded")).select("doc_id", "coded.*")
 
 

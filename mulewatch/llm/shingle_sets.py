@@ -1,8 +1,9 @@
 """Documents as sets of word shingles, reduced to what a similarity join needs of them.
 
-Shingles and whole sets are stood for by 64-bit hashes. Copies of a text are one set from the start, so no number of them
-weighs on any later step. A shingle that only one set holds is in no intersection, so it is counted and dropped, and so
-is every set with too few others left to reach the threshold. In a usual corpus that removes nine tenths of the data.
+Shingles and whole sets are stood for by 64-bit hashes. Copies of a text are one set from the start, so no number of
+them weighs on any later step. A shingle that only one set holds is in no intersection, so it is counted and dropped,
+and so is every set with too few others left to reach the threshold. In a usual corpus that removes nine tenths of the
+data.
 """
 
 from __future__ import annotations
@@ -65,7 +66,8 @@ def shingle_sets(texts: pa.Array, width: int) -> ShingleSets:
     counts = np.clip(lengths - gap, 1, lengths)
     starts = words.offsets[:-1] + gap * np.arange(len(texts))
     shingles, offsets = arrays.row_sets(arrays.mixed(runs[arrays.ranges(starts, counts)]), arrays.offsets_of(counts))
-    return ShingleSets(arrays.mixed(arrays.row_sums(shingles, offsets)).view(np.int64), shingles.view(np.int64), offsets)
+    set_ids = arrays.mixed(arrays.row_sums(shingles, offsets))
+    return ShingleSets(set_ids.view(np.int64), shingles.view(np.int64), offsets)
 
 
 def _repeated(values: np.ndarray, times: int) -> tuple[np.ndarray, np.ndarray]:
@@ -98,7 +100,8 @@ def describe_documents(docs: DataFrame, width: int) -> DataFrame:
                 }
             )
 
-    schema = "doc_id long, text_hash long, set_id long, n_shingles long, frequent array<struct<shingle: long, count: long>>"
+    frequent = "array<struct<shingle: long, count: long>>"
+    schema = f"doc_id long, text_hash long, set_id long, n_shingles long, frequent {frequent}"
     return derive(ids_and_texts(docs), text_hash="xxhash64(text)").mapInArrow(described, schema)
 
 
@@ -128,7 +131,9 @@ def _shared_entries(docs: DataFrame, width: int, shards: int, hot: PerWorker) ->
             homes, set_ids = homes[order], set_ids[order]
             starts = arrays.run_starts(homes, set_ids)
             packed = arrays.binary_array(shingles[order], np.append(starts, len(order)))
-            yield pa.record_batch({"shard": homes[starts].astype(np.int32), "set_id": set_ids[starts], "shingles": packed})
+            yield pa.record_batch(
+                {"shard": homes[starts].astype(np.int32), "set_id": set_ids[starts], "shingles": packed}
+            )
 
     def counted(shard: pa.Table) -> pa.Table:
         set_ids, once = np.unique(shard["set_id"].to_numpy(), return_index=True)
@@ -194,7 +199,8 @@ def set_profiles(docs: DataFrame, described: DataFrame, sets: DataFrame, width:
 
     def profiled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in arrays.row_slices(arrays.offsets_of(batch["n_shared"].to_numpy()), SLICE_BYTES // _ENTRY.itemsize):
+            offsets = arrays.offsets_of(batch["n_shared"].to_numpy())
+            for rows in arrays.row_slices(offsets, SLICE_BYTES // _ENTRY.itemsize):
                 yield _profiles(batch[rows])
 
     return hopeful.mapInArrow(profiled, ", ".join([_PROFILE, *(f"{name} long" for name in SKETCH_COLUMNS)]))

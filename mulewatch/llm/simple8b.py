@@ -6,8 +6,8 @@ The top four bits of a word select how many equally wide values its other sixty
 
 where all but the packed words hold one number each. No word spans two blocks of ``BLOCK`` values, so all blocks are
 packed side by side and any range is decoded without reading what precedes it. A value of ``ESCAPE`` or more is replaced
-by ``ESCAPE`` plus its number among the escaped values, which follow as two 32-bit halves each. The top byte of a word is
-therefore never above F0, which leaves higher bytes free to separate sequences in a file.
+by ``ESCAPE`` plus its number among the escaped values, which follow as two 32-bit halves each. The top byte of a word
+is therefore never above F0, which leaves higher bytes free to separate sequences in a file.
 """
 
 from __future__ import annotations

@@ -75,7 +75,8 @@ class TextEncoder:
         self._tokenizer.encode_special_tokens = specials_as_text
         self._memo = SegmentMemo(self._encode_words if self._by_word else self._encode, np.uint32)
         sizes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
-        sizes |= {number: len(token.content.encode()) for number, token in self._tokenizer.get_added_tokens_decoder().items()}
+        added = self._tokenizer.get_added_tokens_decoder()
+        sizes |= {number: len(token.content.encode()) for number, token in added.items()}
         self._token_bytes = np.bincount(list(sizes), list(sizes.values())).astype(int)
 
     def _encode(self, segments: list[bytes]) -> list[bytes]:
@@ -83,7 +84,7 @@ class TextEncoder:
         return [array("I", encoding.ids).tobytes() for encoding in encodings]
 
     def _encode_words(self, segments: list[bytes]) -> list[bytes]:
-        """A call costs more than a word, so words that begin with a space share calls and are parted by their lengths."""
+        """A call costs more than a word, so words that begin with a space share calls and are parted by length."""
         chainable = [segment[0] == 0x20 and 0x20 < segment[-1] < 0x7F for segment in segments]
         words = list(compress(segments, chainable))
         ids = np.frombuffer(b"".join(self._encode(list(map(b"".join, batched(words, _WORDS_PER_CALL))))), np.uint32)
@@ -138,7 +139,8 @@ def write_token_files(
             start += len(ids)
 
     order = ["doc_id", F.xxhash64("text")]
-    framed = ids_and_texts(docs).repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(frames, "frame binary")
+    ordered = ids_and_texts(docs).repartitionByRange(*order).sortWithinPartitions(*order)
+    framed = ordered.mapInArrow(frames, "frame binary")
     framed.select(F.col("frame").cast("string")).write.options(compression="none", **_LINE_OPTIONS).text(folder)
 
 

@@ -38,7 +38,8 @@ def _features(texts: pa.Array, vocabulary: pd.Index) -> SparseRows:
     words = plain_words(texts)
     columns = vocabulary.get_indexer(words.hashes.view(np.int64))
     found, width = np.flatnonzero(columns >= 0), max(len(vocabulary), 1)
-    cells, counts = np.unique((np.searchsorted(words.offsets, found, "right") - 1) * width + columns[found], return_counts=True)
+    holders = np.searchsorted(words.offsets, found, "right") - 1
+    cells, counts = np.unique(holders * width + columns[found], return_counts=True)
     rows, columns = np.divmod(cells, width)
     damping = np.sqrt(TYPICAL_WORDS / (TYPICAL_WORDS + np.diff(words.offsets)))
     return SparseRows(rows, columns, np.log1p(counts) * damping[rows], (len(texts), len(vocabulary)))
@@ -74,13 +75,15 @@ def _design(sample: DataFrame, words: np.ndarray) -> tuple[SparseRows, np.ndarra
         def cells(texts: pa.Array) -> pa.Array:
             features = _features(texts, vocabulary)
             offsets = np.searchsorted(features.rows, np.arange(len(texts) + 1))
-            return struct_array(columns=list_array(features.columns, offsets), values=list_array(features.values, offsets))
+            return struct_array(
+                columns=list_array(features.columns, offsets), values=list_array(features.values, offsets)
+            )
 
         return cells
 
     cells_of = text_function(sample.sparkSession, cells_kernel, "columns array<long>, values array<double>")
-    featured = sample.select("doc_id", "grade", cells_of(F.col("text")).alias("cells")).select("doc_id", "grade", "cells.*")
-    table = featured.toArrow().sort_by("doc_id")
+    featured = sample.select("doc_id", "grade", cells_of(F.col("text")).alias("cells"))
+    table = featured.select("doc_id", "grade", "cells.*").toArrow().sort_by("doc_id")
     (columns, offsets), (values, _) = (lists_of(table[name].combine_chunks()) for name in ("columns", "values"))
     return SparseRows(owners(offsets), columns, values, (len(table), len(words))), table["grade"].to_numpy()
 
@@ -103,8 +106,9 @@ def train_toxicity(
     """Fit on at most ``max_documents`` documents of a table of ``(doc_id, grade)``, with ``max_words`` features.
 
     Where annotators only said yes or no, ``split_flags_into`` deals the flagged documents into that many equal grades,
-    by how strongly a first yes-or-no model scores them. Labels with a null or without a document are ignored, a document
-    labelled twice takes its highest grade, and copies of a text count once. No labels give a model that flags nothing.
+    by how strongly a first yes-or-no model scores them. Labels with a null or without a document are ignored, a
+    document labelled twice takes its highest grade, and copies of a text count once. No labels give a model that flags
+    nothing.
     """
     labels = aggregate(grades.where("grade IS NOT NULL"), ["doc_id"], grade="max(int(grade))")
     with scratch_scope(docs.sparkSession):
@@ -140,7 +144,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, cutoff: float = 0.5) -
     the median one. A null or empty text scores like any without a telling word, and a very long one is read whole. Rows
     are independent, so repeated rows and null ids come back as they are, and an empty table gives an empty result.
     """
-    return docs.select("doc_id", _verdict(docs.sparkSession, model, cutoff).alias("verdict")).select("doc_id", "verdict.*")
+    judged = docs.select("doc_id", _verdict(docs.sparkSession, model, cutoff).alias("verdict"))
+    return judged.select("doc_id", "verdict.*")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, cutoff: float = 0.5) -> DataFrame:

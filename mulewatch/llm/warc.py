@@ -1,8 +1,8 @@
 """WARC 1.1 archives with one gzip member per record, and the catalog that seals them.
 
-A catalog has a row for every record: its ``archive``, its ``ordinal`` there, the ``offset`` and ``length`` of its stored
-bytes, their ``sha256``, and its ``record_type``, ``url`` and ``page_id``. Tasks stream the files through PyArrow, so a
-folder may be on any store that PyArrow and Spark both reach, and no file is ever held in memory.
+A catalog has a row for every record: its ``archive``, its ``ordinal`` there, the ``offset`` and ``length`` of its
+stored bytes, their ``sha256``, and its ``record_type``, ``url`` and ``page_id``. Tasks stream the files through
+PyArrow, so a folder may be on any store that PyArrow and Spark both reach, and no file is ever held in memory.
 """
 
 from __future__ import annotations
@@ -69,7 +69,8 @@ def new_archive(folder: str, name: str) -> Iterator[BinaryIO]:
 
 
 def _record(fields: dict[str, str], block: bytes) -> bytes:
-    fields = {**fields, "WARC-Block-Digest": f"sha256:{hashlib.sha256(block).hexdigest()}", "Content-Length": len(block)}
+    digest = f"sha256:{hashlib.sha256(block).hexdigest()}"
+    fields = {**fields, "WARC-Block-Digest": digest, "Content-Length": len(block)}
     header = "".join(f"{name}: {value}\r\n" for name, value in fields.items())
     return b"WARC/1.1\r\n" + header.encode() + b"\r\n" + block + b"\r\n\r\n"
 
@@ -101,8 +102,8 @@ def _catalog_batches(rows: Iterable[dict]) -> Iterator[pa.RecordBatch]:
 def write_archives(pages: DataFrame, folder: str, captured: datetime, archive_bytes: int = 1 << 30) -> DataFrame:
     """Write pages of ``(page_id, url, html)`` to a new folder and return its catalog.
 
-    Each partition fills archives of about ``archive_bytes``, which begin with a ``warcinfo`` record. Every row becomes a
-    ``resource`` record, repeated or not and however long: null HTML as an empty one, a null or empty URL as
+    Each partition fills archives of about ``archive_bytes``, which begin with a ``warcinfo`` record. Every row becomes
+    a ``resource`` record, repeated or not and however long: null HTML as an empty one, a null or empty URL as
     ``about:blank``, and a null id without that field. An empty table writes nothing and has an empty catalog.
     """
     if exists(pages.sparkSession, folder):
@@ -132,7 +133,9 @@ def write_archives(pages: DataFrame, folder: str, captured: datetime, archive_by
     )
     # A fixed order makes a second attempt of a task write the very same files.
     ordered = rows.sortWithinPartitions(*rows.columns)
-    return materialize(ordered.mapInArrow(lambda batches: _catalog_batches(written(batches)), from_arrow_schema(CATALOG)))
+    return materialize(
+        ordered.mapInArrow(lambda batches: _catalog_batches(written(batches)), from_arrow_schema(CATALOG))
+    )
 
 
 def _members(stream: BinaryIO, name: str) -> Iterator[dict]:

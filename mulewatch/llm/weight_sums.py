@@ -1,9 +1,9 @@
 """Summing, for every document, the weights that a table of any size gives to the 64-bit keys of its text.
 
 The table's most frequent keys, a bounded number, are broadcast and added up where the text is read, so they never meet
-in a shuffle. The long tail stays sharded by key and is joined. A Bloom filter of bounded size spares that join most keys
-that the table lacks. Both only divide the work: the sums are the same with any table and limit. A key of the tail that
-turns out frequent in the documents is split by adaptive execution.
+in a shuffle. The long tail stays sharded by key and is joined. A Bloom filter of bounded size spares that join most
+keys that the table lacks. Both only divide the work: the sums are the same with any table and limit. A key of the tail
+that turns out frequent in the documents is split by adaptive execution.
 """
 
 from __future__ import annotations
@@ -59,7 +59,7 @@ def sum_weights(
     keys_of: KeyMaker,
     parts_of: Callable[[np.ndarray], np.ndarray] = np.atleast_2d,
 ) -> DataFrame:
-    """``doc_id``, ``n_keys`` and the sum of each of some ``columns`` of a stored table with a ``key`` and its ``count``.
+    """``doc_id``, ``n_keys`` and the sums of some ``columns`` of a stored table with a ``key`` and its ``count``.
 
     ``parts_of`` may turn every key into a column of several, which are all looked up. There is one row per ``doc_id``,
     null included. Rows that share one are averaged, so repeating a row changes nothing.

@@ -1,8 +1,8 @@
 """Document fingerprints by winnowing (Schleimer, Wilkerson and Aiken, 2003).
 
-Every run of ``gram`` code points gets a rolling hash, and every ``window`` consecutive hashes select their smallest, the
-rightmost among equals. Two texts that share ``gram + window - 1`` code points therefore share a selected hash, whose
-positions locate the match, while nothing shorter than ``gram`` ever matches.
+Every run of ``gram`` code points gets a rolling hash, and every ``window`` consecutive hashes select their smallest,
+the rightmost among equals. Two texts that share ``gram + window - 1`` code points therefore share a selected hash,
+whose positions locate the match, while nothing shorter than ``gram`` ever matches.
 """
 
 from __future__ import annotations
@@ -105,7 +105,8 @@ def fingerprint_documents(
 
 def likeness(first: Column, second: Column) -> Column:
     """The Jaccard similarity of two fingerprints' hashes; 1 if both are empty."""
-    shared, either = (F.size(combine(first["hashes"], second["hashes"])) for combine in (F.array_intersect, F.array_union))
+    hashes = first["hashes"], second["hashes"]
+    shared, either = F.size(F.array_intersect(*hashes)), F.size(F.array_union(*hashes))
     return F.coalesce(F.try_divide(shared, either), F.lit(1.0))
 
 

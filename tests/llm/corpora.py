@@ -26,7 +26,9 @@ ODD_TEXTS = [
 ]
 
 # With a repeated row, ids at both ends of their range, and a row without an id.
-ODD_ROWS: list[Row] = [*enumerate(ODD_TEXTS), (5, ODD_TEXTS[5]), (-(2**63), "first"), (2**63 - 1, "last"), (None, "no id")]
+ODD_ROWS: list[Row] = [
+    *enumerate(ODD_TEXTS), (5, ODD_TEXTS[5]), (-(2**63), "first"), (2**63 - 1, "last"), (None, "no id")
+]
 
 # Names that the operators use for their own columns.
 CLASHING_COLUMNS = ["key", "count", "score", "grade", "found", "verdict", "ids", "set_id", "text_hash", "stays", "row"]

@@ -67,7 +67,9 @@ def test_one_flipped_bit_is_reached_along_one_path(archived, tmp_path):
 def test_lost_cut_and_extended_files_and_damage_in_all_replicas(archived, tmp_path):
     folder, catalog = archived
     records = sorted(catalog.collect())
-    lost, cut, extended, shared = ([row for row in records if row.archive == path.name] for path in sorted(folder.iterdir())[:4])
+    lost, cut, extended, shared = (
+        [row for row in records if row.archive == path.name] for path in sorted(folder.iterdir())[:4]
+    )
     first = shutil.copytree(folder, tmp_path / "a")
     flip(first / shared[3].archive, shared[3].offset)
     second = shutil.copytree(first, tmp_path / "b", ignore=shutil.ignore_patterns(lost[0].archive))

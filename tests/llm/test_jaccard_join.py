@@ -32,7 +32,9 @@ def shingles_of(text):
 
 def all_links(rows):
     """The smallest id of each distinct set, and the similarity of every two that link."""
-    names = {shingles_of(text): doc_id for doc_id, text in sorted(rows, key=lambda row: -(row[0] or 0)) if words_of(text)}
+    names = {
+        shingles_of(text): doc_id for doc_id, text in sorted(rows, key=lambda row: -(row[0] or 0)) if words_of(text)
+    }
     pairs = ((x, y, len(x & y)) for x, y in combinations(names, 2))
     linked = ((x, y, shared) for x, y, shared in pairs if 100 * shared >= 80 * (len(x) + len(y) - shared))
     return names, {tuple(sorted((names[x], names[y]))): shared / len(x | y) for x, y, shared in linked}
@@ -66,7 +68,9 @@ def test_every_boundary_finds_every_link(spark, light_prefix):
 
 def test_sets_are_light_while_their_subsets_cost_less_than_their_lists(spark):
     costs = [(2, 4), (3, 90_000), (5, 50_000), (20, 40), (30, 15_000), (500, 10**9)]
-    profiles = local_table(spark, ({"prefix": size, "scan_cost": cost} for size, cost in costs), "prefix int, scan_cost long")
+    profiles = local_table(
+        spark, ({"prefix": size, "scan_cost": cost} for size, cost in costs), "prefix int, scan_cost long"
+    )
     assert cheapest_boundary(profiles) == 5
     assert cheapest_boundary(profiles.where("scan_cost < 100")) == 0
 

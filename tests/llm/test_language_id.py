@@ -27,14 +27,18 @@ def cuttings(data):
     """Every way to write some bytes as pieces."""
     if not data:
         return [[]]
-    return [[n, *rest] for n, piece in enumerate(PIECES) if data.startswith(piece) for rest in cuttings(data[len(piece) :])]
+    return [
+        [n, *rest] for n, piece in enumerate(PIECES) if data.startswith(piece) for rest in cuttings(data[len(piece) :])
+    ]
 
 
 def test_a_text_scores_the_sum_over_all_its_segmentations():
     scorer = LanguageScorer(LanguageModel(["one", "two"], PIECES, LOG_PROBABILITIES))
     texts = {"Ababa, abÉ cab!": " ababa abé cab", "": "", "b": " b", "12 aab\n": " aab"}
     ways = ([LOG_PROBABILITIES[way].sum(axis=0) for way in cuttings(text.encode())] for text in texts.values())
-    assert scorer.log_likelihoods(pa.array(list(texts))) == pytest.approx(np.array(list(map(np.logaddexp.reduce, ways))))
+    assert scorer.log_likelihoods(pa.array(list(texts))) == pytest.approx(
+        np.array(list(map(np.logaddexp.reduce, ways)))
+    )
 
 
 def test_expected_counts_weigh_each_segmentation_by_its_posterior():
@@ -49,7 +53,9 @@ def test_expected_counts_weigh_each_segmentation_by_its_posterior():
 
 def test_made_up_languages_and_odd_rows(spark, odd_docs, piece_vocabulary):
     generator, languages = random.Random(1), {"aa": WORDS, "bb": vocabulary("sch ül ei gen zw ach", 300)}
-    rows = [(100 + n, " ".join(prose(generator, 30, languages[name])), name) for n, name in enumerate(["aa", "bb"] * 30)]
+    rows = [
+        (100 + n, " ".join(prose(generator, 30, languages[name])), name) for n, name in enumerate(["aa", "bb"] * 30)
+    ]
     docs = documents(spark, [*rows, *ODD_ROWS, (7_000, None, "cc"), rows[0]], "lang")
     model = train_language_model(docs.where("doc_id NOT BETWEEN 140 AND 159"), piece_vocabulary)
     assert model.languages == ["aa", "bb"]

@@ -83,7 +83,9 @@ def test_sharded_ppm_scores_of_odd_rows(spark, few_resident_keys):
     training, scored = [*made_up_rows(1, 30), *ODD_ROWS[:6]], [*made_up_rows(2, 20), *ODD_ROWS]
     model = ppm.train_ppm(documents(spark, training), order=6, escape_method="C")
     score = ppm_scorer([(text or "").encode() for _, text in training], 6, "C")
-    found = {row.doc_id: row.log10_probability for row in ppm.score_documents(documents(spark, scored), model).collect()}
+    found = {
+        row.doc_id: row.log10_probability for row in ppm.score_documents(documents(spark, scored), model).collect()
+    }
     assert found == pytest.approx({doc_id: score((text or "").encode()) for doc_id, text in scored}, rel=1e-9)
 
 
@@ -103,7 +105,9 @@ def test_compression_scores_of_a_corpus(spark, small_dir, few_resident_keys):
 
 def test_perplexities_and_thresholds_of_odd_rows(spark, few_resident_keys, thin_slices):
     training = made_up_rows(3, 150)
-    scored = [*((*row, "aa" if row[0] % 4 else "bb") for row in made_up_rows(4, 80)), *((*row, None) for row in ODD_ROWS)]
+    scored = [
+        *((*row, "aa" if row[0] % 4 else "bb") for row in made_up_rows(4, 80)), *((*row, None) for row in ODD_ROWS)
+    ]
     model = kneser_ney.train_kneser_ney(documents(spark, training))
     perplexity = kneser_ney_scorer([words_of(text, lower_case=False) for _, text in training], 3)
     rows = kneser_ney.classify_quality(documents(spark, scored, "lang"), model, quantile=0.7).collect()
@@ -111,12 +115,16 @@ def test_perplexities_and_thresholds_of_odd_rows(spark, few_resident_keys, thin_
     assert len(rows) == len(expected)
     assert {row.doc_id: row.perplexity for row in rows} == pytest.approx(expected, rel=1e-7)
     for row in rows:
-        assert row.threshold == pytest.approx(np.quantile([peer.perplexity for peer in rows if peer.lang == row.lang], 0.7))
+        assert row.threshold == pytest.approx(
+            np.quantile([peer.perplexity for peer in rows if peer.lang == row.lang], 0.7)
+        )
         assert row.keep == (row.perplexity <= row.threshold)
 
 
 def test_junk_has_the_highest_perplexity(spark, medium_dir):
-    labelled = queries.perplexity_quality(spark, medium_dir).join(queries.read_table(spark, medium_dir, "labels"), "doc_id")
+    labelled = queries.perplexity_quality(spark, medium_dir).join(
+        queries.read_table(spark, medium_dir, "labels"), "doc_id"
+    )
     kept = dict(labelled.selectExpr("quality", "double(keep) AS keep").groupBy("quality").avg("keep").collect())
     assert kept[1] > 0.98 and kept[0] < 0.5
 

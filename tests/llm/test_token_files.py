@@ -48,7 +48,9 @@ def test_every_word_takes_as_many_values_as_fit():
     assert {word >> 60 for word in expected} == set(range(16))
 
 
-@pytest.mark.parametrize("name, specials_as_text", [("byte_bpe_50k", False), ("byte_bpe_50k", True), ("word_bpe_49k", False)])
+@pytest.mark.parametrize(
+    "name, specials_as_text", [("byte_bpe_50k", False), ("byte_bpe_50k", True), ("word_bpe_49k", False)]
+)
 def test_encoding_by_word_equals_encoding_whole_texts(name, specials_as_text):
     definition = Path(vocabulary_file(f"{name}.json")).read_text("utf-8")
     encoder, library = TextEncoder(definition, specials_as_text), Tokenizer.from_str(definition)
@@ -111,4 +113,6 @@ def test_an_empty_table_is_an_empty_stream(spark, no_docs, byte_vocabulary, tmp_
 
 def test_token_stream_of_a_corpus(spark, small_dir, byte_vocabulary):
     rows = queries.read_table(spark, small_dir, "documents").select("doc_id", "text").collect()
-    assert sorted(queries.token_stream(spark, small_dir).collect()) == [row[:4] for row in expected_stream(rows, byte_vocabulary)]
+    assert sorted(queries.token_stream(spark, small_dir).collect()) == [
+        row[:4] for row in expected_stream(rows, byte_vocabulary)
+    ]

@@ -23,7 +23,11 @@ def test_the_gradient_is_that_of_the_loss():
     generator = np.random.default_rng(0)
     data = sparse(generator.poisson(0.5, (50, 4)).astype(float)), generator.integers(0, 4, 50), 0.3, 0.2
     point = generator.normal(size=7)
-    slopes = [(penalised_loss(point + step, *data)[0] - penalised_loss(point - step, *data)[0]) / 2e-6 for step in 1e-6 * np.eye(7)]
+    slopes = [
+        (
+            penalised_loss(point + step, *data)[0] - penalised_loss(point - step, *data)[0]
+        ) / 2e-6 for step in 1e-6 * np.eye(7)
+    ]
     assert penalised_loss(point, *data)[1] == pytest.approx(slopes, rel=1e-5)
 
 
@@ -38,7 +42,9 @@ def test_shared_weights_and_ordered_thresholds_are_recovered():
 def test_held_out_grades_are_predicted(spark, odd_docs):
     generator = random.Random(2)
     grades = {100 + number: generator.choice([0, 0, 0, 1, 3]) for number in range(600)}
-    rows = [(n, " ".join(prose(generator, generator.randint(20, 150)) + 2 * INSULTS[grade])) for n, grade in grades.items()]
+    rows = [
+        (n, " ".join(prose(generator, generator.randint(20, 150)) + 2 * INSULTS[grade])) for n, grade in grades.items()
+    ]
     labels = [*list(grades.items())[:400], (100, grades[100]), (101, None), (None, 3), (99_999, 3), (0, 0)]
     docs = documents(spark, [*rows, *ODD_ROWS])
     model = train_toxicity(docs, spark.createDataFrame(labels, "doc_id long, grade int"))
@@ -54,7 +60,9 @@ def test_flags_of_a_corpus_generalise(spark, medium_dir):
     docs, labels = (queries.read_table(spark, medium_dir, name) for name in ("documents", "labels"))
     flags = labels.selectExpr("doc_id", "toxic AS grade")
     model = train_toxicity(docs, flags.where("doc_id % 4 > 0"), split_flags_into=2)
-    held_out = score_toxicity(docs, model).select("doc_id", "toxic").join(flags.where("doc_id % 4 = 0"), "doc_id").collect()
+    held_out = score_toxicity(docs, model).select("doc_id", "toxic").join(
+        flags.where("doc_id % 4 = 0"), "doc_id"
+    ).collect()
     assert model.regression.grades.tolist() == [0, 1, 2]
     assert not any(row.toxic for row in held_out if not row.grade)
     assert np.mean([row.toxic for row in held_out if row.grade]) > 0.4

@@ -39,7 +39,11 @@ def test_a_shared_passage_of_the_guaranteed_length_is_located(spark):
         return "".join(generator.choices("abcdéfgh", k=count))
 
     passages = [letters(GRAM + WINDOW - 1) for _ in range(100)]
-    rows = [(n, letters(n) + passage + letters(50), letters(70) + passage + letters(n)) for n, passage in enumerate(passages)]
+    rows = [
+        (
+            n, letters(n) + passage + letters(50), letters(70) + passage + letters(n)
+        ) for n, passage in enumerate(passages)
+    ]
     prints = fingerprint_documents(documents(spark, rows, "other"), ["text", "other"])
     both = prints["text"], prints["other"]
     for doc_id, matches, alike in prints.select("doc_id", matching_positions(*both), likeness(*both)).collect():
