@@ -59,5 +59,5 @@ def _through_stages(docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each one's result is written as Parquet in the shared folder and read again."""
+    """Apply all stages to ``documents``. Each result is written as Parquet in the shared folder and read again."""
     return _through_stages(read_table(spark, sf_dir, "documents"), sf_dir)

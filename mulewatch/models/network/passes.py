@@ -3,8 +3,8 @@
 Forwards, each account's ``STATE`` goes to the blocks that read it. Overflow blocks pool their share of a busy
 account's edges and send that ``PARTIAL`` to its home, which adds the self-loop and finishes the softmax exactly.
 Backwards, each block sends the ``GRADIENT`` of the states that it read to their homes, and the home of a busy account
-passes a ``RELAY`` on to the overflow blocks. No neighbour is ever sampled or dropped. Where very many blocks write about
-one account, their letters are merged in levels on the way to its home.
+passes a ``RELAY`` on to the overflow blocks. No neighbour is ever sampled or dropped. Where very many blocks write
+about one account, their letters are merged in levels on the way to its home.
 """
 
 from __future__ import annotations

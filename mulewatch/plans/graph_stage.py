@@ -49,7 +49,9 @@ def select_top_features(graph: TransferGraph, output_dir: str, count: int = TOP_
     ranking = (row.asDict() | {"importance": row.mean_gain / total, "kept": row.rank <= count} for row in gains)
     kept = graph.node_features.select("acct", *(row.feature for row in gains[:count]))
     write_table(kept, f"{output_dir}/selected_node_features")
-    return write_table(local_table(graph.spark, ranking, RANKING_SCHEMA).coalesce(1), f"{output_dir}/node_feature_ranks")
+    return write_table(
+        local_table(graph.spark, ranking, RANKING_SCHEMA).coalesce(1), f"{output_dir}/node_feature_ranks"
+    )
 
 
 def saved_network(encoded: Graph, weights: DataFrame, state: str, settings: Settings = Settings()) -> Network:

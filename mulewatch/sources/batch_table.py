@@ -86,7 +86,7 @@ class BatchTable:
         return self._last_batch() + 1
 
     def versions(self, before: int | None = None, like: DataFrame | None = None) -> DataFrame:
-        """The stored rows with their ``_batch``, superseded ones included; or only the buckets of rows ``like`` these."""
+        """The stored rows, superseded ones included, with their ``_batch``. ``like`` keeps to some rows' buckets."""
         manifest = self._manifest(before)
         return self._scan(manifest.pieces, manifest.pieces if like is None else self._touched(like, manifest))
 

@@ -298,7 +298,9 @@ def test_an_epoch_is_one_adamw_run_whatever_the_number_of_tasks(encoded, weights
 
     for tasks in (1, 4):
         optimizer = descent.AdamW(start, weight_decay=0.1)
-        train_epoch([update.repartitionById(tasks, "batch") for update in updates], 4, optimizer, 0.01, dropout, settings)
+        train_epoch(
+            [update.repartitionById(tasks, "batch") for update in updates], 4, optimizer, 0.01, dropout, settings
+        )
         for name, tensor in at.tensors.items():
             assert optimizer.network.tensors[name] == pytest.approx(tensor, abs=1e-5)
 
