@@ -62,12 +62,18 @@ class Similarity:
 
 
 def cheapest_boundary(profiles: DataFrame) -> int:
-    """The largest prefix that should be light: up to it, enumerating subsets saves the most over scanning lists."""
-    small = profiles.where(f"prefix <= {MAX_LIGHT_PREFIX}")
-    by_size = aggregate(small, ["prefix"], sets="count(*)", scans="sum(double(scan_cost))").coalesce(1)
+    """The largest prefix that should be light: up to it, enumerating subsets saves the most over scanning lists.
+
+    A subset costs its own row and the sets that it meets, judged by how many begin with the same one. So near copies,
+    whose subsets are as crowded as their lists, stay heavy.
+    """
+    small = derive(profiles.where(f"prefix <= {MAX_LIGHT_PREFIX}"), subset=f"xxhash64(slice(shared, 1, {SUBSET_SIZE}))")
+    alike = aggregate(small, ["subset", "prefix"], sets="double(count(*))", scans="sum(double(scan_cost))")
+    priced = derive(alike, per_subset=f"sets * ({SUBSET_COST} + sum(sets) OVER (PARTITION BY subset))")
+    by_size = aggregate(priced, ["prefix"], per_subset="sum(per_subset)", scans="sum(scans)").coalesce(1)
     costs, extra = {0: 0}, 0
-    for prefix, sets, scans in sorted(by_size.collect()):
-        extra += SUBSET_COST * sets * math.comb(prefix, SUBSET_SIZE) - scans
+    for prefix, per_subset, scans in sorted(by_size.collect()):
+        extra += per_subset * math.comb(prefix, SUBSET_SIZE) - scans
         costs[prefix] = extra
     return min(costs, key=costs.get)
 

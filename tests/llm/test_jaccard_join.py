@@ -68,12 +68,15 @@ def test_every_boundary_finds_every_link(spark, light_prefix):
 
 def test_sets_are_light_while_their_subsets_cost_less_than_their_lists(spark):
     costs = [(2, 4), (3, 90_000), (5, 50_000), (20, 40), (30, 15_000), (500, 10**9)]
-    profiles = local_table(
-        spark, ({"prefix": size, "scan_cost": cost} for size, cost in costs), "prefix int, scan_cost long"
-    )
+    rows = ({"prefix": size, "scan_cost": cost, "shared": [size, 0]} for size, cost in costs)
+    profiles = local_table(spark, rows, "prefix int, scan_cost long, shared array<long>")
     assert cheapest_boundary(profiles) == 5
     assert cheapest_boundary(profiles.where("scan_cost < 100")) == 0
 
+    frequent = spark.range(2_000).selectExpr("id", "20 AS prefix", "20 * 2000 AS scan_cost")
+    assert cheapest_boundary(frequent.selectExpr("*", "array(id, 0) AS shared")) == 20
+    assert cheapest_boundary(frequent.selectExpr("*", "array(1, 0) AS shared")) == 0
+
 
 def test_components_of_a_random_graph(spark, thin_slices):
     generator = random.Random(3)
