@@ -14,7 +14,10 @@ from mulewatch.functions.frames import aggregate
 from mulewatch.llm.arrays import bytes_of, row_slices
 
 SLICE_BYTES = 2 << 20
-PENDING_COUNTS = 2_000_000
+
+# A key for every symbol takes many times the room of the text.
+KEYED_SLICE_BYTES = SLICE_BYTES // 2
+PENDING_COUNTS = 1_000_000
 
 Kernel = Callable[[pa.Array], pa.Array]
 KeyMaker = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -51,6 +54,8 @@ def text_slices(
     for batch in batches:
         for rows in row_slices(bytes_of(batch[column])[1], limit):
             yield batch[rows]
+            # Arrow's allocator would keep what a slice has freed, where NumPy cannot reuse it.
+            pa.default_memory_pool().release_unused()
 
 
 def text_function(
@@ -76,7 +81,7 @@ def count_keys(docs: DataFrame, keys_of: KeyMaker) -> DataFrame:
 
     def partial_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = []
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, limit=KEYED_SLICE_BYTES):
             keys, _ = keys_of(batch["text"])
             pending.append(pa.RecordBatch.from_struct_array(pa.array(keys).value_counts()))
             if sum(map(len, pending)) > PENDING_COUNTS:

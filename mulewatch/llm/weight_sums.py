@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from mulewatch.functions.frames import aggregate
 from mulewatch.llm.arrays import mixed, row_sums
-from mulewatch.llm.batches import KeyMaker, PerWorker, ids_and_texts, text_slices
+from mulewatch.llm.batches import KEYED_SLICE_BYTES, KeyMaker, PerWorker, ids_and_texts, text_slices
 from mulewatch.llm.bounded import most_frequent, narrow_tasks
 
 RESIDENT_KEYS_SETTING = "spark.mulewatch.residentKeys"
@@ -75,7 +75,7 @@ def sum_weights(
     names = ["doc_id", "key", "n_keys", *(f"local_{name}" for name in columns)]
 
     def sums_and_requests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, limit=KEYED_SLICE_BYTES):
             index, weights, in_tail = shared.get()
             keys, offsets = keys_of(batch["text"])
             encoded = pa.array(keys).dictionary_encode()
