@@ -12,6 +12,11 @@ def draw(purpose: str, seed: int, *keys: str) -> str:
     return f"xxhash64('{purpose}', bigint({seed}), {', '.join(keys)})"
 
 
+def uniform(purpose: str, seed: int, *keys: str) -> str:
+    """A uniform number above 0 and up to 1."""
+    return f"((shiftrightunsigned({draw(purpose, seed, *keys)}, 11) + 1) / {2**53}D)"
+
+
 def shuffled_position(position: str, size: int, seed: str) -> str:
     """Where a position in ``0 .. size - 1`` lands in a random permutation of that range.
 

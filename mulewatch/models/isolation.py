@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from mulewatch.functions.draws import draw
+from mulewatch.functions.draws import draw, uniform
 from mulewatch.functions.frames import derive
 from mulewatch.functions.matrices import to_matrix
 from mulewatch.functions.numeric import double
@@ -24,8 +24,6 @@ TREES = 100
 SAMPLE_SIZE = 256
 EULER_GAMMA = 0.5772157
 
-_LOTS = 2**62
-
 
 def expected_path_length(size: int) -> float:
     """The mean number of further splits needed to set one of ``size`` accounts apart."""
@@ -57,17 +55,26 @@ def _grow(sample: np.ndarray, features: Sequence[str], generator: np.random.Gene
     return nodes
 
 
+def _candidates(accounts: DataFrame, chance: float, trees: int, seed: int) -> DataFrame:
+    """Pair each account with each ``tree`` by an independent ``chance``, and give the pair a random ``lot``.
+
+    An account's first tree is drawn directly, from the geometric law, so the many without any are dropped unexpanded.
+    """
+    misses = f"floor(ln({uniform('first tree', seed, 'acct')}) / {double(math.log1p(-chance))})" if chance < 1 else "0"
+    drawn = derive(accounts, first_tree=misses).where(f"first_tree < {trees}")
+    paired = derive(drawn, tree=f"explode(sequence(int(first_tree), {trees - 1}))")
+    chosen = paired.where(f"tree = first_tree OR {uniform('later tree', seed, 'acct', 'tree')} <= {double(chance)}")
+    return derive(chosen, lot=draw("isolation", seed, "acct", "tree")).drop("first_tree")
+
+
 def fit_isolation_forest(
     accounts: DataFrame, features: Sequence[str], account_count: int, trees: int = TREES, seed: int = SEED
 ) -> DataFrame:
     """Grow each tree in a task from its own uniform sample of the accounts, and return the tree table."""
     # A tree takes the accounts with its lowest lots. Letting three times as many through keeps the shuffle small,
     # and the chance that this is too few is below 1e-100.
-    highest_lot = min(_LOTS, 3 * SAMPLE_SIZE * _LOTS // max(account_count, 1))
-    tickets = accounts.select(
-        F.expr(f"{draw('isolation', seed, 'acct')} AS ticket"), feature_vector(features).alias("x")
-    ).selectExpr("*", f"explode(sequence(0, {trees - 1})) AS tree")
-    candidates = derive(tickets, lot=f"pmod(xxhash64(ticket, tree), {_LOTS})").where(f"lot < {highest_lot}")
+    points = accounts.select("acct", feature_vector(features).alias("x"))
+    candidates = _candidates(points, 3 * SAMPLE_SIZE / max(account_count, 1), trees, seed).drop("acct")
     layout = to_arrow_schema(StructType.fromDDL(BOOSTED_TREES.ddl))
 
     def grow(group: pa.Table) -> pa.Table:

@@ -11,7 +11,7 @@ import pytest
 
 from mulewatch.functions.frames import local_table
 from mulewatch.models.boosting import fit_boosted_trees
-from mulewatch.models.isolation import with_isolation_score
+from mulewatch.models.isolation import SAMPLE_SIZE, fit_isolation_forest, with_isolation_score
 from mulewatch.models.shap import shap_attributions
 from mulewatch.models.trees import Ensemble, feature_importance, with_margins, with_probability
 from mulewatch.plans.tabular import ANOMALY_INPUTS, ANOMALY_SCORE
@@ -192,6 +192,15 @@ def test_isolation_scores_agree_with_an_independent_forest(spark, medium_dir):
     assert found.rank().corr(expected.rank()) > 0.9 and (found - expected).abs().mean() < 0.03
 
 
+def test_every_isolation_tree_draws_its_own_uniform_sample(spark):
+    """A quarter of the accounts is marked, so the marked ones in a tree's sample follow the binomial law."""
+    accounts = spark.range(200_000).selectExpr("id AS acct", "int(id % 4 = 0) AS marked")
+    forest = Ensemble.from_table(fit_isolation_forest(accounts, ["marked"], 200_000)).folds[0]
+    assert [tree.cover[0] for tree in forest] == [SAMPLE_SIZE] * 100
+    marked = [tree.cover[2] for tree in forest]
+    assert np.mean(marked) == pytest.approx(64, abs=2.5) and np.std(marked) == pytest.approx(math.sqrt(48), abs=1.7)
+
+
 def test_isolation_scores_of_equal_accounts_and_of_one(examples):
     assert with_isolation_score(examples, ["flat"], trees=3).first()[ANOMALY_SCORE] == pytest.approx(0)
     assert with_isolation_score(examples.where("acct = '7'"), ["x"]).first()[ANOMALY_SCORE] == 0
