@@ -20,6 +20,14 @@ _DAY_TOTALS = {
     **per_direction({"{d}_rows": "count_if({on_side})", "{d}_total": total("amount_twd", "{on_side}")}),
     "received_amounts": "count(amount_twd) FILTER (WHERE direction = 'received')",
 }
+_WEEKLY_MEASURES = per_direction(
+    {
+        "weekly_{d}_sum_mean": "avg({d}_week)",
+        "weekly_{d}_sum_std": "stddev_samp({d}_week)",
+        "weekly_{d}_sum_max": "max({d}_week)",
+        "weekly_{d}_burst_ratio": damped_ratio("max({d}_week)", "avg({d}_week)"),
+    }
+)
 
 
 def in_final_days(day: str, last_day: str) -> str:
@@ -51,15 +59,9 @@ def with_age(flows: DataFrame, end_day: int) -> DataFrame:
 
 def weekly_volatility(legs: DataFrame, week: str = week_number("txn_date")) -> DataFrame:
     """The mean, spread and top of each side's weekly totals, over the weeks in which that side was active."""
-    totals = per_direction({"{d}_total": "sum(coalesce(amount_twd, 0)) FILTER (WHERE {on_side} AND week IS NOT NULL)"})
-    measures = {
-        "weekly_{d}_sum_mean": "avg({d}_total)",
-        "weekly_{d}_sum_std": "stddev_samp({d}_total)",
-        "weekly_{d}_sum_max": "max({d}_total)",
-        "weekly_{d}_burst_ratio": damped_ratio("max({d}_total)", "avg({d}_total)"),
-    }
+    totals = per_direction({"{d}_week": "sum(coalesce(amount_twd, 0)) FILTER (WHERE {on_side} AND week IS NOT NULL)"})
     weeks = aggregate(derive(legs, week=week), ["acct", "week"], **totals)
-    return aggregate(weeks, ["acct"], **per_direction(measures))
+    return aggregate(weeks, ["acct"], **_WEEKLY_MEASURES)
 
 
 def _days(legs: DataFrame) -> DataFrame:
@@ -79,8 +81,15 @@ def _days(legs: DataFrame) -> DataFrame:
     return derive(days, first_day=f"min(txn_date) {own}", last_day=f"max(txn_date) {own}")
 
 
+def _with_week_totals(days: DataFrame) -> DataFrame:
+    """Put each side's weekly total on the account's first day of that week, if the side was active in it."""
+    week = f"OVER (PARTITION BY acct, {week_number('txn_date')})"
+    counted = f"txn_date = min(txn_date) {week} AND sum({{d}}_rows) {week} > 0"
+    return derive(days, **per_direction({"{d}_week": f"IF({counted}, sum({{d}}_total) {week}, NULL)"}))
+
+
 def daily_profile(legs: DataFrame, end_day: int) -> DataFrame:
-    """Each account's busiest day and hour, its final days, and the second half of its life."""
+    """Each account's busiest day and hour, its final days, the second half of its life, and ``weekly_volatility``."""
     final, late = in_final_days("txn_date", "last_day"), "txn_date >= (bigint(first_day) + last_day) / 2"
     rows, amount = "sent_rows + received_rows", "sent_total + received_total"
     day_peak = f"max({rows}) FILTER (WHERE txn_date IS NOT NULL)"
@@ -90,8 +99,9 @@ def daily_profile(legs: DataFrame, end_day: int) -> DataFrame:
         "lifecycle_{d}_sum_ratio_last_half": damped_ratio(total("{d}_total", late), total("{d}_total")),
     }
     return aggregate(
-        _days(legs),
+        _with_week_totals(_days(legs)),
         ["acct"],
+        **_WEEKLY_MEASURES,
         **per_direction(sides),
         max_tx_per_day=day_peak,
         max_tx_per_hour="max(hour_peak) FILTER (WHERE txn_date IS NOT NULL)",

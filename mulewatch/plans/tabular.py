@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -13,6 +14,7 @@ from mulewatch.operators.accounts import account_universe, alerted_accounts, ass
 from mulewatch.operators.counterparties import EXPOSURE_COLUMNS
 from mulewatch.operators.numbering import AccountNumbers
 from mulewatch.operators.pagerank import pagerank
+from mulewatch.operators.skew import lookup
 from mulewatch.operators.transfers import PAIR, account_legs, pair_totals
 from mulewatch.settings import SEED
 from mulewatch.sources.scratch import materialize, materialized
@@ -80,6 +82,9 @@ ACCOUNT_FEATURES = (
 # The features that follow from the data alone, without any random draw.
 MEASURED_FEATURES = tuple(name for name in ACCOUNT_FEATURES if name != ANOMALY_SCORE)
 
+# The features that every single transfer of every account has a bearing on.
+GRAPH_WIDE_FEATURES = frozenset({ANOMALY_SCORE, *(name for name in ACCOUNT_FEATURES if "pagerank" in name)})
+
 # What the isolation forest sees.
 ANOMALY_INPUTS = (
     "sent_sum",
@@ -99,6 +104,14 @@ COUNTERPARTY_MEANS = {
 }
 
 
+class BankTotals(NamedTuple):
+    """What an account's features need of other accounts' transfers, but for ``GRAPH_WIDE_FEATURES``."""
+
+    end_day: int
+    amount_counts: DataFrame
+    out_degrees: DataFrame
+
+
 def _joined(blocks: Sequence[DataFrame], wanted: set[str]) -> DataFrame:
     """Store the wanted columns of some blocks, the first of which has every account."""
     useful = [block for block in blocks[1:] if wanted.intersection(block.columns)]
@@ -106,26 +119,27 @@ def _joined(blocks: Sequence[DataFrame], wanted: set[str]) -> DataFrame:
     return materialize(assemble(blocks[0], useful, columns))
 
 
-def _amount_features(transfers: DataFrame, alerted: DataFrame | None, end_day: int, wanted: set[str]) -> DataFrame:
-    legs = account_legs(transfers)
-    limit = flows.large_amount_limit(transfers) if any("is_large_amt" in name for name in wanted) else None
+def _amount_features(
+    legs: DataFrame, amount_counts: DataFrame, alerted: DataFrame | None, end_day: int, wanted: set[str]
+) -> DataFrame:
+    limit = flows.limit_from_counts(amount_counts) if any("is_large_amt" in name for name in wanted) else None
     blocks = [activity.with_age(flows.flow_profile(legs, limit), end_day)]
     if any(name.endswith("_median") for name in wanted):
         blocks.append(flows.amount_medians(legs))
     if wanted.intersection(EXPOSURE_COLUMNS):
-        blocks.append(counterparties.alert_exposure(transfers, alerted))
+        received = legs.where("direction = 'received'").withColumnsRenamed({"peer": "from_acct", "acct": "to_acct"})
+        blocks.append(counterparties.alert_exposure(received, alerted))
     return _joined(blocks, wanted)
 
 
-def _time_features(transfers: DataFrame, end_day: int, wanted: set[str]) -> DataFrame:
-    legs = account_legs(transfers)
-    blocks = [activity.weekly_volatility(legs), activity.daily_profile(legs, end_day)]
+def _time_features(legs: DataFrame, end_day: int, wanted: set[str]) -> DataFrame:
+    blocks = [activity.daily_profile(legs, end_day)]
     if "avg_fund_holding_time_minutes" in wanted:
         blocks.append(activity.holding_time(legs))
     return _joined(blocks, wanted)
 
 
-def _network_features(transfers: DataFrame, wanted: set[str]) -> DataFrame:
+def _network_features(transfers: DataFrame, out_degrees: DataFrame | None, wanted: set[str]) -> DataFrame:
     pairs = materialize(pair_totals(transfers))
     partners = materialize(counterparties.partner_profile(pairs))
     if any("pagerank" in name for name in wanted):
@@ -133,20 +147,29 @@ def _network_features(transfers: DataFrame, wanted: set[str]) -> DataFrame:
     blocks = [partners, counterparties.final_partners(pairs)]
     means = {name: mean for name, mean in COUNTERPARTY_MEANS.items() if name in wanted}
     if means:
-        blocks.append(counterparties.counterparty_means(pairs, partners, **means))
+        peers = partners if out_degrees is None else out_degrees
+        blocks.append(counterparties.counterparty_means(pairs, peers, **means))
     return _joined(blocks, wanted)
 
 
 @materialized
 def account_features(
-    transfers: DataFrame, alerts: DataFrame | None = None, columns: Sequence[str] | None = None, seed: int = SEED
+    transfers: DataFrame,
+    alerts: DataFrame | None = None,
+    columns: Sequence[str] | None = None,
+    seed: int = SEED,
+    accounts: DataFrame | None = None,
+    bank: BankTotals | None = None,
 ) -> DataFrame:
     """One row per account of ``prepare_transfers``, with 0 for every undefined value.
 
     Without alerts the two exposure columns are left out. Naming ``columns`` skips the work that only others need,
-    above all PageRank and the isolation forest.
+    above all PageRank and the isolation forest. A block of ``accounts`` limits the result to these, with the same
+    values, and spares the sorting of all others' transfers. Given the totals of the whole ``bank``, the transfers need
+    only be those of the accounts, and ``GRAPH_WIDE_FEATURES`` are left out.
     """
-    available = [name for name in ACCOUNT_FEATURES if alerts is not None or name not in EXPOSURE_COLUMNS]
+    left_out = {*(EXPOSURE_COLUMNS if alerts is None else ()), *(GRAPH_WIDE_FEATURES if bank else ())}
+    available = [name for name in ACCOUNT_FEATURES if name not in left_out]
     columns = available if columns is None else list(columns)
     unknown = [name for name in columns if name not in available]
     if unknown:
@@ -157,12 +180,20 @@ def account_features(
     narrow = transfers.select("txn_id", *PAIR, "amount_twd", "txn_date", "hour", "total_seconds")
     numbered = materialize(numbers.encode(narrow, *PAIR))
     alerted = None if alerts is None else numbers.encode_known(alerted_accounts(alerts))
-    end_day = activity.last_active_day(numbered)
+    end_day = bank.end_day if bank else activity.last_active_day(numbered)
+    amount_counts = bank.amount_counts if bank else flows.amount_counts(numbered)
+    out_degrees = numbers.encode_known(bank.out_degrees) if bank else None
+
+    legs = account_legs(numbered)
+    if accounts is not None:
+        legs = materialize(lookup(legs, numbers.encode_known(accounts.select("acct")), "acct", "txn_id", "left_semi"))
+    # The isolation forest learns from all accounts, whichever of them it is to score.
+    amount_legs = account_legs(numbered) if ANOMALY_SCORE in wanted else legs
     network, amounts, times = concurrently(
         transfers.sparkSession,
-        lambda: _network_features(numbered, wanted),
-        lambda: _amount_features(numbered, alerted, end_day, wanted),
-        lambda: _time_features(numbered, end_day, wanted),
+        lambda: _network_features(numbered, out_degrees, wanted),
+        lambda: _amount_features(amount_legs, amount_counts, alerted, end_day, wanted),
+        lambda: _time_features(legs, end_day, wanted),
     )
     features = amounts.join(network, "acct")
     if ANOMALY_SCORE in wanted:

@@ -53,10 +53,10 @@ def _stacked(tables: Tables, columns: Sequence[str], output_dir: str) -> DataFra
     return stack_features(tabular, read_feature_table(tables.spark, f"{output_dir}/{graph_stage.GRAPH_FEATURE_TABLE}"))
 
 
-def _first_saved_model(tables: Tables) -> tuple[trees.Ensemble, DataFrame]:
-    """The first saved fold model, and the features that it splits on for all accounts."""
+def _first_saved_model(tables: Tables, accounts: DataFrame | None = None) -> tuple[trees.Ensemble, DataFrame]:
+    """The first saved fold model, and the features that it splits on for some accounts, by default all."""
     model = trees.Ensemble.from_table(tables.read(BOOSTED_TREES).where(f"fold = {FIRST_FOLD}"))
-    return model, account_features(_transfers(tables), tables.alerts, model.features)
+    return model, account_features(_transfers(tables), tables.alerts, model.features, accounts=accounts)
 
 
 def _fit_first_fold(tables: Tables, features: DataFrame, settings: Settings) -> tuple[trees.Ensemble, DataFrame]:
@@ -160,8 +160,9 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def shap_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listed account's margin under the first saved fold model, explained feature by feature."""
     tables = Tables(spark, data_dir)
-    model, features = _first_saved_model(tables)
-    return shap.shap_attributions(features_of(listed_accounts(tables.scoring_list), features), model, FIRST_FOLD)
+    listed = listed_accounts(tables.scoring_list)
+    model, features = _first_saved_model(tables, listed)
+    return shap.shap_attributions(features_of(listed, features), model, FIRST_FOLD)
 
 
 def shap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
