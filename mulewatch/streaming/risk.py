@@ -12,12 +12,12 @@ from mulewatch.operators.accounts import features_of, listed_accounts, named_acc
 from mulewatch.operators.counterparties import EXPOSURE_COLUMNS
 from mulewatch.operators.metrics import apply_threshold
 from mulewatch.operators.skew import lookup
-from mulewatch.operators.transfers import PAIR, TRANSFER_SCHEMA, pair_totals, prepare_transfers
+from mulewatch.operators.transfers import PAIR, pair_totals, prepare_transfers
 from mulewatch.plans.scoring import MANUAL_THRESHOLD
-from mulewatch.plans.tabular import account_features
 from mulewatch.sources.batch_table import BatchTable
 from mulewatch.sources.scratch import materialize
 from mulewatch.sources.tables import Inputs
+from mulewatch.streaming.feature_state import FeatureState
 from mulewatch.streaming.job import StreamJob
 
 PAYMENTS_SCHEMA = "from_acct string, to_acct string, amount_sum double, amount_count bigint"
@@ -62,18 +62,17 @@ def alert_exposure(transactions: DataFrame, alerts: DataFrame, rates: Mapping[st
 def rescored_accounts(inputs: Inputs, trees: DataFrame, folder: str, threshold: float = MANUAL_THRESHOLD) -> StreamJob:
     """The saved models' score of each listed account, where only ``inputs.transactions`` is a stream.
 
-    Exact medians, the outlier limit and the last day let any transfer change any account's features. So each batch
-    computes the features that the trees use from all transfers so far, and upserts the scores that moved.
+    The outlier limit, the last day and the payees' degrees let any transfer change any account's features. So each
+    batch updates these totals, scores all listed accounts from their own transfers, and upserts the scores that moved.
     """
-    ensemble = Ensemble.from_table(trees)
-    history = BatchTable(trees.sparkSession, f"{folder}/transfers", TRANSFER_SCHEMA)
+    ensemble, listed = Ensemble.from_table(trees), listed_accounts(inputs.scoring_list)
+    state = FeatureState(listed, ensemble.features, folder)
     table = BatchTable(trees.sparkSession, f"{folder}/scores", SCORES_SCHEMA, ("acct",))
 
     def handle(transfers: DataFrame, batch: int) -> None:
-        history.write(transfers, batch)
-        features = account_features(history.read(before=batch + 1), inputs.alerts, ensemble.features)
-        listed = features_of(listed_accounts(inputs.scoring_list), features)
-        scores = apply_threshold(with_probability(listed, ensemble), threshold).select(*table.columns)
+        state.add(transfers, batch)
+        features = features_of(listed, state.features(inputs.alerts, batch))
+        scores = apply_threshold(with_probability(features, ensemble), threshold).select(*table.columns)
         table.write(scores.join(table.read(before=batch), table.columns, "anti"), batch)
 
     return StreamJob.per_batch(prepare_transfers(inputs.transactions, inputs.rates), folder, handle, table)
