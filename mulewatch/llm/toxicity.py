@@ -1,6 +1,7 @@
-"""Grading the toxicity of texts by ordinal regression on the words that they hold.
+"""Grading the toxicity of texts by ordinal regression on the terms that they hold.
 
-Grade 0 is harmless and higher grades are worse. Spark screens all words of a bounded labelled sample for those that go
+The terms of a text are its words and their stems, which let the inflected forms of an insult share their evidence.
+Grade 0 is harmless and higher grades are worse. Spark screens all terms of a bounded labelled sample for those that go
 with toxicity, the model is fitted on their sparse counts, and every document is then scored where it is read.
 """
 
@@ -20,57 +21,65 @@ from mulewatch.llm.arrays import list_array, lists_of, owners, row_sets, struct_
 from mulewatch.llm.batches import Kernel, text_function, whole_text
 from mulewatch.llm.bounded import labelled_sample, narrow_store
 from mulewatch.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
-from mulewatch.llm.words import plain_words
+from mulewatch.llm.words import Words, plain_words, span_hashes
 from mulewatch.sources.scratch import scratch_scope
 
 # The likelihood-ratio statistic that chance exceeds once in a thousand times.
 MIN_EVIDENCE = 10.83
 TYPICAL_WORDS = 100
+STEM_BYTES = 5
 
 
 class ToxicityModel(NamedTuple):
-    words: np.ndarray
+    terms: np.ndarray
     regression: OrdinalModel
 
 
+def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all terms, with the offsets of the texts. A stem is just a word's beginning, in any language."""
+    long = np.flatnonzero(words.ends - words.starts >= STEM_BYTES)
+    stems = ~span_hashes(words.data, words.starts[long], words.starts[long] + STEM_BYTES)
+    return np.insert(words.hashes, long, stems).view(np.int64), words.offsets + np.searchsorted(long, words.offsets)
+
+
 def _features(texts: pa.Array, vocabulary: pd.Index) -> SparseRows:
-    """Log counts of the vocabulary's words, damped in long texts, where any word may turn up by chance."""
+    """Log counts of the vocabulary's terms, damped in long texts, where any word may turn up by chance."""
     words = plain_words(texts)
-    columns = vocabulary.get_indexer(words.hashes.view(np.int64))
+    terms, offsets = _terms(words)
+    columns = vocabulary.get_indexer(terms)
     found, width = np.flatnonzero(columns >= 0), max(len(vocabulary), 1)
-    holders = np.searchsorted(words.offsets, found, "right") - 1
+    holders = np.searchsorted(offsets, found, "right") - 1
     cells, counts = np.unique(holders * width + columns[found], return_counts=True)
     rows, columns = np.divmod(cells, width)
     damping = np.sqrt(TYPICAL_WORDS / (TYPICAL_WORDS + np.diff(words.offsets)))
     return SparseRows(rows, columns, np.log1p(counts) * damping[rows], (len(texts), len(vocabulary)))
 
 
-def _distinct_words(texts: pa.Array) -> pa.Array:
-    words = plain_words(texts)
-    return list_array(*row_sets(words.hashes.view(np.int64), words.offsets))
+def _distinct_terms(texts: pa.Array) -> pa.Array:
+    return list_array(*row_sets(*_terms(plain_words(texts))))
 
 
-def _telling_words(sample: DataFrame, limit: int) -> np.ndarray:
-    """The words whose documents are toxic most clearly more often than the rest, by the G-test."""
+def _telling_terms(sample: DataFrame, limit: int) -> np.ndarray:
+    """The terms whose documents are toxic most clearly more often than the rest, by the G-test."""
     size, toxic = sample.selectExpr("count(*)", "count_if(grade > 0)").first()
     if toxic in (0, size):
         return np.zeros(0, np.int64)
-    words_of = text_function(sample.sparkSession, lambda: _distinct_words, "array<long>")
-    mentions = sample.select("grade", F.explode_outer(words_of(F.col("text"))).alias("word"))
-    counts = aggregate(mentions, ["word"], holders="count(word)", toxic="count(word) FILTER (WHERE grade > 0)")
+    terms_of = text_function(sample.sparkSession, lambda: _distinct_terms, "array<long>")
+    mentions = sample.select("grade", F.explode_outer(terms_of(F.col("text"))).alias("term"))
+    counts = aggregate(mentions, ["term"], holders="count(term)", toxic="count(term) FILTER (WHERE grade > 0)")
     rate = double(toxic / size)
     cells = (("toxic", rate), ("(holders - toxic)", f"(1 - {rate})"))
     terms = (f"{seen} * ln(greatest({seen}, 1) / greatest(holders, 1) / {expected})" for seen, expected in cells)
     tested = derive(counts.where(f"toxic > holders * {rate}"), evidence=f"2 * ({' + '.join(terms)})")
-    best = tested.where(f"evidence >= {MIN_EVIDENCE}").orderBy(F.desc("evidence"), "word").limit(limit)
-    return best.toArrow()["word"].to_numpy()
+    best = tested.where(f"evidence >= {MIN_EVIDENCE}").orderBy(F.desc("evidence"), "term").limit(limit)
+    return best.toArrow()["term"].to_numpy()
 
 
-def _design(sample: DataFrame, words: np.ndarray) -> tuple[SparseRows, np.ndarray]:
+def _design(sample: DataFrame, terms: np.ndarray) -> tuple[SparseRows, np.ndarray]:
     """Fetch the sample's features and grades, in a fixed order."""
 
     def cells_kernel() -> Kernel:
-        vocabulary = pd.Index(words)
+        vocabulary = pd.Index(terms)
 
         def cells(texts: pa.Array) -> pa.Array:
             features = _features(texts, vocabulary)
@@ -85,7 +94,7 @@ def _design(sample: DataFrame, words: np.ndarray) -> tuple[SparseRows, np.ndarra
     featured = sample.select("doc_id", "grade", cells_of(F.col("text")).alias("cells"))
     table = featured.select("doc_id", "grade", "cells.*").toArrow().sort_by("doc_id")
     (columns, offsets), (values, _) = (lists_of(table[name].combine_chunks()) for name in ("columns", "values"))
-    return SparseRows(owners(offsets), columns, values, (len(table), len(words))), table["grade"].to_numpy()
+    return SparseRows(owners(offsets), columns, values, (len(table), len(terms))), table["grade"].to_numpy()
 
 
 def _graded_by_intensity(features: SparseRows, flags: np.ndarray, toxic_grades: int) -> np.ndarray:
@@ -100,10 +109,10 @@ def train_toxicity(
     docs: DataFrame,
     grades: DataFrame,
     max_documents: int = 20_000,
-    max_words: int = 2_048,
+    max_terms: int = 2_048,
     split_flags_into: int | None = None,
 ) -> ToxicityModel:
-    """Fit on at most ``max_documents`` documents of a table of ``(doc_id, grade)``, with ``max_words`` features.
+    """Fit on at most ``max_documents`` documents of a table of ``(doc_id, grade)``, with ``max_terms`` features.
 
     Where annotators only said yes or no, ``split_flags_into`` deals the flagged documents into that many equal grades,
     by how strongly a first yes-or-no model scores them. Labels with a null or without a document are ignored, a
@@ -114,16 +123,16 @@ def train_toxicity(
     with scratch_scope(docs.sparkSession):
         drawn = labelled_sample(docs, labels, max_documents)
         sample = narrow_store(docs)(aggregate(drawn, ["text"], doc_id="min(doc_id)", grade="max(grade)"))
-        words = _telling_words(sample, max_words)
-        features, targets = _design(sample, words)
+        terms = _telling_terms(sample, max_terms)
+        features, targets = _design(sample, terms)
     if split_flags_into:
         targets = _graded_by_intensity(features, targets > 0, split_flags_into)
-    return ToxicityModel(words, fit_ordinal(features, targets))
+    return ToxicityModel(terms, fit_ordinal(features, targets))
 
 
 def _verdict(spark: SparkSession, model: ToxicityModel, cutoff: float) -> Column:
     def scoring_kernel() -> Kernel:
-        vocabulary, grades = pd.Index(model.words), model.regression.grades
+        vocabulary, grades = pd.Index(model.terms), model.regression.grades
 
         def score(texts: pa.Array) -> pa.Array:
             chances = model.regression.probabilities(_features(texts, vocabulary))

@@ -23,11 +23,9 @@ def test_the_gradient_is_that_of_the_loss():
     generator = np.random.default_rng(0)
     data = sparse(generator.poisson(0.5, (50, 4)).astype(float)), generator.integers(0, 4, 50), 0.3, 0.2
     point = generator.normal(size=7)
-    slopes = [
-        (
-            penalised_loss(point + step, *data)[0] - penalised_loss(point - step, *data)[0]
-        ) / 2e-6 for step in 1e-6 * np.eye(7)
-    ]
+    steps = 1e-6 * np.eye(7)
+    above, below = (np.array([penalised_loss(point + step, *data)[0] for step in side]) for side in (steps, -steps))
+    slopes = (above - below) / 2e-6
     assert penalised_loss(point, *data)[1] == pytest.approx(slopes, rel=1e-5)
 
 
@@ -56,13 +54,23 @@ def test_held_out_grades_are_predicted(spark, odd_docs):
     assert in_order(verdicts) == in_order((doc_id, False, 0) for doc_id, _ in ODD_ROWS)
 
 
+def test_unseen_forms_of_an_insult_are_caught_by_its_stem(spark):
+    """The insult is made up for the test, and no two labelled documents give it the same ending."""
+    generator = random.Random(3)
+    rows = [(n, " ".join(prose(generator, 40) + [f"grumbo{n}"] * (n % 4 == 0))) for n in range(200)]
+    labels = spark.range(200).selectExpr("id AS doc_id", "int(id % 4 = 0) AS grade")
+    model = train_toxicity(documents(spark, rows), labels)
+    texts = ["Grumboish ba ko", "", "ba grum ko", "ko ba grumbos", "ko"]
+    verdicts = score_toxicity(documents(spark, enumerate(texts)), model).orderBy("doc_id").collect()
+    assert [row.toxic for row in verdicts] == [True, False, False, True, False]
+
+
 def test_flags_of_a_corpus_generalise(spark, medium_dir):
     docs, labels = (queries.read_table(spark, medium_dir, name) for name in ("documents", "labels"))
     flags = labels.selectExpr("doc_id", "toxic AS grade")
     model = train_toxicity(docs, flags.where("doc_id % 4 > 0"), split_flags_into=2)
-    held_out = score_toxicity(docs, model).select("doc_id", "toxic").join(
-        flags.where("doc_id % 4 = 0"), "doc_id"
-    ).collect()
+    verdicts = score_toxicity(docs, model).select("doc_id", "toxic")
+    held_out = verdicts.join(flags.where("doc_id % 4 = 0"), "doc_id").collect()
     assert model.regression.grades.tolist() == [0, 1, 2]
     assert not any(row.toxic for row in held_out if not row.grade)
     assert np.mean([row.toxic for row in held_out if row.grade]) > 0.4
