@@ -1,9 +1,10 @@
 """Joins, lags, ranks and quantiles that stay parallel and exact when one key holds much of a table.
 
 Each starts from a thin random sample, about one row per slice of ``spark.mulewatch.sliceRows``. A key that appears in
-it several times is hot, and its sampled rows cut it into slices that go to different tasks. The sample never exceeds
-``MAX_CUTS`` rows, which bounds everything broadcast here; on larger tables the slices grow instead, and they only
-pass through operators that spill. The sample decides how the work is divided, never what the result is.
+it several times is hot, and its sampled rows cut it into slices that go to different tasks. Joins need only the number
+of slices, and keep it for the ``MAX_HOT_KEYS`` heaviest keys. Ordered slices need the cuts, of which ``MAX_CUTS`` are
+kept; on larger tables those slices grow instead, and they only pass through operators that spill. The two limits bound
+everything broadcast here. The sample decides how the work is divided, never what the result is.
 
 Inputs are read more than once, so they should be cheap to recompute or materialised. Only join keys may be null.
 """
@@ -22,6 +23,7 @@ from mulewatch.functions.numeric import double
 
 SLICE_ROWS_SETTING = "spark.mulewatch.sliceRows"
 DEFAULT_SLICE_ROWS = 20_000
+MAX_HOT_KEYS = 100_000
 MAX_CUTS = 20_000
 MIN_CUTS = 4
 
@@ -31,9 +33,20 @@ def slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
 
 
+def _thin_sample(df: DataFrame) -> DataFrame:
+    return df.sample(1 / slice_rows(df.sparkSession), seed=1)
+
+
+def _heaviest_keys(df: DataFrame, key: str) -> DataFrame | None:
+    """The ``_hot`` values of a key, each with the number of ``_parts`` that it needs; None if there are none."""
+    counted = aggregate(_thin_sample(df).selectExpr(f"{key} AS _hot"), ["_hot"], _parts="int(count(*))")
+    table = counted.where(f"_parts >= {MIN_CUTS}").orderBy(F.desc("_parts"), "_hot").limit(MAX_HOT_KEYS).toArrow()
+    return df.sparkSession.createDataFrame(table, counted.schema) if table.num_rows else None
+
+
 def _sample_cuts(df: DataFrame, keys: Sequence[str], cut: str) -> tuple[DataFrame | None, int]:
     """The hot keys, each with its sorted sample of ``cut`` values in ``_cuts``, and the longest sample's length."""
-    sample = df.sample(1 / slice_rows(df.sparkSession), seed=1).selectExpr(*keys, f"{cut} AS _cut")
+    sample = _thin_sample(df).selectExpr(*keys, f"{cut} AS _cut")
     bounded = sample.orderBy(F.rand(2**40)).limit(MAX_CUTS)
     hot = aggregate(bounded, keys, _cuts="sort_array(collect_list(_cut))").where(f"size(_cuts) >= {MIN_CUTS}")
     table = hot.toArrow()
@@ -50,10 +63,8 @@ class Salting:
 
     def __init__(self, facts: DataFrame, key: str, per_key: float = math.inf) -> None:
         may_be_hot = per_key >= MIN_CUTS * slice_rows(facts.sparkSession)
-        cuts = _sample_cuts(facts, [key], "0")[0] if may_be_hot else None
-        self._key = key
-        self._parts = None if cuts is None else cuts.selectExpr(f"{key} AS _hot", "size(_cuts) AS _parts")
-        self.join_keys = [key] if cuts is None else [key, "_salt"]
+        self._key, self._parts = key, _heaviest_keys(facts, key) if may_be_hot else None
+        self.join_keys = [key] if self._parts is None else [key, "_salt"]
 
     def spread(self, facts: DataFrame, by: str) -> DataFrame:
         """Give each row of the large side one salt, chosen by columns (``a`` or ``a, b``) that vary within a key."""

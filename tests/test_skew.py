@@ -72,6 +72,17 @@ def test_salting_breaks_up_the_hot_key(table):
     assert max(sizes.values()) < 30
 
 
+def test_salts_stay_thin_when_the_table_outgrows_the_limits(table, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_CUTS", 5)
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 1)
+    facts = table.selectExpr("id", "IF(id % 9 = 1, 'warm', key) AS key")
+    salting = skew.Salting(facts, "key")
+    sizes = salting.spread(facts, "id").groupBy(*salting.join_keys).count().groupBy("key").max("count")
+    largest = dict(sizes.collect())
+    assert largest["hot"] < 30 and largest["warm"] == 100
+    assert skew.lookup(facts, facts.select("key").distinct(), "key", "id").count() == len(ROWS)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_lookup_equals_a_plain_join(spark, table, how):
     facts = table.union(frame(spark, "id bigint, key string, value bigint", [(-n - 1, None, 0) for n in range(80)]))
