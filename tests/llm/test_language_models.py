@@ -115,16 +115,14 @@ def test_perplexities_and_thresholds_of_odd_rows(spark, few_resident_keys, thin_
     assert len(rows) == len(expected)
     assert {row.doc_id: row.perplexity for row in rows} == pytest.approx(expected, rel=1e-7)
     for row in rows:
-        assert row.threshold == pytest.approx(
-            np.quantile([peer.perplexity for peer in rows if peer.lang == row.lang], 0.7)
-        )
+        peers = [peer.perplexity for peer in rows if peer.lang == row.lang]
+        assert row.threshold == pytest.approx(np.quantile(peers, 0.7))
         assert row.keep == (row.perplexity <= row.threshold)
 
 
 def test_junk_has_the_highest_perplexity(spark, medium_dir):
-    labelled = queries.perplexity_quality(spark, medium_dir).join(
-        queries.read_table(spark, medium_dir, "labels"), "doc_id"
-    )
+    labels = queries.read_table(spark, medium_dir, "labels")
+    labelled = queries.perplexity_quality(spark, medium_dir).join(labels, "doc_id")
     kept = dict(labelled.selectExpr("quality", "double(keep) AS keep").groupBy("quality").avg("keep").collect())
     assert kept[1] > 0.98 and kept[0] < 0.5
 
