@@ -77,6 +77,14 @@ def test_stacking_stage(spark, medium_dir, tmp_path):
     assert set(table(tmp_path / "feature_importance").feature) == {*ACCOUNT_FEATURES, *graph_stage.GRAPH_FEATURES}
 
 
+def test_stacking_stage_on_the_tabular_features_alone(spark, medium_dir, tmp_path, caplog):
+    results = classifier.tabular_only_run(spark, medium_dir, str(tmp_path), Settings(boosting=FEW_TREES)).toPandas()
+    assert_consistent(results, medium_dir, tmp_path / "tabular_only")
+    trained = results.dropna(subset="fold")
+    assert pairwise_auc(trained.oof_prob, trained.alerted) > 0.75 and "graph_features is missing" in caplog.text
+    assert set(table(tmp_path / "tabular_only/feature_importance").feature) == set(ACCOUNT_FEATURES)
+
+
 def test_stacking_goes_on_without_graph_features_or_data(spark, empty_dir, caplog):
     assert classifier.tabular_only_run(spark, empty_dir).count() == 0
     assert "graph_features is missing" in caplog.text
