@@ -3,6 +3,9 @@
 A byte is predicted from the longest known context of up to ``order`` bytes. If it never followed that context, an
 escape is coded and the next shorter one is tried, without the symbols just ruled out. Below the empty context, all
 remaining bytes and the end of the text are equally likely.
+
+A pretrained model tells how like a corpus a text is. An adaptive one knows only the text so far, and so tells how much
+the text repeats itself.
 """
 
 from __future__ import annotations
@@ -18,12 +21,15 @@ from pyspark.sql import DataFrame
 
 from mulewatch.functions.frames import derive
 from mulewatch.functions.numeric import double
-from mulewatch.llm.arrays import bytes_of
+from mulewatch.llm.adaptive_trie import ALPHABET, code_bits
+from mulewatch.llm.arrays import bytes_of, struct_array
+from mulewatch.llm.batches import SLICE_BYTES, text_function, whole_text
 from mulewatch.llm.bounded import narrow_store, narrow_tasks
 from mulewatch.llm.ngrams import FIRST_SYMBOL, NgramCode, additive_weights, log_probabilities, ngram_trie
 from mulewatch.sources.scratch import materialized
 
-ALPHABET = 257
+# Adaptive tries take some two hundred bytes for each byte of text.
+ADAPTIVE_SLICE_BYTES = SLICE_BYTES // 32
 
 # Escape estimation: what each distinct symbol of a context gives up of its count, and what it adds to the escape's.
 ESCAPE_METHODS = {"C": (0.0, 1.0), "D": (0.5, 0.5)}
@@ -88,3 +94,24 @@ def score_documents(docs: DataFrame, model: PpmModel) -> DataFrame:
         "log10_probability",
         f"-log10_probability * {double(math.log2(10))} AS code_bits",
     )
+
+
+def score_adaptively(docs: DataFrame, order: int = 4, escape_method: str = "D", lower_case: bool = False) -> DataFrame:
+    """The columns of ``score_documents`` for every row, under a model that learns from that row's text alone.
+
+    A null or empty text costs only its end. A very long one is scored whole, in memory that grows with its length. Rows
+    are independent and nothing is shuffled, so equal texts tie, repeated rows and null ids come back as they are, and
+    an empty table gives an empty result.
+    """
+    if order < 0:
+        raise ValueError("the order must not be negative")
+    given_up, added = ESCAPE_METHODS[escape_method]
+
+    def coded(texts: pa.Array) -> pa.Array:
+        data, offsets = bytes_of(pc.ascii_lower(texts) if lower_case else texts)
+        bits = code_bits(data, offsets, order, given_up, added)
+        return struct_array(n_bytes=np.diff(offsets), log10_probability=-bits / math.log2(10), code_bits=bits)
+
+    returns = "n_bytes long, log10_probability double, code_bits double"
+    code_of = text_function(docs.sparkSession, lambda: coded, returns, ADAPTIVE_SLICE_BYTES)
+    return docs.select("doc_id", code_of(whole_text()).alias("code")).select("doc_id", "code.*")

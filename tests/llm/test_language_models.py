@@ -6,12 +6,16 @@ import math
 import random
 import zlib
 from collections import Counter, defaultdict
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from mulewatch.llm import kneser_ney, ppm, queries
+from mulewatch.llm import adaptive_trie, kneser_ney, ppm, queries
+from mulewatch.llm.arrays import bytes_of
 from mulewatch.llm.word_baseline import baseline_scores
 from tests.llm.corpora import ODD_ROWS, documents, prose, words_of
 
@@ -36,21 +40,29 @@ def successor_counts(texts, context_length):
     return counts
 
 
-def ppm_scorer(training, order, method):
-    counts = successor_counts(training, order)
+def ppm_probability(counts, method, context, symbol):
+    escapes, excluded = 1.0, set()
+    for seen in filter(None, (counts.get(context[cut:]) for cut in range(len(context) + 1))):
+        shares = {other: count - (method == "D") / 2 for other, count in seen.items() if other not in excluded}
+        escape = len(seen) / (2 if method == "D" else 1)
+        if symbol in shares:
+            return escapes * shares[symbol] / (sum(shares.values()) + escape)
+        escapes *= escape / (sum(shares.values()) + escape)
+        excluded |= seen.keys()
+    return escapes / (257 - len(excluded))
 
-    @cache
-    def probability(context, symbol):
-        escapes, excluded = 1.0, set()
-        for seen in filter(None, (counts.get(context[cut:]) for cut in range(len(context) + 1))):
-            shares = {other: count - (method == "D") / 2 for other, count in seen.items() if other not in excluded}
-            escape = len(seen) / (2 if method == "D" else 1)
-            if symbol in shares:
-                return escapes * shares[symbol] / (sum(shares.values()) + escape)
-            escapes *= escape / (sum(shares.values()) + escape)
-            excluded |= seen.keys()
-        return escapes / (257 - len(excluded))
 
+def bits_byte_by_byte(data, order, method):
+    counts, bits = defaultdict(Counter), 0.0
+    for context, symbol in events(data, order):
+        bits -= math.log2(ppm_probability(counts, method, context, symbol))
+        for cut in range(len(context) + 1):
+            counts[context[cut:]][symbol] += 1
+    return bits
+
+
+def ppm_scorer(training, order, method):
+    probability = cache(partial(ppm_probability, successor_counts(training, order), method))
     assert sum(probability(tuple(b"ko ba"[-order:]), symbol) for symbol in [*range(256), ("end",)]) == pytest.approx(1)
     return lambda data: sum(math.log10(probability(*event)) for event in events(data, order))
 
@@ -89,6 +101,29 @@ def test_sharded_ppm_scores_of_odd_rows(spark, few_resident_keys):
     assert found == pytest.approx({doc_id: score((text or "").encode()) for doc_id, text in scored}, rel=1e-9)
 
 
+@settings(deadline=None)
+@given(st.lists(st.text("abcé\0", max_size=60), min_size=1, max_size=4), st.integers(0, 8), st.sampled_from("CD"))
+def test_adaptive_tries_of_a_batch_equal_coding_byte_by_byte(texts, order, method):
+    found = adaptive_trie.code_bits(*bytes_of(pa.array(texts)), order, *ppm.ESCAPE_METHODS[method])
+    assert found.tolist() == pytest.approx([bits_byte_by_byte(text.encode(), order, method) for text in texts])
+
+
+def test_adaptive_coding_of_noise_that_fills_its_contexts():
+    noise = random.Random(0).randbytes(40_000)
+    found = adaptive_trie.code_bits(*bytes_of(pa.array([noise])), 1, *ppm.ESCAPE_METHODS["C"])
+    assert found[0] == pytest.approx(bits_byte_by_byte(noise, 1, "C")) and found[0] > 8 * len(noise)
+
+
+def test_adaptive_scores_of_odd_rows(odd_docs, no_docs):
+    rows, texts = ppm.score_adaptively(odd_docs, lower_case=True).collect(), dict(ODD_ROWS)
+    assert Counter(row.doc_id for row in rows) == Counter(doc_id for doc_id, _ in ODD_ROWS)
+    for row in rows:
+        data = (texts[row.doc_id] or "").encode().lower()
+        bits = bits_byte_by_byte(data, 4, "D")
+        assert row[1:] == pytest.approx((len(data), -bits * math.log10(2), bits))
+    assert ppm.score_adaptively(no_docs).collect() == []
+
+
 def test_compression_scores_of_a_corpus(spark, small_dir, few_resident_keys):
     texts = dict(queries.read_table(spark, small_dir, "documents").select("doc_id", "text").collect())
     training = {doc_id: text for doc_id, text in texts.items() if zlib.crc32(str(doc_id).encode()) % 5 != 1}
