@@ -3,8 +3,9 @@
 Each starts from a thin random sample, about one row per slice of ``spark.mulewatch.sliceRows``. A key that appears in
 it several times is hot, and its sampled rows cut it into slices that go to different tasks. Joins need only the number
 of slices, and keep it for the ``MAX_HOT_KEYS`` heaviest keys. Ordered slices need the cuts, of which ``MAX_CUTS`` are
-kept; on larger tables those slices grow instead, and they only pass through operators that spill. The two limits bound
-everything broadcast here. The sample decides how the work is divided, never what the result is.
+broadcast. If there are more, those only cut sections, and the cuts within each come from a joined table, so slices stay
+thin at any size. The two limits bound everything broadcast here. The sample decides how the work is divided, never what
+the result is. Operators over the same rows can share one stored ``thin_sample``, which spares each a pass.
 
 Inputs are read more than once, so they should be cheap to recompute or materialised. Only join keys may be null.
 """
@@ -13,13 +14,16 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mulewatch.functions.frames import aggregate, derive
 from mulewatch.functions.numeric import double
+from mulewatch.sources.scratch import materialize
 
 SLICE_ROWS_SETTING = "spark.mulewatch.sliceRows"
 DEFAULT_SLICE_ROWS = 20_000
@@ -33,26 +37,17 @@ def slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
 
 
-def _thin_sample(df: DataFrame) -> DataFrame:
-    return df.sample(1 / slice_rows(df.sparkSession), seed=1)
+def thin_sample(df: DataFrame) -> DataFrame:
+    """About one row per slice."""
+    # PySpark ignores a named seed after an unnamed fraction.
+    return df.sample(fraction=1 / max(slice_rows(df.sparkSession), 2), seed=1)
 
 
-def _heaviest_keys(df: DataFrame, key: str) -> DataFrame | None:
+def _heaviest_keys(sample: DataFrame, key: str) -> DataFrame | None:
     """The ``_hot`` values of a key, each with the number of ``_parts`` that it needs; None if there are none."""
-    counted = aggregate(_thin_sample(df).selectExpr(f"{key} AS _hot"), ["_hot"], _parts="int(count(*))")
+    counted = aggregate(sample.selectExpr(f"{key} AS _hot"), ["_hot"], _parts="int(count(*))")
     table = counted.where(f"_parts >= {MIN_CUTS}").orderBy(F.desc("_parts"), "_hot").limit(MAX_HOT_KEYS).toArrow()
-    return df.sparkSession.createDataFrame(table, counted.schema) if table.num_rows else None
-
-
-def _sample_cuts(df: DataFrame, keys: Sequence[str], cut: str) -> tuple[DataFrame | None, int]:
-    """The hot keys, each with its sorted sample of ``cut`` values in ``_cuts``, and the longest sample's length."""
-    sample = _thin_sample(df).selectExpr(*keys, f"{cut} AS _cut")
-    bounded = sample.orderBy(F.rand(2**40)).limit(MAX_CUTS)
-    hot = aggregate(bounded, keys, _cuts="sort_array(collect_list(_cut))").where(f"size(_cuts) >= {MIN_CUTS}")
-    table = hot.toArrow()
-    if not table.num_rows:
-        return None, 0
-    return df.sparkSession.createDataFrame(table, hot.schema), pc.max(pc.list_value_length(table["_cuts"])).as_py()
+    return sample.sparkSession.createDataFrame(table, counted.schema) if table.num_rows else None
 
 
 class Salting:
@@ -61,9 +56,9 @@ class Salting:
     A caller that knows a bound on the rows ``per_key`` can save the sampling pass where no key could be hot.
     """
 
-    def __init__(self, facts: DataFrame, key: str, per_key: float = math.inf) -> None:
+    def __init__(self, facts: DataFrame, key: str, per_key: float = math.inf, sample: DataFrame | None = None) -> None:
         may_be_hot = per_key >= MIN_CUTS * slice_rows(facts.sparkSession)
-        self._key, self._parts = key, _heaviest_keys(facts, key) if may_be_hot else None
+        self._key, self._parts = key, _heaviest_keys(sample or thin_sample(facts), key) if may_be_hot else None
         self.join_keys = [key] if self._parts is None else [key, "_salt"]
 
     def spread(self, facts: DataFrame, by: str) -> DataFrame:
@@ -82,25 +77,81 @@ class Salting:
 
 
 def lookup(
-    facts: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner", per_key: float = math.inf
+    facts: DataFrame,
+    table: DataFrame,
+    key: str,
+    spread_by: str,
+    how: str = "inner",
+    per_key: float = math.inf,
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """Join facts, in which one key may be very frequent, to a table with few rows per key."""
-    salting = Salting(facts, key, per_key)
+    salting = Salting(facts, key, per_key, sample)
     return salting.spread(facts, spread_by).join(salting.replicate(table), salting.join_keys, how).drop("_salt")
 
 
-def _sliced(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
-    """Add ``_cuts`` (null for ordinary keys) and ``_slice``, the number of cuts before the row; None if none is hot."""
-    position = f"struct({', '.join(order)})"
-    cuts, longest = _sample_cuts(df, keys, position)
-    if cuts is None:
-        return None
-    df = df.join(F.broadcast(cuts), list(keys), "left") if keys else df.withColumn("_cuts", cuts.scalar())
+class _Slices(NamedTuple):
+    """Rows with ``_is_hot``, a ``_slice`` that rises with their order, and the ``_last_cut`` before that slice."""
+
+    rows: DataFrame
+    fit_a_broadcast: bool
+
+
+def _drawn_cuts(sample: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Up to ``MAX_CUTS`` of the sample's ``_cut`` values, as the sorted ``_cuts`` of each key."""
+    return aggregate(sample.orderBy(F.rand(2**40)).limit(MAX_CUTS), keys, _cuts="sort_array(collect_list(_cut))")
+
+
+def _located(df: DataFrame, position: str, longest: int) -> DataFrame:
+    """Replace each row's ``_cuts`` by the columns of ``_Slices``. Its slice is the number of cuts before it."""
     df = derive(df, _slice="0")
     # A binary search, one projection per bit, so that it stays in generated code.
     for bit in reversed(range(longest.bit_length())):
         df = derive(df, _slice=f"_slice + IF(get(_cuts, _slice + {2**bit - 1}) < {position}, {2**bit}, 0)")
-    return df
+    return derive(df, _is_hot="_cuts IS NOT NULL", _last_cut="get(_cuts, _slice - 1)").drop("_cuts")
+
+
+def _cut_by_broadcast(df: DataFrame, keys: Sequence[str], position: str, fetched: pa.Table) -> DataFrame:
+    cuts = df.sparkSession.createDataFrame(fetched)
+    df = df.join(F.broadcast(cuts), list(keys), "left") if keys else df.withColumn("_cuts", cuts.scalar())
+    return _located(df, position, pc.max(pc.list_value_length(fetched["_cuts"])).as_py())
+
+
+def _cut_in_sections(df: DataFrame, keys: Sequence[str], position: str, cuts: DataFrame) -> DataFrame:
+    """Cut rows into sections by a broadcast share of the cuts, and each section by its own cuts in a salted join."""
+    borders = _drawn_cuts(cuts, keys).toArrow()
+    section = f"struct({', '.join([*keys, '_slice'])})"
+    placed = derive(_cut_by_broadcast(cuts, keys, "_cut", borders), _section=section)
+    sections = materialize(aggregate(placed, ["_section"], _cuts="sort_array(collect_list(_cut))"))
+    longest = sections.selectExpr("max(size(_cuts))").first()[0]
+    rows = _cut_by_broadcast(df, keys, position, borders)
+    rows = derive(rows, _section=section, _has_borders="_is_hot", _border="_last_cut")
+    return derive(
+        _located(lookup(rows, sections, "_section", position, "left"), position, longest),
+        _is_hot="_is_hot OR _has_borders",
+        _slice="shiftleft(bigint(_section._slice), 32) + _slice",
+        _last_cut="coalesce(_last_cut, _border)",
+    ).drop("_section", "_has_borders", "_border")
+
+
+def _sliced(df: DataFrame, keys: Sequence[str], order: Sequence[str], sample: DataFrame | None) -> _Slices | None:
+    """Cut the rows of hot keys into ordered slices; None if no key is hot."""
+    position = f"struct({', '.join(order)})"
+    sample = (sample or thin_sample(df)).selectExpr(*keys, f"{position} AS _cut")
+    drawn = _drawn_cuts(sample, keys).toArrow()
+    lengths = pc.list_value_length(drawn["_cuts"]).to_numpy()
+    if lengths.sum() < MAX_CUTS:
+        hot = drawn.filter(lengths >= MIN_CUTS)
+    else:
+        # The sample did not fit, so hot keys are found first and ordinary ones use up none of the broadcast.
+        cuts = materialize(sample)
+        if keys:
+            hot_keys = aggregate(cuts, keys, _count="count(*)").where(f"_count >= {MIN_CUTS}")
+            cuts = materialize(cuts.join(hot_keys, list(keys), "left_semi"))
+        if cuts.count() > MAX_CUTS:
+            return _Slices(_cut_in_sections(df, keys, position, cuts), fit_a_broadcast=False)
+        hot = _drawn_cuts(cuts, keys).toArrow()
+    return _Slices(_cut_by_broadcast(df, keys, position, hot), fit_a_broadcast=True) if hot.num_rows else None
 
 
 def _over(keys: Sequence[str], order: Sequence[str] = (), frame: str = "") -> str:
@@ -109,19 +160,26 @@ def _over(keys: Sequence[str], order: Sequence[str] = (), frame: str = "") -> st
     return f"OVER ({partition} {ordering} {frame})"
 
 
-def with_gap(df: DataFrame, keys: Sequence[str], time: str, tie_breaker: str, name: str) -> DataFrame:
-    """Add the time since the key's previous row. Rows without a time, and the first with one, get null."""
+def with_gap(
+    df: DataFrame, keys: Sequence[str], time: str, tie_breaker: str, name: str, sample: DataFrame | None = None
+) -> DataFrame:
+    """Add the time since the key's previous row. Rows without a time, and the first with one, get null.
+
+    A given ``sample`` may cover further keys, but of the table's own keys it must hold only rows of the table.
+    """
     order = [time, tie_breaker]
-    sliced = _sliced(df, keys, order)
-    if sliced is None:
+    slices = _sliced(df, keys, order, sample)
+    if slices is None:
         return derive(df, **{name: f"{time} - lag({time}) {_over(keys, order)}"})
     # Cuts are rows of the table, so the row before a slice's first is the cut that ends the previous slice.
-    sliced = derive(sliced, _carried=f"get(_cuts, _slice - 1).{time}").drop("_cuts")
+    sliced = derive(slices.rows, _carried=f"_last_cut.{time}")
     previous = f"coalesce(lag({time}) {_over([*keys, '_slice'], order)}, _carried)"
     return derive(sliced, **{name: f"{time} - {previous}"}).select(*df.columns, name)
 
 
-def with_position(df: DataFrame, keys: Sequence[str], order: Sequence[str], weight: str = "1") -> DataFrame:
+def with_position(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], weight: str = "1", sample: DataFrame | None = None
+) -> DataFrame:
     """Add ``position``, the weight of the key's earlier rows, and ``group_size``, the weight of all its rows.
 
     With the default weight these are the row's rank from 0 and the key's row count.
@@ -133,20 +191,32 @@ def with_position(df: DataFrame, keys: Sequence[str], order: Sequence[str], weig
     def whole(value: str, partition: Sequence[str], ordering: Sequence[str]) -> str:
         return f"sum({value}) {_over(partition, ordering, 'ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING')}"
 
-    sliced = _sliced(df, keys, order)
-    if sliced is None:
+    slices = _sliced(df, keys, order, sample)
+    if slices is None:
         return derive(df, position=before(weight, keys, order), group_size=whole(weight, keys, order))
     slice_keys = [*keys, "_slice"]
-    sizes = aggregate(sliced.where("_cuts IS NOT NULL"), slice_keys, _size=f"sum({weight})")
-    offsets = derive(sizes, _offset=before("_size", keys, ["_slice"]), _total=whole("_size", keys, ["_slice"]))
-    within = derive(sliced, position=before(weight, slice_keys, order), group_size=whole(weight, slice_keys, order))
-    return within.join(F.broadcast(offsets), slice_keys, "left").selectExpr(
+    sizes = aggregate(slices.rows.where("_is_hot"), slice_keys, _size=f"sum({weight})")
+    if slices.fit_a_broadcast:
+        summed = derive(sizes, _offset=before("_size", keys, ["_slice"]), _total=whole("_size", keys, ["_slice"]))
+        offsets = F.broadcast(summed)
+    else:
+        summed = with_position(materialize(sizes.withColumnRenamed("_slice", "_number")), keys, ["_number"], "_size")
+        offsets = summed.selectExpr(*keys, "_number AS _slice", "position AS _offset", "group_size AS _total")
+    within = derive(
+        slices.rows, position=before(weight, slice_keys, order), group_size=whole(weight, slice_keys, order)
+    )
+    return within.join(offsets.drop("_size"), slice_keys, "left").selectExpr(
         *df.columns, "position + coalesce(_offset, 0) AS position", "coalesce(_total, group_size) AS group_size"
     )
 
 
 def quantiles(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], weight: str = "1", **fractions: float
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    weight: str = "1",
+    sample: DataFrame | None = None,
+    **fractions: float,
 ) -> DataFrame:
     """Exact, linearly interpolated quantiles of ``order[0]`` per key, one column per keyword.
 
@@ -160,7 +230,7 @@ def quantiles(
         low, high = (f"max({value}) FILTER (WHERE {condition})" for condition in (at_low, at_high))
         formulas[name] = f"{low} + ({high} - {low}) * max({target} - floor{target})"
         wanted += [at_low, at_high]
-    return aggregate(with_position(df, keys, order, weight).where(" OR ".join(wanted)), keys, **formulas)
+    return aggregate(with_position(df, keys, order, weight, sample).where(" OR ".join(wanted)), keys, **formulas)
 
 
 def top_ranked(df: DataFrame, order: Sequence[str], limit: int) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 
 from mulewatch.operators import skew
 from mulewatch.operators.numbering import AccountNumbers
+from mulewatch.sources.scratch import materialize
 from tests.compare import keyed, rows_of
 from tests.samples import frame
 
@@ -23,6 +24,11 @@ def table(spark, thin_slices):
     return frame(spark, "id bigint, key string, value bigint", ROWS)
 
 
+@pytest.fixture(params=[skew.MAX_CUTS, 80, 6], ids=["whole sample fits", "hot keys fit", "sections"])
+def any_broadcast_limit(request, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_CUTS", request.param)
+
+
 def groups(rows):
     grouped = defaultdict(list)
     for place, key, value in sorted(rows, key=lambda row: (row[2], row[0])):
@@ -30,7 +36,7 @@ def groups(rows):
     return grouped
 
 
-def test_gaps_cross_slices_and_skip_missing_times(spark, table):
+def test_gaps_cross_slices_and_skip_missing_times(spark, table, any_broadcast_limit):
     untimed = frame(spark, "id bigint, key string, value bigint", [(1000 + n, "hot", None) for n in range(60)])
     expected = dict.fromkeys(range(1000, 1060))
     for members in groups(ROWS).values():
@@ -40,14 +46,14 @@ def test_gaps_cross_slices_and_skip_missing_times(spark, table):
     assert dict(gaps.select("id", "gap").collect()) == expected
 
 
-def test_positions_per_key(table):
+def test_positions_per_key(table, any_broadcast_limit):
     found = keyed(skew.with_position(table, ["key"], ["value", "id"]), "id")
     for members in groups(ROWS).values():
         assert [found[place]["position"] for place, _ in members] == list(range(len(members)))
         assert {found[place]["group_size"] for place, _ in members} == {len(members)}
 
 
-def test_weighted_positions_over_the_whole_table(table):
+def test_weighted_positions_over_the_whole_table(table, any_broadcast_limit):
     found = keyed(skew.with_position(table, [], ["id"], weight="value"), "id")
     values = [value for _, _, value in ROWS]
     assert [found[place]["position"] for place in range(len(ROWS))] == [0, *np.cumsum(values)[:-1]]
@@ -66,6 +72,23 @@ def test_results_hold_when_the_sample_is_capped(table, monkeypatch):
     assert keyed(skew.with_position(table, ["key"], ["value", "id"]), "id") == expected
 
 
+def test_ordered_slices_stay_thin_when_their_cuts_outgrow_the_broadcast(table, monkeypatch):
+    def slice_sizes():
+        rows = skew._sliced(table, ["key"], ["value", "id"], None).rows
+        return sorted(row["count"] for row in rows.groupBy("key", "_slice").count().collect())
+
+    unlimited = slice_sizes()
+    monkeypatch.setattr(skew, "MAX_CUTS", 2)
+    assert slice_sizes() == unlimited and max(unlimited) < 60
+
+
+def test_a_shared_sample_may_cover_further_keys(table):
+    sample, fewer = materialize(skew.thin_sample(table)), table.where("key < 'k5'")
+    gaps = (skew.with_gap(fewer, ["key"], "value", "id", "gap", given) for given in (sample, sample.limit(0)))
+    sliced, plain = (keyed(found, "id") for found in gaps)
+    assert sliced == plain
+
+
 def test_salting_breaks_up_the_hot_key(table):
     salting = skew.Salting(table, "key")
     sizes = Counter(tuple(row) for row in salting.spread(table, "id").select(*salting.join_keys).collect())
