@@ -114,13 +114,15 @@ def daily_profile(legs: DataFrame, end_day: int) -> DataFrame:
     )
 
 
-def holding_time(legs: DataFrame) -> DataFrame:
+def holding_time(legs: DataFrame, sample: DataFrame | None = None) -> DataFrame:
     """How long money rests in an account: the exact median gap, in minutes, between its consecutive dated legs.
 
     ``median`` keeps one counter per distinct value. Distinct whole-second gaps add up to at most the length of the
-    history, so even the busiest account has fewer than sqrt(2 * seconds) + 1 of them: 25,000 in ten years.
+    history, so even the busiest account has fewer than sqrt(2 * seconds) + 1 of them: 25,000 in ten years. A stored
+    thin ``sample`` of the legs saves the pass that finds busy accounts.
     """
-    gaps = with_gap(legs.select("acct", "total_seconds", "txn_id"), ["acct"], "total_seconds", "txn_id", "gap")
+    times = legs.select("acct", "total_seconds", "txn_id")
+    gaps = with_gap(times, ["acct"], "total_seconds", "txn_id", "gap", sample)
     return aggregate(gaps, ["acct"], gap_count="count(gap)", avg_fund_holding_time_minutes="median(gap) / 60")
 
 

@@ -37,16 +37,19 @@ def final_partners(pairs: DataFrame) -> DataFrame:
     return aggregate(dated, ["acct"], final_7d_unique_counterparties=recent)
 
 
-def _paid_by(transfers: DataFrame, senders: DataFrame) -> DataFrame:
+def _paid_by(transfers: DataFrame, senders: DataFrame, sample: DataFrame | None = None) -> DataFrame:
     """The transfers from a block of senders, with that block's columns, keyed by the receiving ``acct``."""
     payments = transfers.selectExpr("txn_id", "from_acct", "to_acct AS acct", "amount_twd").where("acct IS NOT NULL")
-    return lookup(payments, senders.withColumnRenamed("acct", "from_acct"), "from_acct", "txn_id")
+    return lookup(payments, senders.withColumnRenamed("acct", "from_acct"), "from_acct", "txn_id", sample=sample)
 
 
-def alert_exposure(transfers: DataFrame, alerted: DataFrame) -> DataFrame:
-    """The money received from a block of alerted accounts, for the accounts that received any transfer from them."""
+def alert_exposure(transfers: DataFrame, alerted: DataFrame, sample: DataFrame | None = None) -> DataFrame:
+    """The money received from a block of alerted accounts, for the accounts that received any transfer from them.
+
+    A thin ``sample`` of the transfers saves the pass that finds busy senders.
+    """
     return aggregate(
-        _paid_by(transfers, alerted.select("acct")),
+        _paid_by(transfers, alerted.select("acct"), sample),
         ["acct"],
         received_from_alert_sum=total("amount_twd"),
         received_from_alert_count="count(amount_twd)",

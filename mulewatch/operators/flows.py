@@ -46,10 +46,10 @@ def flow_profile(legs: DataFrame, large_limit: float | None = None) -> DataFrame
     return derive(measured, net_flow="received_sum - sent_sum", **per_direction({"{d}_dispersion_ratio": dispersion}))
 
 
-def amount_medians(legs: DataFrame) -> DataFrame:
-    """The exact median amount that each account sends and receives."""
+def amount_medians(legs: DataFrame, sample: DataFrame | None = None) -> DataFrame:
+    """The exact median amount that each account sends and receives. A thin ``sample`` of the legs saves a pass."""
     amounts = legs.where("amount_twd IS NOT NULL").select("acct", "direction", "amount_twd", "txn_id")
-    medians = quantiles(amounts, ["acct", "direction"], ["amount_twd", "txn_id"], median=0.5)
+    medians = quantiles(amounts, ["acct", "direction"], ["amount_twd", "txn_id"], sample=sample, median=0.5)
     return aggregate(medians, ["acct"], **per_direction({"{d}_median": "max(median) FILTER (WHERE {on_side})"}))
 
 

@@ -14,7 +14,7 @@ from mulewatch.operators.accounts import account_universe, alerted_accounts, ass
 from mulewatch.operators.counterparties import EXPOSURE_COLUMNS
 from mulewatch.operators.numbering import AccountNumbers
 from mulewatch.operators.pagerank import pagerank
-from mulewatch.operators.skew import lookup
+from mulewatch.operators.skew import lookup, thin_sample
 from mulewatch.operators.transfers import PAIR, account_legs, pair_totals
 from mulewatch.settings import SEED
 from mulewatch.sources.scratch import materialize, materialized
@@ -119,23 +119,31 @@ def _joined(blocks: Sequence[DataFrame], wanted: set[str]) -> DataFrame:
     return materialize(assemble(blocks[0], useful, columns))
 
 
+def _receipts(legs: DataFrame) -> DataFrame:
+    return legs.where("direction = 'received'").withColumnsRenamed({"peer": "from_acct", "acct": "to_acct"})
+
+
 def _amount_features(
-    legs: DataFrame, amount_counts: DataFrame, alerted: DataFrame | None, end_day: int, wanted: set[str]
+    legs: DataFrame,
+    sample: DataFrame,
+    amount_counts: DataFrame,
+    alerted: DataFrame | None,
+    end_day: int,
+    wanted: set[str],
 ) -> DataFrame:
     limit = flows.limit_from_counts(amount_counts) if any("is_large_amt" in name for name in wanted) else None
     blocks = [activity.with_age(flows.flow_profile(legs, limit), end_day)]
     if any(name.endswith("_median") for name in wanted):
-        blocks.append(flows.amount_medians(legs))
+        blocks.append(flows.amount_medians(legs, sample))
     if wanted.intersection(EXPOSURE_COLUMNS):
-        received = legs.where("direction = 'received'").withColumnsRenamed({"peer": "from_acct", "acct": "to_acct"})
-        blocks.append(counterparties.alert_exposure(received, alerted))
+        blocks.append(counterparties.alert_exposure(_receipts(legs), alerted, _receipts(sample)))
     return _joined(blocks, wanted)
 
 
-def _time_features(legs: DataFrame, end_day: int, wanted: set[str]) -> DataFrame:
+def _time_features(legs: DataFrame, sample: DataFrame, end_day: int, wanted: set[str]) -> DataFrame:
     blocks = [activity.daily_profile(legs, end_day)]
     if "avg_fund_holding_time_minutes" in wanted:
-        blocks.append(activity.holding_time(legs))
+        blocks.append(activity.holding_time(legs, sample))
     return _joined(blocks, wanted)
 
 
@@ -189,11 +197,17 @@ def account_features(
         legs = materialize(lookup(legs, numbers.encode_known(accounts.select("acct")), "acct", "txn_id", "left_semi"))
     # The isolation forest learns from all accounts, whichever of them it is to score.
     amount_legs = account_legs(numbered) if ANOMALY_SCORE in wanted else legs
-    network, amounts, times = concurrently(
-        transfers.sparkSession,
-        lambda: _network_features(numbered, out_degrees, wanted),
-        lambda: _amount_features(amount_legs, amount_counts, alerted, end_day, wanted),
-        lambda: _time_features(legs, end_day, wanted),
+
+    def leg_features() -> list[DataFrame]:
+        sample = materialize(thin_sample(amount_legs))
+        return concurrently(
+            transfers.sparkSession,
+            lambda: _amount_features(amount_legs, sample, amount_counts, alerted, end_day, wanted),
+            lambda: _time_features(legs, sample, end_day, wanted),
+        )
+
+    network, (amounts, times) = concurrently(
+        transfers.sparkSession, lambda: _network_features(numbered, out_degrees, wanted), leg_features
     )
     features = amounts.join(network, "acct")
     if ANOMALY_SCORE in wanted:
