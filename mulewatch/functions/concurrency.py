@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -13,9 +14,26 @@ from pyspark.sql import SparkSession
 MAX_CONCURRENT_JOBS = 8
 
 
+@contextmanager
+def alongside(spark: SparkSession, at_once: int = MAX_CONCURRENT_JOBS) -> Iterator[Callable[..., Future]]:
+    """A function that starts a job, with any arguments, beside the block. Its end waits for all and raises their errors.
+
+    Each job keeps the caller's job group and scratch scope. They begin in order, ``at_once`` at a time.
+    """
+    started = []
+    with ThreadPoolExecutor(at_once) as pool:
+
+        def start(job: Callable, *arguments: Any) -> Future:
+            started.append(pool.submit(copy_context().run, inheritable_thread_target(spark)(job), *arguments))
+            return started[-1]
+
+        yield start
+    for job in started:
+        job.result()
+
+
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
-    """Return the jobs' results in order. Each keeps the caller's job group and scratch scope."""
-    inheriting = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(copy_context().run, inheriting(job)) for job in jobs]
-        return [job.result() for job in running]
+    """Run jobs ``alongside`` one another and return their results in order."""
+    with alongside(spark) as start:
+        running = list(map(start, jobs))
+    return [job.result() for job in running]

@@ -17,6 +17,18 @@ def uniform(purpose: str, seed: int, *keys: str) -> str:
     return f"((shiftrightunsigned({draw(purpose, seed, *keys)}, 11) + 1) / {2**53}D)"
 
 
+def distinct_positions(count: int, size: str, purpose: str, seed: int, *keys: str) -> str:
+    """An array of ``count`` positions in ``0 .. size - 1``, every such set being equally likely; all if there are fewer.
+
+    Floyd's method (Bentley and Floyd, 1987) takes one draw per position, however large the range.
+    """
+    drawn = f"pmod({draw(purpose, seed, *keys, 'top')}, top + 1)"
+    step = f"array_append(taken, IF(array_contains(taken, {drawn}), top, {drawn}))"
+    tops = f"sequence(bigint({size}) - {count}, {size} - 1)"
+    chosen = f"aggregate({tops}, CAST(array() AS array<bigint>), (taken, top) -> {step})"
+    return f"IF({size} <= {count}, sequence(0L, {size} - 1), {chosen})"
+
+
 def shuffled_position(position: str, size: int, seed: str) -> str:
     """Where a position in ``0 .. size - 1`` lands in a random permutation of that range.
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from functools import reduce
 from typing import Any
 
@@ -16,6 +16,8 @@ from pyspark.sql.types import StructType
 from mulewatch.functions.numeric import or_zero
 from mulewatch.functions.text import quoted
 
+FEWEST_PLACED_ROWS_PER_TASK = 10_000
+
 
 def aggregate(df: DataFrame, keys: Sequence[str], /, **formulas: str) -> DataFrame:
     """Group by the keys and compute one SQL aggregate per keyword."""
@@ -64,3 +66,14 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         yield df.persist()
     finally:
         df.unpersist()
+
+
+def placed_by(df: DataFrame, keys: Sequence[str], rows: int) -> AbstractContextManager[DataFrame]:
+    """Cache a table of so many ``rows`` partitioned by some keys, so that repeated joins on them never shuffle it.
+
+    A table too small to fill the session's partitions is left to adaptive execution, which merges them.
+    """
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if rows < partitions * FEWEST_PLACED_ROWS_PER_TASK:
+        return nullcontext(df)
+    return cached(df.repartition(partitions, *keys))

@@ -6,12 +6,16 @@ by number, but copies a binary one whole.
 
 from __future__ import annotations
 
+import io
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+Arrays = dict[str, np.ndarray]
+
 
 def to_matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """One matrix row per non-null list of ``width`` numbers."""
@@ -52,3 +56,24 @@ def packed(column: str, dtype: np.dtype) -> Column:
 def positions(keys: pa.Array | pa.ChunkedArray, among: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The position of each key in a column of distinct keys that holds them all."""
     return pc.index_in(keys, value_set=among).to_numpy(zero_copy_only=False).astype(np.intp)
+
+
+def arrays_to_bytes(arrays: Arrays) -> bytes:
+    """Named arrays in NumPy's archive format, which unlike a pickle is safe to load."""
+    buffer = io.BytesIO()
+    np.savez(buffer, **arrays)
+    return buffer.getvalue()
+
+
+def arrays_from_bytes(saved: bytes) -> Arrays:
+    with np.load(io.BytesIO(saved)) as archive:
+        return dict(archive)
+
+
+def prefixed(prefix: str, arrays: Arrays) -> Arrays:
+    return {f"{prefix}/{name}": array for name, array in arrays.items()}
+
+
+def unprefixed(prefix: str, arrays: Arrays) -> Arrays:
+    """The arrays that were ``prefixed`` so, under their own names."""
+    return {name.removeprefix(f"{prefix}/"): array for name, array in arrays.items() if name.startswith(f"{prefix}/")}

@@ -1,9 +1,14 @@
-"""Isolation forest (Liu, Ting and Zhou, 2008): accounts that few random splits set apart are anomalous."""
+"""Isolation forest (Liu, Ting and Zhou, 2008): accounts that few random splits set apart are anomalous.
+
+Every account has a fixed random lot for every tree, and a tree's sample is the accounts with its lowest lots. Such
+bottom-k samples merge: the sample of two tables together is the lowest lots of their two samples.
+"""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -13,17 +18,19 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from mulewatch.functions.draws import draw, uniform
-from mulewatch.functions.frames import derive
+from mulewatch.functions.frames import aggregate, derive
 from mulewatch.functions.matrices import to_matrix
 from mulewatch.functions.numeric import double
 from mulewatch.models.trees import Ensemble, feature_vector, with_margins
 from mulewatch.settings import SEED
-from mulewatch.sources.tables import BOOSTED_TREES
+from mulewatch.sources.tables import BOOSTED_TREES, SchemaError
 
 TREES = 100
 SAMPLE_SIZE = 256
 EULER_GAMMA = 0.5772157
 
+FOREST_SCHEMA = f"{BOOSTED_TREES.ddl}, input_names array<string>, sample_size int"
+
 
 def expected_path_length(size: int) -> float:
     """The mean number of further splits needed to set one of ``size`` accounts apart."""
@@ -55,45 +62,89 @@ def _grow(sample: np.ndarray, features: Sequence[str], generator: np.random.Gene
     return nodes
 
 
-def _candidates(accounts: DataFrame, chance: float, trees: int, seed: int) -> DataFrame:
-    """Pair each account with each ``tree`` by an independent ``chance``, and give the pair a random ``lot``.
+def _lowest_lots(candidates: DataFrame) -> DataFrame:
+    ranked = derive(candidates, rank="row_number() OVER (PARTITION BY tree ORDER BY lot, acct)")
+    return ranked.where(f"rank <= {SAMPLE_SIZE}").select("tree", "lot", "acct", "x")
+
+
+def forest_sample(
+    accounts: DataFrame, features: Sequence[str], account_count: int, trees: int = TREES, seed: int = SEED
+) -> DataFrame:
+    """``(tree, lot, acct, x)``: each tree's own uniform sample of the accounts.
 
-    An account's first tree is drawn directly, from the geometric law, so the many without any are dropped unexpanded.
+    An account's lowest lot is drawn directly and its others above it, which leaves them all independent and uniform.
+    The many accounts whose lowest is too high for any tree are thus dropped before they meet the trees.
     """
-    misses = f"floor(ln({uniform('first tree', seed, 'acct')}) / {double(math.log1p(-chance))})" if chance < 1 else "0"
-    drawn = derive(accounts, first_tree=misses).where(f"first_tree < {trees}")
-    paired = derive(drawn, tree=f"explode(sequence(int(first_tree), {trees - 1}))")
-    chosen = paired.where(f"tree = first_tree OR {uniform('later tree', seed, 'acct', 'tree')} <= {double(chance)}")
-    return derive(chosen, lot=draw("isolation", seed, "acct", "tree")).drop("first_tree")
+    # This lets three times as many through as a tree takes. The chance that they are too few is below 1e-100.
+    limit = double(3 * SAMPLE_SIZE / max(account_count, 1))
+    points = derive(
+        accounts.select("acct", feature_vector(features).alias("x")),
+        lowest=f"-expm1(ln({uniform('lowest lot', seed, 'acct')}) / {trees})",
+        luckiest=f"pmod({draw('luckiest tree', seed, 'acct')}, {trees})",
+    )
+    paired = derive(points.where(f"lowest <= {limit}"), tree=f"explode(sequence(0, {trees - 1}))")
+    lot = f"lowest + IF(tree = luckiest, 0, (1 - lowest) * {uniform('other lot', seed, 'acct', 'tree')})"
+    return _lowest_lots(derive(paired, lot=lot).where(f"lot <= {limit}"))
+
+
+def merge_samples(older: DataFrame, newer: DataFrame) -> DataFrame:
+    """The sample of two tables together, from theirs under one seed. An account in both has its newer values."""
+    both = derive(older, is_newer="false").unionByName(derive(newer, is_newer="true"))
+    return _lowest_lots(aggregate(both, ["tree", "lot", "acct"], x="max_by(x, is_newer)"))
+
+
+def grow_forest(sample: DataFrame, features: Sequence[str], seed: int = SEED) -> DataFrame:
+    """Grow each tree of a ``forest_sample`` in a task, and return rows of ``FOREST_SCHEMA``."""
+    layout = to_arrow_schema(StructType.fromDDL(FOREST_SCHEMA))
+
+    def grow(group: pa.Table) -> pa.Table:
+        tree = group["tree"][0].as_py()
+        nodes = _grow(to_matrix(group["x"], len(features)), features, np.random.default_rng([seed, tree]))
+        row = {"tree_id": tree, "fold": 0, "round_no": tree, "nodes": nodes}
+        return pa.Table.from_pylist([row | {"input_names": list(features), "sample_size": len(group)}], layout)
+
+    return sample.select("tree", "x").groupBy("tree").applyInArrow(grow, FOREST_SCHEMA)
 
 
 def fit_isolation_forest(
     accounts: DataFrame, features: Sequence[str], account_count: int, trees: int = TREES, seed: int = SEED
 ) -> DataFrame:
-    """Grow each tree in a task from its own uniform sample of the accounts, and return the tree table."""
-    # A tree takes the accounts with its lowest lots. Letting three times as many through keeps the shuffle small,
-    # and the chance that this is too few is below 1e-100.
-    points = accounts.select("acct", feature_vector(features).alias("x"))
-    candidates = _candidates(points, 3 * SAMPLE_SIZE / max(account_count, 1), trees, seed).drop("acct")
-    layout = to_arrow_schema(StructType.fromDDL(BOOSTED_TREES.ddl))
+    """Sample and grow in one go."""
+    return grow_forest(forest_sample(accounts, features, account_count, trees, seed), features, seed)
 
-    def grow(group: pa.Table) -> pa.Table:
-        tree = group["tree"][0].as_py()
-        sample = to_matrix(group.sort_by("lot")["x"][:SAMPLE_SIZE], len(features))
-        nodes = _grow(sample, features, np.random.default_rng([seed, tree]))
-        return pa.Table.from_pylist([{"tree_id": tree, "fold": 0, "round_no": tree, "nodes": nodes}], layout)
 
-    return candidates.groupBy("tree").applyInArrow(grow, BOOSTED_TREES.ddl)
+@dataclass(frozen=True)
+class IsolationForest:
+    """A fitted forest, ready to score any table that has its ``features``."""
+
+    features: tuple[str, ...]
+    sample_size: int
+    trees: Ensemble
+
+    @classmethod
+    def from_table(cls, stored: DataFrame) -> IsolationForest:
+        features, sample_size = stored.select("input_names", "sample_size").first() or ((), 0)
+        return cls(tuple(features), sample_size, Ensemble.from_table(stored))
+
+    def scored(self, accounts: DataFrame, undefined: float | None = None) -> DataFrame:
+        """Add ``iforest_anomaly_score``, from -0.5 to 0.5, where lower is more anomalous.
+
+        A forest of fewer than two accounts sets nothing apart and gives every row the score ``undefined``.
+        """
+        missing = [name for name in self.features if name not in accounts.columns]
+        if missing:
+            raise SchemaError(f"the forest was fitted on features that do not exist: {', '.join(missing)}")
+        if self.sample_size < 2:
+            return derive(accounts, iforest_anomaly_score=double(undefined))
+        usual = len(self.trees.folds[0]) * expected_path_length(self.sample_size)
+        score = f"0.5 - pow(2, -margins[0] / {double(usual)})"
+        return derive(with_margins(accounts, self.trees), iforest_anomaly_score=score).drop("margins")
 
 
 def with_isolation_score(
     accounts: DataFrame, features: Sequence[str], trees: int = TREES, seed: int = SEED
 ) -> DataFrame:
-    """Add ``iforest_anomaly_score``, from -0.5 to 0.5, where lower is more anomalous. A lone account scores 0."""
-    account_count = accounts.count()
-    if account_count < 2:
-        return derive(accounts, iforest_anomaly_score=double(0))
-    forest = Ensemble.from_table(fit_isolation_forest(accounts, features, account_count, trees, seed))
-    usual = trees * expected_path_length(min(SAMPLE_SIZE, account_count))
-    score = f"0.5 - pow(2, -margins[0] / {double(usual)})"
-    return derive(with_margins(accounts, forest), iforest_anomaly_score=score).drop("margins")
+    """Add the score under a forest fitted to these very accounts. A lone account scores 0."""
+    count = accounts.count()
+    grown = Ensemble.from_table(fit_isolation_forest(accounts, features, count, trees, seed))
+    return IsolationForest(tuple(features), min(SAMPLE_SIZE, count), grown).scored(accounts, undefined=0)

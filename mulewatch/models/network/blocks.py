@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,7 @@ from mulewatch.functions.frames import aggregate, cached, derive, task_count, un
 from mulewatch.functions.matrices import packed
 from mulewatch.functions.numeric import total
 from mulewatch.operators.edges import COMPACT_COLUMNS, EdgeEncoder
+from mulewatch.operators.numbering import AccountNumbers
 from mulewatch.operators.skew import Salting, lookup, slice_rows
 from mulewatch.sources.scratch import materialize
 
@@ -32,6 +33,8 @@ MAX_READERS = 128
 # Stands in an account's list of readers for those in the routing table.
 ROUTED = -1
 
+_EDGE_COLUMNS = ("block", "key", "src", "dst", *COMPACT_COLUMNS)
+
 
 @dataclass(frozen=True)
 class Graph:
@@ -41,6 +44,18 @@ class Graph:
     edges: DataFrame
     node_features: tuple[str, ...]
     encoder: EdgeEncoder
+    numbers: AccountNumbers | None = None
+
+    def numbered(self) -> Graph:
+        """The graph, stored, with numbers in place of its account keys, which training shuffles many times."""
+        vertices = materialize(self.vertices)
+        numbers = AccountNumbers(vertices)
+        edges = materialize(numbers.encode(self.edges, "src", "dst"))
+        return replace(self, vertices=numbers.encode(vertices, "acct"), edges=edges, numbers=numbers)
+
+    def with_own_keys(self, block: DataFrame) -> DataFrame:
+        """A block of the graph's accounts, keyed as the graph is."""
+        return self.numbers.encode(block, "acct") if self.numbers else block
 
 
 @dataclass(frozen=True)
@@ -64,10 +79,12 @@ class Blocks:
         """``(block, acct)`` for the accounts at either end of a block's edges."""
         return self.edges.selectExpr("block", "explode(array(src, dst)) AS acct").distinct()
 
-    def meet(self, mail: DataFrame, task: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
-        """Shuffle the mail addressed to these blocks and call ``task(edges, mail)`` once for each block."""
-        delivered = self._partitioned(mail, self.numbers)
-        return self.edges.groupBy("block").cogroup(delivered.groupBy("block")).applyInArrow(task, schema)
+    def meet(
+        self, mail: DataFrame, task: Callable[[pa.Table, pa.Table], pa.Table], schema: str, needed: str = "true"
+    ) -> DataFrame:
+        """Shuffle the mail addressed to these blocks and call ``task`` for each, with its ``needed`` edges and mail."""
+        edges, delivered = self.edges.where(needed).selectExpr(*_EDGE_COLUMNS), self._partitioned(mail, self.numbers)
+        return edges.groupBy("block").cogroup(delivered.groupBy("block")).applyInArrow(task, schema)
 
 
 class Routes:
@@ -85,7 +102,10 @@ class Routes:
 
 @dataclass(frozen=True)
 class BlockedGraph:
-    """``vertices`` also carry ``state``, which is ``x`` packed, and ``readers``, the blocks that need it."""
+    """``vertices`` also carry ``state``, which is ``x`` packed, and ``readers``, the blocks that need it.
+
+    ``hop`` tells, of a vertex or of an edge's receiver, how far upstream it lies of the accounts whose output is wanted.
+    """
 
     vertices: DataFrame
     home: Blocks
@@ -94,6 +114,7 @@ class BlockedGraph:
     edge_vectors: Callable[[pa.Table], np.ndarray]
     dtype: type[np.floating]
     fan_in: int
+    hop: str = "0"
 
     @property
     def block_count(self) -> int:
@@ -140,7 +161,7 @@ def _listed_and_routed(needs: DataFrame, homes: range) -> tuple[DataFrame, Route
 def blocked(graph: Graph, dtype: type[np.floating] = np.float64) -> Iterator[BlockedGraph]:
     """Keep the graph placed while the ``with`` statement runs. Self-transfers are left out."""
     edges, homes, overflows = _assign_blocks(graph)
-    edges = edges.selectExpr("block", "xxhash64(txn_id) AS key", "src", "dst", *COMPACT_COLUMNS)
+    edges = derive(edges, key="xxhash64(txn_id)").drop("txn_id", "parts")
     with ExitStack() as caches:
         home = Blocks.place(edges, homes, caches)
         overflow = Blocks.place(edges, overflows, caches) if overflows else None

@@ -2,44 +2,41 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mulewatch.functions.matrices import Arrays, arrays_from_bytes, arrays_to_bytes, prefixed, unprefixed
+from mulewatch.functions.resident import FAN_IN
 from mulewatch.models.network.arithmetic import LOSS, Gradients
 from mulewatch.models.network.weights import Network
 
-REPORT_SCHEMA = "name string, values binary"
-
-# The most reports of one name that are ever added up in one place.
-FAN_IN = 128
-
 _MEAN_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.999, 1e-8
 
 
-def as_reports(sums: Gradients) -> pa.Table:
-    """Rows of ``REPORT_SCHEMA``."""
-    values = [np.asarray(entry, np.float64).tobytes() for entry in sums.values()]
-    return pa.table({"name": list(sums), "values": values})
+def add_sums(first: Gradients, second: Gradients) -> Gradients:
+    return {name: np.add(first.get(name, 0), second.get(name, 0), dtype=np.float64) for name in first | second}
 
 
-def _add_by_name(reports: pa.Table) -> Gradients:
-    sums = defaultdict(float)
-    for name, values in zip(reports["name"].to_pylist(), reports["values"].to_pylist()):
-        sums[name] += np.frombuffer(values, np.float64)
-    return dict(sums)
+def unpacked_sums(reports: pa.Table) -> Gradients:
+    """The total of the sums that are packed in ``values``."""
+    return reduce(add_sums, map(arrays_from_bytes, reports["values"].to_pylist()), {})
 
 
 def add_reports(reports: DataFrame, reporters: int) -> Gradients:
-    """Add up ``(name, values)`` rows by name, in as many levels of tasks as the number of reporters calls for."""
+    """Add up packed sums, in as many levels of tasks as the number of reporters calls for."""
+
+    def merged(group: pa.Table) -> pa.Table:
+        return pa.table({"values": [arrays_to_bytes(unpacked_sums(group))]})
+
     while reporters > FAN_IN:
         reporters = -(-reporters // FAN_IN)
-        groups = reports.withColumn("adder", F.spark_partition_id() % reporters).groupBy("name", "adder")
-        reports = groups.applyInArrow(lambda group: as_reports(_add_by_name(group)), REPORT_SCHEMA)
-    return _add_by_name(reports.toArrow())
+        groups = reports.withColumn("adder", F.spark_partition_id() % reporters).groupBy("adder")
+        reports = groups.applyInArrow(merged, "values binary")
+    return unpacked_sums(reports.toArrow())
 
 
 class AdamW:
@@ -47,7 +44,8 @@ class AdamW:
 
     def __init__(self, network: Network, weight_decay: float) -> None:
         self.network, self._weight_decay, self._steps = network, weight_decay, 0
-        self._moments: dict[str, tuple[np.ndarray, np.ndarray]] = {}
+        self._means: Arrays = {}
+        self._squares: Arrays = {}
 
     def step(self, sums: Gradients, rate: float) -> None:
         """Descend the mean loss, given gradients summed over the examples."""
@@ -56,10 +54,18 @@ class AdamW:
         for name in sums.keys() - {LOSS}:
             tensor = self.network.tensors[name]
             gradient = sums[name].reshape(tensor.shape) / sums[LOSS][1]
-            mean, square = self._moments.get(name, (0.0, 0.0))
-            mean = _MEAN_DECAY * mean + (1 - _MEAN_DECAY) * gradient
-            square = _SQUARE_DECAY * square + (1 - _SQUARE_DECAY) * gradient**2
-            self._moments[name] = mean, square
+            mean = _MEAN_DECAY * self._means.get(name, 0) + (1 - _MEAN_DECAY) * gradient
+            square = _SQUARE_DECAY * self._squares.get(name, 0) + (1 - _SQUARE_DECAY) * gradient**2
+            self._means[name], self._squares[name] = mean, square
             spread = np.sqrt(square / (1 - _SQUARE_DECAY**self._steps)) + _EPSILON
             moved[name] = tensor - rate * (mean / (1 - _MEAN_DECAY**self._steps) / spread + self._weight_decay * tensor)
         self.network = self.network.with_tensors(moved)
+
+    def state(self) -> Arrays:
+        """All that later steps depend on."""
+        moments = prefixed("means", self._means) | prefixed("squares", self._squares)
+        return prefixed("weights", self.network.tensors) | moments | {"steps": np.array(self._steps)}
+
+    def restore(self, state: Arrays) -> None:
+        self.network, self._steps = self.network.with_tensors(unprefixed("weights", state)), int(state["steps"])
+        self._means, self._squares = unprefixed("means", state), unprefixed("squares", state)

@@ -1,10 +1,12 @@
-"""One attention layer over the whole graph, forwards and backwards, as shuffles of letters between blocks.
+"""One attention layer over a placed graph, forwards and backwards, as shuffles of letters between blocks.
 
 Forwards, each account's ``STATE`` goes to the blocks that read it. Overflow blocks pool their share of a busy
 account's edges and send that ``PARTIAL`` to its home, which adds the self-loop and finishes the softmax exactly.
 Backwards, each block sends the ``GRADIENT`` of the states that it read to their homes, and the home of a busy account
 passes a ``RELAY`` on to the overflow blocks. No neighbour is ever sampled or dropped. Where very many blocks write
 about one account, their letters are merged in levels on the way to its home.
+
+A layer reads only the edges into accounts that are near enough, by the graph's ``hop``, to bear on a wanted output.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from mulewatch.functions.frames import derive, union_all
-from mulewatch.functions.matrices import pack, positions, to_lists, unpack
+from mulewatch.functions.matrices import arrays_to_bytes, pack, positions, to_lists, unpack
 from mulewatch.models.network.arithmetic import (
     Attention,
     Dropout,
@@ -30,17 +32,17 @@ from mulewatch.models.network.arithmetic import (
     sum_rows,
 )
 from mulewatch.models.network.blocks import ROUTED, BlockedGraph, Blocks, home_block
-from mulewatch.models.network.descent import as_reports
+from mulewatch.models.network.descent import add_sums, unpacked_sums
 from mulewatch.models.network.weights import Network
 from mulewatch.settings import NetworkShape
 from mulewatch.sources.scratch import materialize
 
-# Kinds of letter. A ``TARGET`` holds a masked account's true features, a ``SUM`` one entry of a block's gradients.
+# Kinds of letter. A ``TARGET`` holds a masked account's true features, a ``SUM`` a block's gradients so far.
 STATE, PARTIAL, TARGET, GRADIENT, RELAY, SUM = range(6)
 
 # A letter goes to its ``readers`` or, without any, to the home of the account that it is about. One that may be among
-# very many names the block that wrote it as its ``origin``.
-LETTER_SCHEMA = "kind int, acct string, readers array<int>, values binary, origin int"
+# very many names the block that wrote it as its ``origin``. A state carries its account's ``hop``.
+LETTER_SCHEMA = "kind int, acct {key_type}, readers array<int>, values binary, origin int, hop int"
 
 Readout = Callable[[Attention, Pooled, np.ndarray], np.ndarray]
 
@@ -49,13 +51,13 @@ def activation(attention: Attention, pooled: Pooled, rows: np.ndarray) -> np.nda
     return gelu(attention.output(pooled, rows))[0]
 
 
-def _letters(
-    kind: int, subjects: pa.Array, values: pa.Array, readers: pa.Array | None = None, origins: pa.Array | None = None
-) -> pa.Table:
-    to, senders = (pa.nulls(len(subjects)) if given is None else given for given in (readers, origins))
-    types = (pa.int32(), pa.string(), pa.list_(pa.int32()), pa.binary(), pa.int32())
-    layout = pa.schema(list(zip(("kind", "acct", "readers", "values", "origin"), types)))
-    return pa.table([np.full(len(subjects), kind), subjects, to, values, senders], schema=layout)
+def _letters(kind: int, subjects: pa.Array, values: pa.Array, **further: pa.Array | None) -> pa.Table:
+    number = pa.int32()
+    types = {"kind": number, "acct": subjects.type, "readers": pa.list_(number), "values": pa.binary()}
+    types |= {"origin": number, "hop": number}
+    given = further | {"kind": np.full(len(subjects), kind), "acct": subjects, "values": values}
+    columns = [pa.nulls(len(subjects)) if given.get(name) is None else given[name] for name in types]
+    return pa.table(columns, schema=pa.schema(types))
 
 
 def _merged(letters: pa.RecordBatch, kind: int, shape: NetworkShape, dtype: np.dtype) -> pa.RecordBatch:
@@ -94,7 +96,7 @@ class _Block:
         received = mail.take(np.concatenate([receivers, np.flatnonzero(is_state & ~receives)]))
         self.owned = np.arange(np.count_nonzero(listing))
         self.accounts, self.readers = received["acct"], received["readers"][: len(self.owned)]
-        self._origins = received["block"]
+        self._origins, self.hops = received["block"], received["hop"][: len(self.owned)]
         self._routed = received["routed"]
         self._masked = received["values"].is_null().to_numpy()
         states = unpack(received["values"], len(network.tensors[f"layer{layer}_source"]) - 1, attr.dtype)
@@ -120,20 +122,23 @@ class _Block:
     def write(self, kind: int, rows: np.ndarray, *matrices: np.ndarray, readers: pa.Array | None = None) -> pa.Table:
         values = pack(np.hstack([part[rows] for part in matrices]))
         origins = self._origins.take(rows) if kind == PARTIAL else None
-        return _letters(kind, self.accounts.take(rows), values, readers, origins)
+        return _letters(kind, self.accounts.take(rows), values, readers=readers, origin=origins)
 
     def pool(self) -> Pooled:
         return self.attention.pool(self.helped, self._partials)
 
     def backward(self, pooled: Pooled, upstream: np.ndarray) -> list[pa.Table]:
-        """The block's sums and, unless the states are the input features, their gradients."""
+        """The block's sums, with those it was sent, and the gradients of the states that it used, if not features."""
         d_states, letters = self.attention.backward(pooled, upstream, self.owned, self.sums), []
         if self._layer == 1:
             self.sums["mask_token"] = d_states[self._masked].sum(axis=0)
         else:
-            origins = pc.if_else(self._routed, self._origins, pa.scalar(None, pa.int32()))
-            letters.append(_letters(GRADIENT, self.accounts, pack(d_states), origins=origins))
-        return [*letters, _letters(SUM, *as_reports(self.sums).columns)]
+            used = np.union1d(self.attention.edges.src, self.attention.edges.dst)
+            origins = pc.if_else(self._routed, self._origins, pa.scalar(None, pa.int32())).take(used)
+            letters.append(_letters(GRADIENT, self.accounts.take(used), pack(d_states[used]), origin=origins))
+        sums = add_sums(self.sums, unpacked_sums(self._mail.filter(pc.equal(self._mail["kind"], SUM))))
+        nobody, own_block = pa.nulls(1, self.accounts.type), pa.array([[self._mail["block"][0].as_py()]])
+        return [*letters, _letters(SUM, nobody, pa.array([arrays_to_bytes(sums)]), readers=own_block)]
 
 
 def _overflow_forward(block: _Block) -> pa.Table:
@@ -142,7 +147,7 @@ def _overflow_forward(block: _Block) -> pa.Table:
 
 def _home_forward(block: _Block) -> pa.Table:
     states = activation(block.attention, block.pool(), block.owned)
-    return _letters(STATE, block.accounts.take(block.owned), pack(states), block.readers)
+    return _letters(STATE, block.accounts.take(block.owned), pack(states), readers=block.readers, hop=block.hops)
 
 
 def _home_backward(block: _Block) -> pa.Table:
@@ -188,16 +193,23 @@ class LayerPass:
         self, blocks: Blocks, task: Callable[[_Block], pa.Table], letters: DataFrame, schema: str = LETTER_SCHEMA
     ) -> DataFrame:
         setting, vectors = (self.network, self.layer, self.dropout), self.graph.edge_vectors
-        home = home_block("acct", self.graph.home.numbers)
+        home, furthest = home_block("acct", self.graph.home.numbers), self.network.shape.layers - self.layer
         # Only the copy that goes home lists the readers, which marks the account as that block's own. The others get
         # an empty list and not null, since Spark takes quadratic time to turn a run of null lists into Arrow.
-        listed = f"IF(block = {home} AND readers IS NOT NULL, readers, array()) AS readers"
-        copies = letters.selectExpr("*", f"explode(coalesce(readers, array({home}))) AS block")
+        listed = f"IF(block = {home} AND hop <= {furthest}, readers, array()) AS readers"
+        to_a_home = f"array(readers[0] % {len(self.graph.home.numbers)})"
+        addresses = f"IF(kind = {SUM}, {to_a_home}, coalesce(readers, array({home})))"
+        copies = letters.selectExpr("*", f"explode({addresses}) AS block")
         if self.graph.routes:
             copies = copies.unionByName(self.graph.routes.copies(letters))
         routed = f"coalesce(array_contains(readers, {ROUTED}), false) AS routed"
-        mail = copies.selectExpr("block", "kind", "acct", "xxhash64(acct) AS key", routed, listed, "values")
-        return blocks.meet(mail, lambda edges, mail: task(_Block(*setting, edges, vectors(edges), mail)), schema)
+        mail = copies.selectExpr("block", "kind", "acct", "xxhash64(acct) AS key", routed, listed, "values", "hop")
+        return blocks.meet(
+            mail,
+            lambda edges, mail: task(_Block(*setting, edges, vectors(edges), mail)),
+            schema.format(key_type=dict(self.graph.vertices.dtypes)["acct"]),
+            f"{self.graph.hop} <= {furthest}",
+        )
 
     def _thinned(self, letters: DataFrame, kind: int) -> DataFrame:
         """Merge stored letters of one kind that have an origin, until an account's home gets few enough of them."""
@@ -237,19 +249,14 @@ class LayerPass:
         return self._run(self.graph.home, task, inputs, "acct string, values array<double>")
 
     def backward(self, inputs: DataFrame, upstream: DataFrame) -> DataFrame:
-        """From the output's ``TARGET`` or ``GRADIENT`` letters: the layer's sums and the gradients of its states."""
-        at_home = self._run(self.graph.home, _home_backward, inputs.union(upstream))
-        if self.graph.overflow is None:
-            letters = self._kept(at_home)
-        else:
-            at_home = materialize(at_home)
+        """From ``TARGET`` letters or what the layer after it returned: the sums so far and its states' gradients."""
+        letters = self._run(self.graph.home, _home_backward, inputs.union(upstream))
+        if self.graph.overflow is not None:
+            at_home = materialize(letters)
             relayed = inputs.where(f"kind = {STATE}").union(at_home.where(f"kind = {RELAY}"))
-            letters = at_home.union(self._kept(self._run(self.graph.overflow, _overflow_backward, relayed)))
-        return self._thinned(letters, GRADIENT) if self.graph.routes and self.layer > 1 else letters
-
-    def _kept(self, letters: DataFrame) -> DataFrame:
-        """Sums and gradients are read separately, so they are stored, but the first layer has only sums."""
-        return materialize(letters) if self.layer > 1 else letters
+            overflowing = self._run(self.graph.overflow, _overflow_backward, relayed)
+            letters = at_home.where(f"kind != {RELAY}").union(overflowing)
+        return self._thinned(materialize(letters), GRADIENT) if self.graph.routes and self.layer > 1 else letters
 
     def edge_scores(self, inputs: DataFrame) -> DataFrame:
         """``(key, src, dst, score0, ...)``: the score of every edge and self-loop per head, before the softmax."""
@@ -259,12 +266,12 @@ class LayerPass:
         return union_all(self._run(blocks, _edge_scores, inputs, schema) for blocks in placed if blocks)
 
 
-def input_states(vertices: DataFrame, masked: str = "false") -> DataFrame:
+def input_states(vertices: DataFrame, masked: str = "false", hop: str = "0") -> DataFrame:
     """The first layer's letters. A masked account sends null, which stands for the mask token."""
     values = f"IF({masked}, NULL, state) AS values"
-    return vertices.selectExpr(f"{STATE} AS kind", "acct", "readers", values, "int(NULL) AS origin")
+    return vertices.selectExpr(f"{STATE} AS kind", "acct", "readers", values, "int(NULL) AS origin", f"{hop} AS hop")
 
 
 def targets(vertices: DataFrame) -> DataFrame:
     """Letters that ask the last layer to rebuild these vertices' features."""
-    return derive(input_states(vertices), kind=str(TARGET), readers="CAST(NULL AS array<int>)")
+    return derive(input_states(vertices, hop="int(NULL)"), kind=str(TARGET), readers="CAST(NULL AS array<int>)")

@@ -9,10 +9,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mulewatch.functions.frames import aggregate, collect_bounded, derive
+from mulewatch.functions.frames import aggregate, derive
 from mulewatch.functions.matrices import to_lists, to_matrix
 from mulewatch.functions.numeric import sigmoid
 from mulewatch.functions.text import quoted
@@ -38,19 +39,14 @@ class Tree(NamedTuple):
     depth: int
 
     @classmethod
-    def from_nodes(cls, nodes: Sequence[Row], features: Sequence[str]) -> Tree:
-        def depth_below(node: Row) -> int:
-            if node.feature is None:
-                return 0
-            return 1 + max(depth_below(nodes[node.left_child]), depth_below(nodes[node.right_child]))
-
-        described = (
-            (0, 0.0, (place, place), node.cover, node.leaf_value)
-            if node.feature is None
-            else (features.index(node.feature), node.threshold, (node.left_child, node.right_child), node.cover, 0.0)
-            for place, node in enumerate(nodes)
-        )
-        return cls(*map(np.array, zip(*described)), depth_below(nodes[0]))
+    def of(cls, *arrays: np.ndarray) -> Tree:
+        """A tree from all its fields but the depth."""
+        children, level, depth = arrays[2].tolist(), [0], 0
+        while level := [child for node in level for child in children[node] if child != node]:
+            depth += 1
+            if depth >= len(children):
+                raise SchemaError("the nodes of a tree form a cycle")
+        return cls(*arrays, depth)
 
     def predict(self, rows: np.ndarray) -> np.ndarray:
         starts = np.arange(len(rows)) * rows.shape[1]
@@ -70,12 +66,29 @@ class Ensemble:
 
     @classmethod
     def from_table(cls, trees: DataFrame) -> Ensemble:
-        rows = collect_bounded(trees.select("fold", "round_no", "nodes"), MAX_TREES, "trees")
-        features = tuple(sorted({node.feature for row in rows for node in row.nodes} - {None}))
+        table = trees.select("fold", "round_no", "nodes").limit(MAX_TREES + 1).toArrow()
+        if len(table) > MAX_TREES:
+            raise ValueError(f"expected at most {MAX_TREES:,} trees, found more")
+        table = table.sort_by([("fold", "ascending"), ("round_no", "ascending")])
+        lists = table["nodes"].combine_chunks()
+        nodes, sizes = lists.flatten(), lists.value_lengths().to_numpy()
+        features = nodes.field("feature").drop_null().unique().sort()
+
+        def numbers(name: str) -> np.ndarray:
+            return nodes.field(name).fill_null(0).to_numpy()
+
+        is_leaf, starts = nodes.field("feature").is_null().to_numpy(zero_copy_only=False), sizes.cumsum() - sizes
+        places = np.arange(len(nodes)) - starts.repeat(sizes)
+        children = np.stack([np.where(is_leaf, places, numbers(f"{side}_child")) for side in ("left", "right")], axis=1)
+        tested = pc.index_in(nodes.field("feature"), features).fill_null(0).to_numpy().astype(np.intp)
+        arrays = tested, numbers("threshold"), children, numbers("cover"), numbers("leaf_value") * is_leaf
         folds = defaultdict(list)
-        for fold, _, nodes in sorted(rows, key=lambda row: (row.fold, row.round_no)):
-            folds[fold].append(Tree.from_nodes(nodes, features))
-        return cls(features, dict(folds))
+        for fold, start, size in zip(table["fold"].to_pylist(), starts.tolist(), sizes.tolist()):
+            folds[fold].append(Tree.of(*(array[start : start + size] for array in arrays)))
+        return cls(tuple(features.to_pylist()), dict(folds))
+
+    def of_fold(self, fold: int) -> Ensemble:
+        return Ensemble(self.features, {fold: self.folds[fold]})
 
     def inputs(self, df: DataFrame) -> Column:
         """The vector that the trees read from a table's rows."""

@@ -5,8 +5,6 @@ Sizes are exact. Every draw is a hash of the seed and the row's key, so it does
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from mulewatch.functions.draws import draw, shuffled_position
@@ -62,25 +60,34 @@ def with_positive_weight(dealt: DataFrame, folds: int) -> DataFrame:
     return derive(dealt, positive_weight=f"array({', '.join(map(double, weights))})[fold]")
 
 
+def epoch_place(vertex_count: int, epoch: int, seed: int = SEED) -> str:
+    """Where one pre-training epoch's shuffle puts the vertex with a ``vertex_index``."""
+    return shuffled_position("vertex_index", vertex_count, f"mask {seed} {epoch}")
+
+
+def batch_and_mask(place: str, vertex_count: int, settings: PretrainSettings) -> tuple[str, str]:
+    """The batch of the vertex at an ``epoch_place``, and whether it is among those that the batch hides."""
+    size = settings.batch_size
+    batch_rows = f"least({size}, {vertex_count}L - {place} + {place} % {size})"
+    return f"{place} div {size}", f"{place} % {size} < floor({double(settings.mask_rate)} * {batch_rows})"
+
+
 def mask_vertices(
     indexed: DataFrame, vertex_count: int, epoch: int, settings: PretrainSettings = PretrainSettings(), seed: int = SEED
 ) -> DataFrame:
     """Add one epoch's ``batch_id`` and ``masked`` to vertices that have a ``vertex_index``, without any shuffle."""
-    size = settings.batch_size
-    placed = derive(indexed, place=shuffled_position("vertex_index", vertex_count, f"mask {seed} {epoch}"))
-    batch_rows = f"least({size}, {vertex_count}L - place + place % {size})"
-    masked = f"place % {size} < floor({double(settings.mask_rate)} * {batch_rows})"
-    return derive(placed, batch_id=f"place div {size}", masked=masked).drop("place")
+    batch, masked = batch_and_mask("place", vertex_count, settings)
+    placed = derive(indexed, place=epoch_place(vertex_count, epoch, seed))
+    return derive(placed, batch_id=batch, masked=masked).drop("place")
 
 
-def sample_incoming(edges: DataFrame, fanout: int, seed: int = SEED, per: Sequence[str] = ()) -> DataFrame:
+def sample_incoming(edges: DataFrame, fanout: int, seed: int = SEED) -> DataFrame:
     """Up to ``fanout`` random edges into each account, numbered from 1 in ``pick``; any first few are a sample too.
 
-    Spark applies the limit in every task before it shuffles, so a busy account's edges never meet in one place. Each
-    value of the ``per`` columns gets a draw of its own.
+    Spark applies the limit in every task before it shuffles, so a busy account's edges never meet in one place. This
+    suits a single draw for all accounts; repeated ones are cheaper from an ``AdjacencyIndex``.
     """
-    lot = draw("neighbours", seed, "txn_id", *per)
-    pick = f"row_number() OVER (PARTITION BY {', '.join(['dst', *per])} ORDER BY {lot}, txn_id)"
+    pick = f"row_number() OVER (PARTITION BY dst ORDER BY {draw('neighbours', seed, 'txn_id')}, txn_id)"
     return derive(edges, pick=pick).where(f"pick <= {fanout}")
 
 

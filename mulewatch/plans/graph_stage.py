@@ -13,7 +13,7 @@ from mulewatch.functions.numeric import double
 from mulewatch.models.boosting import fit_boosted_trees
 from mulewatch.models.network import inference
 from mulewatch.models.network.blocks import Graph, blocked
-from mulewatch.models.network.finetuning import Finetuning, finetune
+from mulewatch.models.network.finetuning import Finetuning, LabelledGraph, finetune
 from mulewatch.models.network.pretraining import pretrain
 from mulewatch.models.network.weights import FINETUNED, PRETRAINED, Network, load_state, randomized, state_table
 from mulewatch.models.trees import feature_importance
@@ -24,6 +24,7 @@ from mulewatch.operators.node_features import NODE_FEATURES
 from mulewatch.operators.sampling import TRAIN, VALIDATION
 from mulewatch.plans.graph import TransferGraph
 from mulewatch.settings import Settings
+from mulewatch.sources.checkpoints import Checkpoints
 from mulewatch.sources.results import write_table
 from mulewatch.sources.scratch import materialize, scratch_scope
 from mulewatch.sources.tables import Inputs
@@ -42,7 +43,7 @@ def select_top_features(graph: TransferGraph, output_dir: str, count: int = TOP_
 
     Write the ranking, which is returned, and every account's features cut to the first ``count``.
     """
-    examples = derive(graph.node_features.join(graph.vertices, "acct"), fold="1")
+    examples = materialize(derive(graph.node_features.join(graph.vertices, "acct"), fold="1"))
     trees = fit_boosted_trees(examples, NODE_FEATURES, 0, graph.settings.selection, graph.settings.seed)
     gains = feature_importance(trees, NODE_FEATURES, len(NODE_FEATURES)).orderBy("rank").collect()
     total = sum(row.mean_gain for row in gains) or 1.0
@@ -62,32 +63,39 @@ def saved_network(encoded: Graph, weights: DataFrame, state: str, settings: Sett
     return load_state(network, weights, state)
 
 
-def pretrain_encoder(encoded: Graph, output_dir: str, settings: Settings = Settings()) -> DataFrame:
+def pretrain_encoder(
+    encoded: Graph, output_dir: str, settings: Settings = Settings(), checkpoints: Checkpoints = Checkpoints()
+) -> DataFrame:
     """Pre-train from random weights, write the losses and the last weights, and return the latter table."""
     spark = encoded.edges.sparkSession
     fresh = randomized(Network(encoded.node_features, encoded.encoder.names, settings.network), settings.seed)
-    with scratch_scope(spark):
-        network, losses = pretrain(encoded, fresh, settings.pretrain, settings.seed)
+    network, losses = pretrain(encoded, fresh, settings.pretrain, settings.seed, checkpoints)
     history = ({"epoch": epoch, "loss": loss} for epoch, loss in enumerate(losses, start=1))
     write_table(local_table(spark, history, "epoch int, loss double").coalesce(1), f"{output_dir}/pretraining_history")
     return write_table(state_table(spark, network, PRETRAINED, ["classifier"]), f"{output_dir}/{PRETRAINED}_weights")
 
 
-def finetune_classifier(graph: TransferGraph, encoded: Graph, pretrained: Network, output_dir: str) -> Finetuning:
-    """Fine-tune, writing the weights of each new best epoch and afterwards the run's history and class counts."""
-
-    def save(network: Network) -> None:
-        write_table(state_table(graph.spark, network, FINETUNED), f"{output_dir}/{FINETUNED}_weights")
-
+def labelled_graph(graph: TransferGraph, encoded: Graph, output_dir: str) -> LabelledGraph:
+    """Draw the accounts to fine-tune and to validate on, and write their class counts."""
     splits = materialize(graph.draw_splits())
     populations = {"graph": splits} | {side: splits.where(f"split = '{side}'") for side in (TRAIN, VALIDATION)}
     classes = write_table(label_distribution(populations), f"{output_dir}/graph_class_counts")
     log.info("class counts: %s", sorted(tuple(row)[:3] for row in classes.collect()))
+    return LabelledGraph(encoded, encoded.with_own_keys(splits), graph.settings.finetune, graph.settings.seed)
+
+
+def finetune_classifier(
+    data: LabelledGraph, pretrained: Network, output_dir: str, checkpoints: Checkpoints = Checkpoints()
+) -> Finetuning:
+    """Fine-tune, writing the weights of each new best epoch and afterwards the run's history."""
 
-    run = finetune(encoded, splits, pretrained, save, graph.settings.finetune, graph.settings.seed)
+    def save(network: Network) -> None:
+        write_table(state_table(data.spark, network, FINETUNED), f"{output_dir}/{FINETUNED}_weights")
+
+    run = finetune(data, pretrained, save, checkpoints)
     if not run.epochs:
         save(run.network)
-    history = derive(run.history(graph.spark), final_val_auc=f"IF(is_best, {double(run.final_auc)}, NULL)")
+    history = derive(run.history(data.spark), final_val_auc=f"IF(is_best, {double(run.final_auc)}, NULL)")
     write_table(history.coalesce(1), f"{output_dir}/finetuning_history")
     return run
 
@@ -131,7 +139,9 @@ def apply_graph_stage(inputs: Inputs, model_dir: str, output_dir: str, settings:
         return export_graph_features(graph, encoded, *networks, output_dir)
 
 
-def run_graph_stage(inputs: Inputs, output_dir: str, settings: Settings = Settings()) -> DataFrame:
+def run_graph_stage(
+    inputs: Inputs, output_dir: str, settings: Settings = Settings(), checkpoints: Checkpoints = Checkpoints()
+) -> DataFrame:
     """Build the graph, pre-train, fine-tune and export. Return the written features with each account's label.
 
     With too few alerts to fine-tune on, the risk score comes from an untrained classifier, and the log says so.
@@ -142,10 +152,15 @@ def run_graph_stage(inputs: Inputs, output_dir: str, settings: Settings = Settin
             ranking = select_top_features(graph, output_dir, settings.top_node_features)
             features = [row.feature for row in ranking.where("kept").orderBy("rank").collect()]
         encoded = graph.encoded(features, indexed=True)
-        graph.save_encoder(output_dir)
-        graph.save_node_scaling(features, output_dir)
-
-        pretrained = saved_network(encoded, pretrain_encoder(encoded, output_dir, settings), PRETRAINED, settings)
-        finetuned = finetune_classifier(graph, encoded, pretrained, output_dir).network
-        labels = write_table(graph.vertices, f"{output_dir}/graph_labels")
+        numbered = encoded.numbered()
+        weights, data, labels, *_ = concurrently(
+            graph.spark,
+            lambda: pretrain_encoder(numbered, output_dir, settings, checkpoints),
+            lambda: labelled_graph(graph, numbered, output_dir),
+            lambda: write_table(graph.vertices, f"{output_dir}/graph_labels"),
+            lambda: graph.save_encoder(output_dir),
+            lambda: graph.save_node_scaling(features, output_dir),
+        )
+        pretrained = saved_network(encoded, weights, PRETRAINED, settings)
+        finetuned = finetune_classifier(data, pretrained, output_dir, checkpoints).network
         return labels.join(export_graph_features(graph, encoded, pretrained, finetuned, output_dir), "acct")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,24 +11,27 @@ from pyspark.sql import DataFrame
 from mulewatch.functions.concurrency import concurrently
 from mulewatch.functions.frames import aggregate, derive
 from mulewatch.functions.numeric import double
-from mulewatch.models.boosting import CrossValidation, cross_validate
-from mulewatch.models.trees import Ensemble, feature_importance, with_probability
+from mulewatch.models.boosting import CrossValidation, FoldModel, cross_validate
+from mulewatch.models.trees import feature_importance, with_probability
 from mulewatch.operators import metrics
 from mulewatch.operators.accounts import alerted_accounts, feature_columns, scoring_frame, stack_features, with_label
 from mulewatch.operators.counterparties import EXPOSURE_COLUMNS, per_fold_alert_exposure
 from mulewatch.operators.diagnostics import error_profile
 from mulewatch.operators.sampling import stratified_folds
 from mulewatch.operators.transfers import prepare_transfers
+from mulewatch.plans.anomaly import fit_forest
 from mulewatch.plans.graph_stage import GRAPH_FEATURE_TABLE
 from mulewatch.plans.scoring import publish
-from mulewatch.plans.tabular import account_features
+from mulewatch.plans.tabular import ACCOUNT_FEATURES, MEASURED_FEATURES, account_features
 from mulewatch.settings import BoostingSettings, Settings
+from mulewatch.sources.checkpoints import Checkpoints
 from mulewatch.sources.results import read_feature_table, write_table
 from mulewatch.sources.scratch import materialize, scratch_scope
 from mulewatch.sources.tables import Inputs
 
 log = logging.getLogger(__name__)
 
+FEATURE_TABLE = "account_features"
 RESULT_TABLE = "account_results"
 OUT_OF_FOLD_TABLE = "oof_probabilities"
 METRICS_TABLE = "metrics"
@@ -38,34 +42,64 @@ QUICK_FOLD_SEED = 88
 QUICK_MODEL = BoostingSettings(max_trees=500, patience=30)
 
 
+def write_tabular_features(inputs: Inputs, output_dir: str, settings: Settings = Settings()) -> DataFrame:
+    """Write the tabular features, and the isolation forest behind one of them, with which newer data must be scored."""
+    with scratch_scope(inputs.transactions.sparkSession):
+        transfers = prepare_transfers(inputs.transactions, inputs.rates)
+        measured = account_features(transfers, inputs.alerts, MEASURED_FEATURES)
+        features = fit_forest(measured, output_dir, settings.seed).scored(measured, undefined=0)
+        return write_table(features.select("acct", *ACCOUNT_FEATURES), f"{output_dir}/{FEATURE_TABLE}")
+
+
 def deal_examples(features: DataFrame, alerts: DataFrame, folds: int, seed: int) -> DataFrame:
-    """The training table: every account's features with its ``label`` and a stratified ``fold``."""
+    """Every account's features with its ``label`` and a stratified ``fold``."""
     labelled = materialize(with_label(features.select("acct"), alerted_accounts(alerts)))
-    return materialize(stratified_folds(labelled, folds, seed).join(features, "acct"))
+    return materialize(stratified_folds(labelled, folds, seed)).join(features, "acct")
 
 
-def fit_fold_models(
-    features: DataFrame, transfers: DataFrame, alerts: DataFrame, settings: Settings
-) -> CrossValidation:
-    """Cross-validate on a feature table.
+def fold_models(features: Sequence[str], settings: Settings) -> list[FoldModel]:
+    """One model per fold of the ``training_table``."""
+    replaced = EXPOSURE_COLUMNS if settings.leak_free else ()
+    stand_ins = ({name: f"{name}_without_{fold}" for name in replaced} for fold in range(settings.folds))
+    return [FoldModel(fold, features, own) for fold, own in enumerate(stand_ins)]
+
+
+def training_table(features: DataFrame, transfers: DataFrame, alerts: DataFrame, settings: Settings) -> DataFrame:
+    """The examples of all fold models.
 
     Alert exposure is computed from all labels, which makes the out-of-fold figures optimistic. With
-    ``settings.leak_free`` each model instead sees an exposure that knows nothing of the fold it leaves out.
+    ``settings.leak_free`` each model instead gets columns of its own that know nothing of the fold it leaves out.
     """
     examples = deal_examples(features, alerts, settings.folds, settings.seed)
-    tables = [examples] * settings.folds
-    if settings.leak_free:
-        dealt = examples.select("acct", "label", "fold")
-        exposure = materialize(per_fold_alert_exposure(transfers, dealt, settings.folds))
-        replaced = examples.drop(*EXPOSURE_COLUMNS).join(exposure, "acct")
-        tables = [replaced.where(f"held_out_fold = {fold}") for fold in range(settings.folds)]
-    return cross_validate(tables, feature_columns(features), settings.boosting, settings.seed)
+    stand_ins = {
+        column: f"max({name}) FILTER (WHERE held_out_fold = {model.held_out_fold})"
+        for model in fold_models((), settings)
+        for name, column in model.stand_ins.items()
+    }
+    if not stand_ins:
+        return examples
+    exposure = per_fold_alert_exposure(transfers, examples.select("acct", "label", "fold"), settings.folds)
+    return examples.join(aggregate(exposure, ["acct"], **stand_ins), "acct")
+
+
+def fit_fold_models(
+    features: DataFrame,
+    transfers: DataFrame,
+    alerts: DataFrame,
+    settings: Settings,
+    checkpoints: Checkpoints = Checkpoints(),
+) -> CrossValidation:
+    """Cross-validate on a feature table."""
+    examples = checkpoints.table("examples", lambda: training_table(features, transfers, alerts, settings))
+    models = fold_models(feature_columns(features), settings)
+    return cross_validate(examples, models, settings.boosting, settings.seed, checkpoints)
 
 
 def quick_cv(features: DataFrame, alerts: DataFrame, model: BoostingSettings = QUICK_MODEL) -> DataFrame:
     """Appraise a feature set cheaply: every feature's ``mean_gain`` and ``rank``, and the best out-of-fold F1."""
     names = feature_columns(features)
-    fitted = cross_validate([deal_examples(features, alerts, QUICK_FOLDS, QUICK_FOLD_SEED)] * QUICK_FOLDS, names, model)
+    examples = materialize(deal_examples(features, alerts, QUICK_FOLDS, QUICK_FOLD_SEED))
+    fitted = cross_validate(examples, [FoldModel(fold, names) for fold in range(QUICK_FOLDS)], model)
     _, best_f1 = metrics.best_threshold(fitted.scores)
     ranking = feature_importance(fitted.trees, names, len(names))
     return ranking.selectExpr("feature", "mean_gain", "rank", f"{double(best_f1)} AS best_f1")
@@ -107,24 +141,31 @@ def _account_results(out_of_fold: DataFrame, predictions: DataFrame, alerts: Dat
     return metrics.apply_threshold(results, threshold)
 
 
-def run_stacking_stage(inputs: Inputs, output_dir: str, settings: Settings = Settings()) -> DataFrame:
+def run_stacking_stage(
+    inputs: Inputs,
+    output_dir: str,
+    settings: Settings = Settings(),
+    tabular: DataFrame | None = None,
+    checkpoints: Checkpoints = Checkpoints(),
+) -> DataFrame:
     """Train, choose the threshold, label the scoring list and write it all. Return one row per known account.
 
-    The graph features are read from where the graph stage leaves them in ``output_dir``, if they are there.
+    The graph features are read from where the graph stage leaves them in ``output_dir``, if they are there. A caller
+    that has already run ``write_tabular_features``, beside the graph stage for example, passes that ``tabular`` table.
     """
     spark = inputs.transactions.sparkSession
     graph_features = read_feature_table(spark, f"{output_dir}/{GRAPH_FEATURE_TABLE}")
     with scratch_scope(spark):
         transfers = prepare_transfers(inputs.transactions, inputs.rates)
-        features = stack_features(account_features(transfers, inputs.alerts, seed=settings.seed), graph_features)
-        fitted = fit_fold_models(features, transfers, inputs.alerts, settings)
-        ensemble = Ensemble.from_table(write_table(fitted.trees, f"{output_dir}/{TREE_TABLE}"))
+        features = stack_features(tabular or write_tabular_features(inputs, output_dir, settings), graph_features)
+        fitted = fit_fold_models(features, transfers, inputs.alerts, settings, checkpoints)
+        write_table(fitted.trees, f"{output_dir}/{TREE_TABLE}")
         out_of_fold = write_table(fitted.scores, f"{output_dir}/{OUT_OF_FOLD_TABLE}")
 
         threshold = settings.manual_threshold
         if threshold is None:
             threshold, _ = metrics.best_threshold(out_of_fold)
-        scored_list = with_probability(scoring_frame(inputs.scoring_list, features), ensemble)
+        scored_list = with_probability(scoring_frame(inputs.scoring_list, features), fitted.ensemble)
         predictions = publish(scored_list, threshold, output_dir)
         _report(fitted, features, predictions, threshold, output_dir)
         results = _account_results(out_of_fold, predictions, inputs.alerts, threshold)

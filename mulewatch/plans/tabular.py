@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from mulewatch.functions.concurrency import concurrently
-from mulewatch.models.isolation import with_isolation_score
+from mulewatch.models.isolation import IsolationForest, with_isolation_score
 from mulewatch.operators import activity, counterparties, flows
 from mulewatch.operators.accounts import account_universe, alerted_accounts, assemble
 from mulewatch.operators.counterparties import EXPOSURE_COLUMNS
@@ -168,6 +168,7 @@ def account_features(
     seed: int = SEED,
     accounts: DataFrame | None = None,
     bank: BankTotals | None = None,
+    forest: IsolationForest | None = None,
 ) -> DataFrame:
     """One row per account of ``prepare_transfers``, with 0 for every undefined value.
 
@@ -195,8 +196,8 @@ def account_features(
     legs = account_legs(numbered)
     if accounts is not None:
         legs = materialize(lookup(legs, numbers.encode_known(accounts.select("acct")), "acct", "txn_id", "left_semi"))
-    # The isolation forest learns from all accounts, whichever of them it is to score.
-    amount_legs = account_legs(numbered) if ANOMALY_SCORE in wanted else legs
+    # A new isolation forest learns from all accounts, whichever of them it is to score.
+    amount_legs = account_legs(numbered) if ANOMALY_SCORE in wanted and forest is None else legs
 
     def leg_features() -> list[DataFrame]:
         sample = materialize(thin_sample(amount_legs))
@@ -209,7 +210,10 @@ def account_features(
     network, (amounts, times) = concurrently(
         transfers.sparkSession, lambda: _network_features(numbered, out_degrees, wanted), leg_features
     )
-    features = amounts.join(network, "acct")
-    if ANOMALY_SCORE in wanted:
-        features = with_isolation_score(features, ANOMALY_INPUTS, seed=seed)
-    return numbers.decode(features.join(times, "acct")).select("acct", *columns)
+    features = numbers.decode(amounts.join(network, "acct").join(times, "acct", "left"))
+    if ANOMALY_SCORE in wanted and forest is not None:
+        features = forest.scored(features, undefined=0)
+    elif ANOMALY_SCORE in wanted:
+        features = with_isolation_score(materialize(features), ANOMALY_INPUTS, seed=seed)
+        features = features if accounts is None else features.join(accounts, "acct", "left_semi")
+    return features.select("acct", *columns)

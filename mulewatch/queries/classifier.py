@@ -20,7 +20,7 @@ from mulewatch.operators.accounts import (
     with_label,
 )
 from mulewatch.operators.transfers import prepare_transfers
-from mulewatch.plans import backtest, graph_stage, scoring, stacking_stage
+from mulewatch.plans import appraisal, backtest, fold_models, graph_stage, scoring, stacking_stage
 from mulewatch.plans.graph import TransferGraph
 from mulewatch.plans.tabular import ACCOUNT_FEATURES, MEASURED_FEATURES, account_features
 from mulewatch.settings import BoostingSettings, Settings
@@ -61,7 +61,7 @@ def _first_saved_model(tables: Tables, accounts: DataFrame | None = None) -> tup
 
 def _fit_first_fold(tables: Tables, features: DataFrame, settings: Settings) -> tuple[trees.Ensemble, DataFrame]:
     """A model that leaves out the first fold, and the training table."""
-    examples = stacking_stage.deal_examples(features, tables.alerts, settings.folds, settings.seed)
+    examples = materialize(stacking_stage.deal_examples(features, tables.alerts, settings.folds, settings.seed))
     names = feature_columns(features)
     fitted = boosting.fit_boosted_trees(examples, names, FIRST_FOLD, settings.boosting, settings.seed)
     return trees.Ensemble.from_table(fitted), examples
@@ -120,13 +120,40 @@ def quick_cv(spark: SparkSession, data_dir: str, model: BoostingSettings = stack
     return stacking_stage.quick_cv(account_features(_transfers(tables), tables.alerts), tables.alerts, model)
 
 
+def train_fold_models(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = Settings()
+) -> DataFrame:
+    """Train and publish the five fold models, and return every round's tree, drawn features and validation loss."""
+    tables, output_dir = Tables(spark, data_dir), output_dir or new_folder(spark)
+    settings = replace(settings, exchange_rates=tables.rates)
+    return fold_models.train_fold_models(tables.transactions, tables.alerts, output_dir, settings).learning_curves()
+
+
+def graph_feature_diagnosis(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model: BoostingSettings = stacking_stage.QUICK_MODEL,
+) -> DataFrame:
+    """Is the graph stage worth running? Scores with and without the saved network's features, and their share."""
+    tables, output_dir = Tables(spark, data_dir), output_dir or new_folder(spark)
+    with scratch_scope(spark):
+        stacked = _stacked(tables, ACCOUNT_FEATURES, output_dir)
+        return appraisal.diagnose_graph_features(stacked, tables.alerts, output_dir, model)
+
+
 def stacking_stage_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
     """The whole stacking stage on the tabular features and the graph features of the saved network."""
     tables, output_dir = Tables(spark, data_dir), output_dir or new_folder(spark)
-    graph_stage.export_from_saved(tables.inputs, tables.read(NETWORK_WEIGHTS), output_dir, settings)
-    return stacking_stage.run_stacking_stage(tables.inputs, output_dir, settings)
+    inputs = tables.inputs
+    tabular, _ = concurrently(
+        spark,
+        lambda: stacking_stage.write_tabular_features(inputs, output_dir, settings),
+        lambda: graph_stage.export_from_saved(inputs, tables.read(NETWORK_WEIGHTS), output_dir, settings),
+    )
+    return stacking_stage.run_stacking_stage(inputs, output_dir, settings, tabular)
 
 
 def tabular_only_run(

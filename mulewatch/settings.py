@@ -89,7 +89,11 @@ class FinetuneSettings:
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """Logistic boosted trees, one per round. ``patience`` rounds without a better validation log-loss end the fit."""
+    """Logistic boosted trees, one per round. ``patience`` rounds without a better validation log-loss end the fit.
+
+    ``l2`` penalises large leaves. A tree's splits may be chosen while earlier trees whose rates add up to at most
+    ``pending_rate`` are unfinished; with 0, every tree waits for all before it.
+    """
 
     max_trees: int = 2000
     patience: int = 100
@@ -99,6 +103,13 @@ class BoostingSettings:
     feature_share: float = 0.8
     min_child_weight: float = 1.0
     max_bins: int = 32
+    l2: float = 1.0
+    pending_rate: float = 0.05
+
+    @property
+    def lookahead(self) -> int:
+        """How many rounds early a tree may begin. More than one per level would save nothing."""
+        return min(self.max_depth, int(self.pending_rate / self.learning_rate + 1e-9))
 
 
 @dataclass(frozen=True)
