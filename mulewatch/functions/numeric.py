@@ -38,8 +38,3 @@ def total(value: str, where: str = "true") -> str:
 
 def sigmoid(margin: str) -> str:
     return f"1 / (1 + exp(-({margin})))"
-
-
-def cross_entropy(margin: str, label: str) -> str:
-    """Binary cross-entropy of a logit, in the form that cannot overflow."""
-    return f"greatest({margin}, 0) - ({margin}) * {label} + log1p(exp(-abs({margin})))"

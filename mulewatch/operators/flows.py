@@ -58,21 +58,12 @@ def upper_fence(fence: float = OUTLIER_FENCE) -> str:
     return f"q3 + {double(fence)} * (q3 - q1)"
 
 
-def amount_counts(transfers: DataFrame) -> DataFrame:
-    """How many ``times`` each amount occurs."""
-    return aggregate(transfers.where("amount_twd IS NOT NULL"), ["amount_twd"], times="count(*)")
-
-
-def limit_from_counts(counts: DataFrame, fence: float = OUTLIER_FENCE) -> float | None:
-    """``large_amount_limit`` for transfers of which only the ``amount_counts`` are at hand."""
-    with scratch_scope(counts.sparkSession):
-        quartiles = quantiles(materialize(counts), [], ["amount_twd"], "times", q1=0.25, q3=0.75)
-        return quartiles.selectExpr(upper_fence(fence)).first()[0]
-
-
 def large_amount_limit(transfers: DataFrame, fence: float = OUTLIER_FENCE) -> float | None:
     """The amount above which a transfer is an outlier, from the exact quartiles; None without amounts."""
-    return limit_from_counts(amount_counts(transfers), fence)
+    counts = aggregate(transfers.where("amount_twd IS NOT NULL"), ["amount_twd"], times="count(*)")
+    with scratch_scope(transfers.sparkSession):
+        quartiles = quantiles(materialize(counts), [], ["amount_twd"], "times", q1=0.25, q3=0.75)
+        return quartiles.selectExpr(upper_fence(fence)).first()[0]
 
 
 def flag_large_amounts(transfers: DataFrame, limit: float | None) -> DataFrame:

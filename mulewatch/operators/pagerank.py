@@ -1,13 +1,13 @@
-"""PageRank on the directed graph of who paid whom."""
+"""PageRank on the directed graph of who paid whom: solved afresh, for a fixed number of steps, or from earlier ranks."""
 
 from __future__ import annotations
 
 import logging
-from contextlib import AbstractContextManager, nullcontext
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, Row
 
-from mulewatch.functions.frames import aggregate, cached, derive
+from mulewatch.functions.frames import aggregate, derive, placed_by
 from mulewatch.functions.numeric import double, share
 from mulewatch.operators.skew import Salting, lookup
 from mulewatch.sources.scratch import materialize, materialized
@@ -16,7 +16,9 @@ log = logging.getLogger(__name__)
 
 # Iterations between two looks at the error. Six lets the extrapolation cancel cycles of one, two and three accounts.
 SWEEP_ITERATIONS = 6
-FEWEST_LINKS_PER_TASK = 10_000
+
+# Enough for a closed cycle to absorb the mass of a hundred billion accounts.
+MAX_PUSH_ROUNDS = 240
 
 
 class ConvergenceError(RuntimeError):
@@ -35,15 +37,13 @@ def _links(pairs: DataFrame, accounts: DataFrame, damping: float) -> DataFrame:
 
 
 def _placed(links: DataFrame, salting: Salting) -> AbstractContextManager[DataFrame]:
-    """Cache the links partitioned like each iteration's sums, so that they are never shuffled again.
+    """Keep the links partitioned like each iteration's sums."""
+    return placed_by(salting.spread(links, "dst"), salting.join_keys, links.count())
 
-    A graph too small to fill the session's partitions is left to adaptive execution, which merges them.
-    """
-    partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = salting.spread(links, "dst")
-    if links.count() < partitions * FEWEST_LINKS_PER_TASK:
-        return nullcontext(spread)
-    return cached(spread.repartition(partitions, *salting.join_keys))
+
+def _along(links: DataFrame, salting: Salting, senders: DataFrame) -> DataFrame:
+    """Each link of some senders, with their values."""
+    return links.join(salting.replicate(senders).hint("shuffle_hash"), salting.join_keys)
 
 
 def _sweep(links: DataFrame, salting: Salting, masses: DataFrame, iterations: int) -> DataFrame:
@@ -51,7 +51,7 @@ def _sweep(links: DataFrame, salting: Salting, masses: DataFrame, iterations: in
     state = masses.selectExpr("src", "mass", "mass AS previous")
     for _ in range(iterations):
         state = aggregate(
-            links.join(salting.replicate(state).hint("shuffle_hash"), salting.join_keys),
+            _along(links, salting, state),
             ["dst"],
             mass="1 + sum(weight * mass)",
             previous="max(mass) FILTER (WHERE src = dst)",
@@ -105,3 +105,69 @@ def pagerank(
                 return ranked.selectExpr(*accounts.columns, f"mass / {double(totals.mass)} AS pagerank")
             masses = _extrapolated(masses, sweep, totals, damping)
     raise ConvergenceError(f"PageRank did not reach a relative error of {tolerance} in {max_iterations} iterations")
+
+
+@materialized
+def pagerank_after(pairs: DataFrame, accounts: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
+    """Like ``pagerank``, but after exactly so many steps of the random walk from equal ranks, converged or not."""
+    links = materialize(_links(pairs, accounts, damping))
+    salting, count = Salting(links, "src"), max(accounts.count(), 1)
+    ranks = accounts.selectExpr("acct AS src", f"{double(1 / count)} AS pagerank")
+    with _placed(links, salting) as placed:
+        for _ in range(iterations):
+            passed = materialize(aggregate(_along(placed, salting, ranks), ["dst"], inflow="sum(weight * pagerank)"))
+            # What is not passed along a link, by damping or for lack of payees, is shared equally.
+            shared = (1 - passed.selectExpr("coalesce(sum(inflow), 0)").first()[0]) / count
+            ranks = passed.selectExpr("dst AS src", f"inflow + {double(shared)} AS pagerank")
+    return accounts.join(ranks.withColumnRenamed("src", "acct"), "acct")
+
+
+def _pushes(links: DataFrame, salting: Salting, state: DataFrame, is_large: str, rounds: int) -> DataFrame:
+    """Chain rounds in which each account with a large residual adds it to its mass and passes it on to its payees.
+
+    Only the accounts reached so far take part, and only the links of those that push yield any rows.
+    """
+    moving, is_own = state.where(is_large).selectExpr("src", f"{double(0)} AS mass", "residual"), "weight = 0"
+    for _ in range(rounds):
+        moving = aggregate(
+            _along(links, salting, moving).where(f"{is_own} OR {is_large}"),
+            ["dst"],
+            mass=f"sum(IF({is_own}, mass + IF({is_large}, residual, 0), 0))",
+            residual=f"sum(IF({is_large}, weight, 1) * residual)",
+        ).withColumnRenamed("dst", "src")
+    resting = derive(state, residual=f"IF({is_large}, 0, residual)")
+    return aggregate(resting.unionByName(moving), ["src"], mass="sum(mass)", residual="sum(residual)")
+
+
+@materialized
+def pushed_pagerank(
+    pairs: DataFrame,
+    accounts: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 1e-3,
+    max_rounds: int = MAX_PUSH_ROUNDS,
+) -> DataFrame:
+    """Like ``pagerank`` for accounts that also have an earlier ``mass``, or 0, which is brought up to date.
+
+    An account's residual is what its mass lacks to solve the equation. After a few new links most residuals are still
+    small, and only the others are pushed (Andersen, Chung and Lang, 2006). The error of the masses is the solution for
+    the residuals in place of the equation's 1. So once none is above ``limit``, no mass is off by more than that share.
+    """
+    links = materialize(_links(pairs, accounts, damping))
+    salting, limit = Salting(links, "src"), tolerance / (2 + tolerance)
+    with _placed(links, salting) as placed:
+        known = _along(placed, salting, accounts.selectExpr("acct AS src", "mass"))
+        own = "sum(IF(weight = 0, mass, 0))"
+        balance = aggregate(known, ["dst"], mass=own, residual=f"1 + sum(weight * mass) - {own}")
+        state, rounds = materialize(balance.withColumnRenamed("dst", "src")), 0
+        while True:
+            unsettled, mass = state.selectExpr(f"count_if(abs(residual) > {double(limit)})", "sum(mass)").first()
+            log.debug("PageRank after %d rounds of pushes: %d accounts unsettled", rounds, unsettled)
+            if not unsettled:
+                ranked = accounts.drop("mass").join(state.selectExpr("src AS acct", "mass"), "acct")
+                return derive(ranked, pagerank=f"mass / {double(mass)}")
+            if rounds >= max_rounds:
+                raise ConvergenceError(f"PageRank did not reach a relative error of {tolerance} in {max_rounds} rounds")
+            sweep = min(SWEEP_ITERATIONS, max_rounds - rounds)
+            state = materialize(_pushes(placed, salting, state, f"abs(residual) > {double(limit / 4)}", sweep))
+            rounds += sweep

@@ -8,27 +8,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mulewatch.operators.transfers import PAIR, pair_totals, prepare_transfers
-from mulewatch.sources.batch_table import BatchTable
+from mulewatch.sources.batch_table import BatchTable, sums
 from mulewatch.sources.scratch import materialize, scratch_scope
 
 TOTALS_SCHEMA = (
     "from_acct string, to_acct string, transfer_count bigint, amount_count bigint, amount_sum double, "
     "first_day int, last_day int"
 )
+_FOLDS = sums("transfer_count", "amount_count", "amount_sum") | {
+    "first_day": "min(first_day)",
+    "last_day": "max(last_day)",
+}
 
 
 class PairLedger:
     """Counts every ``txn_id`` once, however often it is offered and however loads overlap. For one writer at a time."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._totals = BatchTable(spark, f"{folder}/pair_totals", TOTALS_SCHEMA, PAIR, bucket_by=PAIR)
+        self._totals = BatchTable(spark, f"{folder}/pair_totals", TOTALS_SCHEMA, PAIR, bucket_by=PAIR, folds=_FOLDS)
         self._counted = BatchTable(spark, f"{folder}/counted_transfers", "txn_id bigint")
 
     def read(self) -> DataFrame:
         return self._totals.read()
 
     def merge(self, transactions: DataFrame, rates: Mapping[str, float]) -> None:
-        """Add one load.
+        """Add one load as increments, without reading the stored totals.
 
         Writing the totals is the commit. If the job stops earlier, the table is as it was, and the next load takes the
         same batch number and overwrites the ids noted for this one.
@@ -43,12 +47,4 @@ class PairLedger:
             if new.isEmpty():
                 return
             self._counted.write(new, batch)
-            self._totals.merge(
-                pair_totals(new),
-                batch,
-                transfer_count="sum(transfer_count)",
-                amount_count="sum(amount_count)",
-                amount_sum="sum(amount_sum)",
-                first_day="min(first_day)",
-                last_day="max(last_day)",
-            )
+            self._totals.write(pair_totals(new), batch)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -105,11 +105,14 @@ COUNTERPARTY_MEANS = {
 
 
 class BankTotals(NamedTuple):
-    """What an account's features need of other accounts' transfers, but for ``GRAPH_WIDE_FEATURES``."""
+    """What an account's features need of other accounts' transfers.
+
+    ``partners`` is a block with every payer's ``out_degree`` and, for ``GRAPH_WIDE_FEATURES``, everyone's ``pagerank``.
+    """
 
     end_day: int
-    amount_counts: DataFrame
-    out_degrees: DataFrame
+    large_limit: float | None
+    partners: DataFrame
 
 
 def _joined(blocks: Sequence[DataFrame], wanted: set[str]) -> DataFrame:
@@ -126,12 +129,12 @@ def _receipts(legs: DataFrame) -> DataFrame:
 def _amount_features(
     legs: DataFrame,
     sample: DataFrame,
-    amount_counts: DataFrame,
+    large_limit: Callable[[], float | None],
     alerted: DataFrame | None,
     end_day: int,
     wanted: set[str],
 ) -> DataFrame:
-    limit = flows.limit_from_counts(amount_counts) if any("is_large_amt" in name for name in wanted) else None
+    limit = large_limit() if any("is_large_amt" in name for name in wanted) else None
     blocks = [activity.with_age(flows.flow_profile(legs, limit), end_day)]
     if any(name.endswith("_median") for name in wanted):
         blocks.append(flows.amount_medians(legs, sample))
@@ -147,15 +150,16 @@ def _time_features(legs: DataFrame, sample: DataFrame, end_day: int, wanted: set
     return _joined(blocks, wanted)
 
 
-def _network_features(transfers: DataFrame, out_degrees: DataFrame | None, wanted: set[str]) -> DataFrame:
+def _network_features(transfers: DataFrame, known: DataFrame | None, wanted: set[str]) -> DataFrame:
     pairs = materialize(pair_totals(transfers))
     partners = materialize(counterparties.partner_profile(pairs))
     if any("pagerank" in name for name in wanted):
-        partners = pagerank(pairs, partners)
+        ranks = None if known is None else known.select("acct", "pagerank")
+        partners = pagerank(pairs, partners) if ranks is None else partners.join(ranks, "acct")
     blocks = [partners, counterparties.final_partners(pairs)]
     means = {name: mean for name, mean in COUNTERPARTY_MEANS.items() if name in wanted}
     if means:
-        peers = partners if out_degrees is None else out_degrees
+        peers = partners if known is None else known
         blocks.append(counterparties.counterparty_means(pairs, peers, **means))
     return _joined(blocks, wanted)
 
@@ -175,9 +179,14 @@ def account_features(
     Without alerts the two exposure columns are left out. Naming ``columns`` skips the work that only others need,
     above all PageRank and the isolation forest. A block of ``accounts`` limits the result to these, with the same
     values, and spares the sorting of all others' transfers. Given the totals of the whole ``bank``, the transfers need
-    only be those of the accounts, and ``GRAPH_WIDE_FEATURES`` are left out.
+    only be those of the accounts, and features that the totals cannot give are left out. The anomaly score comes from
+    a saved ``forest`` if one is given, and otherwise from a new one.
     """
-    left_out = {*(EXPOSURE_COLUMNS if alerts is None else ()), *(GRAPH_WIDE_FEATURES if bank else ())}
+    left_out = set(EXPOSURE_COLUMNS if alerts is None else ())
+    if bank and "pagerank" not in bank.partners.columns:
+        left_out |= GRAPH_WIDE_FEATURES
+    if bank and forest is None:
+        left_out.add(ANOMALY_SCORE)
     available = [name for name in ACCOUNT_FEATURES if name not in left_out]
     columns = available if columns is None else list(columns)
     unknown = [name for name in columns if name not in available]
@@ -190,8 +199,7 @@ def account_features(
     numbered = materialize(numbers.encode(narrow, *PAIR))
     alerted = None if alerts is None else numbers.encode_known(alerted_accounts(alerts))
     end_day = bank.end_day if bank else activity.last_active_day(numbered)
-    amount_counts = bank.amount_counts if bank else flows.amount_counts(numbered)
-    out_degrees = numbers.encode_known(bank.out_degrees) if bank else None
+    partners = numbers.encode_known(bank.partners) if bank else None
 
     legs = account_legs(numbered)
     if accounts is not None:
@@ -199,16 +207,19 @@ def account_features(
     # A new isolation forest learns from all accounts, whichever of them it is to score.
     amount_legs = account_legs(numbered) if ANOMALY_SCORE in wanted and forest is None else legs
 
+    def large_limit() -> float | None:
+        return bank.large_limit if bank else flows.large_amount_limit(numbered)
+
     def leg_features() -> list[DataFrame]:
         sample = materialize(thin_sample(amount_legs))
         return concurrently(
             transfers.sparkSession,
-            lambda: _amount_features(amount_legs, sample, amount_counts, alerted, end_day, wanted),
+            lambda: _amount_features(amount_legs, sample, large_limit, alerted, end_day, wanted),
             lambda: _time_features(legs, sample, end_day, wanted),
         )
 
     network, (amounts, times) = concurrently(
-        transfers.sparkSession, lambda: _network_features(numbered, out_degrees, wanted), leg_features
+        transfers.sparkSession, lambda: _network_features(numbered, partners, wanted), leg_features
     )
     features = numbers.decode(amounts.join(network, "acct").join(times, "acct", "left"))
     if ANOMALY_SCORE in wanted and forest is not None:

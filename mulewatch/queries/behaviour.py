@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +15,9 @@ from mulewatch.operators.accounts import account_universe, alerted_accounts, ass
 from mulewatch.operators.numbering import AccountNumbers
 from mulewatch.operators.skew import top_ranked
 from mulewatch.operators.transfers import PAIR, account_legs, both_directions, pair_totals, prepare_transfers
-from mulewatch.plans import tabular
-from mulewatch.sources.scratch import materialize, materialized
+from mulewatch.plans import anomaly, tabular
+from mulewatch.settings import Settings
+from mulewatch.sources.scratch import materialize, materialized, new_folder
 from mulewatch.sources.tables import Tables
 
 TOP_RECEIVERS = 100
@@ -161,6 +164,15 @@ def isolation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return numbers.decode(with_isolation_score(inputs, tabular.ANOMALY_INPUTS).select("acct", tabular.ANOMALY_SCORE))
 
 
+def saved_forest_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = Settings()
+) -> DataFrame:
+    """Which accounts have become more anomalous, judged by one forest that was fitted up to the split day and saved."""
+    tables = Tables(spark, data_dir)
+    priced = replace(settings, exchange_rates=tables.rates)
+    return anomaly.anomaly_changes(tables.transactions, output_dir or new_folder(spark), priced)
+
+
 def account_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 54 behavioural, network and anomaly features of every account."""
     return tabular.account_features(_transfers(spark, data_dir), Tables(spark, data_dir).alerts)

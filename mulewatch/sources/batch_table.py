@@ -3,41 +3,58 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mulewatch.functions.frames import aggregate, collect_bounded, derive, local_table
+from mulewatch.operators.skew import lookup
 from mulewatch.sources import files
 from mulewatch.sources.scratch import materialize
 
 HASH_BUCKETS_SETTING = "spark.mulewatch.tableBuckets"
+GROUP_ROWS_SETTING = "spark.mulewatch.tableGroupRows"
+DEFAULT_GROUP_ROWS = 4_096
 MAX_BUCKETS = 1_000_000
 
+# A read for more keys than this opens their buckets whole.
+MAX_SOUGHT_KEYS = 2_000
+
 _COMMITTED, _MANIFEST = "_COMMITTED", "_manifest.json"
 
+Pieces = dict[str, list[int]]
+
 
 class _Manifest(NamedTuple):
     """The table as of one batch: for every bucket, the batches whose folders hold its rows."""
 
     hash_buckets: int
-    pieces: dict[str, list[int]]
+    pieces: Pieces
+
+
+def _newest_tier(pieces: Sequence[int], batch: int) -> list[int]:
+    """The pieces to compact. An old one waits until as many batches have followed it as it covers itself."""
+    ripe = (place for place, (since, own) in enumerate(zip([-1, *pieces], pieces)) if own - since <= batch - own)
+    return list(pieces[next(ripe, -1) :])
 
 
 @dataclass(frozen=True)
 class BatchTable:
     """A table with one folder per batch, which counts only once it is complete.
 
-    Without ``keys`` the batches are appended and never rewritten. With keys a batch holds just the rows that it inserts
-    or updates, and the latest row of a key wins. A batch that reads the table as it was ``before`` itself can be
-    replayed any number of times.
+    Without ``keys`` the batches are appended. With keys a batch holds just the rows that it changes. The latest row of a
+    key wins, unless ``folds`` gives an SQL aggregate for each other column: then rows are increments, which a batch
+    adds without reading anything. A table with ``deletes`` can drop all rows of a ``bucket_by`` value. A batch that
+    reads the table as it was ``before`` itself can be replayed any number of times.
 
     Rows lie in buckets, by a hash of the ``bucket_by`` columns and by the whole number ``period``, neither of which may
-    change for a key. A batch reads and writes only the buckets that it touches, and compacts one of a keyed table once
-    it has ``snapshot_every`` pieces. The number of hash buckets is fixed by the first batch.
+    change for a key. Files are sorted by that hash, in small row groups with Bloom filters, so a read for some keys
+    opens only their buckets and decodes only their groups. The newest pieces of a bucket are compacted once it has
+    ``snapshot_every``. The number of hash buckets is fixed by the first batch.
     """
 
     spark: SparkSession
@@ -47,11 +64,17 @@ class BatchTable:
     bucket_by: tuple[str, ...] = ()
     period: str = "0"
     snapshot_every: int = 20
+    folds: Mapping[str, str] = field(default_factory=dict)
+    deletes: bool = False
 
     @property
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).fieldNames()
 
+    @property
+    def _hash(self) -> str:
+        return f"xxhash64({', '.join(self.bucket_by)})" if self.bucket_by else "0L"
+
     def _folder(self, batch: int) -> str:
         return f"{self.path}/{batch:010d}"
 
@@ -67,32 +90,45 @@ class BatchTable:
         return _Manifest(**json.loads(files.read_bytes(self.spark, f"{self._folder(last)}/{_MANIFEST}")))
 
     def _bucket(self, manifest: _Manifest) -> str:
-        hashed = f"pmod(xxhash64({', '.join(self.bucket_by)}), {manifest.hash_buckets})" if self.bucket_by else "0"
-        return f"concat(coalesce(string({self.period}), 'none'), '_', string({hashed}))"
+        return f"concat(coalesce(string({self.period}), 'none'), '_', pmod({self._hash}, {manifest.hash_buckets}))"
 
-    def _touched(self, rows: DataFrame, manifest: _Manifest) -> set[str]:
+    def _touched(self, rows: DataFrame, manifest: _Manifest) -> Pieces:
         """The stored buckets in which some rows would lie."""
-        if not manifest.pieces:
-            return set()
         buckets = collect_bounded(rows.selectExpr(self._bucket(manifest)).distinct(), MAX_BUCKETS, "buckets")
-        return manifest.pieces.keys() & {bucket for (bucket,) in buckets}
+        return {bucket: manifest.pieces[bucket] for (bucket,) in buckets if bucket in manifest.pieces}
 
-    def _scan(self, pieces: dict[str, list[int]], buckets: Iterable[str]) -> DataFrame:
-        schema = f"{self.schema}, _batch bigint"
-        folders = [f"{self._folder(batch)}/bucket={bucket}" for bucket in sorted(buckets) for batch in pieces[bucket]]
+    def _scan(self, pieces: Pieces) -> DataFrame:
+        schema = f"{self.schema}, _batch bigint, _deleted boolean, _hash bigint"
+        folders = [f"{self._folder(batch)}/bucket={bucket}" for bucket in sorted(pieces) for batch in pieces[bucket]]
         return self.spark.read.schema(schema).parquet(*folders) if folders else local_table(self.spark, [], schema)
 
     def next_batch(self) -> int:
         return self._last_batch() + 1
 
     def versions(self, before: int | None = None, like: DataFrame | None = None) -> DataFrame:
-        """The stored rows, superseded ones included, with their ``_batch``. ``like`` keeps to some rows' buckets."""
+        """The stored rows, superseded ones included, with their ``_batch``.
+
+        With ``like``, rows may be left out unless one of those has their period and ``bucket_by`` values.
+        """
         manifest = self._manifest(before)
-        return self._scan(manifest.pieces, manifest.pieces if like is None else self._touched(like, manifest))
+        if like is None or not manifest.pieces:
+            return self._scan(manifest.pieces)
+        sought = like.selectExpr(self._bucket(manifest), self._hash).distinct().limit(MAX_SOUGHT_KEYS + 1).collect()
+        if len(sought) > MAX_SOUGHT_KEYS:
+            return self._scan(self._touched(like, manifest))
+        rows = self._scan({bucket: manifest.pieces.get(bucket, []) for bucket, _ in sought})
+        return rows.where(f"_hash IN ({', '.join(f'{hashed}L' for _, hashed in sought)})") if sought else rows
 
     def latest(self, versions: DataFrame) -> DataFrame:
         """The current rows among some ``versions``."""
-        if self.keys:
+        if self.deletes:
+            owned = derive(versions, _owner=f"struct({', '.join(self.bucket_by)})")
+            dropped = aggregate(owned.where("_deleted"), ["_owner"], _dropped_in="max(_batch)")
+            marked = lookup(owned.where("NOT _deleted"), dropped, "_owner", ", ".join(self.columns), "left")
+            versions = marked.where("_batch >= coalesce(_dropped_in, 0)")
+        if self.folds:
+            versions = aggregate(versions, self.keys, **self.folds)
+        elif self.keys:
             age = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY _batch DESC)"
             versions = derive(versions, _age=age).where("_age = 1")
         return versions.select(*self.columns)
@@ -100,29 +136,63 @@ class BatchTable:
     def read(self, before: int | None = None, like: DataFrame | None = None) -> DataFrame:
         return self.latest(self.versions(before, like))
 
-    def write(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Append or upsert rows as the given batch, and return a scan of them."""
+    def _carried(self, compacted: Pieces, changes: DataFrame, manifest: _Manifest, batch: int) -> DataFrame:
+        """What a batch's ``changes`` leave of some pieces. Deletions stay for as long as there are older pieces."""
+        merged = self._scan(compacted).drop("_hash")
+        rows = self.latest(merged.unionByName(changes.where("_deleted")))
+        if self.keys and not self.folds:
+            rows = rows.join(changes.where("NOT _deleted"), list(self.keys), "left_anti")
+        in_part = [bucket for bucket, own in compacted.items() if own != manifest.pieces[bucket]]
+        deletions = merged.where("_deleted").where(F.expr(self._bucket(manifest)).isin(in_part))
+        return derive(rows, _batch=f"{batch - 1}L", _deleted="false").unionByName(deletions)
+
+    def _store(self, rows: DataFrame, manifest: _Manifest, folder: str) -> list[str]:
+        """Write rows into their buckets, and name these."""
+        group_rows = self.spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS))
+        for_lookups = {
+            "parquet.block.row.count.limit": group_rows,
+            "parquet.bloom.filter.expected.ndv#_hash": group_rows,
+            "parquet.bloom.filter.fpp#_hash": "0.000001",
+        }
+        placed = derive(rows, _hash=self._hash, bucket=self._bucket(manifest)).hint("rebalance", "bucket")
+        writer = placed.sortWithinPartitions("bucket", "_hash").write.options(**(for_lookups if self.bucket_by else {}))
+        writer.partitionBy("bucket").mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
+        names = (entry.path.rpartition("/")[2] for entry in files.listing(self.spark, folder))
+        return [name.removeprefix("bucket=") for name in names if name.startswith("bucket=")]
+
+    def write(self, rows: DataFrame, batch: int, deleted: DataFrame | None = None) -> DataFrame:
+        """Store rows as the given batch and return a scan of them. Earlier rows of ``deleted`` values are dropped."""
         manifest, folder = self._manifest(batch), self._folder(batch)
-        rows = rows.selectExpr(*self.columns, f"{batch}L AS _batch")
-        compacted = {name for name, own in manifest.pieces.items() if self.keys and len(own) >= self.snapshot_every}
-        if compacted:
+        rows = rows.selectExpr(*self.columns, f"{batch}L AS _batch", "false AS _deleted")
+        if deleted is not None:
+            if not self.deletes or self.period != "0":
+                raise ValueError("only a table that is declared with deletes and has no periods can drop rows")
+            deletions = deleted.selectExpr(*self.bucket_by, f"{batch}L AS _batch", "true AS _deleted")
+            rows = rows.unionByName(deletions, allowMissingColumns=True)
+        compacted = {}
+        if (self.keys or self.bucket_by) and max(map(len, manifest.pieces.values()), default=0) >= self.snapshot_every:
             rows = materialize(rows)
-            compacted &= self._touched(rows, manifest)
-            unchanged = self.latest(self._scan(manifest.pieces, compacted)).join(rows, list(self.keys), "left_anti")
-            rows = rows.unionByName(derive(unchanged, _batch=f"{batch - 1}L"))
-        writer = derive(rows, bucket=self._bucket(manifest)).hint("rebalance", "bucket").write.partitionBy("bucket")
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
+            touched = self._touched(rows, manifest).items()
+            compacted = {bucket: _newest_tier(own, batch) for bucket, own in touched if len(own) >= self.snapshot_every}
+            rows = rows.unionByName(self._carried(compacted, rows, manifest, batch))
 
-        names = (entry.path.rpartition("/")[2] for entry in files.listing(self.spark, folder))
-        written = {name.removeprefix("bucket="): [batch] for name in names if name.startswith("bucket=")}
+        written = self._store(rows, manifest, folder)
+        for bucket, merged in compacted.items():
+            del manifest.pieces[bucket][-len(merged) :]
         for bucket in written:
-            manifest.pieces[bucket] = [batch] if bucket in compacted else [*manifest.pieces.get(bucket, []), batch]
+            manifest.pieces.setdefault(bucket, []).append(batch)
         files.write_bytes(self.spark, f"{folder}/{_MANIFEST}", json.dumps(manifest._asdict()).encode())
         files.touch(self.spark, f"{folder}/{_COMMITTED}")
-        return self._scan(written, written).where(f"_batch = {batch}").drop("_batch")
+        own = self._scan({bucket: [batch] for bucket in written})
+        return own.where(f"_batch = {batch} AND NOT _deleted").select(*self.columns)
 
     def merge(self, increments: DataFrame, batch: int, **combined: str) -> DataFrame:
-        """Fold rows into the stored ones with the same keys, by one SQL aggregate per other column."""
+        """Fold rows into the stored ones with the same keys now, for a caller that needs the results."""
         increments = materialize(increments)
         stored = self.latest(self.versions(batch, like=increments).join(increments, list(self.keys), "left_semi"))
         return self.write(aggregate(stored.unionByName(increments), self.keys, **combined), batch)
+
+
+def sums(*columns: str) -> dict[str, str]:
+    """``folds`` that add up some columns."""
+    return {name: f"sum({name})" for name in columns}

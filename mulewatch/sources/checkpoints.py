@@ -61,8 +61,7 @@ class FolderCheckpoints(Checkpoints):
         return hashlib.sha256(self._fingerprint + content).digest()
 
     def _read(self, file_name: str) -> bytes | None:
-        path = f"{self._folder}/{file_name}"
-        sealed = files.read_bytes(self._spark, path) if files.exists(self._spark, path) else b""
+        sealed = files.read_if_intact(self._spark, f"{self._folder}/{file_name}")
         return sealed[_SEAL_BYTES:] if sealed[:_SEAL_BYTES] == self._seal(sealed[_SEAL_BYTES:]) else None
 
     def _write(self, file_name: str, content: bytes) -> None:

@@ -6,6 +6,7 @@ import re
 from contextlib import closing
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -57,6 +58,16 @@ def read_bytes(spark: SparkSession, path: str, limit: int = 1 << 30) -> bytes:
         return bytes(stream.readNBytes(limit))
 
 
+def read_if_intact(spark: SparkSession, path: str) -> bytes:
+    """A small file; nothing if it is missing or if the file system's own checksums show it to be cut short."""
+    try:
+        return read_bytes(spark, path) if exists(spark, path) else b""
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() in ("ChecksumException", "EOFException"):
+            return b""
+        raise
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     file_system, location = _resolve(spark, path)
     with closing(file_system.create(location)) as stream:

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from mulewatch.functions.concurrency import concurrently
 from mulewatch.functions.frames import aggregate
-from mulewatch.operators.flows import amount_counts
+from mulewatch.models.isolation import IsolationForest
 from mulewatch.operators.skew import lookup
 from mulewatch.operators.transfers import PAIR, TRANSFER_SCHEMA, account_legs
-from mulewatch.plans.tabular import GRAPH_WIDE_FEATURES, BankTotals, account_features
+from mulewatch.plans.rank_ledger import RankLedger
+from mulewatch.plans.tabular import ANOMALY_SCORE, GRAPH_WIDE_FEATURES, BankTotals, account_features
 from mulewatch.sources import files
-from mulewatch.sources.batch_table import BatchTable
+from mulewatch.sources.batch_table import BatchTable, sums
 from mulewatch.sources.scratch import materialize
+from mulewatch.streaming.amounts import AmountCounts
 
 
 def _involving(transfers: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -25,38 +27,49 @@ def _involving(transfers: DataFrame, accounts: DataFrame) -> DataFrame:
     return marked.where("from_acct_found OR to_acct_found").select(*transfers.columns)
 
 
+class _PayeeCounts:
+    """Each account's ``out_degree``, for which the pairs seen so far are remembered."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._pairs = BatchTable(spark, f"{folder}/pairs", "from_acct string, to_acct string", bucket_by=PAIR)
+        key, schema = ("acct",), "acct string, out_degree bigint"
+        self._degrees = BatchTable(spark, f"{folder}/degrees", schema, key, key, folds=sums("out_degree"))
+
+    def add(self, transfers: DataFrame, batch: int) -> None:
+        pairs = materialize(transfers.select(*PAIR).dropna().distinct())
+        new = self._pairs.write(pairs.join(self._pairs.read(before=batch, like=pairs), list(PAIR), "anti"), batch)
+        self._degrees.write(aggregate(new.selectExpr("from_acct AS acct"), ["acct"], out_degree="count(*)"), batch)
+
+    def after(self, batch: int) -> DataFrame:
+        return self._degrees.read(batch + 1)
+
+
 class FeatureState:
     """The transfers of a fixed block of accounts, and running totals of the whole bank.
 
-    The totals are the last day, the count of each amount, and each account's number of payees, for which the pairs seen
-    so far are remembered. They cannot stand in for ``GRAPH_WIDE_FEATURES``, so with any of those among the ``columns``
-    all transfers are kept and read instead. A folder cannot be resumed for other accounts, whose past it lacks.
+    The totals are the last day, the counts of the amounts, and each account's number of payees and, if the ``columns``
+    need it, its PageRank. Only an anomaly score without a saved ``forest`` needs more: a forest is then fitted to all
+    accounts each time, so all transfers are kept. A folder cannot be resumed for other accounts, whose past it lacks.
     """
 
-    def __init__(self, accounts: DataFrame, columns: Sequence[str], folder: str) -> None:
+    def __init__(
+        self, accounts: DataFrame, columns: Sequence[str], folder: str, forest: IsolationForest | None = None
+    ) -> None:
         self._spark = spark = accounts.sparkSession
-        self._accounts, self._columns = accounts, columns
-        self._keeps_all = not GRAPH_WIDE_FEATURES.isdisjoint(columns)
+        self._accounts, self._columns, self._forest = accounts, columns, forest
+        self._keeps_all, ranks = ANOMALY_SCORE in columns and forest is None, not GRAPH_WIDE_FEATURES.isdisjoint(columns)
         self._transfers = BatchTable(spark, f"{folder}/transfers", TRANSFER_SCHEMA)
         self._last_days = BatchTable(spark, f"{folder}/last_days", "last_day int")
-        self._pairs = BatchTable(spark, f"{folder}/pairs", "from_acct string, to_acct string", bucket_by=PAIR)
-        self._degrees = BatchTable(spark, f"{folder}/degrees", "acct string, out_degree bigint", ("acct",), ("acct",))
-        amount = ("amount_twd",)
-        self._amounts = BatchTable(spark, f"{folder}/amounts", "amount_twd double, times bigint", amount, amount)
-        self._claim(f"{folder}/_followed_accounts")
+        self._partners = (RankLedger if ranks else _PayeeCounts)(spark, folder)
+        self._amounts = AmountCounts(spark, folder)
+        followed = "all" if self._keeps_all else accounts.selectExpr("bit_xor(xxhash64(acct))").first()[0]
+        self._claim(f"{folder}/_followed_accounts", f"{followed}, ranks: {ranks}".encode())
 
-    def _claim(self, marker: str) -> None:
-        digest = "all" if self._keeps_all else self._accounts.selectExpr("bit_xor(xxhash64(acct))").first()[0]
+    def _claim(self, marker: str, digest: bytes) -> None:
         if not self._transfers.next_batch():
-            files.write_bytes(self._spark, marker, str(digest).encode())
-        elif not files.exists(self._spark, marker) or files.read_bytes(self._spark, marker) != str(digest).encode():
-            raise ValueError(f"{marker}: this state holds the transfers of other accounts; start in a new folder")
-
-    def _count_payees(self, transfers: DataFrame, batch: int) -> None:
-        pairs = materialize(transfers.select(*PAIR).dropna().distinct())
-        new = self._pairs.write(pairs.join(self._pairs.read(before=batch, like=pairs), list(PAIR), "anti"), batch)
-        gained = aggregate(new.selectExpr("from_acct AS acct"), ["acct"], out_degree="count(*)")
-        self._degrees.merge(gained, batch, out_degree="sum(out_degree)")
+            files.write_bytes(self._spark, marker, digest)
+        elif not files.exists(self._spark, marker) or files.read_bytes(self._spark, marker) != digest:
+            raise ValueError(f"{marker}: this state was kept for other accounts or features; start in a new folder")
 
     def add(self, transfers: DataFrame, batch: int) -> None:
         """Take in one batch of ``prepare_transfers``. Doing so again under the same number changes nothing."""
@@ -68,14 +81,17 @@ class FeatureState:
             self._spark,
             lambda: self._transfers.write(_involving(transfers, self._accounts), batch),
             lambda: self._last_days.write(aggregate(account_legs(transfers), [], last_day="max(txn_date)"), batch),
-            lambda: self._amounts.merge(amount_counts(transfers), batch, times="sum(times)"),
-            lambda: self._count_payees(transfers, batch),
+            lambda: self._amounts.add(transfers.selectExpr("0 AS txn_date", "amount_twd"), batch),
+            lambda: self._partners.add(transfers, batch),
         )
 
+    def _totals(self, batch: int) -> BankTotals:
+        end_day = self._last_days.read(batch + 1).selectExpr("max(last_day)").first()[0] or 0
+        has_limit = any("is_large_amt" in name for name in self._columns)
+        limit = self._amounts.limits([0], batch).first().upper_limit if has_limit else None
+        return BankTotals(end_day, limit, self._partners.after(batch))
+
     def features(self, alerts: DataFrame, batch: int) -> DataFrame:
         """The accounts' rows of ``account_features`` over all transfers up to and including a batch."""
-        bank, after = None, batch + 1
-        if not self._keeps_all:
-            end_day = self._last_days.read(after).selectExpr("max(last_day)").first()[0] or 0
-            bank = BankTotals(end_day, self._amounts.read(after), self._degrees.read(after))
-        return account_features(self._transfers.read(after), alerts, self._columns, accounts=self._accounts, bank=bank)
+        known = {"accounts": self._accounts, "bank": None if self._keeps_all else self._totals(batch)}
+        return account_features(self._transfers.read(batch + 1), alerts, self._columns, forest=self._forest, **known)

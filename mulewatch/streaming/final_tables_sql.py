@@ -38,3 +38,10 @@ PAIR_TOTALS = f"""{WITH_TRANSFERS}
 SELECT from_acct, to_acct, count(*) AS transfer_count, count(amount_twd) AS amount_count,
        coalesce(sum(amount_twd), 0) AS amount_sum, min(txn_date) AS first_day, max(txn_date) AS last_day
 FROM transfers WHERE from_acct IS NOT NULL AND to_acct IS NOT NULL GROUP BY from_acct, to_acct"""
+
+DAILY_LARGE_AMOUNT_LIMITS = f"""{WITH_TRANSFERS}
+SELECT days.txn_date, count(amount_twd) AS amount_count, quantile_cont(amount_twd, 0.25) AS q1,
+       quantile_cont(amount_twd, 0.75) AS q3, q3 + 1.5 * (q3 - q1) AS upper_limit
+FROM (SELECT DISTINCT txn_date FROM transfers WHERE txn_date IS NOT NULL) days
+JOIN transfers ON coalesce(transfers.txn_date, days.txn_date) <= days.txn_date
+GROUP BY days.txn_date"""

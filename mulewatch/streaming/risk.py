@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from mulewatch.functions.frames import aggregate, derive
+from mulewatch.models.isolation import IsolationForest
 from mulewatch.models.trees import Ensemble, with_probability
 from mulewatch.operators.accounts import features_of, listed_accounts, named_accounts
 from mulewatch.operators.counterparties import EXPOSURE_COLUMNS
@@ -14,7 +15,7 @@ from mulewatch.operators.metrics import apply_threshold
 from mulewatch.operators.skew import lookup
 from mulewatch.operators.transfers import PAIR, pair_totals, prepare_transfers
 from mulewatch.plans.scoring import MANUAL_THRESHOLD
-from mulewatch.sources.batch_table import BatchTable
+from mulewatch.sources.batch_table import BatchTable, sums
 from mulewatch.sources.scratch import materialize
 from mulewatch.sources.tables import Inputs
 from mulewatch.streaming.feature_state import FeatureState
@@ -25,17 +26,24 @@ EXPOSURE_SCHEMA = "acct string, received_from_alert_sum double, received_from_al
 SCORES_SCHEMA = "acct string, has_transfers boolean, prob double, label int"
 
 
+def pending_payments(spark: SparkSession, folder: str) -> BatchTable:
+    """The state of ``alert_exposure``: what each sender without an alert has paid to each account."""
+    path, folds = f"{folder}/pending_payments", sums("amount_sum", "amount_count")
+    return BatchTable(spark, path, PAYMENTS_SCHEMA, PAIR, bucket_by=("from_acct",), folds=folds, deletes=True)
+
+
 def alert_exposure(transactions: DataFrame, alerts: DataFrame, rates: Mapping[str, float], folder: str) -> StreamJob:
     """The money that each account received from alerted accounts, while both transfers and alerts arrive.
 
     An alert also applies to transfers from long before it. A stream-stream join would keep each of those in the state
     of its sender's partition, so they wait as pair totals in a table instead, bucketed by sender. A payment is counted
     in the first batch in which both it and its sender's alert are known, and is stored only if that is a later one.
+    It is deleted once it is counted. A batch looks up only its own senders, and adds to the totals without reading them.
     """
     spark = transactions.sparkSession
-    pending = BatchTable(spark, f"{folder}/pending_payments", PAYMENTS_SCHEMA, bucket_by=("from_acct",))
+    pending = pending_payments(spark, folder)
     senders = BatchTable(spark, f"{folder}/alerted_senders", "from_acct string", bucket_by=("from_acct",))
-    table = BatchTable(spark, f"{folder}/exposure", EXPOSURE_SCHEMA, ("acct",), bucket_by=("acct",))
+    table = BatchTable(spark, f"{folder}/exposure", EXPOSURE_SCHEMA, ("acct",), ("acct",), folds=sums(*EXPOSURE_COLUMNS))
     transfers = prepare_transfers(transactions, rates).select(*PAIR, "amount_twd", "txn_date").dropna(subset=PAIR)
     events = transfers.unionByName(named_accounts(alerts).select("acct"), allowMissingColumns=True)
 
@@ -45,8 +53,9 @@ def alert_exposure(transactions: DataFrame, alerts: DataFrame, rates: Mapping[st
         known = senders.read(before=batch, like=paid.select("from_acct").union(reported))
         new_senders = senders.write(reported.join(known, "from_acct", "anti"), batch)
         marked = lookup(paid, derive(known.union(new_senders), alerted="true"), "from_acct", "to_acct", "left")
-        pending.write(marked.where("alerted IS NULL"), batch)
-        released = lookup(pending.read(before=batch, like=new_senders), new_senders, "from_acct", "to_acct")
+        pending.write(marked.where("alerted IS NULL"), batch, deleted=new_senders)
+        waiting = materialize(pending.read(before=batch, like=new_senders))
+        released = lookup(waiting, new_senders, "from_acct", "to_acct")
         due = marked.where("alerted").drop("alerted").unionByName(released)
         increments = aggregate(
             due.withColumnRenamed("to_acct", "acct"),
@@ -54,19 +63,26 @@ def alert_exposure(transactions: DataFrame, alerts: DataFrame, rates: Mapping[st
             received_from_alert_sum="sum(amount_sum)",
             received_from_alert_count="sum(amount_count)",
         )
-        table.merge(increments, batch, **{name: f"sum({name})" for name in EXPOSURE_COLUMNS})
+        table.write(increments, batch)
 
     return StreamJob.per_batch(events, folder, handle, table)
 
 
-def rescored_accounts(inputs: Inputs, trees: DataFrame, folder: str, threshold: float = MANUAL_THRESHOLD) -> StreamJob:
+def rescored_accounts(
+    inputs: Inputs,
+    trees: DataFrame,
+    folder: str,
+    threshold: float = MANUAL_THRESHOLD,
+    forest: IsolationForest | None = None,
+) -> StreamJob:
     """The saved models' score of each listed account, where only ``inputs.transactions`` is a stream.
 
     The outlier limit, the last day and the payees' degrees let any transfer change any account's features. So each
     batch updates these totals, scores all listed accounts from their own transfers, and upserts the scores that moved.
+    Models that use the anomaly score should come with the ``forest`` that they were trained with.
     """
     ensemble, listed = Ensemble.from_table(trees), listed_accounts(inputs.scoring_list)
-    state = FeatureState(listed, ensemble.features, folder)
+    state = FeatureState(listed, ensemble.features, folder, forest)
     table = BatchTable(trees.sparkSession, f"{folder}/scores", SCORES_SCHEMA, ("acct",))
 
     def handle(transfers: DataFrame, batch: int) -> None:

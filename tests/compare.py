@@ -65,3 +65,8 @@ def pairwise_auc(scores: Sequence[float], labels: Sequence[int]) -> float:
     """The share of (positive, negative) pairs in the right order, by looking at every pair."""
     positives, negatives = ([s for s, label in zip(scores, labels) if label == wanted] for wanted in (1, 0))
     return sum((p > n) + (p == n) / 2 for p in positives for n in negatives) / (len(positives) * len(negatives))
+
+
+def rows_scanned(scan: DataFrame) -> int:
+    """How many rows Parquet handed to a filtered scan that has just been collected."""
+    return scan._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from mulewatch.operators.skew import SLICE_ROWS_SETTING
 from mulewatch.session import build_session
+from mulewatch.sources.checkpoints import INTERVAL_SETTING
 from tests.samples import messy_tables, write_tables
 
 pytest.register_assert_rewrite("tests.compare")
@@ -36,6 +37,14 @@ def thin_slices(spark: SparkSession) -> Iterator[None]:
     spark.conf.unset(SLICE_ROWS_SETTING)
 
 
+@pytest.fixture
+def eager_checkpoints(spark: SparkSession) -> Iterator[None]:
+    """Save after every step of training."""
+    spark.conf.set(INTERVAL_SETTING, "0")
+    yield
+    spark.conf.unset(INTERVAL_SETTING)
+
+
 def data_root() -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)

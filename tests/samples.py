@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import random
 import shutil
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -28,6 +31,21 @@ def frame(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> DataFrame:
     return local_table(spark, (dict(zip(names, row)) for row in rows), schema)
 
 
+@contextmanager
+def stopping(owner: object, name: str, after: int = 0) -> Iterator[None]:
+    """Expect the block to be stopped, as by a crash, at a function that has been called ``after`` times before."""
+    function, calls = getattr(owner, name), itertools.count()
+
+    def failing(*arguments, **keywords):
+        if next(calls) >= after:
+            raise InterruptedError("stop made up for the test")
+        return function(*arguments, **keywords)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(owner, name, failing)
+        yield
+
+
 def write_rows(path: Path, table: tables.TableSchema, rows: Sequence[tuple]) -> None:
     schema = pa.schema({name: _ARROW_TYPES.get(kind, kind) for name, kind in table.columns.items()})
     path.parent.mkdir(exist_ok=True)

@@ -3,7 +3,8 @@
 import pytest
 
 from mulewatch.operators.transfers import prepare_transfers
-from mulewatch.plans.tabular import ACCOUNT_FEATURES, ANOMALY_SCORE, GRAPH_WIDE_FEATURES, account_features
+from mulewatch.plans.anomaly import fit_forest
+from mulewatch.plans.tabular import ACCOUNT_FEATURES, ANOMALY_INPUTS, ANOMALY_SCORE, GRAPH_WIDE_FEATURES, account_features
 from mulewatch.queries import behaviour_sql
 from mulewatch.sources.tables import Tables
 from mulewatch.streaming.feature_state import FeatureState
@@ -50,11 +51,16 @@ def test_totals_stand_in_for_the_transfers_of_other_accounts(spark, tables, tran
             FeatureState(accounts, columns, str(tmp_path))
 
 
-def test_a_state_for_pagerank_sees_the_whole_graph(tables, transfers, chosen, messy_dir, tmp_path):
-    state = FeatureState(chosen, ["pagerank"], str(tmp_path))
+def test_ranks_and_a_saved_forest_need_no_other_accounts_transfers(spark, tables, transfers, chosen, messy_dir, tmp_path):
+    ranked = sorted({*GRAPH_WIDE_FEATURES, *ANOMALY_INPUTS} - {ANOMALY_SCORE})
+    forest = fit_forest(account_features(transfers, columns=ANOMALY_INPUTS), str(tmp_path / "model"))
+    state = FeatureState(chosen, [*ranked, ANOMALY_SCORE], str(tmp_path), forest)
     for batch in range(2):
         state.add(transfers.where(f"pmod(hash(txn_id), 2) = {batch}"), batch)
-    assert_same_rows(state.features(tables.alerts, 1), by_definition(messy_dir, ["pagerank"]), "acct")
+    found = state.features(tables.alerts, 1)
+    assert_same_rows(found.drop(ANOMALY_SCORE), by_definition(messy_dir, ranked), "acct")
+    assert_same_rows(found, forest.scored(found.drop(ANOMALY_SCORE)), "acct")
+    assert spark.read.parquet(*map(str, tmp_path.glob("transfers/*/bucket=*"))).count() < transfers.count() / 5
 
 
 def test_anomaly_scores_of_chosen_accounts_come_from_a_forest_of_all(transfers, chosen):

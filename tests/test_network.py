@@ -10,17 +10,21 @@ import pyarrow.parquet as pq
 import pytest
 
 from mulewatch.functions.frames import derive
-from mulewatch.models.network import blocks, descent, inference, passes
+from mulewatch.functions.resident import Resident
+from mulewatch.models.network import blocks, descent, finetuning, inference, passes, pretraining
 from mulewatch.models.network.arithmetic import LOSS, Dropout, gelu
 from mulewatch.models.network.finetuning import Progress, focal_gradients, train_epoch
+from mulewatch.models.network.frontiers import frontier_of, with_frontiers
 from mulewatch.models.network.pretraining import masked_gradients
 from mulewatch.models.network.subgraphs import NeighborSampler, Subgraph, deal_batches
 from mulewatch.models.network.weights import FINETUNED, PRETRAINED, Network, load_state, randomized, state_table
+from mulewatch.operators.edges import index_vertices
 from mulewatch.operators.node_features import NODE_FEATURES
+from mulewatch.operators.sampling import mask_vertices
 from mulewatch.plans.graph import TransferGraph
 from mulewatch.plans.graph_stage import saved_network
 from mulewatch.queries import graph_sql, network
-from mulewatch.settings import FinetuneSettings, NetworkShape
+from mulewatch.settings import FinetuneSettings, NetworkShape, PretrainSettings
 from mulewatch.sources.scratch import materialize
 from mulewatch.sources.tables import NETWORK_WEIGHTS, SchemaError, Tables
 from tests.compare import assert_has, assert_same_rows, sql_rows
@@ -253,6 +257,58 @@ def test_no_row_or_mailbox_grows_with_the_blocks_that_read_an_account(encoded, s
         assert found[name] == pytest.approx(gradient, abs=1e-9)
 
 
+@pytest.mark.parametrize("most_readers", [128, 3])
+def test_a_frontier_gives_the_whole_graphs_gradients_from_fewer_edges(
+    encoded, by_hand, small_blocks, monkeypatch, most_readers
+):
+    monkeypatch.setattr(blocks, "MAX_READERS", most_readers)
+    start = randomized(Network(NODE_FEATURES, encoded.encoder.names, NetworkShape(heads=2, head_width=3)), 1)
+    seeds, dropout = {0: ("a07", "pong"), 63: ("shop", "stranger")}, Dropout(0.3, (5,))
+    bits = " | ".join(f"IF(acct IN {own}, shiftleft(1L, {update}), 0L)" for update, own in seeds.items())
+    seeded = with_frontiers(replace(encoded, vertices=derive(encoded.vertices, reach0=bits)), 2)
+    links = [edge for edge in by_hand.edges if edge["src"] != edge["dst"]]
+    with blocks.blocked(seeded) as placed:
+        for update, own in seeds.items():
+            frontier, needed = frontier_of(placed, update, 2), set(own)
+            for hop in range(2):
+                read = [edge for edge in links if edge["dst"] in needed]
+                assert seeded.edges.where(f"{frontier.hop} <= {hop}").count() == len(read) < len(links)
+                needed |= {edge["src"] for edge in read}
+            assert {row.acct for row in frontier.vertices.collect()} == needed
+
+            expected = masked_gradients(placed, derive(placed.vertices, masked=f"acct IN {own}"), start, dropout)
+            found = masked_gradients(frontier, frontier.vertices, start, dropout)
+            assert found.keys() == expected.keys()
+            for name, gradient in expected.items():
+                assert found[name] == pytest.approx(gradient, abs=1e-10)
+
+
+def test_pretraining_by_frontiers_equals_training_on_the_whole_graph(encoded):
+    graph = replace(encoded, vertices=index_vertices(encoded.vertices)).numbered()
+    start, settings = randomized(Network(NODE_FEATURES, encoded.encoder.names), 1), PretrainSettings(2, batch_size=40)
+    optimizer, count = descent.AdamW(start, settings.weight_decay), graph.vertices.count()
+    with blocks.blocked(graph, np.float32) as placed:
+        for epoch, update in ((1, 0), (1, 1), (2, 0), (2, 1)):
+            batches = mask_vertices(placed.vertices, count, epoch, settings, 3)
+            vertices = derive(batches, masked=f"masked AND batch_id = {update}")
+            optimizer.step(masked_gradients(placed, vertices, optimizer.network, Dropout(0.6, (3, epoch, update))), 1e-3)
+    trained, _ = pretraining.pretrain(graph, start, settings, 3)
+    for name, tensor in optimizer.network.tensors.items():
+        assert np.median(abs(trained.tensors[name] - tensor)) < 1e-7
+
+
+def test_large_runs_place_each_update_by_itself_and_rank_in_spark(encoded, weights, monkeypatch):
+    side = "IF(md5(acct || 'side') < '9', 'train', 'validation') AS split"
+    splits = encoded.vertices.selectExpr("acct", f"int({inference.FIXED_MASK}) AS label", side)
+    settings = FinetuneSettings(epoch_limit=2, batch_size=24, parts_per_batch=3)
+    data, start = finetuning.LabelledGraph(encoded, splits, settings), saved_network(encoded, weights, FINETUNED)
+    small = finetuning.finetune(data, start, id)
+    for limit, value in {"FAN_IN": 2, "MAX_FETCHED_SCORES": 0, "EPOCHS_DRAWN_AT_ONCE": 1}.items():
+        monkeypatch.setattr(finetuning, limit, value)
+    large = finetuning.finetune(data, start, id)
+    assert large.epochs == list(map(pytest.approx, small.epochs)) and large.final_auc == pytest.approx(small.final_auc)
+
+
 def test_finetuning_loss_and_gradients(encoded, weights, by_hand):
     start, settings = saved_network(encoded, weights, FINETUNED), FinetuneSettings()
     seeds = deal_batches(derive(encoded.vertices, label=f"int({inference.FIXED_MASK})"), 25, seed=1)
@@ -298,9 +354,8 @@ def test_an_epoch_is_one_adamw_run_whatever_the_number_of_tasks(encoded, weights
 
     for tasks in (1, 4):
         optimizer = descent.AdamW(start, weight_decay=0.1)
-        train_epoch(
-            [update.repartitionById(tasks, "batch") for update in updates], 4, optimizer, 0.01, dropout, settings
-        )
+        dealt = (update.repartitionById(tasks, "batch").select("subgraph") for update in updates)
+        train_epoch([Resident.of(own, Subgraph.from_bytes) for own in dealt], optimizer, 0.01, dropout, settings)
         for name, tensor in at.tensors.items():
             assert optimizer.network.tensors[name] == pytest.approx(tensor, abs=1e-5)
 

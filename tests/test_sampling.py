@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from mulewatch.operators import sampling
+from mulewatch.operators.adjacency import AdjacencyIndex
 from mulewatch.queries import behaviour_sql, classifier, graph, graph_sql, inputs_sql
 from mulewatch.settings import PretrainSettings
 from tests.compare import assert_has, close, keyed, rows_of, sql_rows
@@ -113,3 +114,18 @@ def test_neighbourhoods(spark, messy_dir, thin_slices):
         assert row["hop1_count"] == len(first) == min(20, len(incoming[acct]))
         senders = {edges[txn_id]["src"] for txn_id in first} - {acct}
         assert Counter(edges[n]["dst"] for n in second) == Counter({s: min(15, len(incoming[s])) for s in senders})
+
+
+def test_a_draw_from_the_index_joins_only_its_fan_out_and_is_uniform(spark, thin_slices):
+    edges = spark.range(403).selectExpr("7 * id AS txn_id", "IF(id < 400, 'hub', 'quiet') AS dst")
+    wanted = spark.range(1_000).selectExpr("id AS epoch", "explode(array('hub', 'quiet', 'unpaid')) AS dst")
+    index = AdjacencyIndex.of(edges)
+    assert index.picks(wanted.where("epoch = 0 AND dst = 'hub'"), 20, 1, ["epoch"]).count() == 20
+
+    drawn = index.sample(wanted, 20, 1, ["epoch"]).toPandas()
+    sizes = drawn.groupby(["dst", "epoch"]).txn_id.nunique()
+    assert len(drawn) == 23_000 and set(sizes["hub"]) == {20} and set(sizes["quiet"]) == {3}
+    # Each of the hub's edges is drawn by the binomial law of 1,000 tries at 1 in 20, whatever its place.
+    times = drawn[drawn.dst == "hub"].txn_id.value_counts().sort_index()
+    assert len(times) == 400 and times.var() == pytest.approx(47.5, rel=0.25)
+    assert [times.iloc[:20].mean(), times.iloc[-20:].mean()] == pytest.approx([50, 50], abs=5)

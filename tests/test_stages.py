@@ -4,12 +4,15 @@ import csv
 import json
 import statistics
 
+import numpy as np
 import pandas as pd
 import pyarrow.csv
 import pyarrow.parquet as pq
 import pytest
 
 from mulewatch.__main__ import main
+from mulewatch.models import boosting
+from mulewatch.models.network import finetuning, pretraining
 from mulewatch.models.network.weights import PRETRAINED
 from mulewatch.operators.accounts import named_accounts
 from mulewatch.plans import full_run, graph_stage, stacking_stage
@@ -19,7 +22,8 @@ from mulewatch.plans.tabular import ACCOUNT_FEATURES, MEASURED_FEATURES
 from mulewatch.queries import classifier, graph_sql, inputs_sql, network
 from mulewatch.settings import BoostingSettings, Settings, override
 from mulewatch.sources.tables import DELIVERED_TABLES, NETWORK_WEIGHTS, Inputs, Tables
-from tests.compare import assert_has, keyed, pairwise_auc, rows_of, sql_rows
+from tests.compare import assert_has, assert_same_rows, keyed, pairwise_auc, rows_of, sql_rows
+from tests.samples import stopping
 from tests.test_network import ByHand
 
 FEW_TREES = BoostingSettings(max_trees=25)
@@ -156,6 +160,24 @@ def test_quick_appraisal(spark, medium_dir):
     assert ranking.mean_gain.is_monotonic_decreasing and 0.25 < ranking.best_f1[0] < 0.95
 
 
+def test_graph_features_are_appraised_and_explained(spark, medium_dir, tmp_path):
+    rows = classifier.graph_feature_diagnosis(spark, medium_dir, str(tmp_path), FEW_TREES).toPandas()
+    assert min(pairwise_auc(rows[name], rows.label) for name in ("tabular_prob", "stacked_prob")) > 0.75
+
+    def best_f1(probs):
+        flags = (probs >= percent / 100 for percent in range(1, 51))
+        return max(2 * rows.label[flagged].sum() / (flagged.sum() + rows.label.sum()) for flagged in flags)
+
+    assert list(rows.f1_gain.unique()) == pytest.approx([best_f1(rows.stacked_prob) - best_f1(rows.tabular_prob)])
+    assert all(rows[name].notna().equals(rows.fold == 0) for name in ("graph_shap", "tabular_shap", "base_value"))
+    explained = rows[rows.fold == 0]
+    parts = explained.base_value + explained.tabular_shap + explained.graph_shap.map(sum)
+    assert list(parts) == pytest.approx(list(np.log(explained.stacked_prob / (1 - explained.stacked_prob))), abs=1e-9)
+    assert dict(table(tmp_path / "feature_set_importance").feature_set.value_counts()) == {"tabular": 54, "stacked": 58}
+    influence = table(tmp_path / "graph_feature_influence").mean_abs_shap
+    assert list(influence) == pytest.approx(abs(np.stack(explained.graph_shap)).mean(axis=0))
+
+
 def test_pretraining_learns_to_rebuild_hidden_features(spark, small_dir, tmp_path):
     saved = rows_of(network.pretrain_encoder(spark, small_dir, str(tmp_path)))
     assert len(saved) == 13 and not any(any(row["bias"]) for row in saved if row["tensor_name"].endswith("_edge"))
@@ -174,7 +196,8 @@ def test_finetuning_learns_a_planted_signal(spark, medium_dir, tmp_path):
     graph = TransferGraph(inputs, override(Settings(), {"finetune": changes}))
     encoded = graph.encoded()
     start = graph_stage.saved_network(encoded, tables.read(NETWORK_WEIGHTS), PRETRAINED)
-    run = graph_stage.finetune_classifier(graph, encoded, start, str(tmp_path))
+    data = graph_stage.labelled_graph(graph, encoded, str(tmp_path))
+    run = graph_stage.finetune_classifier(data, start, str(tmp_path))
 
     history = pd.DataFrame(rows_of(run.history(spark)))
     assert list(history.index[history.is_best]) == [history.val_auc.idxmax()] and history.val_auc.max() > 0.85
@@ -272,3 +295,22 @@ def test_full_run_resumes_after_a_stop(spark, messy_dir, tmp_path, monkeypatch,
     settings.write_text(json.dumps(TINY_RUN | {"seed": 1}))
     with pytest.raises(InterruptedError):
         main(arguments)
+
+
+def test_a_run_stopped_in_each_training_resumes_to_the_same_result(spark, messy_dir, tmp_path, eager_checkpoints, caplog):
+    caplog.set_level("INFO", "mulewatch")
+    settings = override(Settings(), TINY_RUN | {"top_node_features": None, "boosting": {"max_trees": 12}})
+    for schema in DELIVERED_TABLES:
+        pyarrow.csv.write_csv(pq.read_table(f"{messy_dir}/{schema.name}.parquet"), tmp_path / schema.file_name)
+
+    def run(output):
+        return full_run.run(spark, str(tmp_path), str(tmp_path / output), settings)
+
+    for stop in ((pretraining, "masked_gradients", 1), (finetuning, "train_epoch", 1), (boosting._Margins, "serve", 9)):
+        with stopping(*stop):
+            run("stopped")
+    assert_same_rows(run("stopped"), run("straight"), "acct", tolerance=1e-6)
+    assert all(f"{training} resumes after" in caplog.text for training in ("pre-training", "fine-tuning", "boosting"))
+    for name, key in (("finetuned_weights", "tensor_name"), ("finetuning_history", "epoch")):
+        resumed, straight = (pq.read_table(tmp_path / output / name).to_pylist() for output in ("stopped", "straight"))
+        assert_same_rows(resumed, straight, key, tolerance=1e-6)

@@ -8,7 +8,7 @@ from mulewatch.settings import EXCHANGE_RATES
 from mulewatch.sources import batch_table, files
 from mulewatch.sources.batch_table import BatchTable
 from mulewatch.sources.tables import ALERTS, BOOSTED_TREES, TRANSACTIONS, Inputs, Tables
-from mulewatch.streaming import activity, final_tables_sql, risk, transfers
+from mulewatch.streaming import activity, amounts, final_tables_sql, risk, transfers
 from mulewatch.streaming.job import read_stream
 from tests.compare import assert_same_rows, keyed, sql_rows
 from tests.samples import frame, messy_tables, write_rows
@@ -40,6 +40,7 @@ JOBS = {
     "edges": (edges, final_tables_sql.EDGE_TIME_DELTAS, "txn_id"),
     "exposure": (exposure, final_tables_sql.ALERT_EXPOSURE, "acct"),
     "scores": (scores, final_tables_sql.RESCORED_ACCOUNTS, "acct"),
+    "limits": (with_rates(amounts.large_amount_limits), final_tables_sql.DAILY_LARGE_AMOUNT_LIMITS, "txn_date"),
 }
 
 

@@ -123,11 +123,12 @@ def measured_losses(caplog):
     return [record.args[1] for record in caplog.records if "validation log-loss" in record.msg]
 
 
-def test_default_boosting_takes_a_newton_step_per_tree_and_stops_early(spark, caplog):
+def test_unpenalised_boosting_takes_a_newton_step_per_tree_and_stops_early(spark, caplog):
     """Training sees no positive, and the validation loss is lowest after a few of the resulting equal leaves."""
     rows = spark.range(0, 400, 1, 1).selectExpr("string(id) AS acct", "0 AS flat", "int(id % 2) AS fold")
     caplog.set_level(logging.DEBUG, "mulewatch.models.boosting")
-    trees = fit_boosted_trees(rows.selectExpr("*", "int(fold = 0 AND int(acct) < 190) AS label"), ["flat"], 0)
+    labelled = rows.selectExpr("*", "int(fold = 0 AND int(acct) < 190) AS label")
+    trees = fit_boosted_trees(labelled, ["flat"], 0, BoostingSettings(l2=0))
     margin, steps = 0.0, []
     for _ in range(5):
         steps.append(-0.01 * (1 + math.exp(margin)))
