@@ -9,7 +9,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mulewatch.llm import decontamination, jaccard_join, kneser_ney, language_id, ppm, sentence_pieces, toxicity
+from mulewatch.functions.frames import derive
+from mulewatch.llm import (
+    alignment,
+    decontamination,
+    jaccard_join,
+    kneser_ney,
+    language_id,
+    personal_data,
+    ppm,
+    resampling,
+    sentence_pieces,
+    toxicity,
+)
 from mulewatch.llm.segments import vocabulary_file
 from mulewatch.llm.token_files import read_token_files, write_token_files
 from mulewatch.llm.word_baseline import baseline_scores
@@ -18,6 +30,7 @@ from mulewatch.sources.scratch import new_folder
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 END_ID = 2
+RESAMPLING_SEED = 2024
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -97,3 +110,34 @@ def piece_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None
     """Encode and decode every document with the SentencePiece vocabulary, and report checksums of both."""
     docs, model_file = read_table(spark, folder, "documents"), vocabulary_file(PIECE_VOCABULARY, tokenizer_dir)
     return with_piece_digests(sentence_pieces.encode_documents(docs, model_file)).drop("ids")
+
+
+def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Weigh every document by how much its words resemble the benchmark's, and draw a tenth by those weights."""
+    docs, target = read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    return resampling.resample(docs, target, seed=RESAMPLING_SEED).drop("n_words")
+
+
+def token_alignment(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Align every document's byte-level and SentencePiece tokens, and tell how usual its links are in the corpus."""
+    vocabularies = (vocabulary_file(name, tokenizer_dir) for name in (BYTE_VOCABULARY, PIECE_VOCABULARY))
+    sizes = ["n_a", "n_b", "n_groups"]
+    docs = read_table(spark, folder, "documents")
+    aligned = alignment.align_documents(docs, *vocabularies, outputs=[*sizes, "groups", "links"])
+    digested = derive(aligned, groups_sha256="IF(n_groups = 0, '', sha2(groups, 256))").drop("groups")
+    return alignment.link_agreement(digested).select("doc_id", *sizes, "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the identifiers that each document shows openly, and list the spans of all, disguised ones included."""
+
+    def listed(findings: str) -> str:
+        return f"array_join(transform({findings}, found -> concat_ws(':', found.kind, found.start, found.end)), ',')"
+
+    found = personal_data.find_personal_data(read_table(spark, folder, "documents"))
+    return derive(found, plain="filter(findings, found -> NOT found.disguised)").selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(plain, found -> found.kind = '{kind}'))) AS n_{kind}" for kind in personal_data.DETECTORS),
+        f"sha2({listed('plain')}, 256) AS base_sha256",
+        f"{listed('findings')} AS spans",
+    )

@@ -78,15 +78,15 @@ class _Shelf:
 
 
 class SegmentMemo:
-    """Remembers the numbers that ``compute`` gives for segments, as bytes, and starts afresh at ``MEMO_BYTES``.
+    """Remembers the numbers that ``compute`` gives for segments, as bytes, and starts afresh when it is full.
 
     A segment's hash names the one slot where it may be found. It counts as known only if the bytes there are its own.
     """
 
-    def __init__(self, compute: Callable[[list[bytes]], list[bytes]], dtype: type) -> None:
+    def __init__(self, compute: Callable[[list[bytes]], list[bytes]], dtype: type, size: int | None = None) -> None:
         self._compute, self._dtype = compute, np.dtype(dtype)
         # An entry is allowed 64 bytes: three slots and two offsets of four each, its segment and its result.
-        entries = MEMO_BYTES // 64
+        entries = (size or MEMO_BYTES) // 64
         self._slots = np.zeros(3 * entries, np.int32)
         self._segments, self._results = _Shelf(entries, 14 * entries), _Shelf(entries, 30 * entries)
 

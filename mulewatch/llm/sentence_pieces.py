@@ -66,7 +66,7 @@ class PieceCodec:
     every batch. Unigram vocabularies, and those with user-defined pieces, fail this check.
     """
 
-    def __init__(self, model: bytes) -> None:
+    def __init__(self, model: bytes, memo_bytes: int | None = None) -> None:
         self._library = library = SentencePieceProcessor(model_proto=model)
         pieces = text_pieces(library)
         self._byte_ids = [library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
@@ -75,7 +75,7 @@ class PieceCodec:
         self._costs = {piece: -library.get_score(number) for piece, number in pieces.items()}
         self._packed = {piece: array("i", [number]).tobytes() for piece, number in pieces.items()}
         self._borders = PieceBorders(piece.encode() for piece in pieces)
-        self._memo = SegmentMemo(self._merged, np.int32)
+        self._memo = SegmentMemo(self._merged, np.int32, memo_bytes)
 
     def _fallback(self, symbol: str) -> bytes:
         return array("i", [self._byte_ids[byte] for byte in symbol.encode()]).tobytes()

@@ -65,7 +65,7 @@ def _splits_after_words(config: dict) -> bool:
 class TextEncoder:
     """The ids that the ``tokenizers`` library gives whole texts. Where that is safe it is asked once per word."""
 
-    def __init__(self, definition: str, specials_as_text: bool = False) -> None:
+    def __init__(self, definition: str, specials_as_text: bool = False, memo_bytes: int | None = None) -> None:
         # Spark already gives every core a task.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._by_word = _splits_after_words(json.loads(definition))
@@ -73,7 +73,7 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = specials_as_text
-        self._memo = SegmentMemo(self._encode_words if self._by_word else self._encode, np.uint32)
+        self._memo = SegmentMemo(self._encode_words if self._by_word else self._encode, np.uint32, memo_bytes)
         sizes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
         added = self._tokenizer.get_added_tokens_decoder()
         sizes |= {number: len(token.content.encode()) for number, token in added.items()}

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from mulewatch.llm.arrays import bytes_of, mixed, offsets_of, ranges, row_sums
+from mulewatch.llm.arrays import binary_array, bytes_of, mixed, offsets_of, ranges, row_sums
 
 _FIRST_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -47,14 +47,18 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mixed(hashes)
 
 
-def _runs(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray, breaks: np.ndarray) -> Words:
-    """The runs of bytes that are ``inside`` a word, also cut before each of the ``breaks``."""
+def _run_bounds(inside: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the runs of bytes that are ``inside`` a word, also cut before each of the ``breaks``."""
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
-    breaks = breaks[breaks < len(data)]
+    breaks = breaks[breaks < len(inside)]
     first[breaks] = inside[breaks]
     last[:-1] &= first[1:] | ~inside[1:]
-    starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
+    return np.flatnonzero(first), np.flatnonzero(last) + 1
+
+
+def _runs(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray, breaks: np.ndarray) -> Words:
+    starts, ends = _run_bounds(inside, breaks)
     return Words(span_hashes(data, starts, ends), np.searchsorted(starts, offsets), starts, ends, data, offsets)
 
 
@@ -68,6 +72,14 @@ def spaced_words(texts: pa.Array) -> Words:
     return _runs(data, offsets, (data != 0x20) & ((data < 0x09) | (data > 0x0D)), offsets)
 
 
+def alphanumeric_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The runs of digits, letters and anything beyond ASCII, with A to Z lower-cased, and the offsets of each text's."""
+    data, offsets = bytes_of(pc.ascii_lower(texts))
+    inside = is_ascii_letter(data) | (data - np.uint8(ord("0")) < 10) | (data >= 0x80)
+    starts, ends = _run_bounds(inside, offsets)
+    return binary_array(data[inside], offsets_of(ends - starts)), np.searchsorted(starts, offsets)
+
+
 def plain_words(texts: pa.Array) -> Words:
     """Lower-cased words without punctuation. Each kana and ideograph is a word, as those scripts have no spaces."""
     data, offsets = bytes_of(pc.utf8_lower(texts))
