@@ -6,13 +6,16 @@ above threshold k is sigmoid(score - threshold k).
 
 from __future__ import annotations
 
+import logging
 from collections import deque
 from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 
-MAX_ITERATIONS = 300
+log = logging.getLogger(__name__)
+
+MAX_ITERATIONS = 10_000
 
 _HISTORY = 10
 _ROUNDED_CORNER = 0.02
@@ -29,6 +32,13 @@ class SparseRows(NamedTuple):
     def times(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.rows, self.values * weights[self.columns], self.shape[0])
 
+    def taken(self, rows: np.ndarray) -> SparseRows:
+        """The matrix of some distinct rows."""
+        numbers = np.full(self.shape[0], -1)
+        numbers[rows] = np.arange(len(rows))
+        kept = numbers[self.rows] >= 0
+        return SparseRows(numbers[self.rows[kept]], self.columns[kept], self.values[kept], (len(rows), self.shape[1]))
+
     def transposed(self) -> SparseRows:
         return SparseRows(self.columns, self.rows, self.values, self.shape[::-1])
 
@@ -89,10 +99,11 @@ def _minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point
         gain, change = loss - trial[0], trial[1] - gradient
         point, (loss, gradient) = point + move, trial
         if gain <= 1e-9 * loss:
-            break
+            return point
         if move @ change > 0:
             history.append((move, change))
             scale = move @ change / (change @ change)
+    log.warning("the ordinal regression has not converged after %d steps; its loss is %g", MAX_ITERATIONS, loss)
     return point
 
 

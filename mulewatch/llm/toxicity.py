@@ -3,10 +3,14 @@
 The terms of a text are its words and their stems, which let the inflected forms of an insult share their evidence.
 Grade 0 is harmless and higher grades are worse. Spark screens all terms of a bounded labelled sample for those that go
 with toxicity, the model is fitted on their sparse counts, and every document is then scored where it is read.
+
+Texts are read in overlapping windows that cover them whole, and a text is as toxic as its worst window. No amount of
+clean text around a passage can therefore hide it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -17,8 +21,8 @@ from pyspark.sql import functions as F
 
 from mulewatch.functions.frames import aggregate, derive
 from mulewatch.functions.numeric import double
-from mulewatch.llm.arrays import list_array, lists_of, owners, row_sets, struct_array
-from mulewatch.llm.batches import Kernel, text_function, whole_text
+from mulewatch.llm.arrays import list_array, lists_of, offsets_of, owners, row_sets, struct_array
+from mulewatch.llm.batches import KEYED_SLICE_BYTES, Kernel, PerWorker, text_function, text_slices, whole_text
 from mulewatch.llm.bounded import labelled_sample, narrow_store
 from mulewatch.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
 from mulewatch.llm.words import Words, plain_words, span_hashes
@@ -29,6 +33,11 @@ MIN_EVIDENCE = 10.83
 TYPICAL_WORDS = 100
 STEM_BYTES = 5
 
+# A window begins after every so many words and is twice as long.
+WINDOW_STEP = 100
+
+_REFITS = 2
+
 
 class ToxicityModel(NamedTuple):
     terms: np.ndarray
@@ -36,65 +45,84 @@ class ToxicityModel(NamedTuple):
 
 
 def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all terms, with the offsets of the texts. A stem is just a word's beginning, in any language."""
+    """The hashes of all terms, with the word that each is of. A stem is just a word's beginning, in any language."""
     long = np.flatnonzero(words.ends - words.starts >= STEM_BYTES)
     stems = ~span_hashes(words.data, words.starts[long], words.starts[long] + STEM_BYTES)
-    return np.insert(words.hashes, long, stems).view(np.int64), words.offsets + np.searchsorted(long, words.offsets)
+    return np.insert(words.hashes, long, stems).view(np.int64), np.insert(np.arange(len(words.hashes)), long, long)
 
 
-def _features(texts: pa.Array, vocabulary: pd.Index) -> SparseRows:
-    """Log counts of the vocabulary's terms, damped in long texts, where any word may turn up by chance."""
-    words = plain_words(texts)
-    terms, offsets = _terms(words)
-    columns = vocabulary.get_indexer(terms)
-    found, width = np.flatnonzero(columns >= 0), max(len(vocabulary), 1)
-    holders = np.searchsorted(offsets, found, "right") - 1
-    cells, counts = np.unique(holders * width + columns[found], return_counts=True)
-    rows, columns = np.divmod(cells, width)
-    damping = np.sqrt(TYPICAL_WORDS / (TYPICAL_WORDS + np.diff(words.offsets)))
-    return SparseRows(rows, columns, np.log1p(counts) * damping[rows], (len(texts), len(vocabulary)))
+class _Windows(NamedTuple):
+    """A row of features for every window, and the offsets of each text's windows. No text has none."""
+
+    features: SparseRows
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array, vocabulary: pd.Index, buried: np.ndarray | bool = False) -> _Windows:
+        """Log counts of the vocabulary's terms, damped in full windows, where any word may turn up by chance.
+
+        A short text that counts as ``buried`` is damped as if harmless words filled its window.
+        """
+        words = plain_words(texts)
+        lengths = np.diff(words.offsets)
+        counts = np.maximum(-(-lengths // WINDOW_STEP) - 1, 1)
+        terms, places = _terms(words)
+        columns, offsets, width = vocabulary.get_indexer(terms), offsets_of(counts), max(len(vocabulary), 1)
+        columns, places = columns[columns >= 0], places[columns >= 0]
+        holders = np.searchsorted(words.offsets, places, "right") - 1
+        own = (places - words.offsets[holders]) // WINDOW_STEP - np.array([[0], [1]])
+        mentions = ((offsets[holders] + own) * width + columns)[(own >= 0) & (own < counts[holders])]
+        cells, times = np.unique(mentions, return_counts=True)
+        rows, columns = np.divmod(cells, width)
+        filled = np.where(buried, 2 * WINDOW_STEP, np.minimum(lengths, 2 * WINDOW_STEP))
+        damping = np.sqrt(TYPICAL_WORDS / (TYPICAL_WORDS + filled)).repeat(counts)
+        return cls(SparseRows(rows, columns, np.log1p(times) * damping[rows], (offsets[-1], len(vocabulary))), offsets)
+
+    def worst(self, weights: np.ndarray) -> np.ndarray:
+        """Each text's first window with the highest score."""
+        return np.lexsort((-self.features.times(weights), owners(self.offsets)))[self.offsets[:-1]]
 
 
 def _distinct_terms(texts: pa.Array) -> pa.Array:
-    return list_array(*row_sets(*_terms(plain_words(texts))))
+    words = plain_words(texts)
+    terms, places = _terms(words)
+    return list_array(*row_sets(terms, np.searchsorted(places, words.offsets)))
 
 
-def _telling_terms(sample: DataFrame, limit: int) -> np.ndarray:
-    """The terms whose documents are toxic most clearly more often than the rest, by the G-test."""
+def _telling_terms(sample: DataFrame) -> np.ndarray:
+    """All terms whose documents are toxic clearly more often than the rest, by the G-test."""
     size, toxic = sample.selectExpr("count(*)", "count_if(grade > 0)").first()
     if toxic in (0, size):
         return np.zeros(0, np.int64)
-    terms_of = text_function(sample.sparkSession, lambda: _distinct_terms, "array<long>")
+    terms_of = text_function(sample.sparkSession, lambda: _distinct_terms, "array<long>", KEYED_SLICE_BYTES)
     mentions = sample.select("grade", F.explode_outer(terms_of(F.col("text"))).alias("term"))
     counts = aggregate(mentions, ["term"], holders="count(term)", toxic="count(term) FILTER (WHERE grade > 0)")
     rate = double(toxic / size)
     cells = (("toxic", rate), ("(holders - toxic)", f"(1 - {rate})"))
     terms = (f"{seen} * ln(greatest({seen}, 1) / greatest(holders, 1) / {expected})" for seen, expected in cells)
     tested = derive(counts.where(f"toxic > holders * {rate}"), evidence=f"2 * ({' + '.join(terms)})")
-    best = tested.where(f"evidence >= {MIN_EVIDENCE}").orderBy(F.desc("evidence"), "term").limit(limit)
-    return best.toArrow()["term"].to_numpy()
-
+    return np.sort(tested.where(f"evidence >= {MIN_EVIDENCE}").select("term").toArrow()["term"].to_numpy())
 
-def _design(sample: DataFrame, terms: np.ndarray) -> tuple[SparseRows, np.ndarray]:
-    """Fetch the sample's features and grades, in a fixed order."""
 
-    def cells_kernel() -> Kernel:
-        vocabulary = pd.Index(terms)
+def _design(sample: DataFrame, terms: np.ndarray) -> tuple[_Windows, np.ndarray]:
+    """Fetch the sample's windows and grades, in a fixed order. Toxic texts are learnt as they would look buried."""
+    vocabulary = PerWorker(sample.sparkSession, lambda: pd.Index(terms))
 
-        def cells(texts: pa.Array) -> pa.Array:
-            features = _features(texts, vocabulary)
-            offsets = np.searchsorted(features.rows, np.arange(len(texts) + 1))
-            return struct_array(
-                columns=list_array(features.columns, offsets), values=list_array(features.values, offsets)
-            )
+    def cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, limit=KEYED_SLICE_BYTES):
+            is_toxic = batch["grade"].to_numpy() > 0
+            (rows, columns, values, _), offsets = _Windows.of(batch["text"], vocabulary.get(), is_toxic)
+            bounds = np.searchsorted(rows, offsets)
+            own = {"rows": rows - offsets[owners(bounds)], "columns": columns, "values": values}
+            described = {"doc_id": batch["doc_id"], "grade": batch["grade"], "count": np.diff(offsets)}
+            yield pa.record_batch(described | {name: list_array(own[name], bounds) for name in own})
 
-        return cells
-
-    cells_of = text_function(sample.sparkSession, cells_kernel, "columns array<long>, values array<double>")
-    featured = sample.select("doc_id", "grade", cells_of(F.col("text")).alias("cells"))
-    table = featured.select("doc_id", "grade", "cells.*").toArrow().sort_by("doc_id")
-    (columns, offsets), (values, _) = (lists_of(table[name].combine_chunks()) for name in ("columns", "values"))
-    return SparseRows(owners(offsets), columns, values, (len(table), len(terms))), table["grade"].to_numpy()
+    schema = "doc_id long, grade int, count long, rows array<long>, columns array<long>, values array<double>"
+    _, grades, counts, *lists = sample.mapInArrow(cells, schema).toArrow().sort_by("doc_id").columns
+    (rows, bounds), (columns, _), (values, _) = (lists_of(column.combine_chunks()) for column in lists)
+    offsets = offsets_of(counts.to_numpy())
+    features = SparseRows(rows + offsets[owners(bounds)], columns, values, (offsets[-1], len(terms)))
+    return _Windows(features, offsets), grades.to_numpy()
 
 
 def _graded_by_intensity(features: SparseRows, flags: np.ndarray, toxic_grades: int) -> np.ndarray:
@@ -105,14 +133,20 @@ def _graded_by_intensity(features: SparseRows, flags: np.ndarray, toxic_grades:
     return np.where(flags, 1 + np.searchsorted(cuts, scores), 0)
 
 
+def _examples(windows: _Windows, grades: np.ndarray) -> tuple[SparseRows, np.ndarray]:
+    """All windows of the harmless texts, and of each other one the worst, which earlier yes-or-no fits point out."""
+    inherited = grades[owners(windows.offsets)]
+    chosen = np.arange(len(inherited))
+    for _ in range(_REFITS):
+        weights = fit_ordinal(windows.features.taken(chosen), inherited[chosen] > 0).weights
+        chosen = np.union1d(np.flatnonzero(inherited <= 0), windows.worst(weights))
+    return windows.features.taken(chosen), inherited[chosen]
+
+
 def train_toxicity(
-    docs: DataFrame,
-    grades: DataFrame,
-    max_documents: int = 20_000,
-    max_terms: int = 2_048,
-    split_flags_into: int | None = None,
+    docs: DataFrame, grades: DataFrame, max_documents: int = 20_000, split_flags_into: int | None = None
 ) -> ToxicityModel:
-    """Fit on at most ``max_documents`` documents of a table of ``(doc_id, grade)``, with ``max_terms`` features.
+    """Fit on at most ``max_documents`` documents of a table of ``(doc_id, grade)``.
 
     Where annotators only said yes or no, ``split_flags_into`` deals the flagged documents into that many equal grades,
     by how strongly a first yes-or-no model scores them. Labels with a null or without a document are ignored, a
@@ -123,8 +157,8 @@ def train_toxicity(
     with scratch_scope(docs.sparkSession):
         drawn = labelled_sample(docs, labels, max_documents)
         sample = narrow_store(docs)(aggregate(drawn, ["text"], doc_id="min(doc_id)", grade="max(grade)"))
-        terms = _telling_terms(sample, max_terms)
-        features, targets = _design(sample, terms)
+        terms = _telling_terms(sample)
+        features, targets = _examples(*_design(sample, terms))
     if split_flags_into:
         targets = _graded_by_intensity(features, targets > 0, split_flags_into)
     return ToxicityModel(terms, fit_ordinal(features, targets))
@@ -135,7 +169,8 @@ def _verdict(spark: SparkSession, model: ToxicityModel, cutoff: float) -> Column
         vocabulary, grades = pd.Index(model.terms), model.regression.grades
 
         def score(texts: pa.Array) -> pa.Array:
-            chances = model.regression.probabilities(_features(texts, vocabulary))
+            windows = _Windows.of(texts, vocabulary)
+            chances = model.regression.probabilities(windows.features)[windows.worst(model.regression.weights)]
             toxic = chances[:, grades > 0].sum(axis=1)
             median = grades[np.argmax(chances.cumsum(axis=1) > 0.5, axis=1)].astype(np.int32)
             return struct_array(toxic=toxic >= cutoff, score=toxic, grade=median, expected_severity=chances @ grades)
@@ -143,15 +178,16 @@ def _verdict(spark: SparkSession, model: ToxicityModel, cutoff: float) -> Column
         return score
 
     returns = "toxic boolean, score double, grade int, expected_severity double"
-    return text_function(spark, scoring_kernel, returns)(whole_text())
+    return text_function(spark, scoring_kernel, returns, KEYED_SLICE_BYTES)(whole_text())
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, cutoff: float = 0.5) -> DataFrame:
     """``(doc_id, toxic, score, grade, expected_severity)`` for every row, without a shuffle.
 
-    ``score`` is the probability of a grade above 0, ``toxic`` tells whether it reaches the ``cutoff``, and ``grade`` is
-    the median one. A null or empty text scores like any without a telling word, and a very long one is read whole. Rows
-    are independent, so repeated rows and null ids come back as they are, and an empty table gives an empty result.
+    All four describe the text's worst window. ``score`` is the probability of a grade above 0, ``toxic`` tells whether
+    it reaches the ``cutoff``, a tie included, and ``grade`` is the median one. A null or empty text scores like any
+    without a telling word, and a very long one is read whole. Rows are independent, so repeated rows and null ids come
+    back as they are. An empty table gives an empty result, and other columns are ignored.
     """
     judged = docs.select("doc_id", _verdict(docs.sparkSession, model, cutoff).alias("verdict"))
     return judged.select("doc_id", "verdict.*")

@@ -1,14 +1,17 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from mulewatch.llm import queries
+from mulewatch.llm import ordinal, queries
 from mulewatch.llm.bounded import labelled_sample
 from mulewatch.llm.ordinal import SparseRows, fit_ordinal, penalised_loss
 from mulewatch.llm.toxicity import score_toxicity, train_toxicity
+from mulewatch.llm.words import plain_words, span_hashes
 from tests.llm.corpora import ODD_ROWS, documents, in_order, prose
 
 # Insults made up for the test, by grade.
@@ -76,6 +79,51 @@ def test_flags_of_a_corpus_generalise(spark, medium_dir):
     assert np.mean([row.toxic for row in held_out if row.grade]) > 0.4
 
 
+def test_a_fit_that_is_cut_short_says_so(monkeypatch, caplog):
+    monkeypatch.setattr(ordinal, "MAX_ITERATIONS", 1)
+    fit_ordinal(sparse(np.eye(4)), np.array([0, 0, 1, 2]))
+    assert "has not converged" in caplog.text
+
+
+@pytest.fixture(scope="module")
+def corpus_model(spark, medium_dir):
+    return queries.toxicity_model(spark, medium_dir)
+
+
+def test_grades_of_a_corpus_equal_scoring_window_by_window(spark, medium_dir, corpus_model):
+    weights = dict(zip(corpus_model.terms.view(np.uint64).tolist(), corpus_model.regression.weights))
+
+    def verdict(text):
+        words = plain_words(pa.array([text]))
+        stems = ~span_hashes(words.data, words.starts, np.minimum(words.starts + 5, words.ends))
+        terms = list(zip(words.hashes.tolist(), (stems * (words.ends - words.starts >= 5)).tolist()))
+        windows = (terms[at : at + 200] for at in range(0, max(len(terms) - 100, 1), 100))
+        counts = (Counter(term for pair in window for term in pair if term in weights) for window in windows)
+        worst = max(sum(weights[term] * np.log1p(times) for term, times in own.items()) for own in counts)
+        above = 1 / (1 + np.exp(corpus_model.regression.thresholds - worst * (100 / (100 + min(len(terms), 200))) ** 0.5))
+        return above[0] >= 0.5, pytest.approx(above[0]), (above >= 0.5).sum(), pytest.approx(above.sum())
+
+    texts = dict(queries.read_table(spark, medium_dir, "documents").select("doc_id", "text").collect())
+    found = {row.doc_id: row[1:] for row in queries.toxicity_grades(spark, medium_dir).collect()}
+    assert found == {doc_id: verdict(text) for doc_id, text in texts.items()}
+
+
+def test_clean_text_neither_hides_a_toxic_passage_nor_adds_up_to_one(spark, medium_dir, corpus_model, no_docs):
+    docs, labels = (queries.read_table(spark, medium_dir, name) for name in ("documents", "labels"))
+    rows = docs.join(labels, "doc_id").orderBy("doc_id").collect()
+    clean = " ".join(row.text for row in rows if not row.toxic).split()
+    fillers = [" ".join(clean[at : at + 20_000]) for at in range(0, len(clean) - 20_000, 10_000)]
+    alone = {row.doc_id for row in score_toxicity(docs, corpus_model).where("toxic").collect()}
+    caught = [row for row in rows if row.toxic and row.doc_id in alone]
+    assert len(caught) > 0.8 * sum(row.toxic for row in rows)
+    buried = [f"{row.text} {fillers[row.doc_id % len(fillers)]}" for row in caught]
+    judged = score_toxicity(documents(spark, enumerate([*fillers, *buried])), corpus_model).orderBy("doc_id").collect()
+    assert not any(row.toxic for row in judged[: len(fillers)])
+    assert np.mean([row.toxic for row in judged[len(fillers) :]]) >= 0.95
+    assert score_toxicity(documents(spark, [(0, fillers[0])]), corpus_model, cutoff=judged[0].score).first().toxic
+    assert score_toxicity(no_docs, corpus_model).collect() == []
+
+
 def test_a_sample_is_bounded_in_each_class_and_ignores_partitioning(spark):
     docs = documents(spark, [(number, "text", "common" if number % 100 else "rare") for number in range(900)], "lang")
     tables = (docs, docs.repartition(7))
