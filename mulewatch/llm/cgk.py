@@ -4,10 +4,15 @@ A random walk copies the symbol under its pointer, then moves on or stays by a c
 symbol. After an edit, the walks over two sequences drift until they meet again, so a small edit distance becomes a
 small Hamming distance. A hash table samples a few steps of one walk, and many tables over many walks make a collision
 likely. Symbols are 64-bit hashes, and ``PAD`` stands beyond the end of a sequence.
+
+After a whole run of insertions or deletions the walks may never meet again. So sequences are walked from both ends, and
+tables sample stretches of different lengths, of which some end before any one run.
 """
 
 from __future__ import annotations
 
+from functools import cache
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -15,10 +20,11 @@ import numpy as np
 PAD = 0
 TABLES_PER_WALK = 8
 SAMPLES_PER_TABLE = 3
+SHORTEST_STRETCH = 0.35
 MAX_WALKS = 512
 TRIALS = 1_000
 
-_WALKS_AT_ONCE = 4
+_WALKS_AT_ONCE = 2
 
 
 def _random_words(generator: np.random.Generator, *shape: int) -> np.ndarray:
@@ -35,11 +41,12 @@ class WalkHashes(NamedTuple):
     @staticmethod
     def draw(generator: np.random.Generator, length: int, walks: int) -> WalkHashes:
         # A walk takes two steps per symbol on average. Stopping a little earlier keeps padding out of most samples,
-        # and each sample comes from its own part of the walk, so that they rarely repeat one symbol.
-        part = max(1, 7 * length // (4 * SAMPLES_PER_TABLE))
+        # and each sample comes from its own part of the table's stretch, so that they rarely repeat one symbol.
+        longest = max(1, 7 * length // (4 * SAMPLES_PER_TABLE))
+        parts = np.ceil(longest * np.linspace(SHORTEST_STRETCH, 1, TABLES_PER_WALK)).astype(int)[:, None]
         shape = (walks, TABLES_PER_WALK, SAMPLES_PER_TABLE)
-        steps = generator.integers(0, part, shape) + part * np.arange(SAMPLES_PER_TABLE)
-        coins = _random_words(generator, walks, part * SAMPLES_PER_TABLE)
+        steps = generator.integers(0, parts, shape) + parts * np.arange(SAMPLES_PER_TABLE)
+        coins = _random_words(generator, walks, longest * SAMPLES_PER_TABLE)
         return WalkHashes(coins, steps, _random_words(generator, *shape))
 
     def embed(self, windows: np.ndarray) -> np.ndarray:
@@ -61,28 +68,44 @@ class WalkHashes(NamedTuple):
         return buckets.reshape(-1, len(windows))
 
 
-def _randomly_edited(generator: np.random.Generator, sequences: np.ndarray, length: int, edits: int) -> np.ndarray:
-    """Make random deletions, substitutions and insertions within the first ``length`` symbols of each row."""
-    places = np.arange(sequences.shape[1])
-    for _ in range(edits):
-        at, growth = (generator.integers(*bounds, (len(sequences), 1)) for bounds in ((0, length), (-1, 2)))
-        moved = np.take_along_axis(sequences, np.clip(places - growth * (places >= at), 0, places[-1]), axis=1)
-        sequences = np.where((places == at) & (growth >= 0), _random_words(generator, len(sequences), 1), moved)
-    return sequences
-
-
+def _edited_copies(
+    generator: np.random.Generator, items: np.ndarray, edits: int, run: int, growths: tuple[int, ...]
+) -> np.ndarray:
+    """Copies with runs of deletions (growth -1), substitutions (0) or insertions (1), read forwards and backwards."""
+    count, length = items.shape
+    copies, lengths = np.pad(items, [(0, 0), (0, edits)]), np.full((count, 1), length)
+    places = np.arange(length + edits)
+    for done in range(0, edits, run):
+        size, growth = min(run, edits - done), generator.choice(growths, (count, 1))
+        at = generator.integers(0, lengths - size * (growth < 1) + 1)
+        moved = np.take_along_axis(copies, np.clip(places - size * growth * (places >= at), 0, places[-1]), axis=1)
+        is_new = (places >= at) & (places < at + size) & (growth >= 0)
+        copies, lengths = np.where(is_new, _random_words(generator, *copies.shape), moved), lengths + size * growth
+    backwards = np.take_along_axis(copies, np.maximum(lengths - 1 - places, 0), axis=1)
+    return np.where(places < lengths, [copies, backwards], np.uint64(PAD))
+
+
+@cache
 def hashes_for_recall(window: int, item_length: int, edits: int, recall: float, seed: int) -> WalkHashes:
-    """Add walks until they catch a share ``recall`` of simulated items that underwent all the allowed edits."""
+    """Add walks until, from either end, they catch a share ``recall`` of simulated copies with all the allowed edits.
+
+    That must hold for each kind of edit and for their mixture, be they scattered, in three runs, in two or in one.
+    """
     generator = np.random.default_rng([seed, window])
-    items = _random_words(generator, TRIALS, item_length + edits)
-    copies = _randomly_edited(generator, items, item_length, edits)
-    items, copies, drawn = items[:, :window], copies[:, :window], []
-    while not drawn or len(items) > (1 - recall) * TRIALS:
-        if len(drawn) * _WALKS_AT_ONCE >= MAX_WALKS:
-            raise ValueError(f"{MAX_WALKS} walks do not reach a recall of {recall} at {edits} edits in {item_length}")
-        drawn.append(WalkHashes.draw(generator, window, _WALKS_AT_ONCE))
-        missed = (drawn[-1].keys(items) != drawn[-1].keys(copies)).all(axis=0)
-        items, copies = items[missed], copies[missed]
+    drawn = [WalkHashes.draw(generator, window, 1)]
+    for runs, growths in product((edits, 3, 2, 1) if edits else (), ((-1, 0, 1), (-1,), (0,), (1,))):
+        items = _random_words(generator, TRIALS, item_length)
+        copies = _edited_copies(generator, items, edits, -(-edits // runs), growths)
+        missed = np.array([[items[:, :window], items[:, ::-1][:, :window]], copies[..., :window]])
+        for hashes in drawn:
+            first, second = (hashes.keys(side.reshape(-1, window)).reshape(-1, missed.shape[2]) for side in missed)
+            missed = missed[:, :, (first != second).all(axis=0)]
+            if missed.shape[2] <= (1 - recall) * TRIALS:
+                break
+            if len(drawn) * _WALKS_AT_ONCE > MAX_WALKS:
+                raise ValueError(f"{MAX_WALKS} walks do not reach a recall of {recall} at {edits} edits in {item_length}")
+            if hashes is drawn[-1]:
+                drawn.append(WalkHashes.draw(generator, window, _WALKS_AT_ONCE))
     return WalkHashes(*map(np.concatenate, zip(*drawn)))
 
 
@@ -92,12 +115,13 @@ def closest_spans(items: np.ndarray, lengths: np.ndarray, texts: np.ndarray) ->
     A cell of the usual table holds ``edits * unit + start``, so that the minimum carries the start along.
     """
     unit = texts.shape[1] + 1
-    places = np.arange(unit, dtype=np.int32)
+    number = np.int32 if unit * (unit + items.shape[1]) < 2**31 else np.int64
+    places = np.arange(unit, dtype=number)
     row = np.tile(places, (len(items), 1))
     last_rows = row.copy()
     for done in range(lengths.max(initial=0)):
         below = row + unit
-        np.minimum(below[:, 1:], row[:, :-1] + np.int32(unit) * (texts != items[:, done, None]), out=below[:, 1:])
+        np.minimum(below[:, 1:], row[:, :-1] + number(unit) * (texts != items[:, done, None]), out=below[:, 1:])
         row = np.minimum.accumulate(below - unit * places, axis=1) + unit * places
         last_rows[lengths == done + 1] = row[lengths == done + 1]
     return np.array([*np.divmod(last_rows.min(axis=1), unit), last_rows.argmin(axis=1)])

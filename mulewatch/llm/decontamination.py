@@ -1,9 +1,13 @@
 """Finding benchmark items in documents, also where some of their words were changed, added or left out.
 
-Texts are compared as lower-cased words without punctuation. At every word of a document begins one window for each size
-class of items. Windows are embedded by CGK random walks and looked up in the items' hash tables, and each collision is
-verified by its exact edit distance, so nothing is ever reported wrongly. A verbatim copy always collides; the number of
-walks is chosen so that a copy with all the allowed edits does with the probability ``recall``.
+Texts are compared as lower-cased words without punctuation. At every word of a document one window begins and another
+ends for each size class of items. Windows are embedded by CGK random walks from that word and looked up in the items'
+hash tables. Each collision is verified by the exact edit distance of the whole item, so nothing is ever reported
+wrongly. A verbatim copy always collides. The number of walks is chosen so that a share ``recall`` of simulated copies
+with all the allowed edits does, for each of several patterns of edits; that is a measurement and no bound.
+
+A long item is indexed as several passages. A copy of it has at most the allowed share of edits in one of them at least,
+so the passages find every place where the whole has to be verified.
 
 A window is skipped only if it provably cannot match, because too few of its word pairs occur in any item of its class.
 The benchmark is broadcast in blocks of bounded size, and texts are never shuffled.
@@ -11,9 +15,8 @@ The benchmark is broadcast in blocks of bounded size, and texts are never shuffl
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sized
 from dataclasses import dataclass
-from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -23,13 +26,15 @@ from pyspark.sql import functions as F
 
 from mulewatch.functions.frames import aggregate, union_all
 from mulewatch.llm import cgk
-from mulewatch.llm.arrays import list_array, offsets_of, ranges, row_slices, run_starts, struct_array
-from mulewatch.llm.batches import text_function, text_slices, whole_text
+from mulewatch.llm.arrays import list_array, offsets_of, owners, ranges, row_slices, run_starts, struct_array
+from mulewatch.llm.batches import KEYED_SLICE_BYTES, text_function, whole_text
 from mulewatch.llm.words import Words, plain_words
 from mulewatch.sources.scratch import materialize
 
 MAX_PASSAGE_WORDS = 64
-LEAKS = "array<struct<item_id: long, edits: int, start: int, end: int>>"
+LEAKS = "array<struct<item_id: long, item_words: int, edits: int, start: int, end: int>>"
+
+Item = tuple[int | None, list[int]]
 
 _CLASS_RATIO = 1.2
 _WINDOWS_AT_ONCE = 512
@@ -41,64 +46,89 @@ _VERIFIED_AT_ONCE = 4_096
 class LeakSearch:
     """What counts as a leak: a span within ``edit_rate`` word edits per word of an item.
 
-    Items of under ``min_words`` words turn up by chance and are not searched. Those of over ``MAX_PASSAGE_WORDS`` are
-    cut into equal passages, of which any one is a leak. One pass over the documents covers ``block_passages``.
+    Every item with a word is searched. A leak makes its document contaminated if the item has ``min_words``, which can
+    be raised where very short items would turn up by chance. One pass over the documents covers about ``block_passages``.
     """
 
     edit_rate: float = 0.2
     recall: float = 0.99
-    min_words: int = 8
+    min_words: int = 1
     block_passages: int = 20_000
     seed: int = 0
 
+    def allowed_edits(self, lengths: np.ndarray | int) -> np.ndarray:
+        return np.floor(self.edit_rate * lengths + 1e-9).astype(int)
+
+
+def _item_words(benchmark: DataFrame) -> DataFrame:
+    def hashed(texts: pa.Array) -> pa.Array:
+        words = plain_words(texts)
+        return list_array(words.hashes.view(np.int64), words.offsets)
+
+    words_of = text_function(benchmark.sparkSession, lambda: hashed, "array<long>")
+    return benchmark.select(F.col("item_id").cast("long"), words_of(whole_text()))
+
+
+def _passage_count(words: Sized) -> int:
+    return -(-len(words) // MAX_PASSAGE_WORDS)
 
-def _passages(benchmark: DataFrame, min_words: int) -> DataFrame:
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            words = plain_words(batch["text"])
-            lengths = np.diff(words.offsets)
-            parts = -(-lengths // MAX_PASSAGE_WORDS)
-            items = np.repeat(np.arange(len(batch)), parts)
-            sizes = (lengths[items] + ranges(0, parts)) // parts[items]
-            passages = list_array(words.hashes.view(np.int64), offsets_of(sizes))
-            yield pa.record_batch({"item_id": batch["item_id"].take(items), "words": passages})
 
-    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), whole_text().alias("text"))
-    return items.mapInArrow(cut, "item_id long, words array<long>").where(f"size(words) >= {min_words}")
+def _blocks(items: Iterable[Item], passages: int) -> Iterator[list[Item]]:
+    """The items that have words, in runs that end once they hold so many passages."""
+    block, held = [], 0
+    for item in filter(lambda item: item[1], items):
+        block.append(item)
+        held += _passage_count(item[1])
+        if held >= passages:
+            yield block
+            block, held = [], 0
+    if block:
+        yield block
 
 
-def _pair_slots(symbols: np.ndarray, bits: int) -> np.ndarray:
-    """A hash of every two neighbouring words, along the last axis."""
-    return ((symbols[..., :-1] * np.uint64(0x9E3779B97F4A7C15) + symbols[..., 1:]) >> (64 - bits)).view(np.int64)
+def _gram_slots(symbols: np.ndarray, size: int, bits: int) -> np.ndarray:
+    """A hash of every word, or of every two neighbouring ones, along the last axis."""
+    grams = symbols if size == 1 else symbols[..., :-1] * np.uint64(0x9E3779B97F4A7C15) + symbols[..., 1:]
+    return (grams >> (64 - bits)).view(np.int64)
 
 
-def _spans(words: Words, rows: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    """``length`` words from each start, padded where they leave their text."""
-    places = starts[:, None] + np.arange(length)
+def _spans(words: Words, rows: np.ndarray, starts: np.ndarray, length: int, step: int = 1) -> np.ndarray:
+    """``length`` words from each start, forwards or backwards, padded where they leave their text."""
+    places = starts[:, None] + step * np.arange(length)
     inside = (places >= words.offsets[rows, None]) & (places < words.offsets[rows + 1, None])
     return np.where(inside, words.hashes.take(places, mode="clip"), np.uint64(cgk.PAD))
 
 
 class _SizeClass:
-    """The hash tables of passages of similar length. Its windows are as long as the shortest of them."""
+    """The hash tables of passages of similar length, read in the direction ``step``.
 
-    def __init__(self, numbers: np.ndarray, passages: np.ndarray, lengths: np.ndarray, search: LeakSearch) -> None:
-        self._numbers, self._passages, self._lengths = numbers, passages, lengths
-        self._allowed = np.floor(search.edit_rate * lengths + 1e-9).astype(int)
+    Its windows are as long as the shortest of them.
+    """
+
+    def __init__(
+        self, numbers: np.ndarray, passages: np.ndarray, lengths: np.ndarray, step: int, search: LeakSearch
+    ) -> None:
+        self._numbers, self._passages, self._lengths, self._step = numbers, passages, lengths, step
+        self._allowed = search.allowed_edits(lengths)
         self._window, self._longest, self._slack = int(lengths.min()), int(lengths.max()), int(self._allowed.max())
+        self.gram = min(2, self._window)
         self._hashes = cgk.hashes_for_recall(self._window, self._longest, self._slack, search.recall, search.seed)
-        tiles = np.split(passages[:, : self._window], range(_WINDOWS_AT_ONCE, len(passages), _WINDOWS_AT_ONCE))
+        windows = np.take_along_axis(passages, (lengths[:, None] - 1) * (step < 0) + step * np.arange(self._window), 1)
+        tiles = np.split(windows, range(_WINDOWS_AT_ONCE, len(passages), _WINDOWS_AT_ONCE))
         keys = np.hstack([self._hashes.keys(tile) for tile in tiles]).ravel()
         order = np.argsort(keys)
         firsts = run_starts(keys[order])
         self._buckets, self._bucket_offsets = pd.Index(keys[order[firsts]]), np.append(firsts, len(keys))
         self._members = (order % len(passages)).astype(np.int32)
 
-    def _possible_starts(self, known_pairs: np.ndarray) -> np.ndarray:
-        """An edit spoils at most two of a window's word pairs, and all others are pairs of the item."""
-        running = np.cumsum(np.pad(known_pairs, (1, self._window - 1)), dtype=np.int32)
-        held = running[self._window - 1 :] - running[: len(known_pairs) + 1]
-        return np.flatnonzero(held >= self._window - 1 - 2 * self._slack)
+    def possible_starts(self, known_grams: np.ndarray) -> np.ndarray:
+        """An edit spoils at most two of a window's word pairs, and all others are pairs of the item.
+
+        Windows may reach beyond the batch's words at either end. Those of one word are judged by that word.
+        """
+        grams = self._window - self.gram + 1
+        running = np.cumsum(np.pad(known_grams, (self._window, self._window - 1)), dtype=np.int32)
+        return np.flatnonzero(running[grams:] - running[:-grams] >= grams - 2 * self._slack) - self._window + 1
 
     def _collisions(self, windows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Pairs of a window and a passage that share a bucket, in batches of bounded size."""
@@ -113,55 +143,91 @@ class _SizeClass:
             for start in range(0, len(pairs), _VERIFIED_AT_ONCE):
                 yield np.divmod(pairs[start : start + _VERIFIED_AT_ONCE], len(self._numbers))
 
-    def matches(self, words: Words, known_pairs: np.ndarray) -> Iterator[np.ndarray]:
+    def matches(self, words: Words, possible_starts: np.ndarray) -> Iterator[np.ndarray]:
         """Rows of (text, passage, edits, first word, word after the last)."""
-        possible = self._possible_starts(known_pairs)
-        for tile in range(0, len(possible), _WINDOWS_AT_ONCE):
-            starts = possible[tile : tile + _WINDOWS_AT_ONCE]
-            texts = np.searchsorted(words.offsets, starts, "right") - 1
-            for windows, members in self._collisions(_spans(words, texts, starts, self._window)):
-                rows, origins = texts[windows], starts[windows] - self._slack
-                around = _spans(words, rows, origins, self._longest + 3 * self._slack)
+        backwards = self._step < 0
+        anchors = possible_starts + backwards * (self._window - 1)
+        anchors = anchors[(anchors >= 0) & (anchors < len(words.hashes))]
+        for tile in range(0, len(anchors), _WINDOWS_AT_ONCE):
+            own = anchors[tile : tile + _WINDOWS_AT_ONCE]
+            texts = np.searchsorted(words.offsets, own, "right") - 1
+            for windows, members in self._collisions(_spans(words, texts, own, self._window, self._step)):
+                # Neighbouring windows mostly collide together, and are verified in one stretch of their text.
+                rows, grid = texts[windows], 2 * self._slack + 1
+                origins = own[windows] - (own[windows] - words.offsets[rows]) % grid - 2 * self._slack
+                rows, origins, members = np.unique([rows, origins - backwards * (self._longest - 1), members], axis=1)
+                around = _spans(words, rows, origins, self._longest + 6 * self._slack)
                 edits, *span = cgk.closest_spans(self._passages[members], self._lengths[members], around)
                 span = np.clip(origins + span, words.offsets[rows], words.offsets[rows + 1])
                 yield np.array([rows, self._numbers[members], edits, *span])[:, edits <= self._allowed[members]]
 
 
 class LeakFinder:
-    """The index of one block of ``(item_id, words)`` passages. It gives each text its closest span for every item."""
+    """The index of one block of ``(item_id, words)``. It gives each text its closest span for every item."""
 
-    def __init__(self, block: Iterable[tuple[int | None, list[int]]], search: LeakSearch) -> None:
+    def __init__(self, block: Iterable[Item], search: LeakSearch) -> None:
         item_ids, words = zip(*block)
-        items = pa.array(item_ids, pa.int64()).dictionary_encode(null_encoding="encode")
-        self._item_ids, self._item_of = items.dictionary, items.indices.to_numpy()
-        lengths = np.array(list(map(len, words)))
-        passages = np.array([np.pad(own, (0, MAX_PASSAGE_WORDS - len(own))) for own in words]).view(np.uint64)
+        ids = pa.array(item_ids, pa.int64()).dictionary_encode(null_encoding="encode")
+        self._search, self._ids, self._id_of = search, ids.dictionary, ids.indices.to_numpy()
+        self._items = [np.array(own, np.int64).view(np.uint64) for own in words]
+        self._sizes, counts = np.array(list(map(len, words))), list(map(_passage_count, words))
+        pieces = [piece for item, count in zip(self._items, counts) for piece in np.array_split(item, count)]
+        self._item_of, lengths = owners(offsets_of(counts)), np.array(list(map(len, pieces)))
+        self._words_before = offsets_of(lengths)[:-1] - offsets_of(self._sizes)[self._item_of]
+        passages = np.array([np.pad(piece, (0, MAX_PASSAGE_WORDS - len(piece))) for piece in pieces])
         # One bit per class for each slot of word pairs, with at least sixteen slots per pair.
         self._slot_bits = max(20, int(16 * lengths.sum()).bit_length())
-        self._pair_classes = np.zeros(2**self._slot_bits, np.uint32)
-        self._classes: list[_SizeClass] = []
-        steps = np.floor(np.log(lengths) / np.log(_CLASS_RATIO))
-        for bit, step in enumerate(np.unique(steps)):
-            members = np.flatnonzero(steps == step)
+        self._gram_classes = np.zeros(2**self._slot_bits, np.uint32)
+        self._classes: list[list[_SizeClass]] = []
+        levels = np.floor(np.log(lengths) / np.log(_CLASS_RATIO))
+        for bit, level in enumerate(np.unique(levels)):
+            members = np.flatnonzero(levels == level)
             own = passages[members]
-            self._pair_classes[_pair_slots(own, self._slot_bits)[own[:, 1:] != cgk.PAD]] |= 1 << bit
-            self._classes.append(_SizeClass(members, own, lengths[members], search))
+            self._classes.append([_SizeClass(members, own, lengths[members], step, search) for step in (1, -1)])
+            gram = self._classes[-1][0].gram
+            self._gram_classes[_gram_slots(own, gram, self._slot_bits)[own[:, gram - 1 :] != cgk.PAD]] |= 1 << bit
+
+    def _passage_matches(self, words: Words) -> np.ndarray:
+        sizes = {forwards.gram for forwards, _ in self._classes}
+        classes = {size: self._gram_classes[_gram_slots(words.hashes, size, self._slot_bits)] for size in sizes}
+        found = [np.zeros((5, 0), np.int64)]
+        for bit, (forwards, backwards) in enumerate(self._classes if len(words.hashes) else []):
+            starts = forwards.possible_starts(classes[forwards.gram] & (1 << bit) > 0)
+            found += [*forwards.matches(words, starts), *backwards.matches(words, starts)]
+        return np.hstack(found)
+
+    def _verified_whole(self, words: Words, text: int, item: int, origins: np.ndarray) -> Iterator[np.ndarray]:
+        """Matches of a long item around the ascending places where its passages say that it begins."""
+        size, allowed = self._sizes[item], self._search.allowed_edits(self._sizes[item])
+        for near in np.split(origins, run_starts((origins - origins[0]) // size)[1:]):
+            low, high = np.clip([near[0] - 2 * allowed, near[-1] + size + 2 * allowed], *words.offsets[text : text + 2])
+            edits, start, end = cgk.closest_spans(self._items[item][None], size[None], words.hashes[None, low:high])[:, 0]
+            if edits <= allowed:
+                yield np.array([[text, item, edits, low + start, low + end]]).T
+
+    def _item_matches(self, words: Words) -> np.ndarray:
+        """Like the matches of passages, but of whole items."""
+        matches = self._passage_matches(words)
+        origins, matches[1] = matches[3] - self._words_before[matches[1]], self._item_of[matches[1]]
+        is_part = self._sizes[matches[1]] > MAX_PASSAGE_WORDS
+        found, (texts, items, origins) = [matches[:, ~is_part]], np.unique(np.vstack([matches[:2], origins])[:, is_part], axis=1)
+        firsts = run_starts(texts, items)
+        for first, own in zip(firsts, np.split(origins, firsts[1:])):
+            found += self._verified_whole(words, texts[first], items[first], own)
+        return np.hstack(found)
 
     def _closest(self, matches: np.ndarray) -> np.ndarray:
         """The match with the fewest edits for each text and item, the earliest among equals."""
-        texts, passages, edits, starts, ends = matches
-        matches = matches[:, np.lexsort((-ends, starts, edits, self._item_of[passages], texts))]
-        return matches[:, run_starts(matches[0], self._item_of[matches[1]])]
+        texts, items, edits, starts, ends = matches
+        matches = matches[:, np.lexsort((-ends, starts, edits, self._id_of[items], texts))]
+        return matches[:, run_starts(matches[0], self._id_of[matches[1]])]
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         words = plain_words(texts)
-        pair_classes = self._pair_classes[_pair_slots(words.hashes, self._slot_bits)]
-        found = [np.zeros((5, 0), np.int64)]
-        for bit, size_class in enumerate(self._classes if len(words.hashes) else []):
-            found += map(self._closest, size_class.matches(words, pair_classes & (1 << bit) > 0))
-        rows, passages, edits, starts, ends = self._closest(np.hstack(found))
+        rows, items, edits, starts, ends = self._closest(self._item_matches(words))
         leaks = struct_array(
-            item_id=self._item_ids.take(self._item_of[passages]),
+            item_id=self._ids.take(self._id_of[items]),
+            item_words=self._sizes[items].astype(np.int32),
             edits=edits.astype(np.int32),
             start=words.code_point(rows, words.starts[starts]).astype(np.int32),
             end=words.code_point(rows, words.ends[ends - 1]).astype(np.int32),
@@ -173,29 +239,39 @@ def _leak_columns(benchmark: DataFrame, search: LeakSearch) -> Iterator[Column]:
     """For each block of the benchmark, the leaks in a document's text."""
     if not 0 <= search.edit_rate < 0.5:
         raise ValueError("edit_rate must be at least 0 and below 0.5")
-    for block in batched(_passages(benchmark, search.min_words).toLocalIterator(), search.block_passages):
+    for block in _blocks(_item_words(benchmark).toLocalIterator(), search.block_passages):
         finder = LeakFinder(block, search)
-        yield text_function(benchmark.sparkSession, lambda built=finder: built, LEAKS)(whole_text())
+        yield text_function(benchmark.sparkSession, lambda built=finder: built, LEAKS, KEYED_SLICE_BYTES)(whole_text())
+
+
+def _is_contaminated(leaks: Column, search: LeakSearch) -> Column:
+    return F.exists(leaks, lambda leak: leak["item_words"] >= search.min_words)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
     """``(doc_id, contaminated, n_items, leaks)`` against a benchmark of ``(item_id, text)``.
 
-    ``leaks`` has the closest span of each item found, in code points from 0; an item whose passages fall in several
-    blocks may have one for each. Null and empty texts are clean, null and empty items match nothing, and very long ones
+    ``leaks`` has each item found, with its length in words and its closest span, in code points from 0. Of spans that
+    tie, the earliest is given. Null and empty texts are clean, null and empty items match nothing, and very long ones
     of both kinds are read whole. There is one row per ``doc_id``, null included, with the leaks of all rows that share
-    it, so repeated rows change nothing. With an empty benchmark all documents are clean.
+    it, so repeated rows change nothing. With an empty benchmark all documents are clean, an empty table of documents
+    gives an empty result, and other columns are ignored.
     """
-    columns = list(_leak_columns(benchmark, search)) or [F.array().cast(LEAKS)]
-    found = union_all(docs.select("doc_id", F.explode_outer(leaks).alias("leak")) for leaks in columns)
-    return aggregate(found, ["doc_id"], leaks="sort_array(collect_set(leak))").selectExpr(
-        "doc_id", "size(leaks) > 0 AS contaminated", "size(array_distinct(leaks.item_id)) AS n_items", "leaks"
+    found: list[DataFrame] = []
+    for leaks in _leak_columns(benchmark, search):
+        # Storing the previous block's findings keeps one block at a time in a task's memory.
+        found[-1:] = [*map(materialize, found[-1:]), docs.select("doc_id", F.explode_outer(leaks).alias("leak"))]
+    rows = union_all(found or [docs.select("doc_id", F.explode_outer(F.array().cast(LEAKS)).alias("leak"))])
+    return aggregate(rows, ["doc_id"], leaks="sort_array(collect_set(leak))").select(
+        "doc_id",
+        _is_contaminated(F.col("leaks"), search).alias("contaminated"),
+        F.size(F.array_distinct("leaks.item_id")).alias("n_items"),
+        "leaks",
     )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
-    """The rows, unchanged, whose own text holds no leak."""
+    """The rows, unchanged and with all their columns, whose own text is not contaminated."""
     for number, leaks in enumerate(_leak_columns(benchmark, search)):
-        # Storing the rows between blocks keeps one block at a time in a task's memory.
-        docs = (materialize(docs) if number else docs).where(F.size(leaks) == 0)
+        docs = (materialize(docs) if number else docs).where(~_is_contaminated(leaks, search))
     return docs
