@@ -92,12 +92,17 @@ def additive_weights(nodes: DataFrame) -> DataFrame:
     return aggregate(roles, ["key"], count="sum(count)", weight="coalesce(max(gain), 0) + coalesce(max(factor), 0)")
 
 
+def unknown_weight(weights: DataFrame, alphabet: int) -> float:
+    """The log10 probability of a symbol that a model has never seen, to which its ``additive_weights`` are added."""
+    root = weights.where(f"key = {NO_KEY}").first()
+    return (root.weight if root else 0.0) - math.log10(alphabet)
+
+
 def log_probabilities(
     docs: DataFrame, weights: DataFrame, code: NgramCode, keys_of: KeyMaker, alphabet: int
 ) -> DataFrame:
     """``(doc_id, n_symbols, log10_probability)`` under a model that finally backs off to a uniform ``alphabet``."""
-    root = weights.where(f"key = {NO_KEY}").first()
-    unknown = (root.weight if root else 0.0) - math.log10(alphabet)
+    unknown = unknown_weight(weights, alphabet)
     return sum_weights(docs, weights.where(f"key != {NO_KEY}"), ["weight"], keys_of, code.suffixes).selectExpr(
         "doc_id", "n_keys - 1 AS n_symbols", f"weight + (n_keys - 1) * {double(unknown)} AS log10_probability"
     )

@@ -77,15 +77,20 @@ def kneser_ney_scorer(training, order):
     discounts = {}
     for size in range(order):
         n = Counter(count for context, seen in counts.items() if len(context) == size for count in seen.values())
-        discounts[size] = [0, *(k - (k + 1) * n[1] / (n[1] + 2 * n[2]) * n[k + 1] / n[k] for k in (1, 2, 3))]
+        own = [n[k] and k - (k + 1) * n[1] / (n[1] + 2 * n[2]) * n[k + 1] / n[k] for k in (1, 2, 3)]
+        discounts[size] = [0, *(own if n[4] and min(own) > 0 else (0.5, 1, 1.5))]
 
     @cache
     def probability(context, word):
         lower = probability(context[1:], word) if context else 1 / (len(raw[()]) + 1)
         if not (seen := counts.get(context)):
             return lower
-        given_up = {other: discounts[len(context)][min(count, 3)] for other, count in seen.items()}
-        return (seen[word] - given_up.get(word, 0) + sum(given_up.values()) * lower) / seen.total()
+        given_up, total = totals(context)
+        return (seen[word] - discounts[len(context)][min(seen[word], 3)] + given_up * lower) / total
+
+    @cache
+    def totals(context):
+        return sum(discounts[len(context)][min(count, 3)] for count in counts[context].values()), counts[context].total()
 
     assert sum(probability(tuple(training[0][: order - 1]), word) for word in [*raw[()], "?"]) == pytest.approx(1)
     return lambda words: 10 ** -np.mean([math.log10(probability(*event)) for event in events(words, order - 1)])
@@ -155,6 +160,31 @@ def test_perplexities_and_thresholds_of_odd_rows(spark, few_resident_keys, thin_
         assert row.keep == (row.perplexity <= row.threshold)
 
 
+def test_a_model_of_order_five_keeps_fifty_thousand_words(spark):
+    training = [*made_up_rows(3, 150), (1, " ".join(f"w{number}" for number in range(50_000)))]
+    scored = [*made_up_rows(4, 20), *training[:5], (2, "w7 w8 w9 w10 w11 w12 w49999"), (3, "w9 w8 w50000")]
+    texts = [words_of(text, lower_case=False) for _, text in training]
+    model, perplexity = kneser_ney.train_kneser_ney(documents(spark, training), order=5), kneser_ney_scorer(texts, 5)
+    assert model.alphabet == len(set().union(*texts)) + 2
+    found = dict(kneser_ney.perplexities(documents(spark, scored), model).drop("n_tokens").collect())
+    assert found == pytest.approx({doc_id: perplexity(words_of(text, False)) for doc_id, text in scored}, rel=1e-7)
+
+
+def test_documents_that_tie_at_the_threshold_all_stay(spark):
+    model = kneser_ney.train_kneser_ney(documents(spark, [(0, "ba ko mi")]), order=2)
+    rows = [(number, text, "aa") for number, text in enumerate(["ba ko mi", *["ba ko tur"] * 4, "tur sen"])]
+    judged = kneser_ney.classify_quality(documents(spark, rows, "lang"), model, quantile=0.5).orderBy("doc_id").collect()
+    assert [row.keep for row in judged] == [True] * 5 + [False] and judged[4].perplexity == judged[4].threshold
+
+
+def test_good_documents_that_the_model_never_saw_beat_junk(spark, medium_dir):
+    docs, labels = (queries.read_table(spark, medium_dir, name) for name in ("documents", "labels"))
+    model = kneser_ney.train_kneser_ney(kneser_ney.trusted_texts(docs, labels.where("quality = 1 AND doc_id % 4 > 0")))
+    unseen = kneser_ney.classify_quality(docs, model).join(labels.where("quality = 0 OR doc_id % 4 = 0"), "doc_id")
+    kept = dict(unseen.selectExpr("quality", "double(keep) AS keep").groupBy("quality").avg("keep").collect())
+    assert kept[1] > 0.9 and kept[0] < 0.5
+
+
 def test_junk_has_the_highest_perplexity(spark, medium_dir):
     labels = queries.read_table(spark, medium_dir, "labels")
     labelled = queries.perplexity_quality(spark, medium_dir).join(labels, "doc_id")
