@@ -1,8 +1,8 @@
 """From raw documents to the token ids of a clean training corpus.
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of input tables, from which
-it learns its model or reads the benchmark. All but the last return rows of their input, with all its columns. Nulls,
-empty and very long texts, repeated rows and empty tables are treated as each operator describes.
+it learns its model or reads the benchmark. All but the last return rows of their input, with all its columns. Every
+stage reads very long texts whole, gives an empty table for an empty one, and accepts extra columns of any name.
 """
 
 from __future__ import annotations
@@ -16,7 +16,10 @@ from mulewatch.sources.scratch import materialize, materialized
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are more likely toxic than not. Null and empty texts are harmless."""
+    """Drop the documents that are more likely toxic than not. Null and empty texts are harmless.
+
+    A probability of exactly a half counts as toxic. Each row is judged alone, so repeats and null ids stay as they are.
+    """
     return toxicity.drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
@@ -27,17 +30,26 @@ def remove_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of copies and near copies, once."""
+    """Keep the document with the smallest id of each group of copies and near copies, once.
+
+    A similarity of exactly 0.8 links. Texts without words, null ones included, link with nothing.
+    """
     return jaccard_join.drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item, verbatim or lightly edited."""
+    """Drop the documents that hold a benchmark item, verbatim or lightly edited.
+
+    Null and empty texts are clean. Each row is judged alone, so repeats and null ids stay as they are.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every document its SentencePiece ids, with checksums of them and of the text that they decode to."""
+    """Give every document its SentencePiece ids, with checksums of them and of the text that they decode to.
+
+    Null and empty texts have no ids. Every row comes back, repeats and null ids included, without its other columns.
+    """
     return with_piece_digests(sentence_pieces.encode_documents(docs, vocabulary_file(PIECE_VOCABULARY)))
 
 
