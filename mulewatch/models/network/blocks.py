@@ -68,7 +68,8 @@ class Blocks:
     @staticmethod
     def _partitioned(rows: DataFrame, numbers: range) -> DataFrame:
         own = rows.where(f"block >= {numbers.start} AND block < {numbers.stop}")
-        return own.repartitionById(min(len(numbers), MAX_PARTITIONS), "block")
+        # Spark would shuffle both sides of a meeting again if they had a single partition.
+        return own.repartitionById(min(max(len(numbers), 2), MAX_PARTITIONS), "block")
 
     @classmethod
     def place(cls, edges: DataFrame, numbers: range, caches: ExitStack) -> Blocks:
