@@ -16,7 +16,7 @@ MAX_CONCURRENT_JOBS = 8
 
 @contextmanager
 def alongside(spark: SparkSession, at_once: int = MAX_CONCURRENT_JOBS) -> Iterator[Callable[..., Future]]:
-    """A function that starts a job, with any arguments, beside the block. Its end waits for all and raises their errors.
+    """A function that starts a job beside the block, whose end waits for all jobs and raises their errors.
 
     Each job keeps the caller's job group and scratch scope. They begin in order, ``at_once`` at a time.
     """

@@ -18,7 +18,7 @@ def uniform(purpose: str, seed: int, *keys: str) -> str:
 
 
 def distinct_positions(count: int, size: str, purpose: str, seed: int, *keys: str) -> str:
-    """An array of ``count`` positions in ``0 .. size - 1``, every such set being equally likely; all if there are fewer.
+    """An array of ``count`` positions in ``0 .. size - 1``, any such set equally likely; all if there are fewer.
 
     Floyd's method (Bentley and Floyd, 1987) takes one draw per position, however large the range.
     """

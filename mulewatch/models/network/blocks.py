@@ -105,7 +105,8 @@ class Routes:
 class BlockedGraph:
     """``vertices`` also carry ``state``, which is ``x`` packed, and ``readers``, the blocks that need it.
 
-    ``hop`` tells, of a vertex or of an edge's receiver, how far upstream it lies of the accounts whose output is wanted.
+    ``hop`` tells, of a vertex or of an edge's receiver, how far upstream it lies of the accounts whose output is
+    wanted.
     """
 
     vertices: DataFrame

@@ -1,4 +1,4 @@
-"""PageRank on the directed graph of who paid whom: solved afresh, for a fixed number of steps, or from earlier ranks."""
+"""PageRank on the directed graph of who paid whom: afresh, for a fixed number of steps, or from earlier ranks."""
 
 from __future__ import annotations
 

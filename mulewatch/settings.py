@@ -45,7 +45,7 @@ class NetworkShape:
 
 @dataclass(frozen=True)
 class PretrainSettings:
-    """Masked-feature pre-training. Each update is one pass over the whole graph."""
+    """Masked-feature pre-training. Each update is one pass over the accounts and edges that its seeds depend on."""
 
     epochs: int = 40
     learning_rate: float = 1e-3
@@ -60,7 +60,7 @@ class PretrainSettings:
 class FinetuneSettings:
     """Supervised fine-tuning.
 
-    A batch is cut into ``parts_per_batch`` pieces of work for different tasks. Every batch is used in every epoch, and
+    A batch is cut into up to ``parts_per_batch`` pieces for different tasks. Every batch is used in every epoch, and
     an update spans as many of them as it takes to do so in at most ``updates_per_epoch``.
     """
 
@@ -82,10 +82,6 @@ class FinetuneSettings:
     train_share: float = 0.8
     negatives_per_positive: int = 10
 
-    @property
-    def part_size(self) -> int:
-        return -(-self.batch_size // self.parts_per_batch)
-
 
 @dataclass(frozen=True)
 class BoostingSettings:

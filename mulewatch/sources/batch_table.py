@@ -46,8 +46,8 @@ def _newest_tier(pieces: Sequence[int], batch: int) -> list[int]:
 class BatchTable:
     """A table with one folder per batch, which counts only once it is complete.
 
-    Without ``keys`` the batches are appended. With keys a batch holds just the rows that it changes. The latest row of a
-    key wins, unless ``folds`` gives an SQL aggregate for each other column: then rows are increments, which a batch
+    Without ``keys`` the batches are appended. With keys a batch holds just the rows that it changes. The latest row of
+    a key wins, unless ``folds`` gives an SQL aggregate for each other column: then rows are increments, which a batch
     adds without reading anything. A table with ``deletes`` can drop all rows of a ``bucket_by`` value. A batch that
     reads the table as it was ``before`` itself can be replayed any number of times.
 

@@ -42,7 +42,8 @@ class AmountCounts:
     """How often each amount has occurred on each day. A batch appends its counts and reads none."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._spark, keys, schema = spark, ("txn_date", "amount_range"), "txn_date int, amount_range bigint, times bigint"
+        self._spark = spark
+        keys, schema = ("txn_date", "amount_range"), "txn_date int, amount_range bigint, times bigint"
         self._ranges = BatchTable(spark, f"{folder}/ranges", schema, keys, folds=sums("times"))
         keys, schema = (*keys, "amount_twd"), f"{schema}, amount_twd double"
         self._amounts = BatchTable(spark, f"{folder}/amounts", schema, keys, ("amount_range",), folds=sums("times"))

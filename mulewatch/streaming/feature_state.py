@@ -57,7 +57,8 @@ class FeatureState:
     ) -> None:
         self._spark = spark = accounts.sparkSession
         self._accounts, self._columns, self._forest = accounts, columns, forest
-        self._keeps_all, ranks = ANOMALY_SCORE in columns and forest is None, not GRAPH_WIDE_FEATURES.isdisjoint(columns)
+        self._keeps_all = ANOMALY_SCORE in columns and forest is None
+        ranks = not GRAPH_WIDE_FEATURES.isdisjoint(columns)
         self._transfers = BatchTable(spark, f"{folder}/transfers", TRANSFER_SCHEMA)
         self._last_days = BatchTable(spark, f"{folder}/last_days", "last_day int")
         self._partners = (RankLedger if ranks else _PayeeCounts)(spark, folder)

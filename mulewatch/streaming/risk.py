@@ -37,13 +37,14 @@ def alert_exposure(transactions: DataFrame, alerts: DataFrame, rates: Mapping[st
 
     An alert also applies to transfers from long before it. A stream-stream join would keep each of those in the state
     of its sender's partition, so they wait as pair totals in a table instead, bucketed by sender. A payment is counted
-    in the first batch in which both it and its sender's alert are known, and is stored only if that is a later one.
-    It is deleted once it is counted. A batch looks up only its own senders, and adds to the totals without reading them.
+    in the first batch in which both it and its sender's alert are known, and is stored only if that is a later one. It
+    is deleted once it is counted. A batch looks up only its own senders, and adds to the totals without reading them.
     """
     spark = transactions.sparkSession
     pending = pending_payments(spark, folder)
     senders = BatchTable(spark, f"{folder}/alerted_senders", "from_acct string", bucket_by=("from_acct",))
-    table = BatchTable(spark, f"{folder}/exposure", EXPOSURE_SCHEMA, ("acct",), ("acct",), folds=sums(*EXPOSURE_COLUMNS))
+    key = ("acct",)
+    table = BatchTable(spark, f"{folder}/exposure", EXPOSURE_SCHEMA, key, bucket_by=key, folds=sums(*EXPOSURE_COLUMNS))
     transfers = prepare_transfers(transactions, rates).select(*PAIR, "amount_twd", "txn_date").dropna(subset=PAIR)
     events = transfers.unionByName(named_accounts(alerts).select("acct"), allowMissingColumns=True)
 

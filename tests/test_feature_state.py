@@ -4,7 +4,13 @@ import pytest
 
 from mulewatch.operators.transfers import prepare_transfers
 from mulewatch.plans.anomaly import fit_forest
-from mulewatch.plans.tabular import ACCOUNT_FEATURES, ANOMALY_INPUTS, ANOMALY_SCORE, GRAPH_WIDE_FEATURES, account_features
+from mulewatch.plans.tabular import (
+    ACCOUNT_FEATURES,
+    ANOMALY_INPUTS,
+    ANOMALY_SCORE,
+    GRAPH_WIDE_FEATURES,
+    account_features,
+)
 from mulewatch.queries import behaviour_sql
 from mulewatch.sources.tables import Tables
 from mulewatch.streaming.feature_state import FeatureState
@@ -51,7 +57,7 @@ def test_totals_stand_in_for_the_transfers_of_other_accounts(spark, tables, tran
             FeatureState(accounts, columns, str(tmp_path))
 
 
-def test_ranks_and_a_saved_forest_need_no_other_accounts_transfers(spark, tables, transfers, chosen, messy_dir, tmp_path):
+def test_ranks_and_a_saved_forest_need_no_other_transfers(spark, tables, transfers, chosen, messy_dir, tmp_path):
     ranked = sorted({*GRAPH_WIDE_FEATURES, *ANOMALY_INPUTS} - {ANOMALY_SCORE})
     forest = fit_forest(account_features(transfers, columns=ANOMALY_INPUTS), str(tmp_path / "model"))
     state = FeatureState(chosen, [*ranked, ANOMALY_SCORE], str(tmp_path), forest)

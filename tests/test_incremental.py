@@ -62,7 +62,8 @@ def test_ranks_after_each_load_equal_a_full_solution(spark, transfers, tmp_path)
     known = {}
     for load_no, load in enumerate(loads):
         ledger.add(transfers.where(load), load_no)
-        rows, exact = keyed(ledger.after(load_no), "acct"), dense_ranks(transfers.where(" OR ".join(loads[: load_no + 1])))
+        rows = keyed(ledger.after(load_no), "acct")
+        exact = dense_ranks(transfers.where(" OR ".join(loads[: load_no + 1])))
         assert {acct: row["pagerank"] for acct, row in rows.items()} == pytest.approx(exact, rel=1e-3)
         assert {acct for acct, row in rows.items() if row["is_new"]} == exact.keys() - known.keys()
         known = exact

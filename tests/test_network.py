@@ -291,7 +291,8 @@ def test_pretraining_by_frontiers_equals_training_on_the_whole_graph(encoded):
         for epoch, update in ((1, 0), (1, 1), (2, 0), (2, 1)):
             batches = mask_vertices(placed.vertices, count, epoch, settings, 3)
             vertices = derive(batches, masked=f"masked AND batch_id = {update}")
-            optimizer.step(masked_gradients(placed, vertices, optimizer.network, Dropout(0.6, (3, epoch, update))), 1e-3)
+            sums = masked_gradients(placed, vertices, optimizer.network, Dropout(0.6, (3, epoch, update)))
+            optimizer.step(sums, settings.learning_rate)
     trained, _ = pretraining.pretrain(graph, start, settings, 3)
     for name, tensor in optimizer.network.tensors.items():
         assert np.median(abs(trained.tensors[name] - tensor)) < 1e-7
@@ -300,6 +301,7 @@ def test_pretraining_by_frontiers_equals_training_on_the_whole_graph(encoded):
 def test_large_runs_place_each_update_by_itself_and_rank_in_spark(encoded, weights, monkeypatch):
     side = "IF(md5(acct || 'side') < '9', 'train', 'validation') AS split"
     splits = encoded.vertices.selectExpr("acct", f"int({inference.FIXED_MASK}) AS label", side)
+    monkeypatch.setattr(finetuning, "FEWEST_EDGES_PER_PART", 1)
     settings = FinetuneSettings(epoch_limit=2, batch_size=24, parts_per_batch=3)
     data, start = finetuning.LabelledGraph(encoded, splits, settings), saved_network(encoded, weights, FINETUNED)
     small = finetuning.finetune(data, start, id)

@@ -297,7 +297,7 @@ def test_full_run_resumes_after_a_stop(spark, messy_dir, tmp_path, monkeypatch,
         main(arguments)
 
 
-def test_a_run_stopped_in_each_training_resumes_to_the_same_result(spark, messy_dir, tmp_path, eager_checkpoints, caplog):
+def test_stops_in_mid_training_do_not_change_the_result(spark, messy_dir, tmp_path, eager_checkpoints, caplog):
     caplog.set_level("INFO", "mulewatch")
     settings = override(Settings(), TINY_RUN | {"top_node_features": None, "boosting": {"max_trees": 12}})
     for schema in DELIVERED_TABLES:
