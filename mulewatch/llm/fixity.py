@@ -144,7 +144,11 @@ def audit_replicas(catalog: DataFrame, replicas: Mapping[str, str]) -> Audit:
 
 
 def record_report(catalog: DataFrame, audit: Audit) -> DataFrame:
-    """Every record, and every tail of added bytes, with whether it is ``corrupt`` and its ``problems`` by replica."""
+    """Every record, and every tail of added bytes, with whether it is ``corrupt`` and its ``problems`` by replica.
+
+    Repeated rows of the catalog come back once, and a record without a page or address is reported like any other. One
+    that the audit left out has no problems. An empty catalog gives an empty report, and other columns are ignored.
+    """
     place = ["archive", "ordinal", "offset", "length", "page_id", "url"]
     notes = audit.findings.selectExpr(*place, "concat(replica, ': ', problem) AS note")
     noted = catalog.select(*place).unionByName(notes, allowMissingColumns=True)

@@ -1,11 +1,15 @@
 """Ready-made corpus jobs. Each takes a session and a folder with one ``NAME.parquet`` per table.
 
-The tables are ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality, toxic) and ``benchmark`` (item_id,
-text). Vocabularies are read from ``tokenizer_dir``, by default the folder that ``TOKENIZER_DIR`` names.
+The tables are ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality, toxic), ``benchmark`` (item_id, text)
+and ``pages`` (page_id, url, html). Vocabularies are read from ``tokenizer_dir``, by default the one in
+``TOKENIZER_DIR``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +17,7 @@ from mulewatch.functions.frames import derive
 from mulewatch.llm import (
     alignment,
     decontamination,
+    fixity,
     jaccard_join,
     kneser_ney,
     language_id,
@@ -21,9 +26,12 @@ from mulewatch.llm import (
     resampling,
     sentence_pieces,
     toxicity,
+    winnowing,
 )
+from mulewatch.llm.neighbours import with_next_text
 from mulewatch.llm.segments import vocabulary_file
 from mulewatch.llm.token_files import read_token_files, write_token_files
+from mulewatch.llm.warc import write_archives
 from mulewatch.llm.word_baseline import baseline_scores
 from mulewatch.sources.scratch import new_folder
 
@@ -95,6 +103,41 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return decontamination.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
 
 
+def fingerprint_robustness(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint every text, and show how well that tells a half-rewritten version of it from an unrelated text.
+
+    The unrelated text is the next document's, and the edited one has its second half replaced by that text's beginning.
+    Null texts are empty, and two empty ones are alike. Very long ones are read whole. Every row comes back, paired as
+    ``with_next_text`` describes for repeated and null ids. An empty table stays empty, and other columns are ignored.
+    """
+    texts = derive(with_next_text(read_table(spark, folder, "documents")), n_chars="bigint(length(text))")
+    texts = derive(texts, edited="concat(left(text, int(n_chars - n_chars DIV 2)), left(next, int(n_chars DIV 2)))")
+    described, kept = derive(texts, edited_sha256="sha2(edited, 256)"), ["doc_id", "n_chars", "edited_sha256"]
+    prints = winnowing.fingerprint_documents(described, ["text", "edited", "next"], keep=kept)
+    return prints.select(
+        *kept,
+        winnowing.as_text(prints["text"]).alias("fingerprint"),
+        winnowing.as_text(prints["edited"]).alias("edited_fingerprint"),
+        winnowing.likeness(prints["text"], prints["edited"]).alias("near_edited"),
+        winnowing.likeness(prints["text"], prints["next"]).alias("near_next"),
+        prints["text"]["positions"].alias("positions"),
+    )
+
+
+def audited_archives(
+    spark: SparkSession, folder: str, captured: datetime, replicate: Callable[[DataFrame, str], Mapping[str, str]]
+) -> DataFrame:
+    """Archive all pages, have them replicated, and report for every record whether all copies of it are intact.
+
+    ``replicate`` gets the catalog and the folder of the primary archives, and returns the folders of its copies by
+    name.
+    """
+    primary = new_folder(spark, "archives")
+    catalog = write_archives(read_table(spark, folder, "pages"), primary, captured)
+    replicas = {"primary": primary, **replicate(catalog, primary)}
+    return fixity.record_report(catalog, fixity.audit_replicas(catalog, replicas))
+
+
 def with_piece_digests(encoded: DataFrame) -> DataFrame:
     """Add the number of ids and checksums of the ids and of the decoded text, which is dropped."""
     return encoded.selectExpr(
@@ -134,10 +177,10 @@ def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
     def listed(findings: str) -> str:
         return f"array_join(transform({findings}, found -> concat_ws(':', found.kind, found.start, found.end)), ',')"
 
-    found = personal_data.find_personal_data(read_table(spark, folder, "documents"))
+    found, kinds = personal_data.find_personal_data(read_table(spark, folder, "documents")), personal_data.DETECTORS
     return derive(found, plain="filter(findings, found -> NOT found.disguised)").selectExpr(
         "doc_id",
-        *(f"bigint(size(filter(plain, found -> found.kind = '{kind}'))) AS n_{kind}" for kind in personal_data.DETECTORS),
+        *(f"bigint(size(filter(plain, found -> found.kind = '{kind}'))) AS n_{kind}" for kind in kinds),
         f"sha2({listed('plain')}, 256) AS base_sha256",
         f"{listed('findings')} AS spans",
     )

@@ -5,9 +5,13 @@ from __future__ import annotations
 import gzip
 import shutil
 from datetime import UTC, datetime
+from hashlib import sha256
+from itertools import batched
+from pathlib import Path
 
 import pytest
 
+from mulewatch.llm import queries
 from mulewatch.llm.fixity import FANOUT, audit_replicas, record_report
 from mulewatch.llm.warc import catalog_archives, write_archives
 from tests.llm.corpora import ODD_ROWS, documents, in_order
@@ -21,7 +25,8 @@ PAGES = [
 
 
 def pages_of(spark, rows):
-    return documents(spark, rows, "url").withColumnsRenamed({"doc_id": "page_id", "text": "html"})
+    pages = documents(spark, rows, "url", "archive", "offset", "ordinal")
+    return pages.withColumnsRenamed({"doc_id": "page_id", "text": "html"})
 
 
 @pytest.fixture(scope="module")
@@ -89,3 +94,42 @@ def test_lost_cut_and_extended_files_and_damage_in_all_replicas(archived, tmp_pa
 def test_no_pages_give_an_empty_audit(spark, tmp_path):
     catalog = write_archives(pages_of(spark, []), str(tmp_path / "none"), CAPTURED)
     assert record_report(catalog, audit_replicas(catalog, {"only": str(tmp_path / "none")})).collect() == []
+
+
+def test_roots_equal_trees_hashed_from_the_files(archived):
+    folder, catalog = archived
+
+    def digest(*parts):
+        return sha256(":".join(map(str, parts)).encode()).hexdigest()
+
+    def parent(children):
+        starts, lengths, digests = zip(*children)
+        return starts[0], sum(lengths), digest("node", starts[0], sum(lengths), *digests)
+
+    levels = {}
+    for name, records in catalog.toPandas().sort_values("ordinal").groupby("archive"):
+        data = (folder / name).read_bytes()
+        ranges = [*zip(records.offset, records.length), (len(data), 0)]
+        levels[name] = [(at, size, digest("leaf", at, sha256(data[at : at + size]).hexdigest())) for at, size in ranges]
+    while max(map(len, levels.values())) > 1:
+        levels = {name: list(map(parent, batched(nodes, FANOUT))) for name, nodes in levels.items()}
+    roots = audit_replicas(catalog, {"only": str(folder)}).roots.where("replica = 'only'")
+    assert dict(roots.select("archive", "digest").collect()) == {name: nodes[0][2] for name, nodes in levels.items()}
+
+
+def test_the_report_equals_comparing_the_copies_byte_by_byte(spark, small_dir, tmp_path):
+    copies = [tmp_path / "mirror"]
+
+    def replicate(_, primary):
+        copies.append(Path(primary))
+        shutil.copytree(primary, copies[0])
+        for path in copies[0].glob("*.gz"):
+            for offset in range(100, path.stat().st_size, 9_001):
+                flip(path, offset)
+        return {"mirror": str(copies[0])}
+
+    rows = queries.audited_archives(spark, small_dir, CAPTURED, replicate).collect()
+    assert {row.corrupt for row in rows} == {True, False}
+    for row in rows:
+        mirrored, original = ((copy / row.archive).read_bytes()[row.offset :][: row.length] for copy in copies)
+        assert row.problems == ["mirror: altered"] * (mirrored != original)

@@ -1,12 +1,15 @@
 from __future__ import annotations
 
 import random
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from mulewatch.llm import queries
 from mulewatch.llm.winnowing import GRAM, WINDOW, Winnower, fingerprint_documents, likeness, matching_positions
 from tests.llm.corpora import ODD_ROWS, documents, in_order, prose
 
@@ -59,3 +62,25 @@ def test_odd_rows(odd_docs, no_docs):
     assert in_order(found) == in_order(alone)
     assert {row.doc_id for row in found if not row.hashes} == {0, 1}
     assert fingerprint_documents(no_docs).collect() == []
+
+
+@pytest.mark.parametrize("count", [0, 1, None])
+def test_each_text_is_compared_with_the_next_and_with_its_edited_self(spark, tmp_path, count):
+    rows = [*ODD_ROWS, *((100 + 7 * number, f"text number {number % 150} " * 9) for number in range(400))][:count]
+    documents(spark, rows[::-1], "next", "edited", "n_chars").write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.fingerprint_robustness(spark, str(tmp_path)).collect()
+    rows, found = (sorted(own, key=lambda row: (row[0] is not None, row[0] or 0)) for own in (rows, found))
+    assert [row.doc_id for row in found] == [doc_id for doc_id, _ in rows]
+
+    def near(*pair):
+        first, second = (set(own["hashes"]) for own in Winnower()(pa.array(pair)).to_pylist())
+        return len(first & second) / len(first | second) if first | second else 1
+
+    texts, prints = [text or "" for _, text in rows], {}
+    wrapped = [text or "" for doc_id, text in rows if doc_id is not None][:1]
+    for row, text, following in zip(found, texts, texts[1:] + wrapped):
+        edited = text[: len(text) - len(text) // 2] + following[: len(text) // 2]
+        assert (row.n_chars, row.edited_sha256) == (len(text), sha256(edited.encode()).hexdigest())
+        assert prints.setdefault(text, row.fingerprint) == row.fingerprint
+        assert prints.setdefault(edited, row.edited_fingerprint) == row.edited_fingerprint
+        assert (row.near_edited, row.near_next) == (near(text, edited), near(text, following))
