@@ -11,7 +11,6 @@ tables sample stretches of different lengths, of which some end before any one r
 
 from __future__ import annotations
 
-from functools import cache
 from itertools import product
 from typing import NamedTuple
 
@@ -85,7 +84,6 @@ def _edited_copies(
     return np.where(places < lengths, [copies, backwards], np.uint64(PAD))
 
 
-@cache
 def hashes_for_recall(window: int, item_length: int, edits: int, recall: float, seed: int) -> WalkHashes:
     """Add walks until, from either end, they catch a share ``recall`` of simulated copies with all the allowed edits.
 
@@ -103,7 +101,7 @@ def hashes_for_recall(window: int, item_length: int, edits: int, recall: float,
             if missed.shape[2] <= (1 - recall) * TRIALS:
                 break
             if len(drawn) * _WALKS_AT_ONCE > MAX_WALKS:
-                raise ValueError(f"{MAX_WALKS} walks do not reach a recall of {recall} at {edits} edits in {item_length}")
+                raise ValueError(f"{MAX_WALKS} walks miss a recall of {recall} at {edits} edits in {item_length}")
             if hashes is drawn[-1]:
                 drawn.append(WalkHashes.draw(generator, window, _WALKS_AT_ONCE))
     return WalkHashes(*map(np.concatenate, zip(*drawn)))

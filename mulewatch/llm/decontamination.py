@@ -47,7 +47,8 @@ class LeakSearch:
     """What counts as a leak: a span within ``edit_rate`` word edits per word of an item.
 
     Every item with a word is searched. A leak makes its document contaminated if the item has ``min_words``, which can
-    be raised where very short items would turn up by chance. One pass over the documents covers about ``block_passages``.
+    be raised where very short items would turn up by chance. One pass over the documents covers about
+    ``block_passages``.
     """
 
     edit_rate: float = 0.2
@@ -100,21 +101,17 @@ def _spans(words: Words, rows: np.ndarray, starts: np.ndarray, length: int, step
 
 
 class _SizeClass:
-    """The hash tables of passages of similar length, read in the direction ``step``.
+    """The hash tables of passages of similar length, read from both ends. Windows are as long as the shortest."""
 
-    Its windows are as long as the shortest of them.
-    """
-
-    def __init__(
-        self, numbers: np.ndarray, passages: np.ndarray, lengths: np.ndarray, step: int, search: LeakSearch
-    ) -> None:
-        self._numbers, self._passages, self._lengths, self._step = numbers, passages, lengths, step
+    def __init__(self, numbers: np.ndarray, passages: np.ndarray, lengths: np.ndarray, search: LeakSearch) -> None:
+        self._numbers, self._passages, self._lengths = numbers, passages, lengths
         self._allowed = search.allowed_edits(lengths)
         self._window, self._longest, self._slack = int(lengths.min()), int(lengths.max()), int(self._allowed.max())
         self.gram = min(2, self._window)
         self._hashes = cgk.hashes_for_recall(self._window, self._longest, self._slack, search.recall, search.seed)
-        windows = np.take_along_axis(passages, (lengths[:, None] - 1) * (step < 0) + step * np.arange(self._window), 1)
-        tiles = np.split(windows, range(_WINDOWS_AT_ONCE, len(passages), _WINDOWS_AT_ONCE))
+        endings = np.take_along_axis(passages, lengths[:, None] - 1 - np.arange(self._window), axis=1)
+        windows = np.vstack([passages[:, : self._window], endings])
+        tiles = np.split(windows, range(_WINDOWS_AT_ONCE, len(windows), _WINDOWS_AT_ONCE))
         keys = np.hstack([self._hashes.keys(tile) for tile in tiles]).ravel()
         order = np.argsort(keys)
         firsts = run_starts(keys[order])
@@ -143,15 +140,15 @@ class _SizeClass:
             for start in range(0, len(pairs), _VERIFIED_AT_ONCE):
                 yield np.divmod(pairs[start : start + _VERIFIED_AT_ONCE], len(self._numbers))
 
-    def matches(self, words: Words, possible_starts: np.ndarray) -> Iterator[np.ndarray]:
-        """Rows of (text, passage, edits, first word, word after the last)."""
-        backwards = self._step < 0
+    def matches(self, words: Words, possible_starts: np.ndarray, step: int) -> Iterator[np.ndarray]:
+        """Rows of (text, passage, edits, first word, word after the last), for windows read in one direction."""
+        backwards = step < 0
         anchors = possible_starts + backwards * (self._window - 1)
         anchors = anchors[(anchors >= 0) & (anchors < len(words.hashes))]
         for tile in range(0, len(anchors), _WINDOWS_AT_ONCE):
             own = anchors[tile : tile + _WINDOWS_AT_ONCE]
             texts = np.searchsorted(words.offsets, own, "right") - 1
-            for windows, members in self._collisions(_spans(words, texts, own, self._window, self._step)):
+            for windows, members in self._collisions(_spans(words, texts, own, self._window, step)):
                 # Neighbouring windows mostly collide together, and are verified in one stretch of their text.
                 rows, grid = texts[windows], 2 * self._slack + 1
                 origins = own[windows] - (own[windows] - words.offsets[rows]) % grid - 2 * self._slack
@@ -178,22 +175,22 @@ class LeakFinder:
         # One bit per class for each slot of word pairs, with at least sixteen slots per pair.
         self._slot_bits = max(20, int(16 * lengths.sum()).bit_length())
         self._gram_classes = np.zeros(2**self._slot_bits, np.uint32)
-        self._classes: list[list[_SizeClass]] = []
+        self._classes: list[_SizeClass] = []
         levels = np.floor(np.log(lengths) / np.log(_CLASS_RATIO))
         for bit, level in enumerate(np.unique(levels)):
             members = np.flatnonzero(levels == level)
             own = passages[members]
-            self._classes.append([_SizeClass(members, own, lengths[members], step, search) for step in (1, -1)])
-            gram = self._classes[-1][0].gram
+            self._classes.append(_SizeClass(members, own, lengths[members], search))
+            gram = self._classes[-1].gram
             self._gram_classes[_gram_slots(own, gram, self._slot_bits)[own[:, gram - 1 :] != cgk.PAD]] |= 1 << bit
 
     def _passage_matches(self, words: Words) -> np.ndarray:
-        sizes = {forwards.gram for forwards, _ in self._classes}
+        sizes = {size_class.gram for size_class in self._classes}
         classes = {size: self._gram_classes[_gram_slots(words.hashes, size, self._slot_bits)] for size in sizes}
         found = [np.zeros((5, 0), np.int64)]
-        for bit, (forwards, backwards) in enumerate(self._classes if len(words.hashes) else []):
-            starts = forwards.possible_starts(classes[forwards.gram] & (1 << bit) > 0)
-            found += [*forwards.matches(words, starts), *backwards.matches(words, starts)]
+        for bit, size_class in enumerate(self._classes if len(words.hashes) else []):
+            starts = size_class.possible_starts(classes[size_class.gram] & (1 << bit) > 0)
+            found += [*size_class.matches(words, starts, 1), *size_class.matches(words, starts, -1)]
         return np.hstack(found)
 
     def _verified_whole(self, words: Words, text: int, item: int, origins: np.ndarray) -> Iterator[np.ndarray]:
@@ -201,7 +198,8 @@ class LeakFinder:
         size, allowed = self._sizes[item], self._search.allowed_edits(self._sizes[item])
         for near in np.split(origins, run_starts((origins - origins[0]) // size)[1:]):
             low, high = np.clip([near[0] - 2 * allowed, near[-1] + size + 2 * allowed], *words.offsets[text : text + 2])
-            edits, start, end = cgk.closest_spans(self._items[item][None], size[None], words.hashes[None, low:high])[:, 0]
+            stretch = words.hashes[None, low:high]
+            edits, start, end = cgk.closest_spans(self._items[item][None], size[None], stretch)[:, 0]
             if edits <= allowed:
                 yield np.array([[text, item, edits, low + start, low + end]]).T
 
@@ -210,8 +208,8 @@ class LeakFinder:
         matches = self._passage_matches(words)
         origins, matches[1] = matches[3] - self._words_before[matches[1]], self._item_of[matches[1]]
         is_part = self._sizes[matches[1]] > MAX_PASSAGE_WORDS
-        found, (texts, items, origins) = [matches[:, ~is_part]], np.unique(np.vstack([matches[:2], origins])[:, is_part], axis=1)
-        firsts = run_starts(texts, items)
+        texts, items, origins = np.unique(np.vstack([matches[:2], origins])[:, is_part], axis=1)
+        found, firsts = [matches[:, ~is_part]], run_starts(texts, items)
         for first, own in zip(firsts, np.split(origins, firsts[1:])):
             found += self._verified_whole(words, texts[first], items[first], own)
         return np.hstack(found)

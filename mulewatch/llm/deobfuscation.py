@@ -1,8 +1,8 @@
 """Undoing the usual disguises of contact details, while remembering where every character came from.
 
 A text passes through transducers: one for look-alike characters, then rewriting rules for invisible characters,
-spelled-out digits and disguised signs. Each records only the spans that it changed. A span of the result is carried back
-through all of them to the characters of the source that produced it.
+spelled-out digits and disguised signs. Each records only the spans that it changed. A span of the result is carried
+back through all of them to the characters of the source that produced it.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ import re
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable, Sequence
-from functools import cache
 from typing import NamedTuple
 
 # Cyrillic and Greek letters that look like Latin ones, and those Latin letters.
@@ -34,7 +33,6 @@ def _plain_form(character: str) -> str:
     return str(unicodedata.digit(character, unicodedata.normalize("NFKC", character)))
 
 
-@cache
 def _homoglyphs() -> str:
     """For each code point of the first two planes, the one ASCII character that it stands for, or else itself."""
     listed = {}
@@ -44,6 +42,9 @@ def _homoglyphs() -> str:
     return "".join(form if len(form) == 1 and form.isascii() else own for own, form in forms)
 
 
+_HOMOGLYPHS = _homoglyphs()
+
+
 class Edit(NamedTuple):
     """A span of a rule's output, and the span of its input that it replaces."""
 
@@ -82,8 +83,8 @@ class Rule(NamedTuple):
 
 
 def _digits(match: re.Match) -> str:
-    spelled = re.findall(rf"(?:({_REPEAT}) )?(\w+)", match[0].lower())
-    return "".join(str(DIGIT_WORDS.index(word.replace("oh", "zero"))) * REPEAT_WORDS.get(times, 1) for times, word in spelled)
+    spelled = re.findall(rf"(?:({_REPEAT}) )?(\w+)", match[0].lower().replace("oh", "zero"))
+    return "".join(str(DIGIT_WORDS.index(word)) * REPEAT_WORDS.get(times, 1) for times, word in spelled)
 
 
 def _sign(sign: str, cues: Sequence[str], *patterns: str) -> Rule:
@@ -95,16 +96,13 @@ def _bracketed(word: str) -> str:
 
 
 _REPEAT, _DIGIT = "|".join(REPEAT_WORDS), "|".join(DIGIT_WORDS)
+_SPELLED_NUMBER = rf"\b(?:(?:{_REPEAT}) )?(?:{_DIGIT})(?:(?:, |[ -])(?:(?:{_REPEAT}) )?(?:{_DIGIT}|oh)\b)*+\b"
 _SPELLED_DOT = "|".join([_bracketed(r"dot|\."), r"(?<=\w)(?i: dot |_dot_|-dot-)(?=\w)"])
 _LABEL = "[A-Za-z0-9-]{1,63}+"
 
 RULES = (
     _sign("", INVISIBLES, f"[{INVISIBLES}]+"),
-    Rule(
-        DIGIT_WORDS,
-        re.compile(rf"\b(?:(?:{_REPEAT}) )?(?:{_DIGIT})(?:(?:, |[ -])(?:(?:{_REPEAT}) )?(?:{_DIGIT}|oh)\b)*+\b", re.I | re.A),
-        _digits,
-    ),
+    Rule(DIGIT_WORDS, re.compile(_SPELLED_NUMBER, re.IGNORECASE | re.ASCII), _digits),
     # A bare "at" is mostly just a word. It counts only in capitals, or before a domain whose dot is disguised too.
     _sign(
         "@",
@@ -134,7 +132,7 @@ class Normalised(NamedTuple):
 
 def normalise(source: str) -> Normalised:
     """Apply all transducers, in time linear in the text. Look-alikes are replaced one for one and move no offset."""
-    text, history = source if source.isascii() else source.translate(_homoglyphs()), []
+    text, history = source if source.isascii() else source.translate(_HOMOGLYPHS), []
     lowered = text.lower()
     for rule in RULES:
         if any(cue in lowered for cue in rule.cues):

@@ -106,9 +106,9 @@ def resample(
 
     Of the rows with ``min_words``, ``percent`` in a hundred, rounded down, are drawn: those with the highest ``score``,
     which is the weight plus noise that only the seed and ``doc_id`` decide. ``rank`` numbers them from 1, ties going to
-    the smaller id and null ids last, and is null for all others. A null or empty text has no features and a weight of 0,
-    and a very long one is read whole. Repeated rows count and compete one by one. An empty target favours the corpus's
-    rare features, an empty corpus gives an empty result, and other columns are ignored.
+    the smaller id and null ids last, and is null for all others. A null or empty text has no features and a weight of
+    0, and a very long one is read whole. Repeated rows count and compete one by one. An empty target favours the
+    corpus's rare features, an empty corpus gives an empty result, and other columns are ignored.
     """
     if not 0 <= percent <= 100:
         raise ValueError("percent must lie between 0 and 100")

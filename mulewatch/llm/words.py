@@ -73,7 +73,7 @@ def spaced_words(texts: pa.Array) -> Words:
 
 
 def alphanumeric_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The runs of digits, letters and anything beyond ASCII, with A to Z lower-cased, and the offsets of each text's."""
+    """The runs of digits, letters and anything beyond ASCII, with A to Z lower-cased, and the texts' offsets."""
     data, offsets = bytes_of(pc.ascii_lower(texts))
     inside = is_ascii_letter(data) | (data - np.uint8(ord("0")) < 10) | (data >= 0x80)
     starts, ends = _run_bounds(inside, offsets)

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import pyarrow.parquet as pq
+from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from mulewatch.llm.queries import read_table
@@ -32,6 +33,17 @@ def test_each_stage_removes_what_was_planted_for_it(spark, medium_dir):
     assert in_order(encoded.collect()) == in_order((doc_id, True) for doc_id, _ in staying)
 
 
+def test_a_whole_corpus_comes_out_clean_and_encoded(spark, medium_dir, piece_vocabulary):
+    texts = dict(read_table(spark, medium_dir, "documents").select("doc_id", "text").collect())
+    toxic = {row.doc_id for row in read_table(spark, medium_dir, "labels").where("toxic = 1").collect()}
+    items = [row.text for row in read_table(spark, medium_dir, "benchmark").collect()]
+    ids = dict(corpus_pipeline.run(spark, medium_dir).select("doc_id", "ids").collect())
+    kept = [texts[doc_id] for doc_id in ids]
+    assert len(set(kept)) == len(kept) > 0.7 * len(texts) and len(toxic & ids.keys()) < 0.1 * len(toxic)
+    assert not any(item in text for text in kept for item in items)
+    assert list(ids.values()) == SentencePieceProcessor(model_file=piece_vocabulary).encode(kept)
+
+
 def test_empty_tables_pass_through_all_stages(spark, small_dir, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         pq.write_table(pq.read_schema(f"{small_dir}/{name}.parquet").empty_table(), tmp_path / f"{name}.parquet")

@@ -90,7 +90,8 @@ def kneser_ney_scorer(training, order):
 
     @cache
     def totals(context):
-        return sum(discounts[len(context)][min(count, 3)] for count in counts[context].values()), counts[context].total()
+        seen = counts[context]
+        return sum(discounts[len(context)][min(count, 3)] for count in seen.values()), seen.total()
 
     assert sum(probability(tuple(training[0][: order - 1]), word) for word in [*raw[()], "?"]) == pytest.approx(1)
     return lambda words: 10 ** -np.mean([math.log10(probability(*event)) for event in events(words, order - 1)])
@@ -173,7 +174,7 @@ def test_a_model_of_order_five_keeps_fifty_thousand_words(spark):
 def test_documents_that_tie_at_the_threshold_all_stay(spark):
     model = kneser_ney.train_kneser_ney(documents(spark, [(0, "ba ko mi")]), order=2)
     rows = [(number, text, "aa") for number, text in enumerate(["ba ko mi", *["ba ko tur"] * 4, "tur sen"])]
-    judged = kneser_ney.classify_quality(documents(spark, rows, "lang"), model, quantile=0.5).orderBy("doc_id").collect()
+    judged = sorted(kneser_ney.classify_quality(documents(spark, rows, "lang"), model, quantile=0.5).collect())
     assert [row.keep for row in judged] == [True] * 5 + [False] and judged[4].perplexity == judged[4].threshold
 
 

@@ -21,7 +21,8 @@ PATTERNS = {
     "card": r"[0-9]([ -]?[0-9])+",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
-PARTS = [*"a@._-+( )é", "@b.c", "1.2", "0255.", "256", "4111 1111", "1111-1111", "+49 30", " at ", " dot ", "[at]", "two "]
+PARTS = [*"a@._-+( )é", "@b.c", "1.2", "0255.", "256", "4111 1111", "1111-1111", "+49 30"]
+PARTS += [" at ", " dot ", "[at]", "two "]
 
 DISGUISED = [
     ("email", "kim [at] example (dot) org", "kim@example.org"),
@@ -48,7 +49,8 @@ def is_valid(kind, text):
 
 def plain_spans(text):
     matches = ((kind, match) for kind, pattern in PATTERNS.items() for match in re.finditer(pattern, text or ""))
-    return sorted(((kind, *match.span()) for kind, match in matches if is_valid(kind, match[0])), key=lambda span: span[1])
+    spans = ((kind, *match.span()) for kind, match in matches if is_valid(kind, match[0]))
+    return sorted(spans, key=lambda span: span[1])
 
 
 @settings(deadline=None, max_examples=1_500)
@@ -89,7 +91,7 @@ def test_a_partly_disguised_address_keeps_its_plain_part():
     ]
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "0", " ", "@", "a@", " @b.c", "+1(", "1.", "one ", " at a", "a dot ", "(", "é"])
+@pytest.mark.parametrize("unit", [*"a10 @(é", "a@", " @b.c", "+1(", "1.", "one ", " at a", "a dot "])
 def test_hostile_texts_take_linear_time(unit):
     started = time.process_time()
     findings(unit * (400_000 // len(unit)) + ".1.1.1 at dot one plus dash")

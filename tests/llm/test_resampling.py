@@ -65,7 +65,8 @@ def test_ranks_equal_a_plain_sort(spark, small_segments, monkeypatch, most_sampl
 @pytest.mark.parametrize("longest, has_target", [(1, False), (3, True)])
 def test_odd_rows_equal_the_definition(spark, longest, has_target):
     generator = random.Random(0)
-    rows = [*ODD_ROWS, *((100 + n, " ".join(prose(generator, n))) for n in range(30)), (7, "A_b@C[d`é{0"), (None, "no id")]
+    rows = [*ODD_ROWS, *((100 + n, " ".join(prose(generator, n))) for n in range(30))]
+    rows += [(7, "A_b@C[d`é{0"), (None, "no id")]
     target = ["ba ko mi", None, "été two spaces"] if has_target else []
     drawn = resample(documents(spark, rows), documents(spark, enumerate(target)), 90, 2, HashedNgrams(longest, 97), 5)
     assert in_order(drawn.drop("n_words").collect()) == by_definition(rows, target, longest, 97, 90, 2, 5)

@@ -100,7 +100,8 @@ def test_grades_of_a_corpus_equal_scoring_window_by_window(spark, medium_dir, co
         windows = (terms[at : at + 200] for at in range(0, max(len(terms) - 100, 1), 100))
         counts = (Counter(term for pair in window for term in pair if term in weights) for window in windows)
         worst = max(sum(weights[term] * np.log1p(times) for term, times in own.items()) for own in counts)
-        above = 1 / (1 + np.exp(corpus_model.regression.thresholds - worst * (100 / (100 + min(len(terms), 200))) ** 0.5))
+        damping = np.sqrt(100 / (100 + min(len(terms), 200)))
+        above = 1 / (1 + np.exp(corpus_model.regression.thresholds - worst * damping))
         return above[0] >= 0.5, pytest.approx(above[0]), (above >= 0.5).sum(), pytest.approx(above.sum())
 
     texts = dict(queries.read_table(spark, medium_dir, "documents").select("doc_id", "text").collect())
