@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
-from functools import cached_property
+from hashlib import sha256
 from pathlib import Path
 from typing import NamedTuple
 
@@ -32,7 +32,8 @@ from mulewatch.operators.skew import lookup
 from mulewatch.sources.scratch import materialize
 
 # What can be asked of an alignment. ``a_cuts`` and ``b_cuts`` count the tokens up to the end of each group, ``groups``
-# spells them out as in ``1,2|7;3|8,9``, and a link has its A id in the upper and its B id in the lower 32 bits.
+# spells them out as in ``1,2|7;3|8,9``, and their checksum is as empty as they are. A link has its A id in the upper
+# and its B id in the lower 32 bits.
 OUTPUTS = {
     "n_a": "long",
     "n_b": "long",
@@ -42,12 +43,13 @@ OUTPUTS = {
     "a_cuts": "array<int>",
     "b_cuts": "array<int>",
     "groups": "string",
+    "groups_sha256": "string",
     "links": "array<long>",
 }
 
 # An alignment takes about a hundred times the room of its text while it is worked out.
-_SLICE_BYTES = 1 << 19
-_MEMO_BYTES = 96 << 20
+_SLICE_BYTES = 1 << 18
+_MEMO_BYTES = 40 << 20
 _SEPARATORS = (",", "|", ";", "")
 
 
@@ -120,14 +122,17 @@ class Alignment:
 
     def groups(self) -> pa.Array:
         """Each id is looked up together with the separator that follows it."""
-        kinds, offsets = len(_SEPARATORS), self._a.offsets + self._b.offsets
+        kinds, count, offsets = len(_SEPARATORS), len(self._last_a), self._a.offsets + self._b.offsets
         sizes = np.diff([self._last_a, self._last_b], prepend=-1).T.ravel()
-        from_a, entries = np.resize([True, False], len(sizes)).repeat(sizes), np.empty(offsets[-1], np.int32)
+        from_a, entries = np.tile([True, False], count).repeat(sizes), np.empty(offsets[-1], np.int32)
         entries[from_a], entries[~from_a] = kinds * self._a.ids, kinds * self._b.ids
-        entries[sizes.cumsum() - 1] += np.resize([_SEPARATORS.index("|"), _SEPARATORS.index(";")], len(sizes))
+        entries[sizes.cumsum() - 1] += np.tile([_SEPARATORS.index("|"), _SEPARATORS.index(";")], count)
         entries[offsets[1:][np.diff(offsets) > 0] - 1] += _SEPARATORS.index("") - _SEPARATORS.index(";")
         return _joined(self._numerals, entries, offsets).view(pa.string())
 
+    def groups_sha256(self) -> pa.Array:
+        return pa.array([own and sha256(own.encode()).hexdigest() for own in self.groups().to_pylist()], pa.string())
+
     def links(self) -> pa.Array:
         a, b = self._matches.overlapping() if self._overlap else self._matches.common()
         pairs = self._a.ids[a].astype(np.int64) << 32 | self._b.ids[b - len(self._a.ids)]
@@ -141,10 +146,8 @@ class Aligner:
         self._encode_a = TextEncoder(definition, specials_as_text=True, memo_bytes=_MEMO_BYTES)
         self._encode_b = PieceCodec(model, memo_bytes=_MEMO_BYTES).encode
         self._spellings, self._overlap = (byte_level_spellings(definition), piece_spellings(model)), overlap
-
-    @cached_property
-    def _numerals(self) -> pa.Array:
-        return pa.array(f"{number}{mark}" for number in range(max(map(len, self._spellings))) for mark in _SEPARATORS)
+        ids = range(max(map(len, self._spellings)))
+        self._numerals = pa.array(f"{number}{mark}" for number in ids for mark in _SEPARATORS)
 
     def __call__(self, texts: pa.Array) -> Alignment:
         spaced = pc.binary_replace_slice(texts.cast(pa.binary()), 0, 0, b" ")
@@ -153,13 +156,18 @@ class Aligner:
 
         def tokens(spelled: pa.Array, ids: np.ndarray, offsets: np.ndarray) -> Tokens:
             kept = ids[faithful.repeat(np.diff(offsets))].astype(np.int32)
-            return Tokens(kept, np.diff(bytes_of(spelled)[1]).take(kept).cumsum(), offsets_of(np.diff(offsets) * faithful))
+            ends = np.diff(bytes_of(spelled)[1]).take(kept).cumsum()
+            return Tokens(kept, ends, offsets_of(np.diff(offsets) * faithful))
 
         return Alignment(*(tokens(spelled, *encoded) for spelled, encoded in sides), self._overlap, self._numerals)
 
 
 def align_documents(
-    docs: DataFrame, tokenizer_file: str, model_file: str, outputs: Sequence[str] = tuple(OUTPUTS), overlap: bool = False
+    docs: DataFrame,
+    tokenizer_file: str,
+    model_file: str,
+    outputs: Sequence[str] = tuple(OUTPUTS),
+    overlap: bool = False,
 ) -> DataFrame:
     """``doc_id`` and some of the ``OUTPUTS`` for every row, without a shuffle.
 
@@ -185,7 +193,7 @@ def align_documents(
 
 
 def link_counts(aligned: DataFrame) -> DataFrame:
-    """``(link, a_id, b_id, count, is_best)`` over all ``links``. The best have their B id's highest count, ties included.
+    """``(link, a_id, b_id, count, is_best)`` over all ``links``. All with their B id's highest count are best.
 
     Tasks add up their own links first, and a B id has at most one row per A id, so no key can be hot.
     """
@@ -197,8 +205,8 @@ def link_counts(aligned: DataFrame) -> DataFrame:
 def link_agreement(aligned: DataFrame) -> DataFrame:
     """Replace each row's ``links`` by how usual they are in the whole table, which is computed only once.
 
-    Of its ``n_links``, ``n_best`` are best in ``link_counts``, and ``count_sum`` adds up all their counts. A row without
-    links has zeros, and repeated rows count one by one.
+    Of its ``n_links``, ``n_best`` are best in ``link_counts``, and ``count_sum`` adds up all their counts. A row
+    without links has zeros, and repeated rows count one by one.
     """
     others = F.struct(*(name for name in aligned.columns if name != "links")).alias("row")
     stored = materialize(aligned.select(others, "links", F.monotonically_increasing_id().alias("serial")))
@@ -207,7 +215,8 @@ def link_agreement(aligned: DataFrame) -> DataFrame:
     if counts.count() <= bounded.MAX_BROADCAST_KEYS:
         described = derive(mentions, times="1L").join(F.broadcast(counts), "link")
     else:
-        described = lookup(materialize(aggregate(mentions, ["serial", "link"], times="count(*)")), counts, "link", "serial")
+        distinct = materialize(aggregate(mentions, ["serial", "link"], times="count(*)"))
+        described = lookup(distinct, counts, "link", "serial")
     sums = {"n_links": "sum(times)", "n_best": "sum(IF(is_best, times, 0))", "count_sum": "sum(times * count)"}
     both = stored.drop("links").join(aggregate(described, ["serial"], **sums), "serial", "left")
     return both.selectExpr("row.*", *(f"coalesce({name}, 0) AS {name}" for name in sums))

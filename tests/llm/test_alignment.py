@@ -28,7 +28,7 @@ BYTE_OF |= {chr(256 + place): byte for place, byte in enumerate(sorted(set(range
 
 def overlaps(first, second):
     """The pairs of ranges that share a unit, by looking at every unit."""
-    owners = ([at for at, (low, high) in enumerate(pairwise([0, *ends])) for _ in range(low, high)] for ends in (first, second))
+    owners = (np.repeat(range(len(ends)), np.diff([0, *ends])).tolist() for ends in (first, second))
     return sorted(set(zip(*owners)))
 
 
@@ -42,13 +42,15 @@ def by_definition(byte_vocabulary, piece_vocabulary):
 
     def align(text, overlap=False):
         a, b = side_a.encode(f" {text or ''}", add_special_tokens=False).ids, side_b.encode(text or "")
-        spelled = [bytes(map(BYTE_OF.get, side_a.id_to_token(i))) for i in a], [piece_bytes(side_b.id_to_piece(i)) for i in b]
+        spelled_a = [bytes(map(BYTE_OF.get, side_a.id_to_token(i))) for i in a]
+        spelled = spelled_a, [piece_bytes(side_b.id_to_piece(i)) for i in b]
         if not text or any(b"".join(side) != f" {text}".encode() for side in spelled):
             a, b, spelled = [], [], ([], [])
         a_ends, b_ends = ({end: at for at, end in enumerate(accumulate(map(len, side)), 1)} for side in spelled)
         cuts = [(a_ends[end], b_ends[end]) for end in a_ends if end in b_ends]
         pairs = overlaps(a_ends, b_ends) if overlap else [(i - 1, j - 1) for i, j in cuts]
         groups = [(a[i:k], b[j:m]) for (i, j), (k, m) in pairwise([(0, 0), *cuts])]
+        listed = ";".join("|".join(",".join(map(str, side)) for side in group) for group in groups)
         return {
             "n_a": len(a),
             "n_b": len(b),
@@ -57,7 +59,8 @@ def by_definition(byte_vocabulary, piece_vocabulary):
             "b_ids": b,
             "a_cuts": [i for i, _ in cuts],
             "b_cuts": [j for _, j in cuts],
-            "groups": ";".join("|".join(",".join(map(str, side)) for side in group) for group in groups),
+            "groups": listed,
+            "groups_sha256": listed and sha256(listed.encode()).hexdigest(),
             "links": [a[i] << 32 | b[j] for i, j in pairs],
         }
 
@@ -70,7 +73,8 @@ def agreement(aligned):
     for link, count in counts.items():
         best[link % 2**32] = max(best[link % 2**32], count)
     lists = (own["links"] for own in aligned)
-    return [(len(own), sum(counts[link] == best[link % 2**32] for link in own), sum(map(counts.get, own))) for own in lists]
+    is_best = {link: count == best[link % 2**32] for link, count in counts.items()}
+    return [(len(own), sum(map(is_best.get, own)), sum(map(counts.get, own))) for own in lists]
 
 
 @settings(deadline=None)
@@ -112,9 +116,8 @@ def test_an_empty_table_has_no_alignments(no_docs, byte_vocabulary, piece_vocabu
 def test_alignment_of_a_corpus(spark, medium_dir, by_definition):
     docs = queries.read_table(spark, medium_dir, "documents").collect()
     aligned = [by_definition(doc.text) for doc in docs]
-    digests = (own["groups"] and sha256(own["groups"].encode()).hexdigest() for own in aligned)
     expected = (
-        (doc.doc_id, own["n_a"], own["n_b"], own["n_groups"], *sums, digest)
-        for doc, own, sums, digest in zip(docs, aligned, agreement(aligned), digests)
+        (doc.doc_id, own["n_a"], own["n_b"], own["n_groups"], *sums, own["groups_sha256"])
+        for doc, own, sums in zip(docs, aligned, agreement(aligned))
     )
     assert in_order(queries.token_alignment(spark, medium_dir).collect()) == in_order(expected)
