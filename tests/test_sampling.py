@@ -5,8 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from mulewatch.operators import sampling
-from mulewatch.operators.adjacency import AdjacencyIndex
+from mulewatch.operators import adjacency, sampling
 from mulewatch.queries import behaviour_sql, classifier, graph, graph_sql, inputs_sql
 from mulewatch.settings import PretrainSettings
 from tests.compare import assert_has, close, keyed, rows_of, sql_rows
@@ -116,10 +115,11 @@ def test_neighbourhoods(spark, messy_dir, thin_slices):
         assert Counter(edges[n]["dst"] for n in second) == Counter({s: min(15, len(incoming[s])) for s in senders})
 
 
-def test_a_draw_from_the_index_joins_only_its_fan_out_and_is_uniform(spark, thin_slices):
+def test_the_draw_of_a_hub_joins_only_its_fan_out_and_is_uniform(spark, thin_slices, monkeypatch):
+    monkeypatch.setattr(adjacency, "HUB_DEGREE", 100)
     edges = spark.range(403).selectExpr("7 * id AS txn_id", "IF(id < 400, 'hub', 'quiet') AS dst")
     wanted = spark.range(1_000).selectExpr("id AS epoch", "explode(array('hub', 'quiet', 'unpaid')) AS dst")
-    index = AdjacencyIndex.of(edges)
+    index = adjacency.AdjacencyIndex.of(edges)
     assert index.picks(wanted.where("epoch = 0 AND dst = 'hub'"), 20, 1, ["epoch"]).count() == 20
 
     drawn = index.sample(wanted, 20, 1, ["epoch"]).toPandas()
