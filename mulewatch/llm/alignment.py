@@ -9,12 +9,14 @@ counts over a corpus tell which token of A stands best for each token of B.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from hashlib import sha256
+from itertools import batched
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -23,17 +25,17 @@ from sentencepiece import SentencePieceProcessor
 
 from mulewatch.functions.frames import aggregate, derive
 from mulewatch.llm import bounded
-from mulewatch.llm.arrays import binary_array, bytes_of, list_array, offsets_of, struct_array
-from mulewatch.llm.batches import Kernel, ids_and_texts, text_function
+from mulewatch.llm.arrays import binary_array, bytes_of, list_array, lists_of, offsets_of, row_sums, struct_array
+from mulewatch.llm.batches import Kernel, ids_and_texts, text_function, text_slices
 from mulewatch.llm.galloping import intersect
-from mulewatch.llm.sentence_pieces import WORD_MARK, PieceCodec
+from mulewatch.llm.sentence_pieces import FENCE, WORD_MARK, PieceCodec
 from mulewatch.llm.token_files import TextEncoder
 from mulewatch.operators.skew import lookup
-from mulewatch.sources.scratch import materialize
+from mulewatch.sources.scratch import materialize, new_folder
 
 # What can be asked of an alignment. ``a_cuts`` and ``b_cuts`` count the tokens up to the end of each group, ``groups``
 # spells them out as in ``1,2|7;3|8,9``, and their checksum is as empty as they are. A link has its A id in the upper
-# and its B id in the lower 32 bits.
+# and its B id in the lower 32 bits. ``packed_links`` has their bytes, which Spark moves far faster.
 OUTPUTS = {
     "n_a": "long",
     "n_b": "long",
@@ -45,12 +47,16 @@ OUTPUTS = {
     "groups": "string",
     "groups_sha256": "string",
     "links": "array<long>",
+    "packed_links": "binary",
 }
 
 # An alignment takes about a hundred times the room of its text while it is worked out.
 _SLICE_BYTES = 1 << 18
 _MEMO_BYTES = 40 << 20
+_COUNTED_BYTES = 8 << 20
+_SEGMENTS_PER_CALL = 64
 _SEPARATORS = (",", "|", ";", "")
+_SUMS = {"n_links": "sum(times)", "n_best": "sum(IF(is_best, times, 0))", "count_sum": "sum(times * count)"}
 
 
 def byte_level_spellings(definition: str) -> pa.Array:
@@ -138,13 +144,36 @@ class Alignment:
         pairs = self._a.ids[a].astype(np.int64) << 32 | self._b.ids[b - len(self._a.ids)]
         return list_array(pairs, np.searchsorted(a, self._a.offsets))
 
+    def packed_links(self) -> pa.Array:
+        return binary_array(*lists_of(self.links()))
+
+
+class _LibraryPieces(PieceCodec):
+    """Has the library itself merge each new segment, which is several times faster."""
+
+    def __init__(self, model: bytes, memo_bytes: int) -> None:
+        super().__init__(model, memo_bytes)
+        self._piece_bytes = np.diff(bytes_of(piece_spellings(model))[1])
+
+    def _merged(self, segments: list[bytes]) -> list[bytes]:
+        """Segments share calls, each after a fence, and their ids are parted again by length."""
+        fence, merged = FENCE.encode(), []
+        for some in batched(segments, _SEGMENTS_PER_CALL):
+            ids = np.array(self._library.encode(fence.join([b"", *some, b""])), np.int32)
+            # Counting from the end passes over whatever the library puts before a text.
+            starts, lengths = offsets_of(self._piece_bytes[ids]), np.fromiter(map(len, some), int)
+            own = offsets_of(lengths + len(fence))
+            firsts, stops = np.searchsorted(starts - starts[-1], [own[:-1], own[:-1] + lengths] - own[-1]).tolist()
+            merged += [ids[first:stop].tobytes() for first, stop in zip(firsts, stops)]
+        return merged
+
 
 class Aligner:
     """Encodes batches of texts with both vocabularies. Special tokens' strings are ordinary text."""
 
     def __init__(self, definition: str, model: bytes, overlap: bool = False) -> None:
         self._encode_a = TextEncoder(definition, specials_as_text=True, memo_bytes=_MEMO_BYTES)
-        self._encode_b = PieceCodec(model, memo_bytes=_MEMO_BYTES).encode
+        self._encode_b = _LibraryPieces(model, _MEMO_BYTES).encode
         self._spellings, self._overlap = (byte_level_spellings(definition), piece_spellings(model)), overlap
         ids = range(max(map(len, self._spellings)))
         self._numerals = pa.array(f"{number}{mark}" for number in ids for mark in _SEPARATORS)
@@ -192,31 +221,66 @@ def align_documents(
     return ids_and_texts(docs).select("doc_id", aligned.alias("aligned")).select("doc_id", "aligned.*")
 
 
+def _unpacked(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = bytes_of(packed)
+    return data.view(np.int64), offsets // 8
+
+
 def link_counts(aligned: DataFrame) -> DataFrame:
-    """``(link, a_id, b_id, count, is_best)`` over all ``links``. All with their B id's highest count are best.
+    """``(link, a_id, b_id, count, is_best)`` over all ``packed_links``. All with their B id's highest count are best.
 
     Tasks add up their own links first, and a B id has at most one row per A id, so no key can be hot.
     """
-    counts = aggregate(aligned.selectExpr("explode(links) AS link"), ["link"], count="count(*)")
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "packed_links", _COUNTED_BYTES):
+            yield pa.RecordBatch.from_struct_array(pa.array(_unpacked(batch["packed_links"])[0]).value_counts())
+
+    partial = aligned.select("packed_links").mapInArrow(count, "values long, counts long").toDF("link", "count")
+    counts = aggregate(partial, ["link"], count="sum(count)")
     named = counts.selectExpr("link", "int(shiftright(link, 32)) AS a_id", f"int(link & {2**32 - 1}L) AS b_id", "count")
     return derive(named, is_best="count = max(count) OVER (PARTITION BY b_id)")
 
 
+def _looked_up(stored: DataFrame, counts: pa.Table) -> DataFrame:
+    """Add the ``_SUMS`` to each row where it lies, from counts that are few enough to broadcast."""
+
+    def kernel() -> Kernel:
+        index, values = pd.Index(counts["link"].to_numpy()), np.array([counts["is_best"], counts["count"]], np.int64)
+
+        def add_up(packed: pa.Array) -> pa.Array:
+            links, offsets = _unpacked(packed)
+            places = index.get_indexer(links)
+            sums = np.diff(offsets), *(row_sums(own.take(places), offsets) for own in values)
+            return struct_array(**dict(zip(_SUMS, sums)))
+
+        return add_up
+
+    sums_of = text_function(stored.sparkSession, kernel, ", ".join(f"{name} long" for name in _SUMS))
+    return stored.select("row", sums_of(F.col("packed_links")).alias("sums")).select("row", "sums.*")
+
+
+def _joined_with(stored: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add the ``_SUMS`` to each row by a salted join with counts of any size."""
+    unpack = text_function(stored.sparkSession, lambda: lambda packed: list_array(*_unpacked(packed)), "array<long>")
+    mentions = stored.select("serial", F.explode(unpack(F.col("packed_links"))).alias("link"))
+    described = lookup(materialize(aggregate(mentions, ["serial", "link"], times="count(*)")), counts, "link", "serial")
+    return stored.select("row", "serial").join(aggregate(described, ["serial"], **_SUMS), "serial", "left")
+
+
 def link_agreement(aligned: DataFrame) -> DataFrame:
-    """Replace each row's ``links`` by how usual they are in the whole table, which is computed only once.
+    """Replace each row's ``packed_links`` by how usual they are in the whole table, which is computed only once.
 
     Of its ``n_links``, ``n_best`` are best in ``link_counts``, and ``count_sum`` adds up all their counts. A row
     without links has zeros, and repeated rows count one by one.
     """
-    others = F.struct(*(name for name in aligned.columns if name != "links")).alias("row")
-    stored = materialize(aligned.select(others, "links", F.monotonically_increasing_id().alias("serial")))
+    spark, folder = aligned.sparkSession, new_folder(aligned.sparkSession, "links")
+    others = F.struct(*(name for name in aligned.columns if name != "packed_links")).alias("row")
+    rows = aligned.select(others, "packed_links", F.monotonically_increasing_id().alias("serial"))
+    # Small row groups bound the batches in which these long values are written and read.
+    rows.write.option("parquet.block.size", _COUNTED_BYTES).parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
     counts = bounded.narrow_store(stored)(link_counts(stored).select("link", "count", "is_best"))
-    mentions = stored.selectExpr("serial", "explode(links) AS link")
-    if counts.count() <= bounded.MAX_BROADCAST_KEYS:
-        described = derive(mentions, times="1L").join(F.broadcast(counts), "link")
-    else:
-        distinct = materialize(aggregate(mentions, ["serial", "link"], times="count(*)"))
-        described = lookup(distinct, counts, "link", "serial")
-    sums = {"n_links": "sum(times)", "n_best": "sum(IF(is_best, times, 0))", "count_sum": "sum(times * count)"}
-    both = stored.drop("links").join(aggregate(described, ["serial"], **sums), "serial", "left")
-    return both.selectExpr("row.*", *(f"coalesce({name}, 0) AS {name}" for name in sums))
+    is_small = counts.count() <= bounded.MAX_BROADCAST_KEYS
+    summed = _looked_up(stored, counts.toArrow()) if is_small else _joined_with(stored, counts)
+    return summed.selectExpr("row.*", *(f"coalesce({name}, 0) AS {name}" for name in _SUMS))

@@ -166,7 +166,7 @@ def token_alignment(spark: SparkSession, folder: str, tokenizer_dir: str | None
     vocabularies = (vocabulary_file(name, tokenizer_dir) for name in (BYTE_VOCABULARY, PIECE_VOCABULARY))
     sizes = ["n_a", "n_b", "n_groups"]
     docs = read_table(spark, folder, "documents")
-    aligned = alignment.align_documents(docs, *vocabularies, outputs=[*sizes, "groups_sha256", "links"])
+    aligned = alignment.align_documents(docs, *vocabularies, outputs=[*sizes, "groups_sha256", "packed_links"])
     return alignment.link_agreement(aligned).select("doc_id", *sizes, "n_links", "n_best", "count_sum", "groups_sha256")
 
 

@@ -24,7 +24,7 @@ from mulewatch.llm.segments import PieceBorders, SegmentMemo, split_segments
 WORD_MARK = "▁"
 
 # A private-use character, which merges with nothing and so keeps segments apart in one call of the library.
-_FENCE = "\U0010fffd"
+FENCE = "\U0010fffd"
 _CHECKED_AT_ONCE = 32
 
 
@@ -90,10 +90,10 @@ class PieceCodec:
             b"".join([packed(symbol) or self._fallback(symbol) for symbol in merge_symbols(text, self._costs)])
             for text in texts
         ]
-        opening, fence = array("i", self._library.encode(_FENCE)).tobytes(), self._fallback(_FENCE)
+        opening, fence = array("i", self._library.encode(FENCE)).tobytes(), self._fallback(FENCE)
         for start in range(0, len(texts), _CHECKED_AT_ONCE):
             some = slice(start, start + _CHECKED_AT_ONCE)
-            self._check(_FENCE.join(["", *texts[some], ""]), opening + fence.join([*merged[some], b""]))
+            self._check(FENCE.join(["", *texts[some], ""]), opening + fence.join([*merged[some], b""]))
         return merged
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -26,6 +26,10 @@ BYTE_OF = {chr(byte): byte for byte in _SHOWN}
 BYTE_OF |= {chr(256 + place): byte for place, byte in enumerate(sorted(set(range(256)) - set(_SHOWN)))}
 
 
+def packed(links):
+    return np.array(links, np.int64).tobytes()
+
+
 def overlaps(first, second):
     """The pairs of ranges that share a unit, by looking at every unit."""
     owners = (np.repeat(range(len(ends)), np.diff([0, *ends])).tolist() for ends in (first, second))
@@ -49,6 +53,7 @@ def by_definition(byte_vocabulary, piece_vocabulary):
         a_ends, b_ends = ({end: at for at, end in enumerate(accumulate(map(len, side)), 1)} for side in spelled)
         cuts = [(a_ends[end], b_ends[end]) for end in a_ends if end in b_ends]
         pairs = overlaps(a_ends, b_ends) if overlap else [(i - 1, j - 1) for i, j in cuts]
+        links = [a[i] << 32 | b[j] for i, j in pairs]
         groups = [(a[i:k], b[j:m]) for (i, j), (k, m) in pairwise([(0, 0), *cuts])]
         listed = ";".join("|".join(",".join(map(str, side)) for side in group) for group in groups)
         return {
@@ -61,7 +66,8 @@ def by_definition(byte_vocabulary, piece_vocabulary):
             "b_cuts": [j for _, j in cuts],
             "groups": listed,
             "groups_sha256": listed and sha256(listed.encode()).hexdigest(),
-            "links": [a[i] << 32 | b[j] for i, j in pairs],
+            "links": links,
+            "packed_links": packed(links),
         }
 
     return align
@@ -104,7 +110,8 @@ def test_counts_are_the_same_broadcast_or_joined(spark, thin_slices, monkeypatch
     monkeypatch.setattr(bounded, "MAX_BROADCAST_KEYS", most_keys)
     hot, rival, tied = 1 << 32 | 9, 2 << 32 | 9, [3 << 32 | 8, 4 << 32 | 8]
     rows = [*((n, [hot, hot], "unrelated") for n in range(90)), (None, [rival, *tied], None), (5, [], ""), (5, [], "")]
-    found = link_agreement(spark.createDataFrame(rows, "doc_id long, links array<long>, serial string")).collect()
+    table = [(doc_id, packed(links), other) for doc_id, links, other in rows]
+    found = link_agreement(spark.createDataFrame(table, "doc_id long, packed_links binary, serial string")).collect()
     sums = agreement([{"links": links} for _, links, _ in rows])
     assert in_order(found) == in_order((doc_id, other, *own) for (doc_id, _, other), own in zip(rows, sums))
 
