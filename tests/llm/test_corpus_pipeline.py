@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
-from mulewatch.llm.queries import read_table
+from mulewatch.llm.queries import read_table, toxicity_grades
 from mulewatch.sources.scratch import materialize
 from tests.llm.corpora import documents, in_order
 
@@ -35,11 +35,11 @@ def test_each_stage_removes_what_was_planted_for_it(spark, medium_dir):
 
 def test_a_whole_corpus_comes_out_clean_and_encoded(spark, medium_dir, piece_vocabulary):
     texts = dict(read_table(spark, medium_dir, "documents").select("doc_id", "text").collect())
-    toxic = {row.doc_id for row in read_table(spark, medium_dir, "labels").where("toxic = 1").collect()}
+    toxic = {row.doc_id for row in toxicity_grades(spark, medium_dir).where("toxic").collect()}
     items = [row.text for row in read_table(spark, medium_dir, "benchmark").collect()]
     ids = dict(corpus_pipeline.run(spark, medium_dir).select("doc_id", "ids").collect())
     kept = [texts[doc_id] for doc_id in ids]
-    assert len(set(kept)) == len(kept) > 0.7 * len(texts) and len(toxic & ids.keys()) < 0.1 * len(toxic)
+    assert len(set(kept)) == len(kept) > 0.7 * len(texts) and toxic and toxic.isdisjoint(ids)
     assert not any(item in text for text in kept for item in items)
     assert list(ids.values()) == SentencePieceProcessor(model_file=piece_vocabulary).encode(kept)
 
