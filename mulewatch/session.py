@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -21,8 +22,13 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Over TCP every Python task waits about 40 ms for an acknowledgement, which is longer than a training pass over a small
+# table takes. Clusters are left to opt in, since their temporary folders can be too deep for a socket's path.
+LOCAL_DEFAULTS = {"spark.python.unix.domain.socket.enabled": "true"} if os.name == "posix" else {}
+
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. No result depends on these defaults, so any other session works as well."""
-    builder = SparkSession.builder.appName("mulewatch").config(map={**SESSION_DEFAULTS, **(options or {})})
+    defaults = SESSION_DEFAULTS | (LOCAL_DEFAULTS if master and master.startswith("local") else {})
+    builder = SparkSession.builder.appName("mulewatch").config(map={**defaults, **(options or {})})
     return (builder.master(master) if master else builder).getOrCreate()
