@@ -3,6 +3,7 @@
 import csv
 import json
 import statistics
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -15,9 +16,10 @@ from mulewatch.models import boosting
 from mulewatch.models.network import finetuning, pretraining
 from mulewatch.models.network.weights import PRETRAINED
 from mulewatch.operators.accounts import named_accounts
-from mulewatch.plans import full_run, graph_stage, stacking_stage
+from mulewatch.plans import backtest, full_run, graph_stage, stacking_stage
 from mulewatch.plans.graph import TransferGraph
 from mulewatch.plans.snapshots import backfill_node_features
+from mulewatch.plans.stages import Stages
 from mulewatch.plans.tabular import ACCOUNT_FEATURES, MEASURED_FEATURES
 from mulewatch.queries import classifier, graph_sql, inputs_sql, network
 from mulewatch.settings import BoostingSettings, Settings, override
@@ -252,6 +254,41 @@ def test_backtest_trains_on_the_past_and_scores_the_rest(spark, messy_dir, tmp_p
     assert report.auc["out_of_fold"] == pytest.approx(pairwise_auc(trained.prob, trained.label))
 
 
+def test_a_stage_is_redone_only_if_it_changed_or_was_overwritten(spark, tmp_path):
+    done = []
+
+    def run(source, setting):
+        Stages(spark, str(tmp_path), source).run("fit", setting, lambda _: done.append((source, setting)))
+
+    def stop(_):
+        raise InterruptedError("stop made up for the test")
+
+    for source, setting in [("monday", 1), ("monday", 1), ("monday", 2), ("tuesday", 2), ("tuesday", 2)]:
+        run(source, setting)
+    with pytest.raises(InterruptedError):
+        Stages(spark, str(tmp_path), "tuesday").run("fit", 3, stop)
+    run("tuesday", 2)
+    assert done == [("monday", 1), ("monday", 2), ("tuesday", 2), ("tuesday", 2)]
+
+
+def test_backtest_resumes_and_later_alerts_retrain_nothing(
+    spark, messy_dir, tmp_path, monkeypatch, eager_checkpoints, caplog
+):
+    caplog.set_level("INFO", "mulewatch")
+    inputs, settings = Tables(spark, messy_dir).inputs, override(Settings(), TINY_RUN | {"top_node_features": None})
+    with stopping(boosting._Margins, "serve", after=4):
+        backtest.forward_backtest(inputs, str(tmp_path), settings)
+
+    for finished in ("run_graph_stage", "write_tabular_features"):
+        monkeypatch.delattr(backtest, finished)
+    day = sql_rows(inputs_sql.TEMPORAL_SPLIT, messy_dir)[0]["split_day"]
+    assert not inputs.alerts.where(f"event_date > {day}").isEmpty()
+    withdrawn = replace(inputs, alerts=inputs.alerts.where(f"event_date <= {day}"))
+    scores = backtest.forward_backtest(withdrawn, str(tmp_path), settings).toPandas()
+    assert "boosting resumes after" in caplog.text
+    assert len(scores) and scores.prob.between(0, 1).all() and not scores.later_alert.any()
+
+
 def test_graph_stage_skips_finetuning_without_alerts(spark, empty_dir, caplog):
     assert network.graph_stage_run(spark, empty_dir).count() == 0
     assert "skipping fine-tuning" in caplog.text
