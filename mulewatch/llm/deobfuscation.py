@@ -1,16 +1,19 @@
 """Undoing the usual disguises of contact details, while remembering where every character came from.
 
-A text passes through transducers: one for look-alike characters, then rewriting rules for invisible characters,
-spelled-out digits and disguised signs. Each records only the spans that it changed. A span of the result is carried
-back through all of them to the characters of the source that produced it.
+A text passes through transducers: one for look-alike characters, then rewriting rules for escaped and invisible
+characters, letters that stand for digits, spelled-out digits, spaced-out addresses and disguised signs. Each records
+only the spans that it changed. A span of the result is carried back through all of them to the characters of the source
+that produced it.
 """
 
 from __future__ import annotations
 
+import html
 import re
+import string
 import unicodedata
 from bisect import bisect_right
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 # Cyrillic and Greek letters that look like Latin ones, and those Latin letters.
@@ -26,6 +29,24 @@ INVISIBLES = "\u00ad\u200b\u200c\u200d\u200e\u200f\u2060\ufeff"
 DIGIT_WORDS = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
 REPEAT_WORDS = {"double": 2, "triple": 3}
 
+# Letters that pass for digits within a number, and those digits.
+DIGIT_LOOKALIKES = ("OoIl", "0011")
+
+
+class Language(NamedTuple):
+    """How a language spells the digits from 0 to 9, the at sign and the dot."""
+
+    digits: str
+    at: str
+    dot: str
+
+
+OTHER_LANGUAGES = (
+    Language("null eins zwei drei vier fünf sechs sieben acht neun", "klammeraffe", "punkt"),
+    Language("zéro un deux trois quatre cinq six sept huit neuf", "arobase", "point"),
+    Language("cero uno dos tres cuatro cinco seis siete ocho nueve", "arroba", "punto"),
+)
+
 
 def _plain_form(character: str) -> str:
     if unicodedata.category(character) == "Pd":
@@ -99,9 +120,37 @@ _REPEAT, _DIGIT = "|".join(REPEAT_WORDS), "|".join(DIGIT_WORDS)
 _SPELLED_NUMBER = rf"\b(?:(?:{_REPEAT}) )?(?:{_DIGIT})(?:(?:, |[ -])(?:(?:{_REPEAT}) )?(?:{_DIGIT}|oh)\b)*+\b"
 _SPELLED_DOT = "|".join([_bracketed(r"dot|\."), r"(?<=\w)(?i: dot |_dot_|-dot-)(?=\w)"])
 _LABEL = "[A-Za-z0-9-]{1,63}+"
+_ESCAPE = r"&(?:#\d{1,7}|#[xX][\da-fA-F]{1,6}|commat|period|plus|hyphen|nbsp|shy);|%[2-7][\da-fA-F]"
+_LETTERED_NUMBER = r"\b(?=[{0}]*+\d)(?=\d*+[{0}])[\d{0}]++\b(?!@)".format(DIGIT_LOOKALIKES[0])
+_SPACED_ADDRESS = r"\b\w (?:[\w.+-] ){1,63}+@(?: (?:[.-] )?\w\b){3,}+"
+_AS_DIGITS = str.maketrans(*DIGIT_LOOKALIKES)
+
+
+def _unescaped(match: re.Match) -> str:
+    written = chr(int(match[0][1:], 16)) if match[0].startswith("%") else html.unescape(match[0])
+    return written.translate(_HOMOGLYPHS)
+
+
+def _rules_of(language: Language) -> Iterator[Rule]:
+    """Many of these are everyday words too, so a digit counts only in a run, and a dot only there or in an address."""
+    words, at, dot = language.digits.split(), language.at, language.dot
+    signs = {word: str(value) for value, word in enumerate(words)} | {dot: "."}
+    digit = "|".join([*words, *(word.upper() for word in words if not word.isascii())])
+    number = re.compile(rf"\b(?:{digit})(?:(?: {dot} |, |[ -])(?:{digit})\b)++", re.IGNORECASE | re.ASCII)
+    yield Rule(words, number, lambda match: "".join(signs[word] for word in re.findall(r"\w+", match[0].lower())))
+
+    any_at, any_dot = (f"(?:{_bracketed(word)}| (?i:{word}) )" for word in (at, dot))
+    yield _sign(".", (at,), rf"(?<=\w){any_dot}(?=(?:{_LABEL}{any_dot}){{0,8}}{_LABEL}{any_at})")
+    domain = re.compile(rf"(?<=\w){any_at}({_LABEL}(?:(?:{any_dot}|\.){_LABEL})++)", re.ASCII)
+    yield Rule((at,), domain, lambda match: "@" + re.sub(any_dot, ".", match[1]))
+
 
 RULES = (
+    Rule("&%", re.compile(_ESCAPE, re.ASCII), _unescaped),
     _sign("", INVISIBLES, f"[{INVISIBLES}]+"),
+    Rule(string.digits, re.compile(_LETTERED_NUMBER, re.ASCII), lambda match: match[0].translate(_AS_DIGITS)),
+    Rule((" @ ",), re.compile(_SPACED_ADDRESS, re.ASCII), lambda match: match[0].replace(" ", "")),
+    *(rule for language in OTHER_LANGUAGES for rule in _rules_of(language)),
     Rule(DIGIT_WORDS, re.compile(_SPELLED_NUMBER, re.IGNORECASE | re.ASCII), _digits),
     # A bare "at" is mostly just a word. It counts only in capitals, or before a domain whose dot is disguised too.
     _sign(

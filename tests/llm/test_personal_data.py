@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import time
 from hashlib import sha256
+from itertools import cycle
 
 import pytest
 from hypothesis import given, settings
@@ -23,6 +24,9 @@ PATTERNS = {
 }
 PARTS = [*"a@._-+( )é", "@b.c", "1.2", "0255.", "256", "4111 1111", "1111-1111", "+49 30"]
 PARTS += [" at ", " dot ", "[at]", "two "]
+PARTS += ["&#64;", "&#1;", "%2E", "1O", "un deux", " arroba ", " punto ", "a b @ c . d e"]
+HOSTILE_UNITS = [*"a10 @(éO", "a@", " @b.c", "+1(", "1.", "one ", " at a", "a dot "]
+HOSTILE_UNITS += ["&#1", "%40", "a " * 999 + "@ ", "un ", "a punto " * 999 + "arroba", "a arroba "]
 
 DISGUISED = [
     ("email", "kim [at] example (dot) org", "kim@example.org"),
@@ -36,6 +40,17 @@ DISGUISED = [
     ("card", "４１１１ ①①①①–𝟏𝟏𝟏𝟏 double one double one", "4111 1111-1111 1111"),
     ("phone", "plus one two oh two triple five dash zero one, four two", "+1202555-0142"),
     ("phone", "+١ ٢٠٢ ٥٥٥ ٠١٤٢", "+1 202 555 0142"),
+    ("email", "&#107;im&#x40;ex&shy;ample&period;org", "kim@example.org"),
+    ("email", "kim%40example%2Eorg", "kim@example.org"),
+    ("email", "k i m . l e e @ e x a m p l e . o r g", "kim.lee@example.org"),
+    ("email", "kim punto lee arroba mail punto example punto org", "kim.lee@mail.example.org"),
+    ("email", "kim [arobase] example (point) org", "kim@example.org"),
+    ("email", "kim Klammeraffe example.org", "kim@example.org"),
+    ("ip", "eins neun zwei Punkt null Punkt zwei Punkt FÜNF", "192.0.2.5"),
+    ("card", "4lll 1I11 1111 111l", "4111 1111 1111 1111"),
+    ("phone", "plus un deux zéro deux, cinq cinq cinq, zéro un six deux", "+12025550162"),
+    ("phone", "+uno dos cero dos 555 cero uno cuatro dos", "+1202 555 0142"),
+    ("phone", "%2B1 2O2 555 O142", "+1 202 555 0142"),
 ]
 
 
@@ -81,9 +96,23 @@ def test_a_disguise_is_traced_to_its_own_characters(kind, disguise, value):
 
 def test_ordinary_prose_is_left_alone():
     text = "Look at example.org at one. Someone put a dot on version 1.2.3, plus two or three; вот и всё at 999.1.1.1."
+    text += " Un point de plus, deux point zéro. Una arroba de vino a punto de caer. Gib acht, Punkt acht: 100%40 &#0;."
     assert findings(text) == [] and masked(text) == text
 
 
+def test_an_everyday_word_does_not_join_the_identifier_before_it():
+    assert masked("+1 202 555 0142 un jour, kim@example.org point final") == "[PHONE] un jour, [EMAIL] point final"
+
+
+def test_every_disguise_is_found_within_real_texts(spark, small_dir):
+    texts = [row.text or "" for row in queries.read_table(spark, small_dir, "documents").collect()]
+    planted = list(zip(texts, texts[1:], cycle(DISGUISED)))
+    rows = [(number, f"{before}: {own[1]}; {after}") for number, (before, after, own) in enumerate(planted)]
+    found = dict(find_personal_data(documents(spark, rows)).collect())
+    for number, (before, _, (kind, disguise, value)) in enumerate(planted):
+        assert (kind, len(before) + 2, len(before) + 2 + len(disguise), value, True) in found[number]
+
+
 def test_a_partly_disguised_address_keeps_its_plain_part():
     assert [finding[1:] for finding in findings("kim dot lee@example.org")] == [
         (0, 23, "kim.lee@example.org", True),
@@ -91,7 +120,7 @@ def test_a_partly_disguised_address_keeps_its_plain_part():
     ]
 
 
-@pytest.mark.parametrize("unit", [*"a10 @(é", "a@", " @b.c", "+1(", "1.", "one ", " at a", "a dot "])
+@pytest.mark.parametrize("unit", HOSTILE_UNITS)
 def test_hostile_texts_take_linear_time(unit):
     started = time.process_time()
     findings(unit * (400_000 // len(unit)) + ".1.1.1 at dot one plus dash")
