@@ -14,8 +14,11 @@ import string
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable, Iterator, Sequence
+from itertools import product
 from typing import NamedTuple
 
+import ahocorasick
+
 # Cyrillic and Greek letters that look like Latin ones, and those Latin letters.
 CYRILLIC_LOOKALIKES = ("асԁеһіјорԛѕԝхуАВСЕНІЈКМОРЅТХУ", "acdehijopqswxyABCEHIJKMOPSTXY")
 GREEK_LOOKALIKES = ("αικορυνΑΒΕΗΙΚΜΝΟΡΤΧΥΖ", "aikopuvABEHIKMNOPTXYZ")
@@ -65,6 +68,9 @@ def _homoglyphs() -> str:
 
 _HOMOGLYPHS = _homoglyphs()
 
+# ASCII and the accented letters of Latin-1 stand for themselves.
+_UNUSUAL = re.compile("[^\x00-\x7fÀ-ÿ][^\x00-\x7f]*+")
+
 
 class Edit(NamedTuple):
     """A span of a rule's output, and the span of its input that it replaces."""
@@ -112,6 +118,15 @@ def _sign(sign: str, cues: Sequence[str], *patterns: str) -> Rule:
     return Rule(cues, re.compile("|".join(patterns), re.ASCII), lambda _: sign)
 
 
+def _joined(*choices: Sequence[str]) -> list[str]:
+    return list(map("".join, product(*choices)))
+
+
+def _sign_cues(*words: str) -> list[str]:
+    """Each word after an opening bracket, and between two equal separators."""
+    return [*_joined("[({<", ("", " "), words), *(f"{gap}{word}{gap}" for gap in " _-" for word in words)]
+
+
 def _bracketed(word: str) -> str:
     return rf" {{0,2}}[\[({{<] ?(?i:{word}) ?[\])}}>] {{0,2}}"
 
@@ -120,9 +135,12 @@ _REPEAT, _DIGIT = "|".join(REPEAT_WORDS), "|".join(DIGIT_WORDS)
 _SPELLED_NUMBER = rf"\b(?:(?:{_REPEAT}) )?(?:{_DIGIT})(?:(?:, |[ -])(?:(?:{_REPEAT}) )?(?:{_DIGIT}|oh)\b)*+\b"
 _SPELLED_DOT = "|".join([_bracketed(r"dot|\."), r"(?<=\w)(?i: dot |_dot_|-dot-)(?=\w)"])
 _LABEL = "[A-Za-z0-9-]{1,63}+"
+_PLUS_CUES = [*_joined(("plus", "plus "), string.digits), "[plus", "(plus"]
 _ESCAPE = r"&(?:#\d{1,7}|#[xX][\da-fA-F]{1,6}|commat|period|plus|hyphen|nbsp|shy);|%[2-7][\da-fA-F]"
 _LETTERED_NUMBER = r"\b(?=[{0}]*+\d)(?=\d*+[{0}])[\d{0}]++\b(?!@)".format(DIGIT_LOOKALIKES[0])
+_DIGIT_LETTERS = DIGIT_LOOKALIKES[0].lower()
 _SPACED_ADDRESS = r"\b\w (?:[\w.+-] ){1,63}+@(?: (?:[.-] )?\w\b){3,}+"
+_LETTERED_CUES = _joined(string.digits, _DIGIT_LETTERS) + _joined(_DIGIT_LETTERS, string.digits)
 _AS_DIGITS = str.maketrans(*DIGIT_LOOKALIKES)
 
 
@@ -137,7 +155,8 @@ def _rules_of(language: Language) -> Iterator[Rule]:
     signs = {word: str(value) for value, word in enumerate(words)} | {dot: "."}
     digit = "|".join([*words, *(word.upper() for word in words if not word.isascii())])
     number = re.compile(rf"\b(?:{digit})(?:(?: {dot} |, |[ -])(?:{digit})\b)++", re.IGNORECASE | re.ASCII)
-    yield Rule(words, number, lambda match: "".join(signs[word] for word in re.findall(r"\w+", match[0].lower())))
+    pairs = _joined(words, (f" {dot} ", ", ", " ", "-"), words)
+    yield Rule(pairs, number, lambda match: "".join(signs[word] for word in re.findall(r"\w+", match[0].lower())))
 
     any_at, any_dot = (f"(?:{_bracketed(word)}| (?i:{word}) )" for word in (at, dot))
     yield _sign(".", (at,), rf"(?<=\w){any_dot}(?=(?:{_LABEL}{any_dot}){{0,8}}{_LABEL}{any_at})")
@@ -148,24 +167,41 @@ def _rules_of(language: Language) -> Iterator[Rule]:
 RULES = (
     Rule("&%", re.compile(_ESCAPE, re.ASCII), _unescaped),
     _sign("", INVISIBLES, f"[{INVISIBLES}]+"),
-    Rule(string.digits, re.compile(_LETTERED_NUMBER, re.ASCII), lambda match: match[0].translate(_AS_DIGITS)),
+    Rule(_LETTERED_CUES, re.compile(_LETTERED_NUMBER, re.ASCII), lambda match: match[0].translate(_AS_DIGITS)),
     Rule((" @ ",), re.compile(_SPACED_ADDRESS, re.ASCII), lambda match: match[0].replace(" ", "")),
     *(rule for language in OTHER_LANGUAGES for rule in _rules_of(language)),
     Rule(DIGIT_WORDS, re.compile(_SPELLED_NUMBER, re.IGNORECASE | re.ASCII), _digits),
     # A bare "at" is mostly just a word. It counts only in capitals, or before a domain whose dot is disguised too.
     _sign(
         "@",
-        ("at", "@"),
+        _sign_cues("at", "@"),
         _bracketed("at|@"),
         rf"(?<=\w)(?: @ | AT |(?i:_at_|-at-))(?={_LABEL}(?:\.\w|{_SPELLED_DOT}))",
         rf"(?<=\w) at (?=(?:{_LABEL}\.){{0,8}}{_LABEL}(?:{_SPELLED_DOT}))",
     ),
-    _sign(".", ("dot", *(f"{bracket}{gap}." for bracket in "[({<" for gap in ("", " "))), _SPELLED_DOT),
+    _sign(".", _sign_cues("dot", "."), _SPELLED_DOT),
     _sign("-", ("dash", "hyphen"), r"(?<=\d) (?i:dash|hyphen) (?=\d)"),
-    _sign("+", ("plus",), r"(?:\b(?i:plus) ?|[\[(](?i:plus)[\])] ?)(?=\d)"),
+    _sign("+", _PLUS_CUES, r"(?:\b(?i:plus) ?|[\[(](?i:plus)[\])] ?)(?=\d)"),
 )
 
 
+def _cue_index() -> ahocorasick.Automaton:
+    index = ahocorasick.Automaton()
+    for number, rule in enumerate(RULES):
+        for cue in rule.cues:
+            index.add_word(cue, {number, *index.get(cue, ())})
+    index.make_automaton()
+    return index
+
+
+_CUES = _cue_index()
+
+
+def _cued_rules(text: str) -> set[int]:
+    """The numbers of the rules that could match, from one pass over a text for all their cues."""
+    return {number for _, numbers in _CUES.iter(text.lower()) for number in numbers}
+
+
 class Normalised(NamedTuple):
     """A text without its disguises, and the edits of each rule that changed it, in order."""
 
@@ -181,12 +217,12 @@ class Normalised(NamedTuple):
 
 def normalise(source: str) -> Normalised:
     """Apply all transducers, in time linear in the text. Look-alikes are replaced one for one and move no offset."""
-    text, history = source if source.isascii() else source.translate(_HOMOGLYPHS), []
-    lowered = text.lower()
-    for rule in RULES:
-        if any(cue in lowered for cue in rule.cues):
+    text = source if source.isascii() else _UNUSUAL.sub(lambda run: run[0].translate(_HOMOGLYPHS), source)
+    cued, history = _cued_rules(text), []
+    for number, rule in enumerate(RULES):
+        if number in cued:
             text, edits = rule.apply(text)
             if edits:
                 history.append(edits)
-                lowered = text.lower()
+                cued = _cued_rules(text)
     return Normalised(text, history)

@@ -25,6 +25,7 @@ PATTERNS = {
 PARTS = [*"a@._-+( )é", "@b.c", "1.2", "0255.", "256", "4111 1111", "1111-1111", "+49 30"]
 PARTS += [" at ", " dot ", "[at]", "two "]
 PARTS += ["&#64;", "&#1;", "%2E", "1O", "un deux", " arroba ", " punto ", "a b @ c . d e"]
+SIGNS = [" dash ", "(plus)", "PLUS", "{ AT }", "<@>", " @ ", "-at-", "_DOT_", "( . )", "FÜNF-null", "l0"]
 HOSTILE_UNITS = [*"a10 @(éO", "a@", " @b.c", "+1(", "1.", "one ", " at a", "a dot "]
 HOSTILE_UNITS += ["&#1", "%40", "a " * 999 + "@ ", "un ", "a punto " * 999 + "arroba", "a arroba "]
 
@@ -75,7 +76,7 @@ def test_undisguised_findings_are_the_valid_leftmost_matches(text):
 
 
 @settings(deadline=None, max_examples=500)
-@given(st.lists(st.sampled_from([*PARTS, "\u200b", "double six", "plus ", " dash "]), max_size=12).map("".join))
+@given(st.lists(st.sampled_from([*PARTS, "\u200b", "double six", "plus ", *SIGNS]), max_size=12).map("".join))
 def test_offsets_equal_those_carried_along_with_every_character(source):
     text, origins = source, [(at, at + 1) for at in range(len(source))]
     for rule in RULES:
