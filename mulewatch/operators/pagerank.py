@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, Row
 
-from mulewatch.functions.frames import aggregate, derive, placed_by
-from mulewatch.functions.numeric import double, share
+from mulewatch.functions.frames import aggregate, derive, placed_by, union_all
+from mulewatch.functions.numeric import double, share, total
 from mulewatch.operators.skew import Salting, lookup
 from mulewatch.sources.scratch import materialize, materialized
 
@@ -20,20 +21,26 @@ SWEEP_ITERATIONS = 6
 # Enough for a closed cycle to absorb the mass of a hundred billion accounts.
 MAX_PUSH_ROUNDS = 240
 
+# A change counts as nearby while it reaches at most this share of the links, and settles in this many sweeps.
+NEARBY_SHARE = 0.1
+NEARBY_SWEEPS = 12
+
+PairSource = Callable[[DataFrame], DataFrame]
+
 
 class ConvergenceError(RuntimeError):
     """The ranks were still changing when the iteration limit was reached."""
 
 
-def _links(pairs: DataFrame, accounts: DataFrame, damping: float) -> DataFrame:
-    """The edges with the share of the sender's rank that each carries.
+def _links(pairs: DataFrame, accounts: DataFrame, damping: float, *further: str) -> DataFrame:
+    """The edges with the share of the sender's rank that each carries, and ``further`` columns of the sender.
 
     Every account also gets a weightless link to itself, which keeps accounts without payers in each aggregation.
     """
     ends = pairs.selectExpr("from_acct AS src", "to_acct AS dst").dropna()
-    links = lookup(ends, accounts.selectExpr("acct AS src", "out_degree"), "src", "dst")
-    keepers = accounts.selectExpr("acct AS src", "acct AS dst", f"{double(0)} AS weight")
-    return links.selectExpr("src", "dst", f"{double(damping)} / out_degree AS weight").unionByName(keepers)
+    links = lookup(ends, accounts.selectExpr("acct AS src", "out_degree", *further), "src", "dst")
+    keepers = accounts.selectExpr("acct AS src", "acct AS dst", f"{double(0)} AS weight", *further)
+    return links.selectExpr("src", "dst", f"{double(damping)} / out_degree AS weight", *further).unionByName(keepers)
 
 
 def _placed(links: DataFrame, salting: Salting) -> AbstractContextManager[DataFrame]:
@@ -122,6 +129,12 @@ def pagerank_after(pairs: DataFrame, accounts: DataFrame, iterations: int, dampi
     return accounts.join(ranks.withColumnRenamed("src", "acct"), "acct")
 
 
+def _residual_tests(tolerance: float) -> tuple[str, str]:
+    """Conditions for a residual that is too large to leave, and for one that is worth pushing along with those."""
+    limit = tolerance / (2 + tolerance)
+    return f"abs(residual) > {double(limit)}", f"abs(residual) > {double(limit / 4)}"
+
+
 def _pushes(links: DataFrame, salting: Salting, state: DataFrame, is_large: str, rounds: int) -> DataFrame:
     """Chain rounds in which each account with a large residual adds it to its mass and passes it on to its payees.
 
@@ -135,7 +148,7 @@ def _pushes(links: DataFrame, salting: Salting, state: DataFrame, is_large: str,
             mass=f"sum(IF({is_own}, mass + IF({is_large}, residual, 0), 0))",
             residual=f"sum(IF({is_large}, weight, 1) * residual)",
         ).withColumnRenamed("dst", "src")
-    resting = derive(state, residual=f"IF({is_large}, 0, residual)")
+    resting = state.selectExpr("src", "mass", f"IF({is_large}, 0, residual) AS residual")
     return aggregate(resting.unionByName(moving), ["src"], mass="sum(mass)", residual="sum(residual)")
 
 
@@ -151,23 +164,108 @@ def pushed_pagerank(
 
     An account's residual is what its mass lacks to solve the equation. After a few new links most residuals are still
     small, and only the others are pushed (Andersen, Chung and Lang, 2006). The error of the masses is the solution for
-    the residuals in place of the equation's 1. So once none is above ``limit``, no mass is off by more than that share.
+    the residuals in place of the equation's 1. So once none is above a limit, no mass is off by more than that share.
+    Every ``residual`` is computed afresh, and what remains of it is returned.
     """
     links = materialize(_links(pairs, accounts, damping))
-    salting, limit = Salting(links, "src"), tolerance / (2 + tolerance)
+    salting, (is_unsettled, is_large) = Salting(links, "src"), _residual_tests(tolerance)
     with _placed(links, salting) as placed:
         known = _along(placed, salting, accounts.selectExpr("acct AS src", "mass"))
         own = "sum(IF(weight = 0, mass, 0))"
         balance = aggregate(known, ["dst"], mass=own, residual=f"1 + sum(weight * mass) - {own}")
         state, rounds = materialize(balance.withColumnRenamed("dst", "src")), 0
         while True:
-            unsettled, mass = state.selectExpr(f"count_if(abs(residual) > {double(limit)})", "sum(mass)").first()
+            unsettled, mass = state.selectExpr(f"count_if({is_unsettled})", "sum(mass)").first()
             log.debug("PageRank after %d rounds of pushes: %d accounts unsettled", rounds, unsettled)
             if not unsettled:
-                ranked = accounts.drop("mass").join(state.selectExpr("src AS acct", "mass"), "acct")
+                ranked = accounts.drop("mass", "residual").join(state.withColumnRenamed("src", "acct"), "acct")
                 return derive(ranked, pagerank=f"mass / {double(mass)}")
             if rounds >= max_rounds:
                 raise ConvergenceError(f"PageRank did not reach a relative error of {tolerance} in {max_rounds} rounds")
             sweep = min(SWEEP_ITERATIONS, max_rounds - rounds)
-            state = materialize(_pushes(placed, salting, state, f"abs(residual) > {double(limit / 4)}", sweep))
+            state = materialize(_pushes(placed, salting, state, is_large, sweep))
             rounds += sweep
+
+
+def _rebalanced(accounts: DataFrame, new: DataFrame, pairs_from: PairSource, damping: float) -> DataFrame:
+    """Correct the residuals for ``new`` pairs, whose senders now divide their mass among more payees."""
+    passed = f"{double(damping)} * mass"
+    senders = accounts.where("new_payees > 0").selectExpr(
+        "acct AS from_acct",
+        f"{passed} / out_degree AS current",
+        f"coalesce(try_divide({passed}, out_degree - new_payees), 0) AS former",
+    )
+    senders = materialize(senders)
+    # Every link trades its former share for the current one. A new link never had the former, and so gets it back.
+    links = derive(pairs_from(senders), is_refund="false").unionByName(derive(new, is_refund="true"))
+    shares = lookup(links, senders, "from_acct", "to_acct").withColumnRenamed("to_acct", "acct")
+    changes = aggregate(shares, ["acct"], change="sum(IF(is_refund, former, current - former))")
+    return derive(accounts.join(changes, "acct", "left"), residual="residual + coalesce(change, 0)").drop("change")
+
+
+class _Region:
+    """The accounts that a change has reached. Only those that are ``is_open`` have had their links read, and push."""
+
+    def __init__(self, accounts: DataFrame, pairs_from: PairSource, damping: float, tolerance: float) -> None:
+        self._pairs_from, self._damping, self._pairs = pairs_from, damping, []
+        self._is_unsettled, self._is_large = _residual_tests(tolerance)
+        self._everyone = accounts.selectExpr("acct", "out_degree", "mass", "residual", "false AS is_open")
+        self.accounts = self._everyone.where(self._is_unsettled)
+
+    def outlook(self) -> Row:
+        """How many accounts are ``unsettled``, how many of them still ``closed``, and the ``links`` once they open."""
+        return aggregate(
+            self.accounts,
+            [],
+            unsettled=f"count_if({self._is_unsettled})",
+            closed=f"count_if({self._is_unsettled} AND NOT is_open)",
+            links=total("out_degree", f"is_open OR {self._is_unsettled}"),
+        ).first()
+
+    def widen(self) -> None:
+        """Open the unsettled accounts and take in their payees."""
+        senders = self.accounts.where(f"{self._is_unsettled} AND NOT is_open").selectExpr("acct AS from_acct")
+        self._pairs.append(materialize(lookup(self._pairs_from(senders), senders, "from_acct", "to_acct")))
+        payees = self._pairs[-1].selectExpr("to_acct AS acct").distinct().join(self.accounts, "acct", "left_anti")
+        opened = derive(self.accounts, is_open=f"is_open OR {self._is_unsettled}")
+        self.accounts = materialize(opened.unionByName(self._everyone.join(payees, "acct", "left_semi")))
+
+    def push(self, rounds: int, link_count: int) -> None:
+        links = materialize(_links(union_all(self._pairs), self.accounts, self._damping, "is_open"))
+        state, salting = self.accounts.withColumnRenamed("acct", "src"), Salting(links, "src", link_count)
+        pushed = _pushes(links, salting, state, f"(is_open AND {self._is_large})", rounds)
+        kept = self.accounts.drop("mass", "residual")
+        self.accounts = materialize(kept.join(pushed.withColumnRenamed("src", "acct"), "acct"))
+
+
+def nearby_pagerank(
+    new: DataFrame,
+    accounts: DataFrame,
+    pairs_from: PairSource,
+    damping: float = 0.85,
+    tolerance: float = 1e-3,
+    max_rounds: int = MAX_PUSH_ROUNDS,
+) -> DataFrame | None:
+    """``pushed_pagerank`` after a few ``new`` pairs, from the links of only those accounts that have to push.
+
+    The stored ``accounts`` have the ``mass`` and ``residual`` that the last update left (0 and 1 for a new one), and an
+    ``out_degree`` that includes their ``new_payees``. ``pairs_from`` gives at least the pairs, new ones included, of a
+    table of ``from_acct``. The result is None if the change spreads so far that the whole graph is cheaper to read.
+    """
+    links, changed = accounts.selectExpr(total("out_degree"), total("out_degree", "new_payees > 0")).first()
+    if changed > NEARBY_SHARE * links:
+        return None
+    accounts = materialize(_rebalanced(accounts, new, pairs_from, damping))
+    region, rounds = _Region(accounts, pairs_from, damping, tolerance), 0
+    while (ahead := region.outlook()).unsettled:
+        rounds += SWEEP_ITERATIONS
+        if ahead.links > NEARBY_SHARE * links or rounds > min(max_rounds, NEARBY_SWEEPS * SWEEP_ITERATIONS):
+            return None
+        if ahead.closed:
+            region.widen()
+        region.push(SWEEP_ITERATIONS, ahead.links)
+    log.info("PageRank settled by pushing along %d of %d links", ahead.links, links)
+    moved = region.accounts.selectExpr("acct", "struct(mass, residual) AS moved")
+    latest = {name: f"coalesce(moved.{name}, {name})" for name in ("mass", "residual")}
+    settled = materialize(derive(accounts.join(moved, "acct", "left"), **latest).drop("moved"))
+    return derive(settled, pagerank=f"mass / {double(settled.selectExpr('sum(mass)').first()[0])}")

@@ -3,40 +3,59 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mulewatch.functions.frames import aggregate, local_table, union_all
-from mulewatch.functions.numeric import double
+from mulewatch.functions.frames import aggregate, derive, local_table
 from mulewatch.operators.accounts import transfer_ends
 from mulewatch.operators.numbering import AccountNumbers
-from mulewatch.operators.pagerank import MAX_PUSH_ROUNDS, pushed_pagerank
+from mulewatch.operators.pagerank import MAX_PUSH_ROUNDS, nearby_pagerank, pushed_pagerank
 from mulewatch.operators.transfers import PAIR
 from mulewatch.sources.batch_table import BatchTable
 from mulewatch.sources.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
-RANKS_SCHEMA = "load_no int, acct string, is_new boolean, out_degree bigint, mass double, pagerank double"
+RANKS_SCHEMA = (
+    "load_no int, acct string, is_new boolean, out_degree bigint, mass double, residual double, pagerank double"
+)
+
+
+def _accounts(ranked: DataFrame, offered: DataFrame, new: DataFrame) -> DataFrame:
+    """The accounts of the last ranks and of the ``offered`` pairs, with degrees that count the ``new`` ones."""
+    mentions = ranked.select("acct", "out_degree", "mass", "residual")
+    for further in (new.selectExpr("from_acct AS acct", "to_acct AS payee"), transfer_ends(offered).select("acct")):
+        mentions = mentions.unionByName(further, allowMissingColumns=True)
+    return aggregate(
+        mentions,
+        ["acct"],
+        is_new="count(mass) = 0",
+        new_payees="count(payee)",
+        out_degree="coalesce(max(out_degree), 0) + count(payee)",
+        mass="coalesce(max(mass), 0)",
+        residual="coalesce(max(residual), 1)",
+    )
 
 
 class RankLedger:
     """The distinct pairs seen so far, and every account's rank after each load. For one writer at a time.
 
-    No transfer is kept. An update starts from the stored masses and pushes on only what the new pairs put out of
-    balance. It ends at the same proven tolerance whatever came before, so errors do not build up over loads.
+    No transfer is kept. An update starts from the stored masses and residuals, and pushes on only what the new pairs
+    put out of balance. Pairs are stored by sender, so a change that stays local reads only the links that it travels.
+    Every update ends at the same proven tolerance whatever came before, so errors do not build up over loads.
     """
 
     def __init__(
         self, spark: SparkSession, folder: str, tolerance: float = 1e-3, max_rounds: int = MAX_PUSH_ROUNDS
     ) -> None:
         self._spark, self._limits = spark, {"tolerance": tolerance, "max_rounds": max_rounds}
-        self._pairs = BatchTable(spark, f"{folder}/pairs", "from_acct string, to_acct string", bucket_by=PAIR)
+        self._pairs = BatchTable(spark, f"{folder}/payees", "from_acct string, to_acct string", bucket_by=PAIR[:1])
         self._ranks = BatchTable(spark, f"{folder}/ranks", RANKS_SCHEMA, period="load_no")
 
     def history(self) -> DataFrame:
         """``(load_no, acct, is_new, pagerank)`` for every load and every account known by then."""
-        return self._ranks.read().drop("out_degree", "mass")
+        return self._ranks.read().drop("out_degree", "mass", "residual")
 
     def after(self, load_no: int) -> DataFrame:
         """The rows of ``RANKS_SCHEMA`` that one load left."""
@@ -58,15 +77,13 @@ class RankLedger:
             offered = materialize(transfers.select(*PAIR).distinct())
             known = self._pairs.read(before=load_no, like=offered)
             new = self._pairs.write(offered.dropna().join(known, list(PAIR), "anti"), load_no)
-            unranked = f"{double(0)} AS mass", "true AS is_new"
-            mentions = [
-                self.after(load_no - 1).selectExpr("acct", "out_degree", "mass", "false AS is_new"),
-                new.selectExpr("from_acct AS acct", "1L AS out_degree", *unranked),
-                transfer_ends(offered).selectExpr("acct", "0L AS out_degree", *unranked),
-            ]
-            totals = {"out_degree": "sum(out_degree)", "mass": "sum(mass)", "is_new": "min(is_new)"}
-            accounts = materialize(aggregate(union_all(mentions), ["acct"], **totals))
-            numbers = AccountNumbers(accounts)
-            pairs = numbers.encode(self._pairs.read(before=load_no + 1), *PAIR)
-            ranked = numbers.decode(pushed_pagerank(pairs, numbers.encode(accounts, "acct"), **self._limits))
-            self._ranks.write(ranked.selectExpr("*", f"{load_no} AS load_no"), load_no)
+            accounts = materialize(_accounts(self.after(load_no - 1), offered, new))
+            self._ranks.write(derive(self._ranked(accounts, new, load_no), load_no=str(load_no)), load_no)
+
+    def _ranked(self, accounts: DataFrame, new: DataFrame, load_no: int) -> DataFrame:
+        stored_pairs = partial(self._pairs.read, load_no + 1)
+        if nearby := nearby_pagerank(new, accounts, stored_pairs, **self._limits):
+            return nearby
+        numbers = AccountNumbers(accounts)
+        pairs = numbers.encode(stored_pairs(), *PAIR)
+        return numbers.decode(pushed_pagerank(pairs, numbers.encode(accounts, "acct"), **self._limits))

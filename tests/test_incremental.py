@@ -78,6 +78,47 @@ def test_a_new_pair_moves_only_the_masses_downstream_of_it(spark, tmp_path):
     assert {acct for acct in before if before[acct] != after[acct]} == {"2", "3", "6", "7"}
 
 
+def test_small_loads_read_few_pairs_and_keep_residuals_exact(spark, tmp_path, monkeypatch, small_groups):
+    def households(count):
+        """In each, account a pays b and c, and b pays c."""
+        pairs = spark.range(count).selectExpr("id", "stack(3, 'a', 'b', 'a', 'c', 'b', 'c') AS (src, dst)")
+        return pairs.selectExpr("src || id AS from_acct", "dst || id AS to_acct")
+
+    ledger, size = RankLedger(spark, str(tmp_path), tolerance=0.05), 20_000
+    ledger.add(households(size), 0)
+    loads = [[("a0", "b1"), ("a0", "b0"), ("new", "c2"), ("lone", None)], [("b1", "b1"), ("c0", "c1")]]
+    reads, read = [], BatchTable.read
+    monkeypatch.setattr(BatchTable, "read", lambda *given, **named: reads.append(read(*given, **named)) or reads[-1])
+    for load_no, load in enumerate(loads, 1):
+        ledger.add(frame(spark, "from_acct string, to_acct string", load), load_no)
+    of_pairs = [table for table in reads if "to_acct" in table.columns and table.collect()]
+    assert 0 < sum(map(rows_scanned, of_pairs)) < 3 * size / 10
+
+    ranks = ledger.after(2).toPandas().set_index("acct")
+    pairs = households(size).union(frame(spark, "from_acct string, to_acct string", sum(loads, [])))
+    pairs = pairs.dropna().distinct().toPandas()
+
+    def passed_on(masses):
+        shares = pairs.from_acct.map(0.85 * masses / pairs.from_acct.value_counts())
+        return 1 + shares.groupby(pairs.to_acct).sum().reindex(masses.index, fill_value=0)
+
+    assert np.allclose(passed_on(ranks.mass) - ranks.mass, ranks.residual, rtol=0, atol=1e-12)
+    exact = ranks.mass
+    for _ in range(12):
+        exact = passed_on(exact)
+    assert np.allclose(ranks.pagerank, exact / exact.sum(), rtol=0.05, atol=0)
+    assert len(ranks) == 3 * size + 2 and ranks.pagerank.sum() == pytest.approx(1)
+
+
+def test_a_change_that_spreads_is_settled_on_the_whole_graph(spark, tmp_path):
+    fan = [("hub", f"payee{number}") for number in range(30)]
+    ledger, schema = RankLedger(spark, str(tmp_path)), "from_acct string, to_acct string"
+    for load_no, load in enumerate([[], fan, [("donor", "hub")]]):
+        ledger.add(frame(spark, schema, load), load_no)
+    exact = dense_ranks(frame(spark, schema, [*fan, ("donor", "hub")]))
+    assert dict(ledger.after(2).select("acct", "pagerank").collect()) == pytest.approx(exact, rel=1e-3)
+
+
 def test_a_thousand_keys_read_a_small_share_of_a_long_history(spark, tmp_path, small_groups):
     pending, size = risk.pending_payments(spark, str(tmp_path)), 1_200_000
     columns = "string(id DIV 4) AS from_acct", "string(id) AS to_acct", "1D AS amount_sum", "1L AS amount_count"
