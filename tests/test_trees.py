@@ -14,10 +14,11 @@ from mulewatch.models.boosting import fit_boosted_trees
 from mulewatch.models.isolation import SAMPLE_SIZE, fit_isolation_forest, with_isolation_score
 from mulewatch.models.shap import shap_attributions
 from mulewatch.models.trees import Ensemble, feature_importance, with_margins, with_probability
-from mulewatch.plans.tabular import ANOMALY_INPUTS, ANOMALY_SCORE
-from mulewatch.queries import behaviour, behaviour_sql, classifier
+from mulewatch.operators.transfers import prepare_transfers
+from mulewatch.plans.tabular import ANOMALY_INPUTS, ANOMALY_SCORE, account_features
+from mulewatch.queries import behaviour, behaviour_sql, classifier, inputs_sql
 from mulewatch.settings import BoostingSettings
-from mulewatch.sources.tables import BOOSTED_TREES, SchemaError
+from mulewatch.sources.tables import BOOSTED_TREES, SchemaError, Tables
 from tests.compare import keyed, pairwise_auc, rows_of, sql_rows
 from tests.samples import frame
 
@@ -164,8 +165,8 @@ def test_boosting_without_positives_or_without_training_rows(examples, rows, tre
     assert 0.4 < with_probability(examples, Ensemble.from_table(trees)).first().prob <= 0.5
 
 
-def local_isolation_scores(rows, trees=100):
-    generator = np.random.default_rng(0)
+def local_isolation_scores(rows, trees=100, scored=None):
+    generator, scored = np.random.default_rng(0), rows if scored is None else scored
 
     def usual(size):
         return size - 1 if size < 3 else 2 * (math.log(size - 1) + 0.5772157) - 2 * (size - 1) / size
@@ -181,7 +182,7 @@ def local_isolation_scores(rows, trees=100):
             lengths[chosen] = path_lengths(sample[side(sample[:, column], cut)], points[chosen], depth + 1)
         return lengths
 
-    lengths = [path_lengths(generator.choice(rows, 256, replace=False), rows, 0) for _ in range(trees)]
+    lengths = [path_lengths(generator.choice(rows, 256, replace=False), scored, 0) for _ in range(trees)]
     return 0.5 - 2 ** (-np.mean(lengths, axis=0) / usual(256))
 
 
@@ -193,6 +194,20 @@ def test_isolation_scores_agree_with_an_independent_forest(spark, medium_dir):
     assert found.rank().corr(expected.rank()) > 0.9 and (found - expected).abs().mean() < 0.03
 
 
+def test_score_changes_agree_with_an_independent_forest_of_the_past(spark, medium_dir):
+    tables, day = Tables(spark, medium_dir), sql_rows(inputs_sql.TEMPORAL_SPLIT, medium_dir)[0]["split_day"]
+    earlier = prepare_transfers(tables.transactions.where(f"txn_date <= {day}"), tables.rates)
+    past = account_features(earlier, columns=ANOMALY_INPUTS).toPandas().set_index("acct")
+    current = pd.DataFrame(sql_rows(behaviour_sql.MEASURED_FEATURES, medium_dir)).set_index("acct")
+    inputs = pd.concat({"past_score": past, "current_score": current[past.columns]}).sort_index().round(12)
+    scores = local_isolation_scores(inputs.loc["past_score"].to_numpy(), scored=inputs.to_numpy())
+    expected = pd.Series(scores, inputs.index).unstack(0).eval("score_change = current_score - past_score")
+    found = behaviour.saved_forest_scores(spark, medium_dir).toPandas().set_index("acct")[expected.columns]
+    agreement = found.rank().corrwith(expected.rank())
+    assert agreement.pop("score_change") > 0.7 and agreement.min() > 0.9
+    assert (found - expected).abs().mean().max() < 0.03
+
+
 def test_every_isolation_tree_draws_its_own_uniform_sample(spark):
     """A quarter of the accounts is marked, so the marked ones in a tree's sample follow the binomial law."""
     accounts = spark.range(200_000).selectExpr("id AS acct", "int(id % 4 = 0) AS marked")
