@@ -8,6 +8,7 @@ kinds of bucket are rows of one table, and every candidate is verified by its ex
 Groups need far fewer links than there are. So each bucket's members are first compared only with its most central one.
 What that leaves in another component than this pivot is then compared with all the rest that size, position and sketch
 cannot rule out. No link between two components is lost, and a group of near copies never yields all its pairs.
+Buckets that hold many components, as templated texts cause, are first split by longer subsets (see ``crowds``).
 """
 
 from __future__ import annotations
@@ -23,14 +24,15 @@ from mulewatch.functions.frames import aggregate, derive
 from mulewatch.llm.batches import whole_text
 from mulewatch.llm.bounded import broadcast_if_small, narrow_store, narrow_tasks, short_lived_shuffles
 from mulewatch.llm.components import connected_components
-from mulewatch.llm.shingle_sets import SKETCH_COLUMNS, SUBSET_SIZE, describe_documents, set_profiles
+from mulewatch.llm.crowds import finer_buckets
+from mulewatch.llm.shingle_sets import SKETCH_COLUMNS, SUBSET_COST, SUBSET_SIZE, describe_documents, set_profiles
 from mulewatch.operators.skew import Salting, lookup, slice_rows
 from mulewatch.sources.scratch import materialize, materialized
 
 MAX_LIGHT_PREFIX = 64
 
-# Shuffling one subset costs about as much as passing this many entries of an inverted list.
-SUBSET_COST = 40
+# A bucket whose members lie in this many components is a crowd, whose sets are given finer buckets.
+CROWD_COMPONENTS = 256
 
 _BANDED_MEMBERS = 64
 _BAND_RATIO = 1.04
@@ -144,9 +146,21 @@ class _Join:
             members = self.store(derive(joined, root="coalesce(known, root)").drop("known"))
         spans = aggregate(members, ["bucket"], main="max(root) FILTER (WHERE is_pivot)", mixed="min(root) < max(root)")
         mixed = self.store(spans.where("mixed").drop("mixed"))
-        unsettled = lookup(members, mixed, "bucket", "set_id", per_key=self.candidates)
-        sketches = self._profiles.select("set_id", "n_shared", *SKETCH_COLUMNS)
-        return derive(unsettled, outsider="root != main").drop("main", "is_pivot").join(sketches, "set_id")
+        large = aggregate(members.where(f"members >= {CROWD_COMPONENTS}"), ["bucket"], roots="count(DISTINCT root)")
+        crowds = self.store(large.where(f"roots >= {CROWD_COMPONENTS}").select("bucket"))
+        ordinary = mixed.join(crowds, "bucket", "left_anti")
+        unsettled = lookup(members, ordinary, "bucket", "set_id", per_key=self.candidates)
+        unsettled = derive(unsettled, outsider="root != main").drop("main", "is_pivot")
+        if not crowds.isEmpty():
+            unsettled = unsettled.unionByName(self._dispersed(members, crowds))
+        return unsettled.join(self._profiles.select("set_id", "n_shared", *SKETCH_COLUMNS), "set_id")
+
+    def _dispersed(self, members: DataFrame, crowds: DataFrame) -> DataFrame:
+        """The members of crowded buckets in finer ones, where a single meeting makes a candidate."""
+        crowded = lookup(members, crowds, "bucket", "set_id", per_key=self.candidates).select("set_id", "root")
+        sets = self.store(crowded.distinct().join(self._profiles.select("set_id", "size", "shared"), "set_id"))
+        finer = self.store(finer_buckets(sets, self._similarity.ratio, self.store))
+        return derive(finer, probes="true", hits=str(SUBSET_SIZE))
 
     def links_between(self, components: DataFrame | None) -> DataFrame:
         """All links between sets in different components; without any, all links.

@@ -29,6 +29,9 @@ from mulewatch.operators.skew import slice_rows
 SUBSET_SIZE = 2
 SKETCH_COLUMNS = [f"sketch{word}" for word in range(8)]
 
+# Shuffling one subset costs about as much as passing this many entries of an inverted list.
+SUBSET_COST = 40
+
 SHARD_SHINGLES = 2_000_000
 MIN_SHARDS = 64
 MAX_HOT_SHINGLES = 1 << 18

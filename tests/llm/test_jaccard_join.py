@@ -1,14 +1,16 @@
 from __future__ import annotations
 
 import random
+from fractions import Fraction
 from itertools import combinations
 
 import pytest
 
 from mulewatch.functions.frames import local_table
-from mulewatch.llm import queries, queries_sql
+from mulewatch.llm import crowds, jaccard_join, queries, queries_sql
 from mulewatch.llm.components import connected_components
 from mulewatch.llm.jaccard_join import Similarity, cheapest_boundary, near_duplicate_groups, similar_pairs
+from mulewatch.sources.scratch import materialize
 from tests.compare import assert_same_rows, sql_rows
 from tests.llm.corpora import ODD_ROWS, documents, edited, in_order, prose, words_of
 
@@ -78,6 +80,34 @@ def test_sets_are_light_while_their_subsets_cost_less_than_their_lists(spark):
     assert cheapest_boundary(frequent.selectExpr("*", "array(1, 0) AS shared")) == 0
 
 
+def test_splitting_crowded_buckets_loses_no_link(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "CROWD_COMPONENTS", 30)
+    monkeypatch.setattr(crowds, "SUBSET_COST", 1)
+    monkeypatch.setattr(crowds, "_OUTSIDERS_PER_PHRASE", 1)
+    generator = random.Random(4)
+    template = prose(generator, 100)
+    filled = (
+        [f"choice{generator.randrange(4)}" if at % 16 == 8 else word for at, word in enumerate(template)]
+        for _ in range(400)
+    )
+    rows = [*tangled_rows(), *((1_000 + n, " ".join(words[: 100 - n % 3])) for n, words in enumerate(filled))]
+    found = similar_pairs(documents(spark, rows)).collect()
+    assert sorted(found) == sorted((*pair, value) for pair, value in all_links(rows)[1].items())
+
+
+def test_work_on_templated_text_grows_far_slower_than_its_square(spark):
+    def comparisons(count):
+        """For a template of 196 shingles, with twelve slots that take one of ten words and change five each."""
+        word = "IF(place < 60, pmod(xxhash64(id, place DIV 5), 10), 0)"
+        shingles = f"transform(sequence(0, 195), place -> xxhash64(place, {word})) AS shared"
+        sets = spark.range(count).selectExpr("xxhash64(id) AS set_id", "196L AS size", "id AS root", shingles)
+        members = crowds.finer_buckets(materialize(sets), Fraction(4, 5), materialize)
+        return members.where("outsider").selectExpr("sum(members)").first()[0]
+
+    few, many = comparisons(4_000), comparisons(16_000)
+    assert few < 4_000**2 / 4 and many < 8 * few
+
+
 def test_components_of_a_random_graph(spark, thin_slices):
     generator = random.Random(3)
     links = [(generator.randrange(-120, 120), generator.randrange(-120, 120)) for _ in range(170)]
