@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from mulewatch.llm.arrays import bytes_of, list_array, lists_of, struct_array
-from mulewatch.llm.batches import PerWorker, ids_and_texts, text_function
-from mulewatch.llm.segments import PieceBorders, SegmentMemo, split_segments
+from mulewatch.llm.batches import SLICE_BYTES, PerWorker, ids_and_texts, text_function
+from mulewatch.llm.segments import MEMO_BYTES, PieceBorders, SegmentMemo, split_segments
 
 WORD_MARK = "▁"
 
@@ -27,6 +27,10 @@ WORD_MARK = "▁"
 FENCE = "\U0010fffd"
 _CHECKED_AT_ONCE = 32
 
+# A round trip holds each text many times over: normalised, in segments, as ids and decoded.
+_ROUND_TRIP_SLICE_BYTES = SLICE_BYTES // 4
+_ROUND_TRIP_MEMO_BYTES = MEMO_BYTES // 2
+
 
 def text_pieces(library: SentencePieceProcessor) -> dict[str, int]:
     """The id of every piece that stands for text, with a space for its word mark."""
@@ -115,8 +119,12 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
     independent, so repeated rows and null ids come back as they are, and an empty table gives an empty result.
     """
     model = Path(model_file).read_bytes()
-    returns = "ids array<int>, decoded string"
-    round_trip = text_function(docs.sparkSession, lambda: PieceCodec(model).round_trip, returns)
+    round_trip = text_function(
+        docs.sparkSession,
+        lambda: PieceCodec(model, _ROUND_TRIP_MEMO_BYTES).round_trip,
+        "ids array<int>, decoded string",
+        _ROUND_TRIP_SLICE_BYTES,
+    )
     return ids_and_texts(docs).select("doc_id", round_trip(F.col("text")).alias("coded")).select("doc_id", "coded.*")
 
 
