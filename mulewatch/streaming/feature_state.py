@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from mulewatch.functions.concurrency import concurrently
-from mulewatch.functions.frames import aggregate
+from mulewatch.functions.frames import aggregate, derive
 from mulewatch.models.isolation import IsolationForest
-from mulewatch.operators.skew import lookup
+from mulewatch.operators.skew import maybe_among
 from mulewatch.operators.transfers import PAIR, TRANSFER_SCHEMA, account_legs
 from mulewatch.plans.rank_ledger import RankLedger
 from mulewatch.plans.tabular import ANOMALY_SCORE, GRAPH_WIDE_FEATURES, BankTotals, account_features
@@ -20,11 +20,8 @@ from mulewatch.streaming.amounts import AmountCounts
 
 
 def _involving(transfers: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The transfers that have one of a block's accounts at either end."""
-    marked = transfers
-    for end in PAIR:
-        marked = lookup(marked, accounts.selectExpr(f"acct AS {end}", f"true AS {end}_found"), end, "txn_id", "left")
-    return marked.where("from_acct_found OR to_acct_found").select(*transfers.columns)
+    """The transfers with one of a block's accounts at either end. A few others may pass, which changes no feature."""
+    return maybe_among(transfers, accounts.select("acct"), *PAIR)
 
 
 class _PayeeCounts:
@@ -36,8 +33,10 @@ class _PayeeCounts:
         self._degrees = BatchTable(spark, f"{folder}/degrees", schema, key, key, folds=sums("out_degree"))
 
     def add(self, transfers: DataFrame, batch: int) -> None:
-        pairs = materialize(transfers.select(*PAIR).dropna().distinct())
-        new = self._pairs.write(pairs.join(self._pairs.read(before=batch, like=pairs), list(PAIR), "anti"), batch)
+        pairs = transfers.select(*PAIR).dropna()
+        known = derive(self._pairs.read(before=batch, like=pairs), is_known="true")
+        seen = aggregate(known.unionByName(derive(pairs, is_known="false")), PAIR, is_known="max(is_known)")
+        new = self._pairs.write(seen.where("NOT is_known"), batch)
         self._degrees.write(aggregate(new.selectExpr("from_acct AS acct"), ["acct"], out_degree="count(*)"), batch)
 
     def after(self, batch: int) -> DataFrame:
