@@ -80,6 +80,7 @@ def final_activity(transactions: DataFrame, rates: Mapping[str, float], folder:
 
     A busy account's counterparties would not fit in one state entry, so the state is a table of totals per account,
     partner and day. Each batch recomputes the accounts in it, from the buckets that hold their own final days.
+    An account's last day never moves back, so a day that is already before its final ones is not stored at all.
     """
     spark = transactions.sparkSession
     days = BatchTable(spark, f"{folder}/daily_legs", DAILY_LEGS_SCHEMA, bucket_by=_ACCOUNT, period="txn_date DIV 28")
@@ -88,9 +89,10 @@ def final_activity(transactions: DataFrame, rates: Mapping[str, float], folder:
 
     def handle(transfers: DataFrame, batch: int) -> None:
         keys = ["acct", "direction", "peer", "txn_date"]
-        totals = aggregate(account_legs(transfers), keys, transfer_count="count(*)", amount_sum=total("amount_twd"))
-        latest = aggregate(days.write(totals, batch), ["acct"], last_day="max(txn_date)")
-        changed = last_days.merge(latest, batch, last_day="max(last_day)")
+        legs = account_legs(transfers).select(*keys, "txn_id", "amount_twd")
+        changed = last_days.merge(aggregate(legs, ["acct"], last_day="max(txn_date)"), batch, last_day="max(last_day)")
+        recent = lookup(legs, changed, "acct", "txn_id").where(activity.in_final_days("txn_date", "last_day"))
+        days.write(aggregate(recent, keys, transfer_count="count(*)", amount_sum=total("amount_twd")), batch)
         both_ends = derive(changed, txn_date=f"explode(array(bigint(last_day) - {activity.FINAL_DAYS - 1}, last_day))")
         measured = _final_days(days.read(before=batch + 1, like=both_ends), changed)
         table.write(assemble(changed, [measured], table.columns[1:]), batch)
