@@ -13,7 +13,7 @@ from mulewatch.operators.accounts import assemble
 from mulewatch.operators.flows import FLOW_TOTALS, flow_profile
 from mulewatch.operators.skew import lookup
 from mulewatch.operators.transfers import account_legs, per_direction, prepare_transfers
-from mulewatch.sources.batch_table import BatchTable
+from mulewatch.sources.batch_table import BatchTable, sums
 from mulewatch.streaming.job import StreamJob
 
 _ACCOUNT = ("acct",)
@@ -38,14 +38,16 @@ def hourly_activity(transactions: DataFrame, rates: Mapping[str, float], folder:
     """Each account's transfers and money per clock hour of the transfers' own time.
 
     Late rows always count, so no hour could ever leave a state store. The table itself is the state instead, and a
-    batch is merged into the weeks that it touches.
+    batch adds to the hours that it touches without reading them.
     """
-    keys = ("acct", "txn_date", "hour")
-    table = BatchTable(transactions.sparkSession, f"{folder}/hours", HOURS_SCHEMA, keys, period="txn_date DIV 7")
+    spark, keys = transactions.sparkSession, ("acct", "txn_date", "hour")
+    folds = sums("sent_count", "received_count", "amount_sum")
+    table = BatchTable(spark, f"{folder}/hours/increments", HOURS_SCHEMA, keys, period="txn_date DIV 7", folds=folds)
 
     def handle(transfers: DataFrame, batch: int) -> None:
-        sums = {name: f"sum({name})" for name in table.columns if name not in keys}
-        table.merge(activity.hourly_activity(account_legs(transfers)), batch, **sums)
+        if batch > table.next_batch():
+            raise ValueError(f"{table.path} lacks the batches before {batch}; start in a new folder")
+        table.write(activity.hourly_activity(account_legs(transfers)), batch)
 
     return StreamJob.per_batch(prepare_transfers(transactions, rates), folder, handle, table)
 
