@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame
 from mulewatch.functions.frames import aggregate, derive, union_all
 from mulewatch.functions.numeric import double
 from mulewatch.llm.arrays import ranges
-from mulewatch.llm.batches import KEYED_SLICE_BYTES, text_slices, whole_text
-from mulewatch.llm.bounded import labelled_sample, narrow_store, narrow_tasks, short_lived_shuffles
+from mulewatch.llm.batches import KEYED_SLICE_BYTES, ids_and_texts, text_slices, whole_text
+from mulewatch.llm.bounded import broadcast_if_small, narrow_store, narrow_tasks, short_lived_shuffles
 from mulewatch.llm.ngrams import BEGIN, END, additive_weights, unknown_weight
 from mulewatch.llm.weight_sums import NO_KEY, sum_weights
 from mulewatch.llm.words import spaced_words
@@ -119,9 +119,10 @@ def _weights(levels: Sequence[DataFrame], alphabet: int, store: Callable[[DataFr
     return additive_weights(union_all(estimated))
 
 
-def trusted_texts(docs: DataFrame, trusted_ids: DataFrame, max_documents: int = 5_000) -> DataFrame:
-    """A fixed sample of at most ``max_documents`` of the documents whose ``doc_id`` is listed as trusted."""
-    return narrow_store(docs)(labelled_sample(docs, trusted_ids.select("doc_id").distinct(), max_documents))
+def trusted_texts(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
+    """``(doc_id, text)`` of every document whose ``doc_id`` is listed as trusted."""
+    listed = narrow_store(docs)(trusted_ids.select("doc_id").distinct())
+    return ids_and_texts(docs).join(broadcast_if_small(listed), "doc_id", "left_semi")
 
 
 def train_kneser_ney(trusted: DataFrame, order: int = 3) -> KneserNeyModel:

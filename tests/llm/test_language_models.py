@@ -201,3 +201,11 @@ def test_models_of_nothing_are_uniform_and_empty_tables_stay_empty(spark, no_doc
     assert ppm.score_documents(no_docs, bytes_model).collect() == []
     assert kneser_ney.classify_quality(no_docs, words_model).collect() == []
     assert baseline_scores(no_docs, no_docs).collect() == []
+
+
+def test_every_trusted_document_is_learnt_from(spark):
+    docs = spark.range(6_100).selectExpr("id AS doc_id", "concat('word', id) AS text")
+    listed = spark.range(12_000).selectExpr("id % 6000 AS doc_id")
+    trusted = kneser_ney.trusted_texts(docs, listed)
+    assert sorted(row.doc_id for row in trusted.collect()) == list(range(6_000))
+    assert kneser_ney.train_kneser_ney(trusted, order=1).alphabet == 6_002
