@@ -3,6 +3,7 @@
 from types import SimpleNamespace
 
 from mulewatch.functions.frames import derive
+from mulewatch.models.network import blocks
 from mulewatch.models.network.blocks import Graph, blocked
 from mulewatch.operators.edges import COMPACT_COLUMNS
 
@@ -15,3 +16,13 @@ def test_blocks_in_double_precision_stay_small_on_few_cores(spark, monkeypatch):
     with blocked(Graph(vertices, derive(edges, **dict.fromkeys(COMPACT_COLUMNS, "0")), ("x",), encoder)) as placed:
         sizes = [row["count"] for row in placed.home.edges.groupBy("block").count().collect()]
     assert sum(sizes) == 180_000 and max(sizes) < 80_000
+
+
+def test_the_edges_of_many_busy_accounts_fill_the_overflow_blocks_evenly(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    monkeypatch.setattr(blocks, "slice_rows", lambda _: 100)
+    edges = spark.range(12_000).selectExpr("id AS txn_id", "100 + id AS src", "id % 60 AS dst")
+    placed, _, overflows = blocks._assign_blocks(Graph(spark.range(12_100).toDF("acct"), edges, (), None), 400)
+    sizes = dict(placed.groupBy("block").count().collect())
+    assert sorted(sizes) == list(overflows) and sum(sizes.values()) == 12_000
+    assert max(sizes.values()) < 480
