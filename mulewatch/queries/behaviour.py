@@ -180,7 +180,10 @@ def account_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scoring_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the scoring list with its account's features, in training column order."""
-    return accounts.scoring_frame(Tables(spark, data_dir).scoring_list, account_features(spark, data_dir))
+    tables = Tables(spark, data_dir)
+    listed = accounts.listed_accounts(tables.scoring_list)
+    features = tabular.account_features(_transfers(spark, data_dir), tables.alerts, accounts=listed)
+    return accounts.scoring_frame(tables.scoring_list, features)
 
 
 def approx_large_amount_limit(spark: SparkSession, data_dir: str) -> DataFrame:
