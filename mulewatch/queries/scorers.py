@@ -42,7 +42,8 @@ def error_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = materialize(_labelled_scores(tables))
     thresholds = metrics.threshold_sweep(scores, SCORER).where("is_best").select(*SCORER, "threshold")
     positives = lookup(scores.where("label = 1"), thresholds, "model_name", "acct")
-    features = account_features(prepare_transfers(tables.transactions, tables.rates), tables.alerts, MEASURED_FEATURES)
+    transfers = prepare_transfers(tables.transactions, tables.rates)
+    features = account_features(transfers, tables.alerts, MEASURED_FEATURES, accounts=alerted_accounts(tables.alerts))
     judged = positives.selectExpr(*SCORER, "acct", "prob >= threshold AS caught").join(features, "acct")
     return diagnostics.error_profile(judged, MEASURED_FEATURES, SCORER)
 

@@ -3,9 +3,10 @@
 import pytest
 
 from mulewatch.models.isolation import forest_candidates, forest_sample
-from mulewatch.operators.accounts import listed_accounts
+from mulewatch.operators.accounts import alerted_accounts, listed_accounts
+from mulewatch.operators.numbering import AccountNumbers
 from mulewatch.plans import tabular
-from mulewatch.queries import behaviour
+from mulewatch.queries import behaviour, scorers
 from mulewatch.sources.tables import Tables
 from tests.compare import assert_same_rows, rows_of
 
@@ -42,3 +43,10 @@ def test_the_scoring_frame_stores_the_features_of_listed_accounts_only(spark, me
     found = behaviour.scoring_frame(spark, messy_dir).where("has_transfers").drop("row_no", "has_transfers")
     assert 0 < len(built[0]) == len(expected) < len(everyone)
     assert_same_rows(found.distinct(), expected, "acct")
+
+
+def test_the_error_profile_joins_the_features_of_alerted_accounts_only(spark, messy_dir, results_of):
+    decoded = results_of(AccountNumbers, "decode")
+    scorers.error_profile(spark, messy_dir)
+    alerted = {row.acct for row in alerted_accounts(Tables(spark, messy_dir).alerts).collect()}
+    assert decoded[0] and {row["acct"] for row in decoded[0]} <= alerted
