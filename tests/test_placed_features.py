@@ -5,7 +5,8 @@ from mulewatch.operators.activity import daily_profile
 from mulewatch.operators.flows import amount_medians, flow_profile
 from mulewatch.operators.skew import parts_by_key
 from mulewatch.operators.transfers import account_legs, leg_totals, prepare_transfers
-from mulewatch.plans.tabular import MEASURED_FEATURES, account_features
+from mulewatch.plans import tabular
+from mulewatch.plans.tabular import ANOMALY_INPUTS, MEASURED_FEATURES, account_features
 from mulewatch.sources.scratch import materialize
 from mulewatch.sources.tables import Tables
 from tests.compare import assert_same_rows, rows_of
@@ -35,3 +36,18 @@ def test_placed_legs_give_the_same_features(spark, messy_dir, monkeypatch, reque
     some = [{name: row[name] for name in ("acct", *columns)} for row in expected[::2]]
     chosen = frames.local_table(spark, some, "acct string")
     assert_same_rows(account_features(transfers, tables.alerts, columns, accounts=chosen), some, "acct")
+
+
+def test_the_anomaly_inputs_are_built_without_shuffling_times_or_ids(spark, messy_dir, monkeypatch):
+    tables, placed = Tables(spark, messy_dir), []
+    transfers = prepare_transfers(tables.transactions, tables.rates)
+    columns = [name for name in ANOMALY_INPUTS if name != "pagerank"]
+    expected = rows_of(account_features(transfers, columns=[*columns, "max_tx_per_day"]).drop("max_tx_per_day"))
+
+    def watched(legs, *given):
+        placed.append(legs.select("txn_id", "txn_date", "hour", "total_seconds").distinct().count())
+        return parts_by_key(legs, *given)
+
+    monkeypatch.setattr(tabular, "parts_by_key", watched)
+    assert_same_rows(account_features(transfers, columns=columns), expected, "acct")
+    assert placed == [1]
