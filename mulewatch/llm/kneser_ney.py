@@ -4,93 +4,66 @@ The model learns word n-grams from trusted text. Case and punctuation stay part
 are what it should find unlikely. Perplexities of different languages are not comparable, so each gets its own
 threshold.
 
-Words and n-grams are known only by 64-bit hashes, so the vocabulary has no limit and is never brought together.
+The model stores only counts, which take far less room than probabilities. Those are worked out where a text is scored.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from mulewatch.functions.frames import aggregate, derive, union_all
+from mulewatch.functions.frames import aggregate, derive
 from mulewatch.functions.numeric import double
-from mulewatch.llm.arrays import ranges
-from mulewatch.llm.batches import KEYED_SLICE_BYTES, ids_and_texts, text_slices, whole_text
-from mulewatch.llm.bounded import broadcast_if_small, narrow_store, narrow_tasks, short_lived_shuffles
-from mulewatch.llm.ngrams import BEGIN, END, additive_weights, unknown_weight
-from mulewatch.llm.weight_sums import NO_KEY, sum_weights
-from mulewatch.llm.words import spaced_words
+from mulewatch.llm.arrays import row_sums
+from mulewatch.llm.batches import ids_and_texts
+from mulewatch.llm.bounded import broadcast_if_small, narrow_store
+from mulewatch.llm.word_ngrams import Found, NgramCounts
 from mulewatch.operators.skew import lookup, quantiles
-from mulewatch.sources.results import write_table
-from mulewatch.sources.scratch import new_folder, scratch_scope
 
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 MAX_ORDER = 9
 
-# An n-gram's key is the exclusive or of its words' hashes, each rotated by this many bits for every word after it.
-_TURN = 7
 
+class Smoothing(NamedTuple):
+    """The ``discounts`` of each size of n-gram, the total variety of all words, and an unknown word's probability."""
 
-@dataclass(frozen=True)
-class KneserNeyModel:
-    """A table of n-gram weights of any size. The ``alphabet`` is every known word, one unknown word and the end."""
-
-    weights: DataFrame
-    alphabet: int
-    order: int
-
-
-def _histories(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """Put each text between ``BEGIN`` and ``END``. Row ``n`` has the symbol ``n`` places before each, or ``NO_KEY``."""
-    hashes, offsets, *_ = spaced_words(texts)
-    framed = np.insert(hashes, np.repeat(offsets, 2)[1:-1], np.tile([BEGIN, END], len(texts)))
-    offsets = offsets + 2 * np.arange(len(offsets))
-    places = ranges(0, np.diff(offsets))
-    return np.array([np.roll(framed, back) * (places >= back) for back in range(order)]), offsets
-
-
-def _all_keys(order: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For every symbol, the keys of the n-grams of each size that end in it."""
-    symbols, offsets = _histories(texts, order)
-    turns = np.arange(0, _TURN * order, _TURN, dtype=np.uint64)[:, None]
-    keys = np.bitwise_xor.accumulate(symbols << turns | symbols >> (64 - turns) % 64) * (symbols != NO_KEY)
-    return keys.T.ravel().view(np.int64), order * offsets
+    discounts: np.ndarray
+    word_total: int
+    unknown: float
 
+    def gains(self, found: Found) -> pa.Table:
+        """Each text's tokens, and by how much its log10 probability exceeds that of as many unknown words."""
 
-def _key(symbols: Sequence[str]) -> str:
-    """The key of the n-gram in some columns, the last symbol first."""
-    turned = (
-        f"(shiftleft({name}, {_TURN * back}) | shiftrightunsigned({name}, {-_TURN * back % 64}))"
-        for back, name in enumerate(symbols)
-    )
-    return " ^ ".join([f"{NO_KEY}L", *turned])
-
+        def kept(size: int) -> np.ndarray:
+            variety = found.variety.take(found.ngrams[size])
+            return variety - np.append(0, self.discounts[size]).take(variety, mode="clip")
 
-def _ngram_levels(trusted: DataFrame, order: int) -> list[DataFrame]:
-    """The n-grams of each size from 1, with their ``count``, their ``key`` and those of ``context`` and ``suffix``.
+        probabilities = kept(0) / max(self.word_total, 1) + self.unknown
+        # A context that was never seen passes everything on to the shorter one.
+        is_unseen = found.followers[0] == 0
+        totals = found.followers[0] + is_unseen
+        for size, contexts in enumerate(found.ngrams[:-1, :-1], start=1):
+            given_up = (self.discounts[size] @ found.followers[1:] + is_unseen).take(contexts)
+            probabilities[1:] = (kept(size)[1:] + given_up * probabilities[1:]) / totals.take(contexts)
+        gains = np.log10(probabilities / self.unknown)
+        gains[found.offsets[:-1]] = 0
+        sums = {"n_tokens": np.diff(found.offsets) - 1, "gain": row_sums(gains, found.offsets)}
+        return pa.table({"doc_id": found.doc_ids} | sums)
 
-    ``variety`` is the number of distinct symbols seen just before an n-gram, or its count where none are kept.
-    """
-    names, store = [f"back{back}" for back in range(order)], narrow_store(trusted)
 
-    def longest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, limit=KEYED_SLICE_BYTES):
-            yield pa.record_batch(list(_histories(batch["text"], order)[0].view(np.int64)), names)
+@dataclass(frozen=True)
+class KneserNeyModel:
+    """A table of n-gram counts of any size. The ``alphabet`` is every known word, one unknown word and the end."""
 
-    seen = trusted.select(whole_text().alias("text")).mapInArrow(longest, ", ".join(f"{name} long" for name in names))
-    level, levels = derive(seen, count="1L"), []
-    for size in range(order, 0, -1):
-        own = names[:size]
-        variety = "sum(count)" if size == order else f"IF({own[-1]} = {BEGIN}, sum(count), count(*))"
-        level = store(aggregate(level, own, count="sum(count)", variety=variety))
-        keys = {"key": _key(own), "context": _key(own[1:]), "suffix": _key(own[:-1])}
-        levels.append(derive(level.where(f"{own[-1]} != {NO_KEY} AND back0 != {BEGIN}"), **keys))
-    return levels[::-1]
+    counts: NgramCounts
+    alphabet: int
+    smoothing: Smoothing
 
 
 def discounts(seen: Sequence[int]) -> tuple[float, ...]:
@@ -102,23 +75,6 @@ def discounts(seen: Sequence[int]) -> tuple[float, ...]:
     return estimates if min(estimates) > 0 else FALLBACK_DISCOUNTS
 
 
-def _weights(levels: Sequence[DataFrame], alphabet: int, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    estimated: list[DataFrame] = []
-    for level in levels:
-        seen = level.selectExpr(*(f"count_if(variety = {times})" for times in (1, 2, 3, 4))).first()
-        level = derive(level, discount=f"array({', '.join(map(double, discounts(seen)))})[int(least(variety, 3)) - 1]")
-        # A context has at most one child per word, and an n-gram as many extensions, so no join key is frequent.
-        contexts = store(aggregate(level, ["context"], total="sum(variety)", backoff="sum(discount) / sum(variety)"))
-        nodes = level.join(contexts, "context")
-        if estimated:
-            nodes = nodes.join(estimated[-1].selectExpr("key AS suffix", "probability AS lower"), "suffix")
-        else:
-            nodes = derive(nodes, lower=double(1 / alphabet))
-        interpolated = "(variety - discount) / total + backoff * lower AS probability"
-        estimated.append(store(nodes.selectExpr("key", "count", "context", "lower", "backoff", interpolated)))
-    return additive_weights(union_all(estimated))
-
-
 def trusted_texts(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     """``(doc_id, text)`` of every document whose ``doc_id`` is listed as trusted."""
     listed = narrow_store(docs)(trusted_ids.select("doc_id").distinct())
@@ -132,20 +88,20 @@ def train_kneser_ney(trusted: DataFrame, order: int = 3) -> KneserNeyModel:
     """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"the order must lie between 1 and {MAX_ORDER}")
-    spark, folder = trusted.sparkSession, new_folder(trusted.sparkSession, "weights")
-    with short_lived_shuffles(spark), scratch_scope(spark):
-        levels = _ngram_levels(trusted, order)
-        alphabet = levels[0].where(f"key != {END}").count() + 2
-        weights = _weights(levels, alphabet, narrow_store(trusted)).coalesce(narrow_tasks(trusted))
-        return KneserNeyModel(write_table(weights, folder), alphabet, order)
+    counts = NgramCounts.of(trusted, order)
+    ngrams, totals = counts.tallies()
+    by_size = np.array([discounts(seen[:4]) for seen in ngrams.tolist()])
+    alphabet, word_total = max(int(ngrams[0].sum()), 1) + 1, int(totals[0].sum())
+    backoff = by_size[0] @ [*ngrams[0, :2], ngrams[0, 2:].sum()] / word_total if word_total else 1
+    return KneserNeyModel(counts, alphabet, Smoothing(by_size, word_total, float(backoff / alphabet)))
 
 
 def perplexities(docs: DataFrame, model: KneserNeyModel) -> DataFrame:
     """``(doc_id, n_tokens, perplexity)``, where the end of the text counts as a token."""
-    sums = sum_weights(docs, model.weights.where(f"key != {NO_KEY}"), ["weight"], partial(_all_keys, model.order))
-    mean = f"weight / n_tokens + {double(unknown_weight(model.weights, model.alphabet))}"
-    # Sums of the same weights in another order differ in their last bits; rounding lets equal texts tie.
-    counted = derive(sums, n_tokens=f"n_keys DIV {model.order} - 1")
+    texts = model.counts.fetch(docs, model.smoothing.gains, "doc_id long, n_tokens long, gain double")
+    counted = aggregate(texts, ["doc_id"], n_tokens="sum(n_tokens) DIV count(*)", gain="avg(gain)")
+    mean = f"gain / n_tokens + {double(math.log10(model.smoothing.unknown))}"
+    # Sums of the same gains in another order differ in their last bits; rounding lets equal texts tie.
     return counted.selectExpr("doc_id", "n_tokens", f"pow(10, round(-({mean}), 9)) AS perplexity")
 
 

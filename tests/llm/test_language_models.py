@@ -7,6 +7,7 @@ import random
 import zlib
 from collections import Counter, defaultdict
 from functools import cache, partial
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from mulewatch.llm import adaptive_trie, kneser_ney, ppm, queries
+from mulewatch.llm import adaptive_trie, kneser_ney, ppm, queries, word_ngrams
 from mulewatch.llm.arrays import bytes_of
 from mulewatch.llm.word_baseline import baseline_scores
 from tests.llm.corpora import ODD_ROWS, documents, prose, words_of
@@ -209,3 +210,25 @@ def test_every_trusted_document_is_learnt_from(spark):
     trusted = kneser_ney.trusted_texts(docs, listed)
     assert sorted(row.doc_id for row in trusted.collect()) == list(range(6_000))
     assert kneser_ney.train_kneser_ney(trusted, order=1).alphabet == 6_002
+
+
+def test_waves_and_copies_of_shards_change_no_perplexity(spark, monkeypatch):
+    monkeypatch.setattr(word_ngrams, "WAVE_BYTES", 8_000)
+    monkeypatch.setattr(word_ngrams, "SHARD_BYTES", (8_000, 8_000))
+    monkeypatch.setattr(word_ngrams, "ANSWERED_BYTES", 800)
+    training, scored = made_up_rows(3, 150), [*made_up_rows(3, 40), *made_up_rows(4, 40)]
+    perplexity = kneser_ney_scorer([words_of(text, lower_case=False) for _, text in training], 3)
+    model = kneser_ney.train_kneser_ney(documents(spark, training))
+    found = dict(kneser_ney.perplexities(documents(spark, scored), model).drop("n_tokens").collect())
+    assert found == pytest.approx({doc_id: perplexity(words_of(text, False)) for doc_id, text in scored}, rel=1e-7)
+
+
+def test_a_model_takes_less_room_than_the_bare_keys_of_its_ngrams(spark):
+    def stored_bytes():
+        return sum(path.stat().st_size for path in Path(spark.conf.get("spark.checkpoint.dir")).rglob("*.parquet"))
+
+    words = "transform(sequence(1, 1000), place -> concat('w', 1000 * id + place))"
+    before = stored_bytes()
+    model = kneser_ney.train_kneser_ney(spark.range(100).selectExpr(f"array_join({words}, ' ') AS text"))
+    assert model.alphabet == 100_002 and stored_bytes() - before < 8 * 300_000
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
