@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from mulewatch.functions.text import WHITE_SPACE
 from mulewatch.queries import inputs
-from mulewatch.sources import csv_scan
+from mulewatch.sources import csv_files, csv_scan
 from mulewatch.sources.csv_files import clean_tables, read_csv_any_encoding, read_typed
 from mulewatch.sources.deliveries import read_file, split_records
 from mulewatch.sources.tables import ALERTS, SCORING_LIST, SchemaError, Tables
@@ -220,3 +220,13 @@ def test_cleaning_a_folder_keeps_the_order_of_a_split_file(spark, tmp_path, capl
     assert sorted(map(tuple, listed.collect())) == list(enumerate(accounts, start=1))
     with pytest.raises(SchemaError, match="event_date is missing"):
         read_typed(spark, str(tmp_path / "out"), ALERTS)
+
+
+def test_a_file_of_few_wide_records_is_written_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "PART_BYTES", 10_000)
+    records = [f"{number},{'x' * 1_000}" for number in range(60)]
+    (tmp_path / "acct_predict.csv").write_text("\n".join(["acct,note", *records]))
+    clean_tables(spark, str(tmp_path), str(tmp_path / "cleaned"))
+    parts = sorted((tmp_path / "cleaned" / "acct_predict.csv").glob("part-*"))
+    assert max(part.stat().st_size for part in parts) < 10_000
+    assert [line for part in parts for line in part.read_text().splitlines()[1:]] == records
