@@ -9,7 +9,9 @@ import shutil
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from types import SimpleNamespace
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -46,6 +48,20 @@ def stopping(owner: object, name: str, after: int = 0) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def counting_additions() -> Iterator[list[int]]:
+    """How many cells each indexed addition of NumPy within the block is given."""
+    counts, add = [], np.add
+
+    def counted(into: np.ndarray, cells: np.ndarray, values: np.ndarray) -> None:
+        counts.append(len(cells))
+        add.at(into, cells, values)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(np, "add", SimpleNamespace(at=counted))
+        yield counts
+
+
 def write_rows(path: Path, table: tables.TableSchema, rows: Sequence[tuple]) -> None:
     schema = pa.schema({name: _ARROW_TYPES.get(kind, kind) for name, kind in table.columns.items()})
     path.parent.mkdir(exist_ok=True)
